@@ -16,8 +16,8 @@ SETTLED_FRACTION = 0.02
 
 
 @dataclass(frozen=True)
-class _Centres:
-    """The model: for each feature, its mean in each cluster."""
+class Centres:
+    """The model: the size of each cluster and, for each feature, its mean in each cluster."""
 
     sizes: list[int]
     means: dict[str, list[float]]
@@ -40,7 +40,7 @@ class _Centres:
         )
 
 
-def _fit_centres(points: DataFrame, k: int) -> tuple[_Centres, int]:
+def _fit_centres(points: DataFrame, k: int) -> tuple[Centres, int]:
     """The mean of each ``cluster_no``, and the number of points that have ``moved``."""
     sums = (
         points.selectExpr("cluster_no", "moved", "posexplode(vector) AS (pos, entry)")
@@ -54,11 +54,13 @@ def _fit_centres(points: DataFrame, k: int) -> tuple[_Centres, int]:
     means: dict[str, list[float]] = {}
     for cluster, feature, total, _, _ in sorted(sums):
         means.setdefault(feature, [0.0] * k)[cluster] = total / sizes[cluster]
-    return _Centres([sizes[cluster] for cluster in range(k)], means), sum(row[-1] for row in sums)
+    return Centres([sizes[cluster] for cluster in range(k)], means), sum(row[-1] for row in sums)
 
 
-def refine_clusters(points: DataFrame, k: int, settled: float = SETTLED_FRACTION) -> DataFrame:
-    """Improve ``cluster_no`` (0 to k-1), and add each point's ``distance`` from its cluster's mean.
+def refine_clusters(
+    points: DataFrame, k: int, settled: float = SETTLED_FRACTION
+) -> tuple[DataFrame, Centres]:
+    """Improve ``cluster_no`` (0 to k-1) and add each point's ``distance`` from its centre.
 
     ``points`` is read once per pass and has a non-empty ``vector`` of ``feature`` and
     ``weight`` pairs. In the result, at most the fraction ``settled`` of the points lie nearer
@@ -78,7 +80,7 @@ def refine_clusters(points: DataFrame, k: int, settled: float = SETTLED_FRACTION
         next_centres, n_moved = _fit_centres(proposed, k)
         if n_moved <= settled * sum(centres.sizes):
             distance = F.expr("sqrt(greatest(gaps[cluster_no], 0D))")
-            return measured.withColumn("distance", distance).drop("gaps")
+            return measured.withColumn("distance", distance).drop("gaps"), centres
         previous, centres = _nearest(centres.squared_distances()), next_centres
 
 

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from forgone.distributed.ranking import with_position
 from forgone.session import checkpoint_and_measure
 
-BROADCAST_LIMIT_BYTES = 32 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
+
+_BYTES_PER_FIELD = 24
 
 
 @dataclass(frozen=True)
@@ -27,9 +29,10 @@ class Lookup:
 
     @classmethod
     def measure(cls, df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Self:
-        """Compute ``df`` once, measuring it on the way."""
-        size = F.expr("coalesce(sum(octet_length(to_json(struct(*)))), 0)")
-        rows, n_bytes = checkpoint_and_measure(df, size)
+        """Compute ``df``, whose columns must be text or of fixed size, measuring it on the way."""
+        texts = (f" + nvl(octet_length({name}), 0)" for name, kind in df.dtypes if kind == "string")
+        row_size = f"{_BYTES_PER_FIELD * len(df.columns)}L{''.join(texts)}"
+        rows, n_bytes = checkpoint_and_measure(df, F.expr(f"nvl(sum({row_size}), 0)"))
         return cls(rows, n_bytes <= limit_bytes)
 
     @property

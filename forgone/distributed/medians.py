@@ -1,38 +1,72 @@
 """Exact medians of a few very large groups."""
 
-import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DIRECT_LIMIT_ROWS = 200_000
-_MIN_ACCURACY = 100
+from forgone.session import checkpoint_and_measure
+
+TASK_LIMIT = 100_000
+"""The most distinct values of one group that a task is asked to hold."""
+
+_FIRST_BINS_PER_UNIT = 32
+_BINS_PER_RANGE = 1024
 
 
 def exact_medians(
-    df: DataFrame,
-    keys: Sequence[str],
-    value: str,
-    n_rows: int,
-    direct_limit: int = DIRECT_LIMIT_ROWS,
+    df: DataFrame, keys: Sequence[str], value: str, n_rows: int, limit: int = TASK_LIMIT
 ) -> DataFrame:
-    """Per key, the count ``n`` and the exact ``median`` of a double column without nulls.
+    """Per key, the count ``n`` and exact ``median`` of logarithms, or other doubles as modest.
+
+    Spark's own median holds all distinct values of a group in one task. Here a histogram finds
+    the bin that holds the middle of each group, and finer histograms of just that bin follow
+    until it has at most ``limit`` rows and can be sorted. ``df`` is read twice for millions of
+    rows per group and three times for billions, or just once if ``n_rows``, an upper bound on
+    its rows, is within the limit.
+
+    One row per key is broadcast, so keys must come from a bounded domain, such as years.
+    """
+    keys = list(keys)
+    values = df.selectExpr(*keys, f"{value} AS x")
+    candidates = values.selectExpr("*", "bigint(NULL) AS n", "0L AS n_below")
+    next_bin = f"floor(x * {_FIRST_BINS_PER_UNIT})"
+    most_left, found = n_rows, []
+    while most_left > limit:
+        ranges, most_left = checkpoint_and_measure(
+            _middle_ranges(candidates.selectExpr("*", f"{next_bin} AS bin"), keys),
+            F.expr("nvl(max(n_candidates), 0)"),
+        )
+        found.append(ranges.where("n_candidates = 0"))
+        still_open = F.broadcast(ranges.where("n_candidates > 0"))
+        candidates = values.join(still_open, keys).where("x >= low AND x <= high")
+        next_bin = f"floor({_BINS_PER_RANGE} * ((x - low) / (high - low)))"
+    found.append(_middle_ranges(candidates.repartition(*keys).selectExpr("*", "x AS bin"), keys))
+    return reduce(DataFrame.union, found).selectExpr(*keys, "n", "(low + high) / 2 AS median")
+
 
-    Spark's own median holds all distinct values of a group in one task, which is safe only
-    when ``n_rows``, an upper bound on the rows of ``df``, is within ``direct_limit``. Beyond
-    it, a quantile sketch first brackets the middle of each group. Clamping values into the
-    bracket leaves the median as it is, but only about sqrt(n_rows) distinct values.
+def _middle_ranges(binned: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key, the range ``low`` to ``high`` that holds the middle, and the rows below it.
 
-    The brackets are broadcast, so ``keys`` must come from a bounded domain such as years.
+    With no ``n_candidates`` left, the two ends are the middle values themselves. That is so when
+    their bin holds a single value, or when the middle falls exactly between two bins.
     """
-    median = F.median(value)
-    if n_rows > direct_limit:
-        accuracy = max(math.isqrt(n_rows), _MIN_ACCURACY)
-        margin = 3 / accuracy
-        brackets = df.groupBy(*keys).agg(
-            F.percentile_approx(value, [0.5 - margin, 0.5 + margin], accuracy).alias("_bracket")
+    group = f"PARTITION BY {', '.join(keys)}"
+    bins = (
+        binned.groupBy(*keys, "n", "n_below", "bin")
+        .agg(F.expr("count(*) AS size"), F.expr("min(x) AS low"), F.expr("max(x) AS high"))
+        .selectExpr(
+            "* EXCEPT (n, n_below)",
+            f"nvl(n, sum(size) OVER ({group})) AS n",
+            f"n_below + sum(size) OVER ({group} ORDER BY bin) - size AS n_below",
         )
-        df = df.join(F.broadcast(brackets), list(keys))
-        median = F.expr(f"median(greatest(_bracket[0], least(_bracket[1], {value})))")
-    return df.groupBy(*keys).agg(F.expr("count(*) AS n"), median.alias("median"))
+        .where("2 * n_below <= n AND n <= 2 * (n_below + size)")
+        .selectExpr("*", "2 * (n_below + size) = n AS ends_half", "2 * n_below = n AS starts_half")
+    )
+    return bins.groupBy(*keys, "n").agg(
+        F.expr("min(n_below) AS n_below"),
+        F.expr("min(IF(ends_half, high, low)) AS low"),
+        F.expr("max(IF(starts_half, low, high)) AS high"),
+        F.expr("sum(IF(low = high OR ends_half OR starts_half, 0, size)) AS n_candidates"),
+    )

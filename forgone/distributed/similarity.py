@@ -68,8 +68,10 @@ def _refile(entries: DataFrame) -> DataFrame:
 
 
 def _close_pairs(residents: DataFrame, entries: DataFrame) -> DataFrame:
+    # The planner can't see that filing multiplies the rows, and might broadcast them.
     return (
         residents.selectExpr("block", "text AS resident")
+        .hint("merge")
         .join(entries.select("block", "text"), "block")
         .where("resident <> text")
         .selectExpr(
@@ -84,10 +86,12 @@ def _close_pairs(residents: DataFrame, entries: DataFrame) -> DataFrame:
 def similar_pairs(texts: DataFrame, block_limit: int = BLOCK_LIMIT) -> DataFrame:
     """The pairs ``text_a`` < ``text_b`` that are one or two edits apart, with ``edit_distance``.
 
-    ``texts`` has one column of distinct texts, and is read several times.
+    ``texts`` has one column of distinct texts.
     """
+    # Each text becomes dozens of entries, so even a small table is spread over all tasks.
+    n_tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     entries = (
-        texts.toDF("text")
+        checkpoint(texts.toDF("text").repartition(n_tasks, "text"))
         .selectExpr("text", f"explode(sequence(0, {MAX_EDITS})) AS surplus")
         .where("length(text) >= surplus")
         .selectExpr(

@@ -9,15 +9,12 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forgone.functions.text import BLANKS
+from forgone.functions.text import BLANKS, NO_BREAK_SPACE
 
 AMOUNT = "DECIMAL(20,2)"
 TOTAL = "DECIMAL(30,2)"
 
-# Group 1 stops after two decimals, which cuts the value toward zero.
-_AMOUNT_PATTERN = (
-    rf"\A[{BLANKS}]*+(-?[0-9]{{1,15}}+(?![0-9])(?:[.,][0-9]{{1,2}}+)?+)[0-9]*+[{BLANKS}]*+\z"
-)
+_AMOUNT_PATTERN = rf"\A[{BLANKS}]*+-?[0-9]{{1,15}}+(?:[.,][0-9]++)?+[{BLANKS}]*+\z"
 
 
 def is_amount(column: str) -> Column:
@@ -25,10 +22,17 @@ def is_amount(column: str) -> Column:
     return F.expr(f"{column} RLIKE r'{_AMOUNT_PATTERN}'")
 
 
+def amount_value(column: str) -> Column:
+    """The value of text that passed :func:`is_amount`, cut toward zero to cents."""
+    number = f"replace(replace({column}, ',', '.'), '{NO_BREAK_SPACE}')"
+    # The cast would round further decimals. Most amounts have just two and need no cutting.
+    cut = f"substring({number}, 1, instr({number} || '.', '.') + 2)"
+    return F.expr(f"try_cast(IF(substring({column}, -3, 1) = ',', {number}, {cut}) AS {AMOUNT})")
+
+
 def parse_amount(column: str) -> Column:
     """Text such as ``-61,35`` as exact cents; null if unreadable, as ``1.234,56`` is."""
-    digits = f"regexp_extract({column}, r'{_AMOUNT_PATTERN}', 1)"
-    return F.expr(f"try_cast(replace({digits}, ',', '.') AS {AMOUNT})")
+    return F.when(is_amount(column), amount_value(column))
 
 
 def money_sum(column: str = "amount", where: str | None = None) -> Column:

@@ -6,9 +6,9 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
+NO_BREAK_SPACE = "\N{NO-BREAK SPACE}"
 
-BLANKS = " " + _NO_BREAK_SPACE
+BLANKS = " " + NO_BREAK_SPACE
 """Space and no-break space: the padding found around ledger fields."""
 
 _LATIN_1_END = 0x100
@@ -18,7 +18,7 @@ _ALPHABETS_END = 0x3100
 def clean(column: str) -> Column:
     """The text without outer blanks, null if nothing is left."""
     # Trimming a set of characters walks the whole value; trimming plain spaces doesn't.
-    has_other_blanks = f"contains({column}, '{_NO_BREAK_SPACE}')"
+    has_other_blanks = f"contains({column}, '{NO_BREAK_SPACE}')"
     trimmed = f"IF({has_other_blanks}, btrim({column}, '{BLANKS}'), trim({column}))"
     return F.expr(f"nullif({trimmed}, '')")
 

@@ -13,9 +13,9 @@ def approx_distinct_groups(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Estimate distinct company groups for every roll-up of year, mechanism and section."""
-    cells = sketches.group_sketches(Ledger(spark, data_dir).item_amounts("mechanism"))
+    amounts = Ledger(spark, data_dir).item_amounts("mechanism", "section_code")
     with Store(spark, out_dir).publish() as release:
-        release.write("group_sketches", cells)
+        release.write("group_sketches", sketches.group_sketches(amounts))
     return sketches.roll_up_sketches(release.read("group_sketches"))
 
 
@@ -43,9 +43,7 @@ def cluster_groups_by_mix(
 ) -> DataFrame:
     """Sort company groups into typical profiles by the mix of mechanisms they draw on."""
     mixes = profiles.mechanism_mixes(Ledger(spark, data_dir).item_amounts("mechanism"))
-    clustered = profiles.cluster_mixes(mixes, n_clusters)
+    members, centres = profiles.cluster_mixes(mixes, n_clusters)
     with Store(spark, out_dir).publish() as release:
-        release.write_all(
-            {"members": clustered.drop("vector"), "centres": profiles.cluster_centres(clustered)}
-        )
+        release.write_all({"members": members, "centres": centres})
     return release.read("members")

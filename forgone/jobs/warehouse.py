@@ -78,10 +78,10 @@ class Warehouse(Ledger):
         """The recipient-by-year fact with current attributes and section names."""
         return facts.entity_year_view(self.entity_years, self.label_maps)
 
-    def item_amounts(self, *item_columns: str) -> DataFrame:
+    def item_amounts(self, *columns: str) -> DataFrame:
         """As for a :class:`Ledger`, but joined from the stored item fact."""
         rows = self.fact_item_year
-        if labels := [column for column in item_columns if column != "item_key"]:
+        if labels := [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]:
             rows = rows.join(self.dim_item.select("item_key", *labels), "item_key")
         return facts.with_entity(rows, self.dim_entity, "entity_key")
 
@@ -133,7 +133,7 @@ def _write_facts(stored: Warehouse, release: Release) -> None:
 
 def _write_marts(stored: Warehouse, release: Release) -> None:
     entity_years, label_maps = stored.entity_years, stored.label_maps
-    by_mechanism = stored.item_amounts("mechanism")
+    by_mechanism = stored.item_amounts("mechanism", "section_code")
     release.write_all(
         {
             "mart_group_year": lambda: marts.mart_group_year(entity_years, label_maps),

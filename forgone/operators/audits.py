@@ -6,12 +6,14 @@ Findings can overlap, so their amounts must not be added together.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgone.distributed.lookup import Lookup
 from forgone.distributed.ranking import with_position
 from forgone.functions.codes import NO_INDUSTRY_CODE, file_year_of, group_of
 from forgone.functions.money import TOTAL, money_sum, parse_amount
 from forgone.functions.text import BLANKS
 from forgone.operators.shaping import union_all
-from forgone.operators.staging import is_accepted
+from forgone.operators.staging import is_accepted, stage_detail
+from forgone.session import checkpoint
 from forgone.sources.tables import DETAIL_FIELDS
 
 # The id under which the publisher books waivers that it can't attribute.
@@ -61,53 +63,49 @@ def suspect_rows(raw_detail: DataFrame) -> DataFrame:
     )
 
 
+def _possible_copies(raw_detail: DataFrame) -> DataFrame:
+    """The fingerprinted records that share their file year, id and amount with another one.
+
+    Three short fields rule out most records, before any long text is hashed or sorted.
+    """
+    signature = F.expr("xxhash64(file_year, nvl(entity_id, ''), nvl(amount, ''))")
+    signed = with_value(raw_detail).withColumn("signature", signature)
+    shared = Lookup.measure(signed.groupBy("signature").count().where("count > 1").drop("count"))
+    narrow = ("signature", "file_name", "record_no", "file_year", "entity_id", "value")
+    return signed.select(_fingerprint(), *narrow).join(shared.side, "signature").drop("signature")
+
+
 def duplicate_rows(raw_detail: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> DataFrame:
     """Every record that repeats an earlier one of its file year, with the place of the first.
 
-    Copies are gathered per block of ``block_size`` consecutive records of a file, and only
+    Copies are numbered within blocks of ``block_size`` consecutive records of a file, and only
     one count per block meets the other blocks of its set. A set of any size is therefore
     numbered without passing through one task.
     """
-    blocks = (
-        with_value(raw_detail)
-        .groupBy(
-            _fingerprint(),
-            "file_name",
-            F.expr(f"record_no DIV {block_size} AS block"),
-            "file_year",
-            "value",
-        )
-        .agg(F.expr("sort_array(collect_list(struct(record_no, entity_id))) AS copies"))
+    block = ["fingerprint", "file_name", "block"]
+    copies = checkpoint(_possible_copies(raw_detail)).withColumn(
+        "block", F.expr(f"record_no DIV {block_size}")
     )
-    so_far = "OVER (PARTITION BY fingerprint ORDER BY file_name, block)"
+    in_set = "OVER (PARTITION BY fingerprint ORDER BY file_name, block)"
+    in_block = f"OVER (PARTITION BY {', '.join(block)} ORDER BY record_no)"
     offsets = (
-        blocks.selectExpr(
-            "fingerprint",
-            "file_name",
-            "block",
-            "size(copies) AS n_copies",
-            "copies[0].record_no AS record_no",
-        )
+        copies.groupBy(*block)
+        .agg(F.expr("count(*) AS n_copies"), F.expr("min(record_no) AS record_no"))
         .selectExpr(
-            "fingerprint",
-            "file_name",
-            "block",
-            f"sum(n_copies) {so_far} AS n_so_far",
-            f"first(file_name) {so_far} AS first_file_name",
-            f"first(record_no) {so_far} AS first_record_no",
+            *block,
+            f"sum(n_copies) {in_set} - n_copies AS n_before",
+            f"first(file_name) {in_set} AS first_file_name",
+            f"first(record_no) {in_set} AS first_record_no",
         )
-        .where("n_so_far > 1")
     )
     return (
-        blocks.join(offsets, ["fingerprint", "file_name", "block"])
-        .selectExpr("*", "n_so_far - size(copies) AS n_before")
-        .selectExpr("* EXCEPT (copies)", "posexplode(copies) AS (pos, copy)")
+        copies.join(offsets, block)
         .selectExpr(
             "file_name",
-            "copy.record_no",
+            "record_no",
             "file_year",
-            "copy.entity_id",
-            "n_before + pos + 1 AS occurrence",
+            "entity_id",
+            f"n_before + row_number() {in_block} AS occurrence",
             "first_file_name",
             "first_record_no",
             "value AS amount",
@@ -141,17 +139,20 @@ def repeated_sets(raw_detail: DataFrame) -> DataFrame:
 
 def repeat_impact(raw_detail: DataFrame) -> DataFrame:
     """Each group's total and rank as published, and as they would be without repeated records."""
+    repeats = (
+        _possible_copies(raw_detail.where(is_accepted()))
+        .groupBy("fingerprint", "entity_id", "value")
+        .agg(F.expr("count(*) - 1 AS n_repeats"))
+    )
     groups = (
-        with_value(raw_detail.where(is_accepted()))
-        .groupBy(_fingerprint(), group_of().alias("group_id"), "value")
-        .agg(F.expr("count(*) AS n_copies"))
-        .groupBy("group_id")
+        union_all([stage_detail(raw_detail), repeats])
+        .groupBy(group_of().alias("group_id"))
         .agg(
-            money_sum("n_copies * value").alias("amount"),
-            F.expr("sum(n_copies - 1) AS n_repeats"),
-            money_sum("(n_copies - 1) * value").alias("repeat_amount"),
-            money_sum("value").alias("net_amount"),
+            money_sum().alias("amount"),
+            F.expr("nvl(sum(n_repeats), 0) AS n_repeats"),
+            money_sum("n_repeats * value").alias("repeat_amount"),
         )
+        .withColumn("net_amount", F.expr(f"CAST(amount - repeat_amount AS {TOTAL})"))
     )
     ranked = with_position(groups, [F.desc("amount"), "group_id"], "rank_with")
     return with_position(ranked, [F.desc("net_amount"), "group_id"], "rank_without")

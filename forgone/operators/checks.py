@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from forgone.errors import require_empty
 from forgone.functions.codes import valid_group_of
 from forgone.functions.money import TOTAL, money_sum
+from forgone.operators.facts import yearly_sums
 from forgone.operators.shaping import by_breakdown, union_all
 
 BREAKDOWN_TOLERANCE = Decimal("0.05")
 ITEM_TOLERANCE = Decimal("0.01")
 
+_BREAKDOWNS = ("kind", "item", "sector", "section", "group")
+
 
 def key_profile(
     df: DataFrame, table_name: str, key: Sequence[str], dense: bool = False
@@ -57,17 +60,27 @@ def outcomes(failures: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def reconcile_breakdowns(classified_years: DataFrame, item_amounts: DataFrame) -> DataFrame:
+def reconcile_breakdowns(
+    totals: DataFrame, classified_years: DataFrame, item_amounts: DataFrame
+) -> DataFrame:
     """Whether each published breakdown adds up to the totals ledger, year by year.
 
     ``classified_years`` are entity-years that also have a ``sector``.
     """
-    of_items = {"kind": "kind_short", "item": "item_key"}
-    of_entities = {"sector": "sector", "section": "section_code", "group": "valid_group"}
-    entity_years = classified_years.withColumn("valid_group", valid_group_of())
+
+    def split(rows: DataFrame, **labels: str) -> DataFrame:
+        sums = yearly_sums(rows, *labels.values())
+        return by_breakdown(sums, labels).selectExpr("breakdown", "label", "tax_year", "amount")
+
     parts = union_all(
-        by_breakdown(rows, labels).selectExpr("breakdown", "label", "tax_year", "amount")
-        for rows, labels in ((item_amounts, of_items), (entity_years, {**of_entities, "all": "0"}))
+        [
+            split(item_amounts, kind="kind_short", item="item_key"),
+            split(classified_years, sector="sector", section="section_code"),
+            totals.select(
+                F.expr("'group' AS breakdown"), valid_group_of().alias("label"), "tax_year", "amount"
+            ),
+            totals.selectExpr("'all' AS breakdown", "tax_year", "amount"),
+        ]
     )
     years = (
         parts.groupBy("breakdown", "tax_year")
@@ -76,9 +89,7 @@ def reconcile_breakdowns(classified_years: DataFrame, item_amounts: DataFrame) -
         .agg(F.expr("map_from_entries(collect_list((breakdown, (n_parts, amount)))) AS found"))
     )
     tolerance = f"IF(breakdown = 'item', {ITEM_TOLERANCE}, {BREAKDOWN_TOLERANCE})"
-    return years.selectExpr(
-        "*", f"explode(array{(*of_items, *of_entities)}) AS breakdown"
-    ).selectExpr(
+    return years.selectExpr("*", f"explode(array{_BREAKDOWNS}) AS breakdown").selectExpr(
         "breakdown",
         "tax_year",
         "coalesce(found[breakdown].n_parts, 0) AS n_parts",

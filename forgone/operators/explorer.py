@@ -17,6 +17,8 @@ from forgone.operators.marts import money_and_groups
 from forgone.operators.prices import real_totals, with_macro, with_real_amount
 from forgone.operators.shaping import by_breakdown, side_by_side, union_all
 
+CUBE_COLUMNS = ("item_key", "section_code", "state_code")
+
 DICTIONARIES = {
     "place": ("state_code", "city"),
     "sector": ("sector",),
@@ -30,7 +32,7 @@ def cube_cells(item_amounts: DataFrame) -> DataFrame:
     """The exact sum per year, item, section and state. A missing state is ''."""
     return (
         item_amounts.fillna("", "state_code")
-        .groupBy("tax_year", "item_key", "section_code", "state_code")
+        .groupBy("tax_year", *CUBE_COLUMNS)
         .agg(money_sum().alias("amount"))
     )
 

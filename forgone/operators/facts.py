@@ -5,11 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from forgone.distributed.lookup import Lookup
+from forgone.functions.codes import group_of
 from forgone.functions.money import money_sum
 from forgone.operators.dimensions import ENTITY_ATTRIBUTES, with_section
 from forgone.operators.labels import with_section_name
 from forgone.operators.staging import ITEM_FIELDS
 
+ENTITY_COLUMNS = (*ENTITY_ATTRIBUTES, "section_code")
+"""What an establishment passes on to its facts."""
+
 
 def yearly_sums(amounts: DataFrame, *by: str) -> DataFrame:
     """The exact sum per year and value of ``by``."""
@@ -35,14 +39,7 @@ def with_entity(sums: DataFrame, entities: DataFrame, on: str = "entity_id") ->
 def entity_year_view(entity_years: DataFrame, label_maps: DataFrame) -> DataFrame:
     """Keyed ``entity_years`` in the form that analysts query."""
     return with_section_name(entity_years, label_maps).selectExpr(
-        "entity_key",
-        "tax_year",
-        "amount",
-        "entity_id",
-        "group_id",
-        *ENTITY_ATTRIBUTES,
-        "section_code",
-        "section_name",
+        "entity_key", "tax_year", "amount", "entity_id", "group_id", *ENTITY_COLUMNS, "section_name"
     )
 
 
@@ -51,8 +48,24 @@ def fact_entity_year(sums: DataFrame, dim_entity: DataFrame) -> DataFrame:
     return sums.join(dim_entity, "entity_id").selectExpr("entity_key", "tax_year", "amount")
 
 
+def item_year_sums(detail: DataFrame, items: Lookup) -> DataFrame:
+    """The exact sum per id, year and ``item_key``. Only the key is shuffled, not the item's text."""
+    return entity_year_sums(items.attach(detail, ITEM_FIELDS, ["item_key"]), ["item_key"])
+
+
 def fact_item_year(detail: DataFrame, items: Lookup, dim_entity: DataFrame) -> DataFrame:
-    """Money per establishment, year and item, for the ids that the totals ledger knows."""
-    sums = entity_year_sums(items.attach(detail, ITEM_FIELDS, ["item_key"]), ["item_key"])
-    joined = sums.join(dim_entity, "entity_id")
+    """:func:`item_year_sums` on the surrogate key, for the ids that the totals ledger knows."""
+    joined = item_year_sums(detail, items).join(dim_entity, "entity_id")
     return joined.selectExpr("entity_key", "tax_year", "item_key", "amount")
+
+
+def of_known_entities(records: DataFrame, entities: Lookup, also_by: Sequence[str]) -> DataFrame:
+    """The amounts of the ids that ``entities`` lists, with its columns and their ``group_id``.
+
+    If the join needs a shuffle, records are first summed per id, year and ``also_by``.
+    """
+    if entities.is_small:
+        amounts = records.selectExpr("entity_id", "tax_year", *also_by, "amount")
+    else:
+        amounts = entity_year_sums(records, also_by)
+    return amounts.join(entities.side, "entity_id").withColumn("group_id", group_of())

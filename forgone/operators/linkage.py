@@ -55,7 +55,7 @@ def similar_names(groups: DataFrame, min_length: int = MIN_KEY_LENGTH) -> DataFr
         )
     ).where(f"length(text) >= {min_length}")
     keys = members.groupBy("text").count()
-    pairs = similar_pairs(checkpoint(keys.select("text"))).union(
+    pairs = similar_pairs(keys.select("text")).union(
         keys.where("count > 1").selectExpr("text", "text", "0")
     )
     for side in ("a", "b"):

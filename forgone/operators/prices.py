@@ -49,6 +49,11 @@ def observations(macro_series: DataFrame) -> DataFrame:
     )
 
 
+def _calendar_rows(*parts: DataFrame) -> DataFrame:
+    """Stack tables of one row per month or year in one partition, which saves every shuffle."""
+    return union_all(parts).coalesce(1)
+
+
 def annualize(macro_series: DataFrame, expected_years: range = LEDGER_YEARS) -> DataFrame:
     """Annual figures of both series. An expected year without one ``is_missing``."""
     expected = macro_series.sparkSession.range(
@@ -57,8 +62,7 @@ def annualize(macro_series: DataFrame, expected_years: range = LEDGER_YEARS) ->
         f"explode(array{SERIES}) AS series_name", "int(id) AS series_year", "true AS is_expected"
     )
     return (
-        observations(macro_series)
-        .unionByName(expected, allowMissingColumns=True)
+        _calendar_rows(observations(macro_series), expected)
         .groupBy("series_name", "series_year")
         .agg(
             F.expr("int(count(obs_value)) AS n_periods"),
@@ -87,30 +91,39 @@ def coverage_factors(
     their mean and not the year's. A year with a gap in its covered months gets no factor.
     """
     months = observations(macro_series).where("series_name = 'prices'")
-    base = (
-        months.where((F.expr("period_code") <= as_of) & F.expr("obs_value > 0"))
-        .orderBy(F.desc("period_code"))
-        .selectExpr("struct(period_code, obs_value)")
-        .limit(1)
+    declared = coverage.selectExpr(
+        "'prices' AS series_name", "int(tax_year) AS series_year", "first_month", "last_month"
     )
-    covered = "FILTER (WHERE period_no BETWEEN first_month AND last_month)"
+    can_be_base = (F.expr("period_code") <= as_of) & F.expr("obs_value > 0")
     years = (
-        coverage.join(months, F.expr("tax_year = series_year"), "left")
-        .groupBy("tax_year", "first_month", "last_month", "series_name")
+        _calendar_rows(months, declared)
+        .groupBy("series_name", "series_year")
         .agg(
             annual_value(),
-            F.expr(f"count(obs_value) {covered} = 1L + last_month - first_month AS has_all_months"),
-            F.expr(f"avg(obs_value) {covered} AS covered_mean"),
+            F.expr("max(first_month) AS first_month"),
+            F.expr("max(last_month) AS last_month"),
+            F.expr("sort_array(collect_list((period_no, obs_value))) AS months"),
+            F.max(F.when(can_be_base, F.expr("(period_code, obs_value)"))).alias("latest"),
+        )
+        .selectExpr(
+            "*",
+            "max(latest) OVER () AS base",
+            "filter(months, m -> m.period_no >= first_month AND m.period_no <= last_month) AS span",
         )
     )
-    return years.withColumn("base", base.scalar()).selectExpr(
-        "int(tax_year) AS tax_year",
+    origin = """CASE
+        WHEN NOT is_partial THEN annual_value
+        WHEN size(span) = 1L + last_month - first_month
+        THEN try_divide(aggregate(span, 0D, (total, m) -> total + m.obs_value), size(span))
+    END"""
+    return years.where("first_month IS NOT NULL").selectExpr(
+        "series_year AS tax_year",
         "first_month",
         "last_month",
         "first_month <> 1 OR last_month <> 12 AS is_partial",
         "base.period_code AS base_period",
         "base.obs_value AS base_index",
-        "IF(has_all_months, IF(is_partial, covered_mean, annual_value), NULL) AS origin_index",
+        f"{origin} AS origin_index",
         "try_divide(base_index, origin_index) AS factor",
         "try_divide(base_index, annual_value) AS rebase_ratio",
     )

@@ -1,13 +1,18 @@
 """Typical recipient profiles, found by clustering the mix of mechanisms that groups draw on."""
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgone.distributed.kmeans import refine_clusters
+from forgone.distributed.kmeans import Centres, refine_clusters
 from forgone.functions.money import money_sum
 from forgone.functions.picks import of_largest
 from forgone.session import checkpoint
 
+_CENTRE_SCHEMA = pa.schema(
+    {"cluster_no": "int32", "n_groups": "int64", "mechanism": "string", "mean_share": "double"}
+)
+
 
 def mechanism_mixes(item_amounts: DataFrame) -> DataFrame:
     """Per group, the ``vector`` of each mechanism's share in its positive lifetime sums."""
@@ -29,8 +34,8 @@ def mechanism_mixes(item_amounts: DataFrame) -> DataFrame:
     )
 
 
-def cluster_mixes(mixes: DataFrame, n_clusters: int) -> DataFrame:
-    """Add ``cluster_no`` and the ``distance`` from the cluster's mean mix.
+def cluster_mixes(mixes: DataFrame, n_clusters: int) -> tuple[DataFrame, DataFrame]:
+    """The groups with their ``cluster_no`` and ``distance``, and each cluster's size and mean mix.
 
     Clustering starts with one cluster for each of the commonest main mechanisms and one for
     the rest, so it gives the same profiles on every run.
@@ -44,19 +49,15 @@ def cluster_mixes(mixes: DataFrame, n_clusters: int) -> DataFrame:
     )
     seeds = F.lit([row["main_mechanism"] for row in commonest]).cast("ARRAY<STRING>")
     start = F.array_position(seeds, F.col("main_mechanism")).cast("int")
-    return refine_clusters(mixes.withColumn("cluster_no", start), n_clusters)
-
-
-def cluster_centres(clustered: DataFrame) -> DataFrame:
-    """Each cluster's size and mean mix, one row per mechanism that its members use."""
-    return (
-        clustered.selectExpr("cluster_no", "posexplode(vector) AS (pos, entry)")
-        .groupBy("cluster_no", F.expr("entry.feature AS mechanism"))
-        .agg(F.expr("sum(entry.weight) AS weight"), F.expr("count_if(pos = 0) AS n_starting"))
-        .selectExpr(
-            "cluster_no",
-            "sum(n_starting) OVER (PARTITION BY cluster_no) AS n_groups",
-            "mechanism",
-            "weight / n_groups AS mean_share",
-        )
-    )
+    members, centres = refine_clusters(mixes.withColumn("cluster_no", start), n_clusters)
+    return members.drop("vector"), _centre_table(mixes.sparkSession, centres)
+
+
+def _centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
+    rows = [
+        {"cluster_no": k, "n_groups": centres.sizes[k], "mechanism": mechanism, "mean_share": share}
+        for mechanism, shares in centres.means.items()
+        for k, share in enumerate(shares)
+        if share
+    ]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _CENTRE_SCHEMA))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from forgone.defaults import UNKNOWN
 from forgone.functions.codes import NO_INDUSTRY_CODE
-from forgone.functions.money import is_amount, parse_amount
-from forgone.functions.text import BLANKS, clean
+from forgone.functions.money import amount_value, is_amount
+from forgone.functions.text import BLANKS, NO_BREAK_SPACE, clean
 
 ITEM_FIELDS = ("waiver_kind", "benefit", "tax", "legal_basis")
 """Together these name an item: the legal provision under which a waiver was granted."""
@@ -16,7 +16,7 @@ _HAS_YEAR = rf"tax_year RLIKE r'\A[{BLANKS}]*+[0-9]{{4}}[{BLANKS}]*+\z'"
 _RECORD_HEAD = (
     "file_name",
     "record_no",
-    f"try_cast(btrim(tax_year, '{BLANKS}') AS INT) AS tax_year",
+    f"try_cast(replace(tax_year, '{NO_BREAK_SPACE}') AS INT) AS tax_year",
     "entity_id",
 )
 
@@ -54,7 +54,7 @@ def stage_totals(raw: DataFrame, *keep: str) -> DataFrame:
         F.coalesce(clean("industry_desc"), F.lit(UNKNOWN)).alias("industry_desc"),
         clean("city").alias("city"),
         clean("state_code").alias("state_code"),
-        parse_amount("amount").alias("amount"),
+        amount_value("amount").alias("amount"),
         *keep,
     )
 
@@ -64,6 +64,6 @@ def stage_detail(raw: DataFrame, *keep: str) -> DataFrame:
     return raw.where(is_accepted()).select(
         *map(F.expr, _RECORD_HEAD),
         *(clean(field).alias(field) for field in ITEM_FIELDS),
-        parse_amount("amount").alias("amount"),
+        amount_value("amount").alias("amount"),
         *keep,
     )

@@ -142,16 +142,29 @@ class Ledger:
         self.keep("items", "dim_entity")
         return facts.fact_item_year(self.detail, self.items, self.dim_entity)
 
-    def item_amounts(self, *item_columns: str) -> DataFrame:
-        """Detail money of known establishments, with their attributes and the given item columns.
+    @cached_property
+    def item_year_sums(self) -> DataFrame:
+        """Money per known ``entity_id``, year and ``item_key``."""
+        return facts.item_year_sums(self.detail, self.items).join(self.entities, "entity_id", "semi")
+
+    def item_amounts(self, *columns: str) -> DataFrame:
+        """Detail money of known establishments by ``entity_id``, ``group_id`` and year.
 
-        With ``item_key`` among them, there is exactly one row per establishment, year and item.
+        ``columns`` names further attributes of the item or the establishment. The grain is
+        left open, so callers aggregate.
         """
-        rows = self.detail.withColumn("kind_short", short_kind_of())
+        of_entity = [name for name in columns if name in facts.ENTITY_COLUMNS]
+        of_item = [name for name in columns if name not in of_entity]
+        known = dimensions.with_section(self.entities).selectExpr("entity_id", *of_entity)
+        entities, records = run_together(
+            self.spark, partial(Lookup.measure, known), partial(self._detail_with, of_item)
+        )
+        return facts.of_known_entities(records, entities, of_item)
+
+    def _detail_with(self, item_columns: list[str]) -> DataFrame:
+        records = self.detail.withColumn("kind_short", short_kind_of())
         looked_up = [name for name in ("item_key", "mechanism") if name in item_columns]
-        if looked_up:
-            items = self.items
-            if "mechanism" in looked_up:
-                items = replace(items, rows=self.dim_item)
-            rows = items.attach(rows, staging.ITEM_FIELDS, looked_up)
-        return facts.with_entity(facts.entity_year_sums(rows, item_columns), self.entities)
+        if not looked_up:
+            return records
+        items = replace(self.items, rows=self.dim_item) if "mechanism" in looked_up else self.items
+        return items.attach(records, staging.ITEM_FIELDS, looked_up)

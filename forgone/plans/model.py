@@ -63,7 +63,7 @@ def mart_state_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_item_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly money and establishments per item."""
     ledger = Ledger(spark, data_dir)
-    return marts.mart_item_year(ledger.item_amounts("item_key"), ledger.dim_item)
+    return marts.mart_item_year(ledger.item_year_sums, ledger.dim_item)
 
 
 def mart_mechanism_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,7 +74,8 @@ def mart_mechanism_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_section_mechanism(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which industry section captures which legal mechanism, year by year."""
     ledger = Ledger(spark, data_dir)
-    return marts.mart_section_mechanism(ledger.item_amounts("mechanism"), ledger.label_maps)
+    amounts = ledger.item_amounts("mechanism", "section_code")
+    return marts.mart_section_mechanism(amounts, ledger.label_maps)
 
 
 def mart_group_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,7 @@ def reconcile_breakdowns(spark: SparkSession, data_dir: str, strict: bool = Fals
     """Whether every published breakdown adds up to each year's total; if ``strict``, it must."""
     ledger = Ledger(spark, data_dir)
     outcome = checks.reconcile_breakdowns(
+        ledger.totals,
         facts.with_entity(ledger.entity_year_sums, ledger.classes),
         ledger.item_amounts("kind_short", "item_key"),
     )
@@ -66,7 +67,8 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the totals of the whole-unit exports stray from the exact totals."""
     ledger = Ledger(spark, data_dir)
-    item_years = ledger.item_amounts("item_key")
+    sums = facts.item_year_sums(ledger.detail, ledger.items)
+    item_years = facts.with_entity(sums, ledger.entities)
     return explorer.rounding_drift(
         {
             "entity_year": ledger.entity_year_sums,

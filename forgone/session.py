@@ -16,6 +16,9 @@ _SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs run many similar stages, which can share their generated and compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for every Column costs more than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The streams never expire state, so it has to be able to outgrow the heap.
@@ -39,6 +42,7 @@ def build_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
         builder = builder.master(f"local[{local_cores}]").config(
             map={
                 "spark.driver.memory": memory,
+                "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
                 "spark.sql.shuffle.partitions": local_cores,
                 # Local files are cheap to open, so small tables can use every core.
                 "spark.sql.files.openCostInBytes": "256k",

@@ -22,17 +22,19 @@ _DIALECT = {
 _MAX_RECORDS_PER_FILE = 500_000
 
 
+def _with_plain_line_breaks(fields: Sequence[str]) -> list[str]:
+    return [rf"replace({field}, '\r\n', '\n') AS {field}" for field in fields]
+
+
 def write_yearly_files(raw: DataFrame, fields: Sequence[str], path: str) -> None:
     """Write raw ledger records under a new ``path``, in one folder per file year.
 
     Characters outside Latin-1 become ``?``.
     """
-    encodable = [
-        F.expr(rf"regexp_replace(replace({field}, '\r\n', '\n'), r'[^\x00-\xFF]', '?') AS {field}")
-        for field in fields
-    ]
+    # The writer turns every LF into CRLF, so a CRLF would otherwise gain a second CR.
+    values = map(F.expr, _with_plain_line_breaks(fields))
     (
-        raw.select(file_year_of().alias("file_year"), *encodable)
+        raw.select(file_year_of().alias("file_year"), *values)
         .write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
         .partitionBy("file_year")
         .csv(path)
@@ -49,5 +51,5 @@ def read_yearly_files(spark: SparkSession, path: str, fields: Sequence[str]) ->
         spark.read.schema(text_schema([*fields, "file_year"]))
         .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
         .csv(path)
-        .selectExpr("file_year", *(rf"replace({name}, '\r\n', '\n') AS {name}" for name in fields))
+        .selectExpr("file_year", *_with_plain_line_breaks(fields))
     )

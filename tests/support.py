@@ -1,13 +1,91 @@
-"""Comparing Spark results with DuckDB's."""
+"""Building small input tables, and comparing Spark results with DuckDB's."""
 
+import csv
+import io
 import math
+from collections.abc import Iterable, Sequence
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
 from forgone.sources.tables import SCHEMAS
 
+_ARROW_TYPES = {
+    "STRING": pa.string(),
+    "INT": pa.int32(),
+    "BIGINT": pa.int64(),
+    "DOUBLE": pa.float64(),
+    "BOOLEAN": pa.bool_(),
+    "BINARY": pa.binary(),
+    "DATE": pa.date32(),
+    "TIMESTAMP_NTZ": pa.timestamp("us"),
+    "DECIMAL(20,8)": pa.decimal128(20, 8),
+    "DECIMAL(30,2)": pa.decimal128(30, 2),
+}
+
+
+def _arrow_table(schema: str, records: Iterable[dict | tuple]) -> pa.Table:
+    types = {name: _ARROW_TYPES[kind] for name, kind in map(str.split, schema.split(", "))}
+    named = [r if isinstance(r, dict) else dict(zip(types, r, strict=True)) for r in records]
+    return pa.Table.from_pylist(named, pa.schema(types))
+
+
+def frame(spark: SparkSession, schema: str, records: Iterable[dict | tuple]) -> DataFrame:
+    """A DataFrame of the given rows. ``schema`` is a list of columns or an input table's name."""
+    return spark.createDataFrame(_arrow_table(SCHEMAS.get(schema, schema), records))
+
+
+def add_file(folder: Path | str, table: str, records: Iterable[dict | tuple]) -> None:
+    """Add one more Parquet file to an input table."""
+    parts = Path(folder, f"{table}.parquet")
+    parts.mkdir(parents=True, exist_ok=True)
+    name = f"part-{len(list(parts.iterdir())):03d}.parquet"
+    pq.write_table(_arrow_table(SCHEMAS[table], records), parts / name)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
+    """Make a data folder with the given tables. The others are there too, but empty."""
+    for name in SCHEMAS:
+        add_file(folder, name, tables.get(name, []))
+    return str(folder)
+
+
+def entity(group: int, branch: int = 1) -> str:
+    """A valid establishment id."""
+    return f"{group:08d}{branch:04d}00"
+
+
+def record(entity_id: str | None, year: int | str | None, amount: object, **fields: object) -> dict:
+    """A raw ledger record. The fields that aren't given are null."""
+    given = {"entity_id": entity_id, "tax_year": year, "amount": amount, **fields}
+    return {name: None if value is None else str(value) for name, value in given.items()}
+
+
+def ledger(*records: dict) -> list[dict]:
+    """Give records their place: by default in a file of their own tax year."""
+    return [
+        {"file_name": f"{fields['tax_year']}_ledger.csv", "record_no": number, **fields}
+        for number, fields in enumerate(records, start=2)
+    ]
+
+
+def csv_bytes(fields: Sequence[str], records: Iterable[dict], **dialect: object) -> bytes:
+    """A ledger file as the publisher writes it."""
+    text = io.StringIO()
+    writer = csv.DictWriter(text, fields, delimiter=";", extrasaction="ignore", **dialect)
+    writer.writeheader()
+    writer.writerows(records)
+    return text.getvalue().encode("latin-1", "replace")
+
+
+def download(download_id: int, name: str, day: int | None, content: bytes) -> tuple:
+    """A row of ``ledger_files`` whose file was modified on the given day of one month."""
+    return download_id, name, day and datetime(2025, 1, day), datetime(2025, 2, 1), content
+
 
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory database in which the tables of ``data_dir`` are views."""
