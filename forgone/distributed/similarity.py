@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
+from forgone.distributed.skew import growing
 from forgone.session import checkpoint
 
 MAX_EDITS = 2
@@ -68,11 +69,9 @@ def _refile(entries: DataFrame) -> DataFrame:
 
 
 def _close_pairs(residents: DataFrame, entries: DataFrame) -> DataFrame:
-    # The planner can't see that filing multiplies the rows, and might broadcast them.
     return (
         residents.selectExpr("block", "text AS resident")
-        .hint("merge")
-        .join(entries.select("block", "text"), "block")
+        .join(growing(entries.select("block", "text")), "block")
         .where("resident <> text")
         .selectExpr(
             "least(resident, text) AS text_a",

@@ -1,4 +1,4 @@
-"""Joins on keys of which one may hold a large part of all rows."""
+"""Joins of large tables, on keys of which one may hold a large part of all rows."""
 
 from collections.abc import Callable, Sequence
 
@@ -8,6 +8,14 @@ from pyspark.sql import functions as F
 _SALTS = 1024
 
 
+def growing(df: DataFrame) -> DataFrame:
+    """Mark one side of a join in which both sides grow with the data, so neither is broadcast.
+
+    The planner sizes derived tables by their compressed input files, and can be far too low.
+    """
+    return df.hint("merge")
+
+
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_SALTS})"))
 

@@ -45,7 +45,8 @@ def update_price_base(
         candidates = responses
         if "archive" in release:
             frozen = release.read("archive").where(F.expr("replace(base_month, '-')") <= as_of)
-            candidates = responses.union(frozen.join(responses, ["doc_id", "sha256"], "anti"))
+            not_fetched_again = frozen.join(responses, ["doc_id", "sha256"], "anti")
+            candidates = responses.unionByName(not_fetched_again)
         release.write("archive", regional_series.current_price_bases(candidates))
         bases = release.read("archive").drop("status", "body_text")
         release.write("price_bases.json", bases)

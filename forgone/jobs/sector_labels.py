@@ -25,6 +25,7 @@ def write_label_audit(ledger: Ledger, release: Release) -> None:
         "coverage_by_sector.csv": coverage.where("breakdown = 'sector'"),
         "coverage_by_method.csv": coverage.where("breakdown = 'method'"),
         "summary.json": lambda: sectors.coverage_summary(coverage, ledger.industries, uncatalogued),
+        "summary_uncatalogued_codes.json": uncatalogued.selectExpr("map_key AS code", "amount"),
     }
     unlabelled = checks.differing_rows(classes, ledger.entities, ["entity_id"])
     run_together(

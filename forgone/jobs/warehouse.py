@@ -68,7 +68,7 @@ class Warehouse(Ledger):
         if "dim_entity" in stored:
             stored["entities"] = stored["dim_entity"].drop("entity_key")
         if "fact_entity_year" in stored:
-            view = facts.with_entity(stored["fact_entity_year"], stored["dim_entity"], "entity_key")
+            view = facts.with_entity_by_key(stored["fact_entity_year"], stored["dim_entity"])
             stored["entity_years"] = view
             stored["entity_year_sums"] = view.selectExpr("entity_id", "tax_year", "amount")
         self.provide(**stored)
@@ -83,7 +83,7 @@ class Warehouse(Ledger):
         rows = self.fact_item_year
         if labels := [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]:
             rows = rows.join(self.dim_item.select("item_key", *labels), "item_key")
-        return facts.with_entity(rows, self.dim_entity, "entity_key")
+        return facts.with_entity_by_key(rows, self.dim_entity)
 
     def register_views(self) -> None:
         """Make all tables and ``entity_year_view`` available to ``spark.sql`` by name."""

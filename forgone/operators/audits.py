@@ -189,6 +189,23 @@ def reconcile_sources(raw_detail: DataFrame, raw_totals: DataFrame) -> DataFrame
     )
 
 
+def record_fates(raw_detail: DataFrame, entities: DataFrame) -> DataFrame:
+    """Count and sum each file year's detail records by their ``fate``.
+
+    That is ``loaded``, the reason for a quarantine, or ``unknown_entity`` for an id that the
+    totals ledger lacks. Together they explain any gap between the raw files and the item fact.
+    """
+    fate = "coalesce(reason, IF(is_known, 'loaded', 'unknown_entity')) AS fate"
+    return (
+        with_value(raw_detail)
+        .groupBy("file_year", "entity_id", rejection_reason().alias("reason"))
+        .agg(F.expr("count(*) AS n_records"), money_sum("value").alias("amount"))
+        .join(entities.selectExpr("entity_id", "true AS is_known"), "entity_id", "left")
+        .groupBy("file_year", F.expr(fate))
+        .agg(F.expr("sum(n_records) AS n_records"), money_sum().alias("amount"))
+    )
+
+
 def yearly_findings(raw_detail: DataFrame) -> DataFrame:
     """Per file year, the count and sum of all detail records and of each kind of suspect one."""
     return (

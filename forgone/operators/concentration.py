@@ -51,10 +51,10 @@ def concentration(
     return totals.join(leaders, list(by)).withColumns(measures).drop("sum_of_squares")
 
 
-def mechanism_concentration(item_amounts: DataFrame, groups: DataFrame) -> DataFrame:
-    """How concentrated each legal mechanism is in each year, and which group leads it."""
-    by = ["mechanism", "tax_year"]
-    group_sums = item_amounts.groupBy(*by, "group_id").agg(money_sum().alias("amount"))
+def yearly_concentration(amounts: DataFrame, groups: DataFrame, label: str) -> DataFrame:
+    """How concentrated each value of ``label`` is in each year, and which group leads it."""
+    by = [label, "tax_year"]
+    group_sums = amounts.groupBy(*by, "group_id").agg(money_sum().alias("amount"))
     names = groups.selectExpr("group_id AS lead_group_id", "group_name AS lead_name")
     return (
         concentration(group_sums, by, {"share_top_ten": 10, "lead_share": 1})

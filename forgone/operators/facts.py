@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from forgone.distributed.lookup import Lookup
+from forgone.distributed.skew import growing
 from forgone.functions.codes import group_of
 from forgone.functions.money import money_sum
 from forgone.operators.dimensions import ENTITY_ATTRIBUTES, with_section
@@ -28,12 +29,17 @@ def entity_year_sums(amounts: DataFrame, also_by: Sequence[str] = ()) -> DataFra
     return amounts.groupBy("entity_id", "tax_year", *also_by).agg(money_sum().alias("amount"))
 
 
-def with_entity(sums: DataFrame, entities: DataFrame, on: str = "entity_id") -> DataFrame:
+def with_entity(sums: DataFrame, entities: DataFrame) -> DataFrame:
     """Put each establishment's latest attributes and section on all of its rows.
 
     Rows of ids that ``entities`` doesn't list are left out.
     """
-    return sums.join(with_section(entities), on)
+    return sums.join(growing(with_section(entities)), "entity_id")
+
+
+def with_entity_by_key(fact: DataFrame, dim_entity: DataFrame) -> DataFrame:
+    """:func:`with_entity` for a fact on the surrogate key and a dimension of known size."""
+    return fact.join(with_section(dim_entity), "entity_key")
 
 
 def entity_year_view(entity_years: DataFrame, label_maps: DataFrame) -> DataFrame:
@@ -45,7 +51,8 @@ def entity_year_view(entity_years: DataFrame, label_maps: DataFrame) -> DataFram
 
 def fact_entity_year(sums: DataFrame, dim_entity: DataFrame) -> DataFrame:
     """:func:`entity_year_sums` on the surrogate key."""
-    return sums.join(dim_entity, "entity_id").selectExpr("entity_key", "tax_year", "amount")
+    joined = sums.join(growing(dim_entity), "entity_id")
+    return joined.selectExpr("entity_key", "tax_year", "amount")
 
 
 def item_year_sums(detail: DataFrame, items: Lookup) -> DataFrame:

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from forgone.defaults import UNIDENTIFIED
 from forgone.distributed.ranking import with_position
 from forgone.distributed.skew import with_group_summary
-from forgone.functions.codes import NO_INDUSTRY_CODE, is_valid_id
+from forgone.functions.codes import NO_INDUSTRY_CODE, is_valid_id, section_of
 from forgone.functions.money import TOTAL, money_sum
 from forgone.functions.picks import of_largest
+from forgone.operators.facts import entity_year_sums, with_entity
 from forgone.operators.labels import label_map, with_label, with_sector
 from forgone.operators.shaping import by_breakdown, rank_in_breakdown, side_by_side
 
@@ -138,7 +139,7 @@ def label_coverage(classes: DataFrame) -> DataFrame:
 def coverage_summary(
     coverage: DataFrame, industries: DataFrame, uncatalogued: DataFrame
 ) -> DataFrame:
-    """One row that sums up :func:`label_coverage` and lists the codes the catalogue lacks."""
+    """One row that sums up :func:`label_coverage` and counts the codes the catalogue lacks."""
     return side_by_side(
         coverage.where("breakdown = 'sector'").agg(
             F.expr("coalesce(sum(n_entities), 0) AS n_entities"),
@@ -148,7 +149,7 @@ def coverage_summary(
         industries.agg(
             F.expr("count(*) AS n_codes"), money_sum("total_amount").alias("ledger_amount")
         ),
-        uncatalogued.selectExpr("sort_array(collect_list(map_key)) AS uncatalogued_codes"),
+        uncatalogued.selectExpr("count(*) AS n_uncatalogued_codes"),
     )
 
 
@@ -211,3 +212,14 @@ def label_migration(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy("old_activity", "new_activity", "old_sector", "new_sector")
         .agg(F.expr("count(*) AS n_entities"), money_sum("total_amount").alias("amount"))
     )
+
+
+def section_drift(totals: DataFrame, entities: DataFrame) -> DataFrame:
+    """Per year, the money reported under one official section but counted under another."""
+    reported = totals.withColumn("reported_section", section_of())
+    return (
+        with_entity(entity_year_sums(reported, ["reported_section"]), entities)
+        .where("reported_section <> section_code")
+        .groupBy("tax_year", "reported_section", F.expr("section_code AS counted_section"))
+        .agg(F.expr("count(*) AS n_entities"), money_sum().alias("amount"))
+    )

@@ -12,8 +12,9 @@ SKETCH_DIMENSIONS = ("year_label", "mechanism", "section_code")
 ROLLED_UP = "*"
 PERCENTILES = (25, 50, 75, 90, 99)
 
-# 2**13 HyperLogLog registers take 4 KB and give a standard error of about 1.2%.
-_LOG2_REGISTERS = 13
+# A theta sketch keeps the 2**13 lowest hashes. It is exact up to that many groups, is off by
+# about 1.1% beyond, and unlike a HyperLogLog doesn't depend on the order of the rows.
+_LOG2_HASHES = 13
 _QUANTILE_ACCURACY = 4000
 
 
@@ -24,7 +25,7 @@ def group_sketches(item_amounts: DataFrame) -> DataFrame:
         .groupBy(*SKETCH_DIMENSIONS)
         .agg(
             money_sum().alias("amount"),
-            F.hll_sketch_agg("group_id", _LOG2_REGISTERS).alias("group_sketch"),
+            F.theta_sketch_agg("group_id", _LOG2_HASHES).alias("group_sketch"),
         )
     )
 
@@ -35,8 +36,9 @@ def roll_up_sketches(sketches: DataFrame) -> DataFrame:
         sketches.cube(*SKETCH_DIMENSIONS)
         .agg(
             money_sum().alias("amount"),
-            F.expr("hll_sketch_estimate(hll_union_agg(group_sketch)) AS approx_groups"),
+            F.theta_union_agg("group_sketch", _LOG2_HASHES).alias("merged"),
         )
+        .selectExpr("* EXCEPT (merged)", "theta_sketch_estimate(merged) AS approx_groups")
         .fillna(ROLLED_UP, list(SKETCH_DIMENSIONS))
     )
 

@@ -46,6 +46,12 @@ def label_migration(
     return sectors.label_migration(ledger.classified(old_rules), ledger.classified(new_rules))
 
 
+def section_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that changes section because an establishment's latest code counts for all years."""
+    ledger = Ledger(spark, data_dir)
+    return sectors.section_drift(ledger.totals, ledger.entities)
+
+
 def unmapped_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Labels in use that a dictionary lacks, with the money at stake; an error if ``strict``."""
     ledger = Ledger(spark, data_dir)

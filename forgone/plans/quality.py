@@ -33,6 +33,12 @@ def repeat_impact_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.repeat_impact(read_table(spark, data_dir, "waiver_detail"))
 
 
+def detail_record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per file year, how many detail records reach the item fact, and why the others don't."""
+    ledger = Ledger(spark, data_dir)
+    return audits.record_fates(ledger.table("waiver_detail"), ledger.entities)
+
+
 def reconcile_breakdowns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether every published breakdown adds up to each year's total; if ``strict``, it must."""
     ledger = Ledger(spark, data_dir)
@@ -85,6 +91,13 @@ def reconcile_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_series.reconcile_bulletins(bulletin_levels(documents), annual)
 
 
+def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ledger years for which a region has no complete price or GDP series."""
+    documents = read_table(spark, data_dir, "series_documents")
+    annual = regional_series.regional_annual_values(documents)
+    return regional_series.missing_years(documents, annual)
+
+
 def reconcile_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether budget months add up to their year, and outline lines to their parent."""
     return budget.reconcile_budget(read_table(spark, data_dir, "budget_cells"))

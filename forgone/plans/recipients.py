@@ -43,7 +43,14 @@ def concentration_bands(spark: SparkSession, data_dir: str, as_of: str = AS_OF_M
 def mechanism_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each legal mechanism is in each year, and which group leads it."""
     ledger = Ledger(spark, data_dir)
-    return concentration.mechanism_concentration(ledger.item_amounts("mechanism"), ledger.groups)
+    amounts = ledger.item_amounts("mechanism")
+    return concentration.yearly_concentration(amounts, ledger.groups, "mechanism")
+
+
+def section_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How concentrated each official industry section is in each year, and which group leads it."""
+    ledger = Ledger(spark, data_dir)
+    return concentration.yearly_concentration(ledger.entity_years, ledger.groups, "section_code")
 
 
 def yearly_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:

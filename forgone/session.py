@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -60,11 +61,16 @@ def shared_dir(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _checkpoint_dir_lock:
         configured = spark.conf.get("spark.checkpoint.dir", None)
-        if context.getCheckpointDir() is None:
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured:
+            if current is None or f"{urlparse(configured).path.rstrip('/')}/" not in current:
+                context.setCheckpointDir(configured)
+            return configured
+        if current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="forgone-"))
-        return configured or context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="forgone-"))
+        return context.getCheckpointDir()
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:

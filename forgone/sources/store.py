@@ -26,7 +26,10 @@ MAX_CHANGE_SETS = 8
 """An upserted table is rewritten in one piece when it has gathered more change sets."""
 
 _LISTING = "_release.json"
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _CSV = {
     **_MICROSECONDS,
     "header": True,

@@ -2,5 +2,6 @@
 
 Records may arrive in any order and however late, so no job uses a watermark, and each ends
 with the result that a batch run over all records gives. Started again with the same
-``out_dir``, a job carries on where it stopped. The folder ``sql`` states the results in plain SQL.
+``out_dir``, a job carries on where it stopped. It ends once it has caught up, unless it is
+given an ``interval`` at which to keep looking. The folder ``sql`` states the results in plain SQL.
 """

@@ -15,6 +15,7 @@ def stream_repeat_alerts(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep one alert per set of equal detail records, however far apart they arrive."""
     alerts = audits.repeated_sets(stream_table(spark, data_dir, "waiver_detail", files_per_batch))
@@ -22,7 +23,7 @@ def stream_repeat_alerts(
     def upsert(changed: DataFrame, release: Release) -> None:
         release.upsert("alerts", changed, ["fingerprint"])
 
-    return consume(alerts, out_dir, upsert).read("alerts").drop("fingerprint")
+    return consume(alerts, upsert, out_dir, interval).read("alerts").drop("fingerprint")
 
 
 def open_breaks(release: Release) -> DataFrame:
@@ -45,10 +46,11 @@ def stream_reconcile_sources(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Reconcile the two ledgers continuously, and return the breaks that are still open."""
     balances = audits.reconcile_sources(
         stream_table(spark, data_dir, "waiver_detail", files_per_batch),
         stream_table(spark, data_dir, "waiver_totals", files_per_batch),
     )
-    return open_breaks(consume(balances, out_dir, apply_balances))
+    return open_breaks(consume(balances, apply_balances, out_dir, interval))

@@ -22,15 +22,22 @@ def apply_downloads(batch: DataFrame, release: Release) -> None:
         newest = newer_than(newest, release.read("current_files"), ["file_name"])
     judged = intake.judge_downloads(newest)
     versions = judged.where("record_no = 1").select("file_name", *VERSION_COLUMNS)
+    tables = intake.intake_tables(judged)
+    tables["download_totals"] = union_all(
+        tables[f"stage_{layout}"]
+        .groupBy("download_id", F.lit(layout).alias("layout"), "tax_year")
+        .agg(F.expr("count(*) AS n_records"), money_sum().alias("amount"))
+        for layout in LAYOUTS
+    )
     run_together(
         release.spark,
         partial(release.upsert, "current_files", versions, ["file_name"]),
-        *(partial(release.append, name, df) for name, df in intake.intake_tables(judged).items()),
+        *(partial(release.append, name, df) for name, df in tables.items()),
     )
 
 
 def current_records(release: Release, table: str) -> DataFrame:
-    """The rows of a staging or quarantine table that no newer download has withdrawn."""
+    """The rows of a stored table that no newer download has withdrawn."""
     return release.read(table).join(release.read("current_files"), "download_id", "semi")
 
 
@@ -39,16 +46,14 @@ def stream_ledger_files(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Ingest ledger files as they arrive, and return what the current ones hold per year."""
     downloads = stream_table(spark, data_dir, "ledger_files", files_per_batch)
-    release = consume(downloads, out_dir, apply_downloads)
-    records = union_all(
-        current_records(release, f"stage_{layout}").withColumn("layout", F.lit(layout))
-        for layout in LAYOUTS
-    )
-    return records.groupBy("layout", "tax_year").agg(
-        F.expr("count(DISTINCT file_name) AS n_files"),
-        F.expr("count(*) AS n_records"),
+    release = consume(downloads, apply_downloads, out_dir, interval)
+    totals = current_records(release, "download_totals")
+    return totals.groupBy("layout", "tax_year").agg(
+        F.expr("count(*) AS n_files"),
+        F.expr("sum(n_records) AS n_records"),
         money_sum().alias("amount"),
     )

@@ -53,11 +53,12 @@ def stream_mechanism_totals(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Keep running totals per year and legal mechanism, showing how much of them came late."""
     rules = read_table(spark, data_dir, "mechanism_rules")
     detail = stream_table(spark, data_dir, "waiver_detail", files_per_batch)
-    return consume(detail, out_dir, partial(apply_detail, rules)).read("mechanism_totals")
+    return consume(detail, partial(apply_detail, rules), out_dir, interval).read("mechanism_totals")
 
 
 def stream_entity_upsert(
@@ -65,6 +66,7 @@ def stream_entity_upsert(
     data_dir: str,
     out_dir: str | None = None,
     files_per_batch: int | None = None,
+    interval: str | None = None,
 ) -> DataFrame:
     """Maintain the establishment master table from totals records that arrive out of order.
 
@@ -83,4 +85,4 @@ def stream_entity_upsert(
     def upsert(changed: DataFrame, release: Release) -> None:
         release.upsert("entities", changed, ["entity_id"])
 
-    return consume(entities, out_dir, upsert).read("entities")
+    return consume(entities, upsert, out_dir, interval).read("entities")

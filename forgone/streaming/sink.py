@@ -8,10 +8,15 @@ from forgone.sources.store import Release, Store
 
 
 def consume(
-    stream: DataFrame, out_dir: str | None, apply: Callable[[DataFrame, Release], None]
+    stream: DataFrame,
+    apply: Callable[[DataFrame, Release], None],
+    out_dir: str | None,
+    interval: str | None = None,
 ) -> Release:
     """Process all input that has arrived since the last run, and return the latest release.
 
+    With an ``interval`` such as "1 minute", keep looking for input until the query is stopped.
+
     ``apply`` writes one micro-batch into a release that starts from the previous one. The
     batch number is published with it, so a batch that Spark replays after a stop is skipped.
     An aggregated stream hands ``apply`` just the rows that changed.
@@ -31,7 +36,7 @@ def consume(
         stream.writeStream.outputMode("update")
         .foreachBatch(commit)
         .option("checkpointLocation", f"{store.root}/_stream")
-        .trigger(availableNow=True)
+        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
     )
     try:

@@ -4,6 +4,7 @@ import csv
 import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -12,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from forgone import plain_sql
 from forgone.sources.tables import SCHEMAS
 
 _ARROW_TYPES = {
@@ -44,7 +46,9 @@ def add_file(folder: Path | str, table: str, records: Iterable[dict | tuple]) ->
     parts = Path(folder, f"{table}.parquet")
     parts.mkdir(parents=True, exist_ok=True)
     name = f"part-{len(list(parts.iterdir())):03d}.parquet"
-    pq.write_table(_arrow_table(SCHEMAS[table], records), parts / name)
+    # A running stream must not see the file before it is complete.
+    pq.write_table(_arrow_table(SCHEMAS[table], records), parts / f".{name}")
+    (parts / f".{name}").rename(parts / name)
 
 
 def write_tables(folder: Path, **tables: Iterable[dict | tuple]) -> str:
@@ -97,6 +101,19 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def stated_rows(data_dir: str, name: str, query: str = "SELECT * FROM stated") -> list[tuple]:
+    """The rows of ``query``, in which ``stated`` is the result of the statement ``name``."""
+    with connect(data_dir) as database:
+        return database.sql(f"WITH stated AS ({plain_sql.statement(name)}) {query}").fetchall()
+
+
+def physical_plan(df: DataFrame, mode: str = "simple") -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in doubles can't reorder the rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
