@@ -45,7 +45,11 @@ def _fit_centres(points: DataFrame, k: int) -> tuple[Centres, int]:
     sums = (
         points.selectExpr("cluster_no", "moved", "posexplode(vector) AS (pos, entry)")
         .groupBy("cluster_no", "entry.feature")
-        .agg(*map(F.expr, ("sum(entry.weight)", "count_if(pos = 0)", "count_if(pos = 0 AND moved)")))
+        .agg(
+            F.expr("sum(entry.weight) AS total"),
+            F.expr("count_if(pos = 0) AS n_points"),
+            F.expr("count_if(pos = 0 AND moved) AS n_moved"),
+        )
         .collect()
     )
     sizes: Counter[int] = Counter()
@@ -54,7 +58,8 @@ def _fit_centres(points: DataFrame, k: int) -> tuple[Centres, int]:
     means: dict[str, list[float]] = {}
     for cluster, feature, total, _, _ in sorted(sums):
         means.setdefault(feature, [0.0] * k)[cluster] = total / sizes[cluster]
-    return Centres([sizes[cluster] for cluster in range(k)], means), sum(row[-1] for row in sums)
+    n_moved = sum(row.n_moved for row in sums)
+    return Centres([sizes[cluster] for cluster in range(k)], means), n_moved
 
 
 def refine_clusters(

@@ -13,7 +13,6 @@ from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
 from forgone.distributed.skew import growing

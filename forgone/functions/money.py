@@ -25,7 +25,7 @@ def is_amount(column: str) -> Column:
 def amount_value(column: str) -> Column:
     """The value of text that passed :func:`is_amount`, cut toward zero to cents."""
     number = f"replace(replace({column}, ',', '.'), '{NO_BREAK_SPACE}')"
-    # The cast would round further decimals. Most amounts have just two and need no cutting.
+    # The cast alone would carry a third decimal up. Most amounts have two and need no cutting.
     cut = f"substring({number}, 1, instr({number} || '.', '.') + 2)"
     return F.expr(f"try_cast(IF(substring({column}, -3, 1) = ',', {number}, {cut}) AS {AMOUNT})")
 

@@ -16,6 +16,7 @@ def write_composition_and_cost(ledger: Ledger, release: Release, year: int = REP
     ledger.keep("dim_item", "years", "factors")
     dim_item, years, factors = ledger.dim_item, ledger.years, ledger.factors
     label_maps, cells = ledger.label_maps, ledger.table("budget_cells")
+    themes = labels.label_map(label_maps, "mechanism_theme").toDF("mechanism", "theme")
     release.write_all(
         {
             "item_series": lambda: composition.item_year_series(
@@ -23,7 +24,7 @@ def write_composition_and_cost(ledger: Ledger, release: Release, year: int = REP
             ),
             "budget_checks.json": budget.reconcile_budget(cells).where(f"column_head = '{year}'"),
             "budget_comparison.json": budget.compare_to_budget(years, cells, year),
-            "themes.json": labels.label_map(label_maps, "mechanism_theme").toDF("mechanism", "theme"),
+            "themes.json": themes,
             "unthemed_mechanisms.json": labels.unthemed_mechanisms(dim_item, label_maps),
             "factors.json": factors,
         }

@@ -38,7 +38,7 @@ def export_earnings_comparison(
                 "checks.json": issuers.check_comparison(comparison, year),
             }
         )
-    return release.read("comparison.json").drop("issuer_name", "period_end", "used_currency", "rate")
+    return release.read("comparison.json").drop(*issuers.PROVENANCE)
 
 
 def recheck_earnings(

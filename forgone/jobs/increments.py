@@ -19,6 +19,7 @@ from forgone.sources.tables import read_table
 
 FACT = "entity_year_sums"
 _FACT_KEY = ["entity_id", "tax_year"]
+_RECORD_KEY = ["download_id", "record_no"]
 
 
 def start_fact(store: Store, ledger: Ledger) -> None:
@@ -38,9 +39,7 @@ def apply_restatements(store: Store, judged: DataFrame) -> DataFrame:
         run_together(
             store.spark,
             partial(release.upsert, FACT, changes, _FACT_KEY),
-            partial(
-                release.upsert, "quarantine", intake.rejections(judged), ["download_id", "record_no"]
-            ),
+            partial(release.upsert, "quarantine", intake.rejections(judged), _RECORD_KEY),
         )
     return intake.merge_outcomes(release.read(FACT))
 
@@ -67,13 +66,15 @@ def load_totals(store: Store, raw_totals: DataFrame) -> Release:
         if raw_totals.isEmpty():
             return latest
     totals = staging.stage_totals(raw_totals)
-    contributions = totals.groupBy(group_of().alias("group_id"), file_year_of().alias("file_year"))
+    contributions = totals.groupBy(
+        group_of().alias("group_id"), file_year_of().alias("file_year")
+    ).agg(money_sum().alias("amount"))
     with store.publish(carry_over=True) as release:
         run_together(
             store.spark,
             partial(_update_dimensions, release, totals),
             partial(_update_sums, release, totals),
-            partial(release.append, "contributions", contributions.agg(money_sum().alias("amount"))),
+            partial(release.append, "contributions", contributions),
             partial(release.append, "quarantine", staging.quarantine(raw_totals)),
             partial(release.append, "loaded_files", raw_totals.select("file_name").distinct()),
         )

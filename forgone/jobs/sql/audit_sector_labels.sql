@@ -1,5 +1,6 @@
 WITH labelled AS (
-    SELECT unnest(['sector', 'method']) AS breakdown, unnest([sector, method]) AS label, total_amount
+    SELECT
+        unnest(['sector', 'method']) AS breakdown, unnest([sector, method]) AS label, total_amount
     FROM classify_entities JOIN dim_entity USING (entity_id)
 ),
 sums AS (

@@ -3,8 +3,8 @@ WITH series AS (
         entity_key,
         string_agg(concat_ws(' ', tax_year - 2015, units), ' ' ORDER BY tax_year)
             FILTER (grain = 'entity_year') AS year_series,
-        string_agg(concat_ws(' ', tax_year - 2015, item_key, units), ' ' ORDER BY tax_year, item_key)
-            FILTER (grain = 'item_year') AS item_series
+        string_agg(concat_ws(' ', tax_year - 2015, item_key, units), ' '
+            ORDER BY tax_year, item_key) FILTER (grain = 'item_year') AS item_series
     FROM rounded_cells
     GROUP BY entity_key
 )

@@ -16,6 +16,6 @@ SELECT
         / nullif(total_real, 0) AS pct_top_ten,
     100 * (SELECT coalesce(sum(real_amount), 0) FROM ranked_real_totals WHERE place <= 100)
         / nullif(total_real, 0) AS pct_top_hundred,
-    100 * (SELECT coalesce(sum(real_amount), 0) FROM ranked_real_totals WHERE place <= n_top_percent)
-        / nullif(total_real, 0) AS pct_top_percent
+    100 * (SELECT coalesce(sum(real_amount), 0) FROM ranked_real_totals
+           WHERE place <= n_top_percent) / nullif(total_real, 0) AS pct_top_percent
 FROM totals

@@ -9,7 +9,7 @@ from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
 from forgone.functions.money import TOTAL, money_sum
 from forgone.operators import checks, facts, marts, staging
-from forgone.operators.dimensions import list_groups, list_industries
+from forgone.operators.dimensions import list_items
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
 from forgone.plans.ledger import Ledger
@@ -63,8 +63,6 @@ class Warehouse(Ledger):
         }
         if "macro_gdp" in release:
             stored["annual_series"] = union_all(release.read(f"macro_{name}") for name in SERIES)
-        if "dim_item" in stored:
-            stored["items"] = Lookup(stored["dim_item"].drop("mechanism"))
         if "dim_entity" in stored:
             stored["entities"] = stored["dim_entity"].drop("entity_key")
         if "fact_entity_year" in stored:
@@ -73,6 +71,13 @@ class Warehouse(Ledger):
             stored["entity_year_sums"] = view.selectExpr("entity_id", "tax_year", "amount")
         self.provide(**stored)
 
+    @cached_property
+    def items(self) -> Lookup:
+        """The stored items, measured for joining; before they are stored, derived ones."""
+        if "dim_item" not in self.release:
+            return list_items(self.detail)
+        return Lookup.measure(self.dim_item.drop("mechanism"))
+
     @cached_property
     def entity_year_view(self) -> DataFrame:
         """The recipient-by-year fact with current attributes and section names."""
@@ -82,7 +87,7 @@ class Warehouse(Ledger):
         """As for a :class:`Ledger`, but joined from the stored item fact."""
         rows = self.fact_item_year
         if labels := [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]:
-            rows = rows.join(self.dim_item.select("item_key", *labels), "item_key")
+            rows = self.described_items.attach(rows, ["item_key"], labels)
         return facts.with_entity_by_key(rows, self.dim_entity)
 
     def register_views(self) -> None:
@@ -111,16 +116,16 @@ def _write_dimensions(stored: Warehouse, release: Release) -> None:
         {
             "dim_entity": lambda: stored.dim_entity,
             "dim_item": lambda: stored.dim_item,
-            "dim_industry": list_industries(stored.totals, stored.label_maps),
+            "dim_industry": stored.industries,
         }
     )
 
 
 def _write_facts(stored: Warehouse, release: Release) -> None:
     tables = {
-        "fact_item_year": stored.fact_item_year,
+        "fact_item_year": lambda: stored.fact_item_year,
         "fact_entity_year": stored.fact_entity_year,
-        "dim_group": list_groups(stored.entities),
+        "dim_group": stored.groups,
     }
     by_year = {"fact_item_year": ["tax_year"], "fact_entity_year": ["tax_year"]}
     run_together(

@@ -12,7 +12,7 @@ from forgone.functions.codes import NO_INDUSTRY_CODE, file_year_of, group_of
 from forgone.functions.money import TOTAL, money_sum, parse_amount
 from forgone.functions.text import BLANKS
 from forgone.operators.shaping import union_all
-from forgone.operators.staging import is_accepted, stage_detail
+from forgone.operators.staging import is_accepted, rejection_reason, stage_detail
 from forgone.session import checkpoint
 from forgone.sources.tables import DETAIL_FIELDS
 

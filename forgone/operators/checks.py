@@ -72,13 +72,12 @@ def reconcile_breakdowns(
         sums = yearly_sums(rows, *labels.values())
         return by_breakdown(sums, labels).selectExpr("breakdown", "label", "tax_year", "amount")
 
+    by_group = totals.withColumn("label", valid_group_of())
     parts = union_all(
         [
             split(item_amounts, kind="kind_short", item="item_key"),
             split(classified_years, sector="sector", section="section_code"),
-            totals.select(
-                F.expr("'group' AS breakdown"), valid_group_of().alias("label"), "tax_year", "amount"
-            ),
+            by_group.selectExpr("'group' AS breakdown", "label", "tax_year", "amount"),
             totals.selectExpr("'all' AS breakdown", "tax_year", "amount"),
         ]
     )

@@ -106,7 +106,7 @@ def group_real_totals(amounts: DataFrame, factors: DataFrame) -> DataFrame:
 def top_groups_real(
     amounts: DataFrame, entities: DataFrame, factors: DataFrame, count: int
 ) -> DataFrame:
-    """The ``count`` valid groups that received most in real terms, named by their largest member."""
+    """The ``count`` valid groups with the largest real totals, named by their largest member."""
     groups = group_real_totals(amounts, factors).where(_IS_GROUP)
     top = checkpoint(top_rows(groups, [F.desc("real_amount"), "group_id"], count, "rank_no"))
     names = (

@@ -74,7 +74,9 @@ def dataset_summary(
         ),
         coded.selectExpr("count(DISTINCT industry_code) AS n_codes"),
         entity_year_sums.selectExpr(
-            "count(*) AS n_entity_years", "min(tax_year) AS first_year", "max(tax_year) AS last_year"
+            "count(*) AS n_entity_years",
+            "min(tax_year) AS first_year",
+            "max(tax_year) AS last_year",
         ),
         dim_item.selectExpr(
             "count(*) AS n_items",

@@ -56,7 +56,7 @@ def fact_entity_year(sums: DataFrame, dim_entity: DataFrame) -> DataFrame:
 
 
 def item_year_sums(detail: DataFrame, items: Lookup) -> DataFrame:
-    """The exact sum per id, year and ``item_key``. Only the key is shuffled, not the item's text."""
+    """The exact sum per id, year and ``item_key``. The item's long text isn't shuffled."""
     return entity_year_sums(items.attach(detail, ITEM_FIELDS, ["item_key"]), ["item_key"])
 
 

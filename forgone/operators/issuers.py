@@ -12,7 +12,7 @@ from forgone.distributed.matching import first_match
 from forgone.distributed.ranking import top_rows, with_position
 from forgone.functions.money import TOTAL, money_sum, number_after, percent, ratio
 from forgone.functions.text import fold
-from forgone.operators.prices import in_priced_years, real_totals, with_real_amount
+from forgone.operators.prices import in_priced_years, real_totals
 from forgone.session import checkpoint
 
 # Fixed exchange rates, in BRL per unit of each currency.
@@ -25,10 +25,11 @@ DISPLAY_TOLERANCE = 50_000_000
 """Half the step of 0.1 billion in which EBITDA figures are displayed."""
 
 FACTOR_TOLERANCE = 1e-12
+PROVENANCE = ("issuer_name", "period_end", "used_currency", "rate")
 
 
 def pick_statement(cells: DataFrame, year: int) -> DataFrame:
-    """Each ticker's EBITDA and revenue for ``year``, else the year before, else its first column."""
+    """Per ticker, EBITDA and revenue of ``year``, else the year before, else the first column."""
     column = f"""CASE year(period_end) WHEN {year} THEN 0 WHEN {year - 1} THEN 1 ELSE 2 END
         AS preference, column_no"""
 
@@ -167,17 +168,18 @@ def compare_to_earnings(
         .join(F.broadcast(statements), "ticker", "left")
         .withColumns(
             {
-                "tax_year": F.lit(year),
+                "factor": factors.where(F.col("tax_year") == year).select("factor").scalar(),
                 "nominal_amount": F.expr(f"CAST(coalesce(amount, 0) AS {TOTAL})"),
                 "ebitda": F.nvl2("ebitda_shown", _shown_ebitda(), "ebitda_brl"),
             }
         )
+        .withColumn("real_amount", F.expr("nominal_amount * factor"))
     )
     origin = "IF(ebitda IS NULL, NULL, IF(ebitda_shown IS NULL, 'supplement', 'shown'))"
     scope = """CASE WHEN ebitda IS NOT NULL THEN coalesce(scope_note, link_kind)
                     WHEN ticker IS NULL THEN 'no_ticker'
                     ELSE 'no_statement' END"""
-    return with_real_amount(rows, factors).select(
+    return rows.select(
         "line_no",
         "fiscal_rank",
         "legal_name",
@@ -189,10 +191,7 @@ def compare_to_earnings(
         _percent_of_earnings("real_amount", "ebitda").alias("pct_real"),
         _percent_of_earnings("nominal_amount", "ebitda").alias("pct_nominal"),
         F.expr(f"{scope} AS scope"),
-        "issuer_name",
-        "period_end",
-        "used_currency",
-        "rate",
+        *PROVENANCE,
     )
 
 

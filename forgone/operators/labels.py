@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.defaults import UNIDENTIFIED, UNKNOWN
-from forgone.functions.codes import NO_INDUSTRY_CODE
+from forgone.functions.codes import NO_INDUSTRY_CODE, NO_SECTION, SECTION_DIVISIONS
 from forgone.functions.money import money_sum
 
 UNDETERMINED_THEME = "Undetermined"
@@ -30,8 +30,9 @@ def with_label(
 
 
 def with_section_name(df: DataFrame, label_maps: DataFrame) -> DataFrame:
-    """Add the official name of ``section_code``."""
-    return with_label(df, label_maps, "section_name", "section_code", "section_name", UNKNOWN)
+    """Add the official name of ``section_code``. There are just 22 names to broadcast."""
+    names = F.broadcast(label_maps.where(f"map_key IN {(*SECTION_DIVISIONS, NO_SECTION)}"))
+    return with_label(df, names, "section_name", "section_code", "section_name", UNKNOWN)
 
 
 def with_sector(df: DataFrame, label_maps: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ _QUANTILE_ACCURACY = 4000
 
 
 def group_sketches(item_amounts: DataFrame) -> DataFrame:
-    """Per year, mechanism and section: the exact sum and a sketch of the groups that received it."""
+    """Per year, mechanism and section: the exact sum and a sketch of the receiving groups."""
     return (
         item_amounts.withColumn("year_label", F.expr("string(tax_year)"))
         .groupBy(*SKETCH_DIMENSIONS)

@@ -47,7 +47,7 @@ def label_migration(
 
 
 def section_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The money that changes section because an establishment's latest code counts for all years."""
+    """Money that changes section because an establishment's latest code counts for all years."""
     ledger = Ledger(spark, data_dir)
     return sectors.section_drift(ledger.totals, ledger.entities)
 

@@ -32,7 +32,7 @@ def match_name_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_names(
     spark: SparkSession, data_dir: str, count: int = 20, as_of: str = AS_OF_MONTH
 ) -> DataFrame:
-    """The largest recipients by legal name at today's prices; excluded names make way for others."""
+    """The largest recipients by legal name at today's prices, passing over excluded names."""
     ledger = Ledger(spark, data_dir, as_of)
     links = ledger.table("issuer_links")
     leaders = issuers.leading_names(ledger.totals, ledger.factors, links, count)

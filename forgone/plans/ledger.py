@@ -121,6 +121,11 @@ class Ledger:
         """:attr:`items` with their legal mechanism."""
         return dimensions.describe_items(self.items.rows, self.table("mechanism_rules"))
 
+    @property
+    def described_items(self) -> Lookup:
+        """:attr:`dim_item`, ready to be joined."""
+        return replace(self.items, rows=self.dim_item)
+
     @cached_property
     def entity_year_sums(self) -> DataFrame:
         """Money per ``entity_id`` and year."""
@@ -145,7 +150,8 @@ class Ledger:
     @cached_property
     def item_year_sums(self) -> DataFrame:
         """Money per known ``entity_id``, year and ``item_key``."""
-        return facts.item_year_sums(self.detail, self.items).join(self.entities, "entity_id", "semi")
+        sums = facts.item_year_sums(self.detail, self.items)
+        return sums.join(self.entities, "entity_id", "semi")
 
     def item_amounts(self, *columns: str) -> DataFrame:
         """Detail money of known establishments by ``entity_id``, ``group_id`` and year.
@@ -166,5 +172,5 @@ class Ledger:
         looked_up = [name for name in ("item_key", "mechanism") if name in item_columns]
         if not looked_up:
             return records
-        items = replace(self.items, rows=self.dim_item) if "mechanism" in looked_up else self.items
+        items = self.described_items if "mechanism" in looked_up else self.items
         return items.attach(records, staging.ITEM_FIELDS, looked_up)

@@ -12,7 +12,7 @@ from decimal import Decimal
 from forgone.sources.tables import DETAIL_FIELDS, TOTALS_FIELDS
 from tests.support import csv_bytes, download, entity
 
-BAD_IDS = [None, "", "-3", " ", "0000000100010", entity(1) + "\n", " " + entity(2), "invalid", "ção"]
+BAD_IDS = [None, "", "-3", " ", "0000000100010", entity(1) + "\n", " " + entity(2), "invalid", "çã"]
 YEARS = [*map(str, range(2014, 2025)), "2023", "2023", "2027"]
 BAD_YEARS = [None, "", "19", "2.019", " 2020", "2021\xa0", "+202", "2019\n", "٢٠١٩", "0999"]
 ODD_AMOUNTS = [
@@ -48,10 +48,11 @@ def _record(rng: random.Random) -> dict:
     group = rng.choice([1, rng.randint(2, 70), rng.randint(2, 70)])
     branch = rng.randint(1, 30 if group == 1 else 1 + group % 3)
     usual_code = "28518" if group % 2 else CODES[(group // 2 + branch * 5) % len(CODES)]
+    chained_name = f"CHAIN WORKS {group + rng.randint(0, 1)}"
     return {
         "tax_year": rng.choice(BAD_YEARS if rng.random() < 0.08 else YEARS),
         "entity_id": rng.choice(BAD_IDS) if rng.random() < 0.08 else entity(group, branch),
-        "legal_name": rng.choice(NAMES) if group < 25 else f"CHAIN WORKS {group + rng.randint(0, 1)}",
+        "legal_name": rng.choice(NAMES) if group < 25 else chained_name,
         "trade_name": rng.choice(NAMES),
         "industry_code": rng.choice(CODES) if rng.random() < 0.15 else usual_code,
         "industry_desc": rng.choice(["Machines", " Trade ", "", None]),
@@ -89,7 +90,8 @@ def _downloads(rng: random.Random) -> list[tuple]:
         return rng.choice([good] * 6 + damaged * 2 + rejected)
 
     names = [f"2020_r{n}.csv" for n in range(30)] + ["../up.csv", "a b/ç.csv", "", "x" * 300]
-    return [download(n, rng.choice(names), rng.choice([None, 1, 2, 3]), content()) for n in range(90)]
+    days = [None, 1, 2, 3]
+    return [download(n, rng.choice(names), rng.choice(days), content()) for n in range(90)]
 
 
 def _flat_body(rng: random.Random, series: str) -> str | None:
@@ -112,7 +114,8 @@ def _nested_body(rng: random.Random, region: str) -> str | None:
     serie |= rng.choice([{}] * 8 + [{"202501": "1"}])
     element = {"id": rng.choice(["2266"] * 8 + ["63"]), "resultados": [{"series": [series]}]}
     body = json.dumps([element])
-    broken = [None, "[]", body[:-2], json.dumps([element] * 2), '[{"id": "2266", "resultados": []}]']
+    hollow = json.dumps([element | {"resultados": []}])
+    broken = [None, "[]", body[:-2], json.dumps([element] * 2), hollow]
     return rng.choice([body] * 20 + broken)
 
 
@@ -122,7 +125,7 @@ def _bulletin(rng: random.Random) -> str | None:
     for year in (2020, 2021, 2022):
         for number, month in enumerate(months, 1):
             lines.append(f"{year if number == 1 else ' '}\t{month}  {100 + number},5 -0,14")
-            lines += rng.choice([[]] * 30 + [["jan 1,0", "MAR see note", "", "ABR 5"], ["MAI 9,9x"]])
+            lines += rng.choice([[]] * 30 + [["jan 1,0", "MAR note", "", "ABR 5"], ["MAI 9,9x"]])
     lines[-30] = lines[-30].replace(",5", rng.choice([",5", ",9"]))
     return rng.choice([None] + ["\n".join(lines), "\r\n".join(lines)] * 4)
 
@@ -139,19 +142,23 @@ def _documents(rng: random.Random) -> list[tuple]:
         }
         layout = rng.choice(["flat", "flat", "nested", "nested", "bulletin", "other"])
         fetched = datetime(2026, 9, rng.randint(1, 3))
-        documents.append((doc_id, region, series, layout, fetched, bodies.get(layout, bodies["flat"])))
+        body = bodies.get(layout, bodies["flat"])
+        documents.append((doc_id, region, series, layout, fetched, body))
     return documents
 
 
 def _snapshot(rng: random.Random, ticker: str) -> tuple:
-    heads = ["2024-12-31", "2023-12-31", "2023-03-31", "2022-12-31", "2021-12-31", "2023-02-30", "ttm"]
+    heads = ["2024-12-31", "2023-12-31", "2023-03-31", "2022-12-31", "2021-12-31"]
+    heads += ["2023-02-30", "ttm"]
     metrics = ["EBITDA", "EBITDA", "Normalized EBITDA", "Total Revenue", '"Rent, ""net"""', ""]
     cells = ["1500000000.0", "2e9", "3000000000", '"4.5E8"', "-7.5", "0", "", "n/a", " 1", "NaN"]
     lines = ["," + ",".join(rng.sample(heads, rng.randint(1, 4)))]
-    lines += [",".join([m, *rng.choices(cells, k=rng.randint(2, 5))]) for m in rng.sample(metrics, 5)]
+    for metric in rng.sample(metrics, 5):
+        lines.append(",".join([metric, *rng.choices(cells, k=rng.randint(2, 5))]))
     statement = rng.choice(["\n", "\r\n", "\n\n"]).join(lines)
     currency = rng.choice(["BRL", "BRL", "BRL", "USD", "SEK", "brl", None])
-    info = {"longName": "株式 Co", "financialCurrency": currency, "marketCap": 10 ** rng.randint(9, 11)}
+    market_cap = 10 ** rng.randint(9, 11)
+    info = {"longName": "株式 Co", "financialCurrency": currency, "marketCap": market_cap}
     meta = json.dumps({"ticker": ticker, "info": info})
     return (
         ticker,

@@ -81,7 +81,7 @@ def test_columns_and_search_texts_fold_alike(evaluate):
 
 
 def test_sections_compare_divisions_as_text(evaluate):
-    expected = {"03999": "A", "04000": "Z", "05": "B", "00000": "Z", "6000": "J", "2": "C", " 1": "Z"}
+    expected = {"03": "A", "04": "Z", "05000": "B", "00000": "Z", "6000": "J", "2": "C", " 1": "Z"}
     assert evaluate(codes.section_of("x"), expected) == expected
 
 

@@ -61,7 +61,8 @@ def test_loading_twice_stores_each_record_once(spark, odd_dir, store):
     report = downloads.ingest_ledger_files(spark, odd_dir, store.root).collect()
     release = store.latest()
     columns = ("file_name", "record_no", "entity_id", "tax_year", "amount")
-    staged = [row for t in ("stage_detail", "stage_totals") for row in rows(release.read(t), *columns)]
+    staged = rows(release.read("stage_detail"), *columns)
+    staged += rows(release.read("stage_totals"), *columns)
     query = f"SELECT {', '.join(columns)} FROM stated"
     assert_same_rows(staged, stated_rows(odd_dir, "accepted_download_records", query))
 
@@ -156,9 +157,10 @@ def test_restatements_give_the_same_fact_in_any_order(spark, tmp_path):
 
 def test_a_new_year_needs_only_its_own_files_and_counts_once(spark, odd_dir, tmp_path, store):
     source = Ledger(spark, odd_dir)
-    earlier = increments.load_totals(store, source.table("waiver_totals").where("file_name < '2018'"))
+    raw = source.table("waiver_totals")
+    earlier = increments.load_totals(store, raw.where("file_name < '2018'"))
     keys_before = set(rows(earlier.read("dim_entity"), "entity_id", "entity_key"))
-    increments.load_totals(store, source.table("waiver_totals").where("file_name NOT LIKE '2024%'"))
+    increments.load_totals(store, raw.where("file_name NOT LIKE '2024%'"))
 
     new_files = [row for row in odd_tables()["waiver_totals"] if row["file_name"][:4] == "2024"]
     only_new = write_tables(tmp_path / "in", waiver_totals=new_files)

@@ -111,7 +111,8 @@ def test_known_entities_give_the_same_sums_with_or_without_a_broadcast(spark, od
 
     def sums(is_small):
         known = Lookup(source.entities.select("entity_id"), is_small)
-        return rows(facts.yearly_sums(facts.of_known_entities(source.detail, known, ["tax"]), "tax"))
+        amounts = facts.of_known_entities(source.detail, known, ["tax"])
+        return rows(facts.yearly_sums(amounts, "tax"))
 
     assert sums(is_small=True) == sums(is_small=False)
 
@@ -210,7 +211,8 @@ def test_strict_modes_raise_only_on_a_finding(run):
     with pytest.raises(DataCheckError, match="add up"):
         run(quality.reconcile_breakdowns, coded, options=strict)
     catalogue = [("industry_catalog", "28518", "Rigs")]
-    assert run(classification.unmapped_labels, coded, options=strict, label_maps=catalogue).isEmpty()
+    missing = run(classification.unmapped_labels, coded, options=strict, label_maps=catalogue)
+    assert missing.isEmpty()
     assert run(quality.reconcile_breakdowns, coded, coded, strict).count() == 5
 
 
@@ -232,7 +234,8 @@ def test_copies_are_numbered_across_blocks_and_files(spark):
 
 
 def test_record_numbers_count_records_not_lines(run):
-    content = ";".join(TOTALS_FIELDS) + '\r\n2020;1;"A\r\nB";;;;;;1\r\n\r\n2020;2\r\n2020;3;É;;;;;;1'
+    header = ";".join(TOTALS_FIELDS)
+    content = header + '\r\n2020;1;"A\r\nB";;;;;;1\r\n\r\n2020;2\r\n2020;3;É;;;;;;1'
     files = [download(1, "f.csv", 1, content.encode("latin-1"))]
     records = run(documents.scan_with_lineage, ledger_files=files)
     assert rows(records, "record_no", "is_malformed", "legal_name") == [
@@ -295,7 +298,7 @@ def test_search_texts_are_literal(run):
     names = ["D'ÁGUA 100%", "DAGUA 1000"]
     totals = [record(entity(n), 2020, 1, legal_name=name) for n, name in enumerate(names)]
     found = run(dashboard.search_groups, totals, options={"texts": ["d'agua", "0%", "d.g", "\\"]})
-    assert sorted(rows(found, "search_text", "group_name")) == [("0%", names[0]), ("d'agua", names[0])]
+    assert set(rows(found, "search_text", "group_name")) == {("0%", names[0]), ("d'agua", names[0])}
 
 
 def test_the_drill_down_can_be_limited_to_chosen_groups(run):

@@ -86,7 +86,8 @@ def test_a_further_run_gives_the_same_rows_and_redoes_nothing(spark, odd_dir, ro
 
 @pytest.mark.parametrize(("stage", "table", "statement"), STORED_STATEMENTS)
 def test_stored_tables_match_their_statements(odd_dir, root, stage, table, statement):
-    stored = root.child(stage).latest().read(table).drop("evidence_key", "base_period", "base_index")
+    provenance = ("evidence_key", "base_period", "base_index")
+    stored = root.child(stage).latest().read(table).drop(*provenance)
     assert_matches_sql(stored, plain_sql.statement(statement), odd_dir)
 
 

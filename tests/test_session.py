@@ -26,10 +26,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_actions_run_together_inherit_the_job_description(spark):
-    context = spark.sparkContext
+    context, description = spark.sparkContext, "spark.job.description"
     context.setJobDescription("nightly")
     try:
-        seen = session.run_together(spark, lambda: context.getLocalProperty("spark.job.description"))
+        seen = session.run_together(spark, lambda: context.getLocalProperty(description))
     finally:
         context.setJobDescription(None)
     assert seen == ["nightly"]

@@ -88,7 +88,7 @@ def test_with_an_interval_a_stream_keeps_looking_until_it_is_stopped(spark, tmp_
             time.sleep(0.2)
 
     with ThreadPoolExecutor(max_workers=1) as pool:
-        running = pool.submit(stream_entity_upsert, spark, data_dir, store.root, interval="1 second")
+        job = pool.submit(stream_entity_upsert, spark, data_dir, store.root, interval="1 second")
         try:
             wait_for_batch(0)
             add_file(data_dir, "waiver_totals", ledger(record("a", 2019, 2)))
@@ -96,4 +96,4 @@ def test_with_an_interval_a_stream_keeps_looking_until_it_is_stopped(spark, tmp_
         finally:
             for query in spark.streams.active:
                 query.stop()
-        assert rows(running.result(), "entity_id", "total_amount") == [("a", 3)]
+        assert rows(job.result(), "entity_id", "total_amount") == [("a", 3)]
