@@ -7,6 +7,7 @@ Every public function of ``(spark, data_dir, ...)`` in the packages ``plans``, `
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
@@ -70,5 +71,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run one query or job and print the start of its result."""
     options = vars(_parser().parse_args(argv))
     function, n_shown = commands()[options.pop("command")], options.pop("show")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("forgone").setLevel(logging.INFO)
     spark = build_session(options.pop("local_cores"))
     function(spark, **options).show(n_shown, truncate=60)

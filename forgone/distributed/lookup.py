@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from forgone.distributed.ranking import with_position
 from forgone.session import checkpoint_and_measure
 
-BROADCAST_LIMIT_BYTES = 64 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.forgone.broadcastLimitBytes"
 
+_DEFAULT_BROADCAST_LIMIT = str(64 * 2**20)
 _BYTES_PER_FIELD = 24
 
 
@@ -21,19 +22,21 @@ class Lookup:
 
     The planner sizes the distinct values of a ledger like the ledger itself, and would
     shuffle the whole ledger to join them. Measuring them first allows a broadcast. A table
-    that isn't known to be small gets ordinary joins and distributed numbering.
+    that isn't small is numbered in parallel and joined by shuffling. As it is checkpointed,
+    adaptive execution can split a hot key in that join, which it can't beside an aggregation.
     """
 
     rows: DataFrame
     is_small: bool = False
 
     @classmethod
-    def measure(cls, df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> Self:
+    def measure(cls, df: DataFrame) -> Self:
         """Compute ``df``, whose columns must be text or of fixed size, measuring it on the way."""
         texts = (f" + nvl(octet_length({name}), 0)" for name, kind in df.dtypes if kind == "string")
         row_size = f"{_BYTES_PER_FIELD * len(df.columns)}L{''.join(texts)}"
         rows, n_bytes = checkpoint_and_measure(df, F.expr(f"nvl(sum({row_size}), 0)"))
-        return cls(rows, n_bytes <= limit_bytes)
+        limit = df.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, _DEFAULT_BROADCAST_LIMIT)
+        return cls(rows, n_bytes <= int(limit))
 
     @property
     def side(self) -> DataFrame:

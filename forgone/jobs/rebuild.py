@@ -1,5 +1,6 @@
 """The one entry point that rebuilds the warehouse, the audits and the exports."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
@@ -23,6 +24,8 @@ from forgone.sources.side_files import files_fingerprint
 from forgone.sources.store import Release, Store
 from forgone.sources.tables import table_path
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Stage:
@@ -41,11 +44,13 @@ class Stage:
         if "year_coverage" in self.inputs:
             made_from["as_of"] = ledger.as_of
         store = root.child(self.name)
-        release = store.latest()
-        if release.notes.get("made_from") != made_from:
-            with store.publish() as release:
-                self.write(ledger, release)
-                release.notes["made_from"] = made_from
+        latest = store.latest()
+        if latest.notes.get("made_from") == made_from:
+            _log.info("Stage %s is up to date in %s", self.name, latest.version)
+            return latest
+        with store.publish() as release:
+            self.write(ledger, release)
+            release.notes["made_from"] = made_from
         return release
 
 
@@ -99,6 +104,8 @@ def rebuild_all(
         blocking = publication.read("factor_checks").where("NOT can_publish")
         publication.notes["publishable"] = blocking.isEmpty()
         publication.notes["stages"] = {name: release.version for name, release in releases.items()}
+    if not publication.notes["publishable"]:
+        _log.warning("Not publishable; see %s", publication.path("factor_checks"))
     return publication.read("yearly_totals")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import top_rows, top_rows_per_key, with_position
+from forgone.distributed.skew import growing
 from forgone.functions.codes import INVALID_GROUP, group_of, is_valid_id, valid_group_of
 from forgone.functions.money import money_sum, percent, ratio
 from forgone.functions.picks import of_largest
@@ -15,6 +16,7 @@ from forgone.session import checkpoint
 
 BANDS_PER_MILLE = (1, 10, 50, 100)
 
+_GROUPS_SKIPPED = {"all": 0, "without_largest": 1}
 _IS_GROUP = f"group_id <> '{INVALID_GROUP}'"
 
 
@@ -72,9 +74,9 @@ def yearly_concentration(amounts: DataFrame, groups: DataFrame, label: str) -> D
     )
 
 
-def _members_of(top: DataFrame, entities: DataFrame) -> DataFrame:
-    """The establishments of a top list. Spark applies this filter before it builds ``entities``."""
-    return entities.join(F.broadcast(top.select("group_id")), "group_id", "semi")
+def _of_groups(top: DataFrame, rows: DataFrame) -> DataFrame:
+    """The rows of the groups in a top list. Spark applies this filter ahead of any aggregation."""
+    return rows.join(F.broadcast(top.select("group_id")), "group_id", "semi")
 
 
 def top_groups_nominal(amounts: DataFrame, entities: DataFrame, count: int) -> DataFrame:
@@ -86,19 +88,26 @@ def top_groups_nominal(amounts: DataFrame, entities: DataFrame, count: int) -> D
         .withColumn("share", ratio("amount", "total"))
     )
     return (
-        list_groups(_members_of(top, entities))
+        list_groups(_of_groups(top, entities))
         .join(F.broadcast(top), "group_id")
         .selectExpr("rank_no", "group_id", "group_name", "n_entities", "amount", "share")
     )
 
 
+def _priced_by_group(amounts: DataFrame, factors: DataFrame) -> DataFrame:
+    return in_priced_years(amounts, factors).withColumn("group_id", valid_group_of())
+
+
+def _member_counts(amounts: DataFrame) -> DataFrame:
+    return amounts.groupBy("group_id").agg(F.expr("count(DISTINCT entity_id) AS n_entities"))
+
+
 def group_real_totals(amounts: DataFrame, factors: DataFrame) -> DataFrame:
     """Lifetime money per valid company group, with all invalid ids in one extra row."""
-    priced = in_priced_years(amounts, factors).withColumn("group_id", valid_group_of())
-    members = priced.groupBy("group_id").agg(F.expr("count(DISTINCT entity_id) AS n_entities"))
+    priced = _priced_by_group(amounts, factors)
     return (
         real_totals(priced, factors, ["group_id"])
-        .join(members, "group_id", "left")
+        .join(growing(_member_counts(priced)), "group_id", "left")
         .selectExpr("group_id", "n_entities", "nominal_amount", "real_amount")
     )
 
@@ -107,15 +116,17 @@ def top_groups_real(
     amounts: DataFrame, entities: DataFrame, factors: DataFrame, count: int
 ) -> DataFrame:
     """The ``count`` valid groups with the largest real totals, named by their largest member."""
-    groups = group_real_totals(amounts, factors).where(_IS_GROUP)
+    priced = _priced_by_group(amounts, factors)
+    groups = real_totals(priced, factors, ["group_id"]).where(_IS_GROUP)
     top = checkpoint(top_rows(groups, [F.desc("real_amount"), "group_id"], count, "rank_no"))
     names = (
-        _members_of(top, entities.where(is_valid_id()))
+        _of_groups(top, entities.where(is_valid_id()))
         .groupBy("group_id")
         .agg(of_largest("legal_name", "total_amount", "entity_id").alias("group_name"))
     )
     return (
-        names.join(F.broadcast(top), "group_id")
+        names.join(_member_counts(_of_groups(top, priced)), "group_id")
+        .join(F.broadcast(top), "group_id")
         .withColumn("total", deflate(amounts, factors).agg(F.sum("real_amount")).scalar())
         .withColumn("share", ratio("real_amount", "total"))
         .selectExpr("rank_no", "group_id", "group_name", "n_entities", "real_amount", "share")
@@ -150,16 +161,20 @@ def _band_size(population: str, per_mille: int | str) -> str:
 
 def concentration_bands(ranked: DataFrame, per_mille: Sequence[int] = BANDS_PER_MILLE) -> DataFrame:
     """What the top fractions of the groups receive, with and without the very largest group."""
-    bands = ", ".join(
-        f"""struct(
+
+    def band(scenario: str, skipped: int, width: int) -> str:
+        size = _band_size(f"population - {skipped}", width)
+        return f"""struct(
             '{scenario}' AS scenario,
-            {band} AS band_per_mille,
+            {width} AS band_per_mille,
             count_if(place > {skipped}) AS n_groups,
             {_real_sum(f"place IS NULL OR place > {skipped}")} AS total_real,
-            {_real_sum(f"place - {skipped} BETWEEN 1 AND {size}")} AS real_amount)"""
-        for scenario, skipped in (("all", 0), ("without_largest", 1))
-        for band in per_mille
-        for size in [_band_size(f"population - {skipped}", band)]
+            {_real_sum(f"place > {skipped} AND place <= {skipped} + {size}")} AS real_amount)"""
+
+    bands = ", ".join(
+        band(scenario, skipped, width)
+        for scenario, skipped in _GROUPS_SKIPPED.items()
+        for width in per_mille
     )
     return (
         ranked.selectExpr(f"array({bands}) AS bands")

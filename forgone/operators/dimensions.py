@@ -17,6 +17,9 @@ from forgone.operators.staging import ITEM_FIELDS
 ENTITY_ATTRIBUTES = ("legal_name", "trade_name", "industry_code", "city", "state_code")
 OTHER_IMPORT_BASIS = "Other import basis"
 
+RULE_INPUTS = ("kind_short", "benefit", "legal_basis")
+"""The columns that decide a mechanism."""
+
 _ITEM_ORDER = ("waiver_kind", "benefit", "legal_basis", "tax")
 
 

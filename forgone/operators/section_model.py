@@ -11,8 +11,11 @@ from forgone.functions.codes import NO_SECTION
 from forgone.functions.text import fold
 from forgone.operators.dimensions import with_section
 
-_VOCABULARY_SIZE = 20_000
-_MIN_ENTITIES_PER_TOKEN = 5
+# A rare word is a company's own name. It says nothing about others, and thousands of such
+# words drown out the few that do, such as a trade in the name.
+_MIN_TOKEN_SHARE = 0.001
+_MIN_TOKEN_COUNT = 5
+
 _RESULT_COLUMNS = ("entity_id", "known_section", "split")
 
 
@@ -52,14 +55,10 @@ def fit_section_model(examples: DataFrame) -> PipelineModel | None:
     n_train = train.count()
     if not n_train:
         return None
+    min_count = min(max(_MIN_TOKEN_COUNT, _MIN_TOKEN_SHARE * n_train), n_train)
     stages = [
         StringIndexer(inputCol="known_section", outputCol="label"),
-        CountVectorizer(
-            inputCol="tokens",
-            outputCol="features",
-            vocabSize=_VOCABULARY_SIZE,
-            minDF=min(_MIN_ENTITIES_PER_TOKEN, n_train),
-        ),
+        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_count),
         NaiveBayes(),
     ]
     return Pipeline(stages=stages).fit(train)

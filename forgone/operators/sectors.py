@@ -48,7 +48,8 @@ def match_codes(df: DataFrame, label_maps: DataFrame, rules: str = CURRENT_RULES
     """
     padded = rf"""IF(industry_code RLIKE r'\A[0-9]{{1,5}}\z',
         nullif(lpad(industry_code, 5, '0'), '{NO_INDUSTRY_CODE}'), NULL)"""
-    entries = label_map(label_maps, rules)
+    # Only keys of up to five digits can fire, which bounds the broadcast.
+    entries = F.broadcast(label_map(label_maps, rules).where(r"map_key RLIKE r'\A[0-9]{1,5}\z'"))
     matched = df.withColumn("padded", F.expr(padded))
     for n in _PREFIX_LENGTHS:
         candidates = entries.toDF(f"prefix_{n}", f"activity_{n}")

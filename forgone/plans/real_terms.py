@@ -1,10 +1,12 @@
 """The waivers at today's prices: the factors, the yearly series and what it consists of."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH, EARLIER_AS_OF_MONTH, REPORT_YEAR
 from forgone.functions.codes import IMPORT_DUTY
 from forgone.operators import composition, prices
+from forgone.operators.dimensions import RULE_INPUTS
 from forgone.plans.ledger import Ledger
 
 
@@ -66,8 +68,10 @@ def theme_breakdown(
 ) -> DataFrame:
     """One year's waivers of one kind, from policy theme through mechanism to legal basis."""
     ledger = Ledger(spark, data_dir, as_of)
-    amounts = ledger.item_amounts("kind_short", "mechanism", "legal_basis")
-    return composition.theme_breakdown(amounts, ledger.label_maps, ledger.factors, year, kind)
+    is_chosen = (F.col("tax_year") == year) & (F.col("kind_short") == kind)
+    amounts = ledger.item_amounts(*RULE_INPUTS).where(is_chosen)
+    rules = ledger.table("mechanism_rules")
+    return composition.theme_breakdown(amounts, rules, ledger.label_maps, ledger.factors)
 
 
 def sector_year_matrix(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:

@@ -1,12 +1,14 @@
 """Ledger files on disk, in the publisher's format: Latin-1, semicolons, CRLF and a header."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from forgone.distributed.lookup import Lookup
 from forgone.functions.codes import file_year_of
-from forgone.sources.tables import text_schema
+from forgone.session import checkpoint
 
 _DIALECT = {
     "sep": ";",
@@ -41,15 +43,37 @@ def write_yearly_files(raw: DataFrame, fields: Sequence[str], path: str) -> None
     )
 
 
+def _read(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
+    all_text = StructType([StructField(name, StringType()) for name in columns])
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.schema(all_text).csv(path)
+
+
 def read_yearly_files(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
     """Read the ``file_year=...`` folders under ``path`` as one table of text.
 
     Empty fields are null, and CRLF inside a field becomes LF. Reading the table fails on a
     header other than ``fields`` and on a record with another number of fields.
     """
-    return (
-        spark.read.schema(text_schema([*fields, "file_year"]))
-        .options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-        .csv(path)
-        .selectExpr("file_year", *_with_plain_line_breaks(fields))
+    files = _read(spark, path, [*fields, "file_year"])
+    return files.selectExpr("nvl(file_year, '') AS file_year", *_with_plain_line_breaks(fields))
+
+
+def read_with_lineage(spark: SparkSession, path: str, headings: Mapping[str, str]) -> DataFrame:
+    """Read the files that ``path`` matches in the shape of a raw ledger table.
+
+    ``headings`` maps the files' own column headings, in their order, to ledger fields. Each
+    record gets its ``file_name`` and a ``record_no`` that starts at 2 and counts records, not
+    lines. Values and failures are as for :func:`read_yearly_files`.
+    """
+    fields = list(headings.values())
+    records = checkpoint(
+        _read(spark, path, headings)
+        .selectExpr("_metadata.file_path", "_metadata.file_name", "*")
+        .toDF("file_path", "file_name", *fields)
+        .withColumn("row_id", F.monotonically_increasing_id())
+    )
+    starts = Lookup.measure(records.groupBy("file_path").agg(F.expr("min(row_id) AS first_id")))
+    return starts.attach(records, ["file_path"], ["first_id"]).selectExpr(
+        "file_name", "row_id - first_id + 2 AS record_no", *_with_plain_line_breaks(fields)
     )

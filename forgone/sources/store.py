@@ -7,6 +7,7 @@ deleted. A store has one writer at a time.
 """
 
 import json
+import logging
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -22,6 +23,8 @@ from forgone.distributed.ranking import first_per_key
 from forgone.session import run_together, scratch_dir
 from forgone.sources.folder import Folder
 
+_log = logging.getLogger(__name__)
+
 MAX_CHANGE_SETS = 8
 """An upserted table is rewritten in one piece when it has gathered more change sets."""
 
@@ -46,6 +49,10 @@ _READ_OPTIONS = {
 }
 
 
+def _version(number: int) -> str:
+    return f"v{number:06d}"
+
+
 def _format_of(name: str) -> str:
     return name.rpartition(".")[2] if name.endswith((".csv", ".json")) else "parquet"
 
@@ -149,6 +156,7 @@ class Store:
         self.spark = spark
         self.root = str(root or scratch_dir(spark, "output")).rstrip("/")
         self._folder = Folder(spark, self.root)
+        self._highest_seen = 0
 
     def child(self, name: str) -> "Store":
         """A separate store in a subfolder."""
@@ -156,8 +164,7 @@ class Store:
 
     def latest(self) -> Release:
         """The newest finished release, or an empty one."""
-        for number in sorted(self._numbers(), reverse=True):
-            version = f"v{number:06d}"
+        for version in map(_version, range(self._last_started(), 0, -1)):
             if self._folder.has(f"{version}/{_LISTING}"):
                 listing = json.loads(self._folder.read_text(f"{version}/{_LISTING}"))
                 return Release(self.spark, self.root, version, **listing)
@@ -169,13 +176,19 @@ class Store:
 
         With ``carry_over`` it starts with the tables of the latest release, without copying them.
         """
-        version = f"v{max(self._numbers(), default=0) + 1:06d}"
+        version = _version(self._last_started() + 1)
         tables = self.latest().tables if carry_over else {}
         release = Release(self.spark, self.root, version, tables)
         yield release
         listing = {"tables": release.tables, "notes": release.notes}
         self._folder.create_text(f"{version}/{_LISTING}", json.dumps(listing, sort_keys=True))
-
-    def _numbers(self) -> list[int]:
-        """The numbers of all releases that were started, finished or not."""
-        return [int(name[1:]) for name in self._folder.names() if re.fullmatch(r"v\d{6,}", name)]
+        _log.info("Published %s/%s with %d tables", self.root, version, len(release.tables))
+
+    def _last_started(self) -> int:
+        """The highest release number, finished or not. The folder is listed only once."""
+        if not self._highest_seen:
+            names = (name for name in self._folder.names() if re.fullmatch(r"v[0-9]{6,}", name))
+            self._highest_seen = max((int(name[1:]) for name in names), default=0)
+        while self._folder.has(_version(self._highest_seen + 1)):
+            self._highest_seen += 1
+        return self._highest_seen

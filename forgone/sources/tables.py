@@ -30,14 +30,14 @@ DETAIL_FIELDS = (
 )
 
 
-def text_schema(fields: Sequence[str]) -> str:
+def _text_schema(fields: Sequence[str]) -> str:
     """A schema in which every field is text, so that leading zeros and cents survive."""
     return ", ".join(f"{field} STRING" for field in fields)
 
 
 SCHEMAS = {
-    "waiver_detail": f"file_name STRING, record_no BIGINT, {text_schema(DETAIL_FIELDS)}",
-    "waiver_totals": f"file_name STRING, record_no BIGINT, {text_schema(TOTALS_FIELDS)}",
+    "waiver_detail": f"file_name STRING, record_no BIGINT, {_text_schema(DETAIL_FIELDS)}",
+    "waiver_totals": f"file_name STRING, record_no BIGINT, {_text_schema(TOTALS_FIELDS)}",
     "ledger_files": (
         "download_id BIGINT, file_name STRING, modified_at TIMESTAMP_NTZ,"
         " fetched_at TIMESTAMP_NTZ, file_bytes BINARY"

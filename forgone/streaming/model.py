@@ -24,7 +24,7 @@ def apply_detail(rules: DataFrame, batch: DataFrame, release: Release) -> None:
     items = (
         staging.stage_detail(batch)
         .withColumn("kind_short", short_kind_of())
-        .groupBy("tax_year", "kind_short", "benefit", "legal_basis")
+        .groupBy("tax_year", *dimensions.RULE_INPUTS)
         .agg(
             F.expr("count(*) AS n_records"),
             money_sum().alias("amount"),

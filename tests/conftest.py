@@ -1,12 +1,13 @@
 """The Spark session and the data folders that the tests share."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from forgone.distributed.lookup import BROADCAST_LIMIT_SETTING
 from forgone.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
@@ -24,19 +25,32 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 
 
 @pytest.fixture
-def like_a_cluster(spark: SparkSession) -> Iterator[None]:
-    """Keep tiny tables in several partitions and join them by shuffling, as large ones are."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-    }
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key in settings:
+def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
+    """Change session settings for the length of one test."""
+    changed = set()
+
+    def change(settings: dict) -> None:
+        changed.update(settings)
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+
+    yield change
+    for key in changed:
         spark.conf.unset(key)
 
 
+@pytest.fixture
+def like_a_cluster(configure: Callable[[dict], None]) -> None:
+    """Keep tiny tables in several partitions and join them by shuffling, as large ones are."""
+    configure(
+        {
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            BROADCAST_LIMIT_SETTING: 0,
+        }
+    )
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 26,000 detail records."""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from forgone.distributed.components import connected_components
 from forgone.distributed.kmeans import refine_clusters
-from forgone.distributed.lookup import Lookup
+from forgone.distributed.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from forgone.distributed.matching import first_match
 from forgone.distributed.medians import exact_medians
 from forgone.distributed.ranking import top_rows_per_key, with_position
@@ -23,7 +23,7 @@ pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
 
 def _largest_partition_share(df):
-    sizes = Counter(part for (part,) in df.select(F.spark_partition_id()).collect())
+    sizes = Counter(row[0] for row in df.select(F.spark_partition_id(), "*").collect())
     return max(sizes.values()) / sizes.total()
 
 
@@ -44,13 +44,27 @@ def test_top_rows_are_cut_before_the_shuffle(spark):
     assert "2, Partial" in physical_plan(top)
 
 
-@pytest.mark.parametrize("limit_bytes", [0, 10_000])
-def test_lookup_is_broadcast_only_when_small_and_works_either_way(spark, limit_bytes):
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_lookup_is_broadcast_only_when_small_and_works_either_way(spark, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
     words = frame(spark, "word STRING", [("b",), (None,), ("a",), ("b",), ("",)])
-    lookup = Lookup.measure(words.distinct(), limit_bytes).numbered(["word"], "key")
+    lookup = Lookup.measure(words.distinct()).numbered(["word"], "key")
     keyed = lookup.attach(words, ["word"], ["key"])
     assert rows(keyed, "key", "word") == [(0, ""), (1, "a"), (2, "b"), (2, "b"), (3, None)]
-    assert ("Broadcast" in physical_plan(keyed)) == lookup.is_small == (limit_bytes > 0)
+    assert ("Broadcast" in physical_plan(keyed)) == lookup.is_small == (limit > 0)
+
+
+def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, configure):
+    configure(
+        {
+            BROADCAST_LIMIT_SETTING: 0,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        }
+    )
+    members = spark.range(0, 50_000, 1, 8).selectExpr("id", "IF(id % 100 > 0, -1, id) AS team")
+    teams = Lookup.measure(members.groupBy("team").count())
+    assert _largest_partition_share(teams.attach(members, ["team"], ["count"])) < 0.25
 
 
 def test_a_huge_group_gets_its_summary_in_many_tasks(spark):

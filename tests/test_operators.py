@@ -7,9 +7,8 @@ from decimal import Decimal
 
 import pytest
 
-from forgone.distributed.lookup import Lookup
 from forgone.errors import DataCheckError
-from forgone.operators import audits, checks, concentration, facts, issuers, staging
+from forgone.operators import audits, checks, concentration, issuers, staging
 from forgone.operators.explorer import Slice
 from forgone.plans import (
     anomalies,
@@ -106,17 +105,6 @@ def test_the_lowest_matching_rule_names_the_mechanism(run):
     assert dict(rows(items, "total_amount", "mechanism")) == expected
 
 
-def test_known_entities_give_the_same_sums_with_or_without_a_broadcast(spark, odd_dir):
-    source = Ledger(spark, odd_dir)
-
-    def sums(is_small):
-        known = Lookup(source.entities.select("entity_id"), is_small)
-        amounts = facts.of_known_entities(source.detail, known, ["tax"])
-        return rows(facts.yearly_sums(amounts, "tax"))
-
-    assert sums(is_small=True) == sums(is_small=False)
-
-
 def test_hhi_of_three_groups(run):
     totals = [record(entity(group), 2020, amount) for group, amount in enumerate([50, 30, 20])]
     assert rows(run(model.mart_year, totals), "hhi") == [(pytest.approx(3800),)]

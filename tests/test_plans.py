@@ -4,9 +4,11 @@ import re
 
 import pytest
 
+from forgone import plain_sql
+from forgone.jobs.explorer import export_explorer_tables
 from forgone.plans import anomalies, classification, comparisons, dashboard, model, quality
 from forgone.plans.real_terms import sector_year_matrix
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
 
@@ -52,3 +54,11 @@ def test_ledger_scans_read_only_the_columns_they_need(spark, odd_dir, query, col
 
 def test_reconciling_the_ledgers_takes_one_shuffle(spark, odd_dir):
     assert physical_plan(quality.reconcile_sources(spark, odd_dir)).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "query",
+    [model.mart_section_mechanism, quality.repeat_impact_by_group, export_explorer_tables],
+)
+def test_results_are_the_same_when_no_lookup_is_small(spark, odd_dir, query):
+    assert_matches_sql(query(spark, odd_dir), plain_sql.statement(query.__name__), odd_dir)
