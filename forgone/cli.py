@@ -55,6 +55,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="the folder with the input tables")
         command.add_argument("--local-cores", type=int, help="run on this machine, on N cores")
         command.add_argument("--show", type=int, default=20, help="result rows to print")
+        command.add_argument("--save-to", help="a new folder for the whole result, as Parquet")
         for parameter in list(inspect.signature(function).parameters.values())[2:]:
             if parameter.annotation in _OPTION_OF_TYPE:
                 command.add_argument(
@@ -68,10 +69,14 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one query or job and print the start of its result."""
+    """Run one query or job, and print the first rows of its result in the order of its columns."""
     options = vars(_parser().parse_args(argv))
-    function, n_shown = commands()[options.pop("command")], options.pop("show")
+    name, cores, n_shown, save_to = map(options.pop, ("command", "local_cores", "show", "save_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forgone").setLevel(logging.INFO)
-    spark = build_session(options.pop("local_cores"))
-    function(spark, **options).show(n_shown, truncate=60)
+    spark = build_session(cores)
+    result = commands()[name](spark, **options)
+    if save_to:
+        result.write.parquet(save_to)
+        result = spark.read.parquet(save_to)
+    result.orderBy(result.columns).show(n_shown, truncate=60)

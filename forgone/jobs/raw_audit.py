@@ -10,24 +10,19 @@ from forgone.sources.store import Release, Store
 def write_raw_audit(ledger: Ledger, release: Release) -> None:
     """Write the reconciliation, the evidence with all its raw fields, and the yearly summary."""
     detail, totals = ledger.table("waiver_detail"), ledger.table("waiver_totals")
-    valued = audits.with_value(detail)
     release.write_all(
         {
-            "repeats": audits.duplicate_rows(detail),
+            "repeats": lambda: audits.duplicate_rows(detail),
             "reconciliation": audits.reconcile_sources(detail, totals),
             "findings": audits.yearly_findings(detail),
-            **{
-                f"{name}_records.csv": valued.where(audits.FINDINGS[name]).select(detail.columns)
-                for name in ("negative", "sentinel")
-            },
         }
     )
     findings, repeats, reconciliation = map(release.read, ("findings", "repeats", "reconciliation"))
-    places = repeats.drop("file_year", "entity_id", "amount")
+    evidence = audits.evidence_records(detail, repeats)
     summary = audits.audit_summary(findings, repeats, reconciliation)
     release.write_all(
         {
-            "repeated_records.csv": detail.join(places, ["file_name", "record_no"]),
+            **{f"{name}_records.csv": records for name, records in evidence.items()},
             "summary.csv": summary,
             "summary.json": summary,
         }

@@ -91,8 +91,7 @@ def refresh_sector_labels(
     the result shows whom the rule change relabels.
     """
     ledger, store = Ledger(spark, data_dir), Store(spark, out_dir)
-    coded = ledger.entities.selectExpr("entity_id", "group_id", "industry_code", "total_amount")
-    ledger.provide(entities=checkpoint(coded))
+    ledger.keep_entities("industry_code", "total_amount")
     if "amounts" not in store.latest():
         publish_recipients(ledger, store, sectors.PREVIOUS_RULES)
     return refresh_labels(ledger, store)

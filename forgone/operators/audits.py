@@ -114,6 +114,21 @@ def duplicate_rows(raw_detail: DataFrame, block_size: int = _RECORDS_PER_BLOCK)
     )
 
 
+def evidence_records(raw_detail: DataFrame, repeats: DataFrame) -> dict[str, DataFrame]:
+    """The repeated, negative and sentinel records with all their raw fields, found in one pass."""
+    conditions = {
+        "repeated": "occurrence IS NOT NULL",
+        **{name: FINDINGS[name] for name in ("negative", "sentinel")},
+    }
+    places = Lookup.measure(repeats.drop("file_year", "entity_id", "amount"))
+    found = checkpoint(
+        with_value(raw_detail)
+        .join(places.side, ["file_name", "record_no"], "left")
+        .where(" OR ".join(conditions.values()))
+    )
+    return {name: found.where(test).drop("file_year", "value") for name, test in conditions.items()}
+
+
 def repeated_sets(raw_detail: DataFrame) -> DataFrame:
     """One row per set of equal records, with what its repeats add. Works on a stream too."""
     return (

@@ -78,19 +78,20 @@ def with_section(df: DataFrame) -> DataFrame:
     return df.withColumn("section_code", section_of())
 
 
+def _of_largest_member(attribute: str) -> Column:
+    return of_largest(attribute, "total_amount", "entity_id", skip_nulls=True)
+
+
+def name_groups(entities: DataFrame) -> DataFrame:
+    """Each company group with the legal name of its largest member that has one."""
+    return entities.groupBy("group_id").agg(_of_largest_member("legal_name").alias("group_name"))
+
+
 def list_groups(entities: DataFrame) -> DataFrame:
     """One row per company group, each attribute from the largest member that has it."""
-    sources = {
-        "group_name": "legal_name",
-        "industry_code": "industry_code",
-        "state_code": "state_code",
-        "city": "city",
-    }
     return entities.groupBy("group_id").agg(
-        *(
-            of_largest(source, "total_amount", "entity_id", skip_nulls=True).alias(name)
-            for name, source in sources.items()
-        ),
+        _of_largest_member("legal_name").alias("group_name"),
+        *(_of_largest_member(name).alias(name) for name in ("industry_code", "state_code", "city")),
         F.expr("count(*) AS n_entities"),
         money_sum("total_amount").alias("total_amount"),
         F.expr("min(first_year) AS first_year"),

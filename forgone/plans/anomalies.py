@@ -21,8 +21,9 @@ def robust_z_peers(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
     """A worklist of the group-years whose history or peer score reaches ``threshold``."""
     ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("legal_name", "industry_code", "total_amount")
     scored = outliers.score_group_years(ledger.entity_years)
-    return outliers.flag_outliers(scored, ledger.groups, threshold)
+    return outliers.flag_outliers(scored, ledger.group_names, threshold)
 
 
 def median_polish_outliers(spark: SparkSession, data_dir: str, sweeps: int = 5) -> DataFrame:

@@ -21,12 +21,16 @@ def sibling_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every establishment's sector, by own code, curated override or sibling agreement."""
-    return Ledger(spark, data_dir).classes.selectExpr(*sectors.CLASS_COLUMNS)
+    ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("industry_code")
+    return ledger.classes.selectExpr(*sectors.CLASS_COLUMNS)
 
 
 def group_sector_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """All company groups, ranked, with their main sector and how many sectors they span."""
-    return sectors.rank_profiles(sectors.group_profiles(Ledger(spark, data_dir).classes))
+    ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("legal_name", "industry_code", "total_amount")
+    return sectors.rank_profiles(sectors.group_profiles(ledger.classes))
 
 
 def rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,7 @@ def label_migration(
 ) -> DataFrame:
     """How recipients and money move between labels from one version of the rules to another."""
     ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("industry_code", "total_amount")
     return sectors.label_migration(ledger.classified(old_rules), ledger.classified(new_rules))
 
 
@@ -55,6 +60,7 @@ def section_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_labels(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Labels in use that a dictionary lacks, with the money at stake; an error if ``strict``."""
     ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("industry_code", "total_amount")
     missing = labels.all_missing_labels(
         ledger.classes, ledger.dim_item, ledger.totals, ledger.label_maps
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
-from forgone.functions.codes import short_kind_of
+from forgone.functions.codes import section_of, short_kind_of
 from forgone.operators import dimensions, facts, prices, sectors, staging
 from forgone.session import checkpoint, run_together
 from forgone.sources.tables import read_table
@@ -49,6 +49,11 @@ class Ledger:
 
         run_together(self.spark, *(partial(compute, name) for name in layers))
 
+    def keep_entities(self, *columns: str) -> None:
+        """:meth:`keep` for :attr:`entities`, from then on with only the ids and ``columns``."""
+        narrow = self.entities.selectExpr("entity_id", "group_id", *columns)
+        self.provide(entities=checkpoint(narrow))
+
     @cached_property
     def label_maps(self) -> DataFrame:
         """The editorial dictionaries."""
@@ -96,6 +101,11 @@ class Ledger:
         """One row per company group."""
         return dimensions.list_groups(self.entities)
 
+    @cached_property
+    def group_names(self) -> DataFrame:
+        """Just the id and name of :attr:`groups`."""
+        return dimensions.name_groups(self.entities)
+
     @cached_property
     def industries(self) -> DataFrame:
         """One row per industry code."""
@@ -161,7 +171,8 @@ class Ledger:
         """
         of_entity = [name for name in columns if name in facts.ENTITY_COLUMNS]
         of_item = [name for name in columns if name not in of_entity]
-        known = dimensions.with_section(self.entities).selectExpr("entity_id", *of_entity)
+        attributes = (section_of().alias(c) if c == "section_code" else c for c in of_entity)
+        known = self.entities.select("entity_id", *attributes)
         entities, records = run_together(
             self.spark, partial(Lookup.measure, known), partial(self._detail_with, of_item)
         )

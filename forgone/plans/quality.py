@@ -42,6 +42,7 @@ def detail_record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_breakdowns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether every published breakdown adds up to each year's total; if ``strict``, it must."""
     ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("industry_code")
     outcome = checks.reconcile_breakdowns(
         ledger.totals,
         facts.with_entity(ledger.entity_year_sums, ledger.classes),

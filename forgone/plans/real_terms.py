@@ -77,6 +77,7 @@ def theme_breakdown(
 def sector_year_matrix(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
     """Real money of every editorial sector in every year, with the sector's total and share."""
     ledger = Ledger(spark, data_dir, as_of)
+    ledger.keep_entities("industry_code")
     return composition.sector_year_matrix(ledger.entity_year_sums, ledger.classes, ledger.factors)
 
 

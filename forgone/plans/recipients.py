@@ -43,14 +43,17 @@ def concentration_bands(spark: SparkSession, data_dir: str, as_of: str = AS_OF_M
 def mechanism_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each legal mechanism is in each year, and which group leads it."""
     ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("legal_name", "total_amount")
     amounts = ledger.item_amounts("mechanism")
-    return concentration.yearly_concentration(amounts, ledger.groups, "mechanism")
+    return concentration.yearly_concentration(amounts, ledger.group_names, "mechanism")
 
 
 def section_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How concentrated each official industry section is in each year, and which group leads it."""
     ledger = Ledger(spark, data_dir)
-    return concentration.yearly_concentration(ledger.entity_years, ledger.groups, "section_code")
+    ledger.keep_entities("legal_name", "industry_code", "total_amount")
+    amounts = ledger.entity_years
+    return concentration.yearly_concentration(amounts, ledger.group_names, "section_code")
 
 
 def yearly_change_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +68,4 @@ def link_groups_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_legal_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of company groups whose names are at most two edits apart."""
-    return linkage.similar_names(Ledger(spark, data_dir).groups)
+    return linkage.similar_names(Ledger(spark, data_dir).group_names)

@@ -110,7 +110,8 @@ def test_evidence_files_hold_the_raw_records(odd_dir, root):
     raw = f"SELECT file_name, record_no, {', '.join(DETAIL_FIELDS)} FROM stated WHERE "
     for name, condition in (("negative", "value < 0"), ("sentinel", "entity_id = '-3'")):
         expected = stated_rows(odd_dir, "valued_detail", raw + condition)
-        assert_same_rows(rows(audit.read(f"{name}_records.csv")), expected)
+        stored = audit.read(f"{name}_records.csv")
+        assert_same_rows(rows(stored, "file_name", "record_no", *DETAIL_FIELDS), expected)
 
 
 def test_failed_checks_are_reported_without_stopping_the_run(root):

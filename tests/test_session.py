@@ -42,6 +42,11 @@ def test_parameters_become_options(odd_dir, capsys):
     assert [line.split("|")[1].strip() for line in table] == ["rank_no", "1", "2"]
 
 
+def test_the_whole_result_can_be_saved(spark, odd_dir, tmp_path):
+    cli.main(["top_groups_nominal", odd_dir, "--show", "1", "--save-to", str(tmp_path / "top")])
+    assert spark.read.parquet(str(tmp_path / "top")).count() == 10
+
+
 def test_a_job_on_the_command_line_needs_an_output_folder(spark, odd_dir, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["stage_totals", odd_dir])
