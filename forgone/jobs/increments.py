@@ -34,23 +34,26 @@ def apply_restatements(store: Store, judged: DataFrame) -> DataFrame:
 
     Only the restated rows are written, and nothing is ever deleted.
     """
+    merged = judged.where("record_no = 1").select("download_id", "file_name", "layout")
     with store.publish(carry_over=True) as release:
         changes = intake.restated_rows(release.read(FACT), judged)
         run_together(
             store.spark,
             partial(release.upsert, FACT, changes, _FACT_KEY),
             partial(release.upsert, "quarantine", intake.rejections(judged), _RECORD_KEY),
+            partial(release.upsert, "merged_downloads", merged, ["download_id"]),
         )
     return intake.merge_outcomes(release.read(FACT))
 
 
 def merge_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert later restatements into the stored recipient-by-year fact."""
+    """Upsert the restatements that aren't merged yet into the stored recipient-by-year fact."""
     ledger, store = Ledger(spark, data_dir), Store(spark, out_dir)
+    pending, latest = current_downloads(ledger.table("ledger_files")), store.latest()
+    if "merged_downloads" in latest:
+        pending = pending.join(latest.read("merged_downloads"), "download_id", "anti")
     _, judged = run_together(
-        spark,
-        lambda: start_fact(store, ledger),
-        lambda: intake.judge_downloads(current_downloads(ledger.table("ledger_files"))),
+        spark, partial(start_fact, store, ledger), partial(intake.judge_downloads, pending)
     )
     return apply_restatements(store, judged)
 

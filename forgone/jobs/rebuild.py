@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgone import __version__
 from forgone.defaults import AS_OF_MONTH
 from forgone.functions.money import money_sum
 from forgone.jobs.composition import write_composition_and_cost
@@ -38,7 +39,7 @@ class Stage:
     def run(self, ledger: Ledger, root: Store) -> Release:
         """Publish the stage, unless its latest release was made from the same inputs."""
         paths = [table_path(ledger.data_dir, name) for name in self.inputs]
-        made_from = {"files": files_fingerprint(ledger.spark, paths)}
+        made_from = {"library": __version__, "files": files_fingerprint(ledger.spark, paths)}
         if isinstance(ledger, Warehouse):
             made_from["warehouse"] = ledger.release.version
         if "year_coverage" in self.inputs:

@@ -13,7 +13,7 @@ from forgone.distributed.ranking import top_rows, with_position
 from forgone.functions.money import TOTAL, money_sum, number_after, percent, ratio
 from forgone.functions.text import fold
 from forgone.operators.prices import in_priced_years, real_totals
-from forgone.session import checkpoint
+from forgone.session import checkpoint, checkpoint_and_measure
 
 # Fixed exchange rates, in BRL per unit of each currency.
 EXCHANGE_RATES = {"BRL": 1.0, "EUR": 5.32, "JPY": 0.034, "KRW": 0.00375, "SEK": 0.47, "USD": 4.85}
@@ -27,6 +27,8 @@ DISPLAY_TOLERANCE = 50_000_000
 FACTOR_TOLERANCE = 1e-12
 PROVENANCE = ("issuer_name", "period_end", "used_currency", "rate")
 
+_SPARE_NAMES = 200
+
 
 def pick_statement(cells: DataFrame, year: int) -> DataFrame:
     """Per ticker, EBITDA and revenue of ``year``, else the year before, else the first column."""
@@ -128,13 +130,24 @@ def with_link(rows: DataFrame, links: DataFrame) -> DataFrame:
 def leading_names(totals: DataFrame, factors: DataFrame, links: DataFrame, count: int) -> DataFrame:
     """The ``count`` largest legal names in real terms that aren't excluded, with their links.
 
-    ``line_no`` numbers them, while ``fiscal_rank`` is their place among all names.
+    ``line_no`` numbers them, while ``fiscal_rank`` is their place among all names. A short
+    list of the largest names usually has enough; only if it hasn't are all names ranked.
     """
     named = in_priced_years(totals.where("legal_name IS NOT NULL"), factors)
     names = real_totals(named, factors, ["legal_name"]).drop("nominal_amount")
-    ranked = with_position(names, [F.desc("real_amount"), "legal_name"], "fiscal_rank")
-    eligible = with_link(ranked, links).where("NOT is_excluded")
-    return checkpoint(top_rows(eligible, ["fiscal_rank"], count, "line_no"))
+    order = [F.desc("real_amount"), "legal_name"]
+
+    def first_eligible(ranked: DataFrame) -> DataFrame:
+        eligible = with_link(ranked, links).where("NOT is_excluded")
+        return top_rows(eligible, ["fiscal_rank"], count, "line_no")
+
+    short_list = top_rows(names, order, count + _SPARE_NAMES, "fiscal_rank").withColumn(
+        "fiscal_rank", F.expr("bigint(fiscal_rank)")
+    )
+    leaders, n_found = checkpoint_and_measure(first_eligible(short_list), F.expr("count(*)"))
+    if n_found == count:
+        return leaders
+    return checkpoint(first_eligible(with_position(names, order, "fiscal_rank")))
 
 
 def top_names(leaders: DataFrame, totals: DataFrame, factors: DataFrame) -> DataFrame:

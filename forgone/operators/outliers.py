@@ -64,9 +64,9 @@ def with_peer_score(group_years: DataFrame, min_peers: int = MIN_PEERS) -> DataF
     keys = list(PEER_KEYS)
     n_rows = group_years.count()
     logs = group_years.where("amount > 0").selectExpr(*keys, "ln(amount) AS value")
-    centres = exact_medians(logs, keys, "value", n_rows).selectExpr(*keys, "median AS centre")
+    centres = checkpoint(exact_medians(logs, keys, "value", n_rows))
     distances = logs.join(F.broadcast(centres), keys).selectExpr(
-        *keys, "centre", "abs(value - centre) AS value"
+        *keys, "median AS centre", "abs(value - median) AS value"
     )
     peers = exact_medians(distances, [*keys, "centre"], "value", n_rows)
     return group_years.join(
@@ -115,6 +115,8 @@ def median_polish(
     This is Tukey's median polish on logarithms. A group's few years travel in one row, so its
     median needs no shuffle; between sweeps only one level per year is carried over.
     """
+    if sweeps < 1:
+        raise ValueError("Median polish needs at least one sweep")
     histories, n_cells = checkpoint_and_measure(
         group_years.where("amount > 0")
         .groupBy("group_id")

@@ -22,11 +22,6 @@ _SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Recording a call site for every Column costs more than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # The streams never expire state, so it has to be able to outgrow the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 _checkpoint_dir_lock = threading.Lock()

@@ -28,6 +28,10 @@ class Folder:
         """Whether the relative path ``name`` exists."""
         return self._fs.exists(self._new_path(self._root, name))
 
+    def size(self, name: str) -> int:
+        """The number of bytes under the relative path ``name``."""
+        return self._fs.getContentSummary(self._new_path(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._new_path(self._root, name))

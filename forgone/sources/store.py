@@ -26,7 +26,7 @@ from forgone.sources.folder import Folder
 _log = logging.getLogger(__name__)
 
 MAX_CHANGE_SETS = 8
-"""An upserted table is rewritten in one piece when it has gathered more change sets."""
+"""An upserted table is compacted when it has gathered more change sets than this."""
 
 _LISTING = "_release.json"
 _MICROSECONDS = {
@@ -81,17 +81,11 @@ class Release:
         """A table's current rows, with the types it was written with."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been published in {self.root}")
-        table = self.tables[name]
-        base, *changes = table["folders"]
-        if not table["key"] or not changes:
-            return self._scan(name, table["folders"])
-        numbered = (
-            self._scan(name, [folder]).withColumn("_change_no", F.lit(number))
-            for number, folder in enumerate(changes)
-        )
-        changed = reduce(DataFrame.unionByName, numbered)
-        newest = first_per_key(changed, table["key"], [F.desc("_change_no")]).drop("_change_no")
-        return newest.unionByName(self._scan(name, [base]).join(changed, table["key"], "anti"))
+        key, folders = self.tables[name]["key"], self._folders(name)
+        if not key or len(folders) == 1:
+            return self._scan(name, folders)
+        unchanged = self._scan(name, folders[:1]).join(self._scan(name, folders[1:]), key, "anti")
+        return self._changed_rows(name).unionByName(unchanged)
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as the whole content of a table."""
@@ -118,8 +112,24 @@ class Release:
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by ``key``, writing only the changed rows."""
         self._add_folder(name, df, self._folders(name), key=key)
-        if len(self._folders(name)) > MAX_CHANGE_SETS + 1:
-            self._add_folder(name, self.read(name), earlier=[], key=key, suffix="-compacted")
+        base, *changes = self._folders(name)
+        if len(changes) > MAX_CHANGE_SETS:
+            # The base is rewritten only once the changes rival it, which bounds the extra work.
+            size = Folder(self.spark, self.root).size
+            if sum(map(size, changes)) < size(base) / 2:
+                rows, earlier = self._changed_rows(name), [base]
+            else:
+                rows, earlier = self.read(name), []
+            self._add_folder(name, rows, earlier, key=key, suffix="-compacted")
+
+    def _changed_rows(self, name: str) -> DataFrame:
+        """The newest row of each key that was upserted since the table's base was written."""
+        numbered = (
+            self._scan(name, [folder]).withColumn("_change_no", F.lit(number))
+            for number, folder in enumerate(self._folders(name)[1:])
+        )
+        changes, key = reduce(DataFrame.unionByName, numbered), self.tables[name]["key"]
+        return first_per_key(changes, key, [F.desc("_change_no")]).drop("_change_no")
 
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self else []

@@ -1,11 +1,40 @@
 """Writing a stream into a store, each micro-batch exactly once."""
 
+import threading
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from forgone.sources.store import Release, Store
 
+# The streams never expire state, so it has to be able to outgrow the heap.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+_start_lock = threading.Lock()
+
+
+def _start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query with the state settings that the session leaves open.
+
+    A query copies the settings when it starts, so the session gets its own back right away.
+    """
+    with _start_lock:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        try:
+            for key in unset:
+                spark.conf.set(key, _STATE_SETTINGS[key])
+            return writer.start()
+        finally:
+            for key in unset:
+                spark.conf.unset(key)
+
 
 def consume(
     stream: DataFrame,
@@ -32,13 +61,13 @@ def consume(
             apply(batch, release)
             release.notes["batch_id"] = batch_id
 
-    query = (
+    writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(commit)
         .option("checkpointLocation", f"{store.root}/_stream")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
     )
+    query = _start(stream.sparkSession, writer)
     try:
         query.awaitTermination()
     finally:

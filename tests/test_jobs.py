@@ -16,7 +16,7 @@ from forgone.errors import DataCheckError
 from forgone.jobs import downloads, increments, publishing, regional, sector_labels, staging
 from forgone.operators import intake
 from forgone.plans.ledger import Ledger
-from forgone.sources.store import Store
+from forgone.sources.store import Release, Store
 from forgone.sources.tables import TOTALS_FIELDS
 from tests.odd_tables import odd_tables
 from tests.support import (
@@ -155,6 +155,24 @@ def test_restatements_give_the_same_fact_in_any_order(spark, tmp_path):
         ]
 
 
+def test_a_stopped_merge_leaves_the_old_fact_and_can_be_run_again(spark, odd_dir, store):
+    upsert = Release.upsert
+
+    def upsert_and_stop(release, name, df, key):
+        upsert(release, name, df, key)
+        if name == "quarantine":
+            raise InterruptedError
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Release, "upsert", upsert_and_stop)
+        increments.merge_restatements(spark, odd_dir, store.root)
+    assert store.latest().read(increments.FACT).where("source_file IS NOT NULL").isEmpty()
+
+    for _ in range(2):
+        merged = increments.merge_restatements(spark, odd_dir, store.root)
+        assert_matches_sql(merged, plain_sql.statement("merge_restatements"), odd_dir)
+
+
 def test_a_new_year_needs_only_its_own_files_and_counts_once(spark, odd_dir, tmp_path, store):
     source = Ledger(spark, odd_dir)
     raw = source.table("waiver_totals")

@@ -242,11 +242,14 @@ def test_gaps_repeats_and_nulls_break_a_dense_key(spark, keys):
         checks.require_dense_key(table, "id")
 
 
-def test_excluded_names_make_way_but_keep_their_rank(run):
-    totals = [record("1", 2020, 9 - n, legal_name=name) for n, name in enumerate("ABCD")]
+@pytest.mark.parametrize("n_excluded", [1, 500])
+def test_any_number_of_excluded_names_make_way_but_keep_their_rank(run, n_excluded):
+    names = ["A", *(f"B{n}" for n in range(n_excluded)), "C", "D"]
+    totals = [record("1", 2020, 999 - n, legal_name=name) for n, name in enumerate(names)]
     links = [{"link_no": 1, "name_text": "b", "link_kind": "own", "is_excluded": True}]
     top = run(comparisons.top_names, totals, options={"count": 2}, issuer_links=links, **PRICES)
-    assert rows(top, "line_no", "fiscal_rank", "legal_name") == [(1, 1, "A"), (2, 3, "C")]
+    expected = [(1, 1, "A"), (2, n_excluded + 2, "C")]
+    assert rows(top, "line_no", "fiscal_rank", "legal_name") == expected
 
 
 def test_a_dollar_statement_labelled_brl_is_converted(run):

@@ -77,6 +77,12 @@ def test_a_break_opens_closes_and_opens_again(spark, tmp_path):
     assert breaks_after("waiver_detail", 2) == [("differs", 2)]
 
 
+def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, odd_dir, tmp_path):
+    stream_repeat_alerts(spark, odd_dir, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "_stream" / "offsets" / "0").read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_with_an_interval_a_stream_keeps_looking_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", waiver_totals=ledger(record("a", 2020, 1)))
     store = Store(spark, tmp_path / "out")
