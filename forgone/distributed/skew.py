@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgone.distributed.lookup import Lookup
+
 _SALTS = 1024
 
 
@@ -16,8 +18,8 @@ def growing(df: DataFrame) -> DataFrame:
     return df.hint("merge")
 
 
-def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
-    return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {_SALTS})"))
+def _salted(rows: DataFrame, spread_by: str, n_salts: int = _SALTS) -> DataFrame:
+    return rows.withColumn("_salt", F.expr(f"pmod(xxhash64({spread_by}), {n_salts})"))
 
 
 def with_group_summary(
@@ -50,3 +52,20 @@ def fan_out(df: DataFrame, members: DataFrame, key: str, spread_by: str) -> Data
     salted = _salted(members, spread_by)
     pieces = salted.select(key, "_salt").distinct()
     return df.join(pieces, key).join(salted, [key, "_salt"]).drop("_salt")
+
+
+def rows_sharing_a_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """The rows whose ``key`` occurs more than once, in a table where most keys are unique.
+
+    ``rows`` is salted by ``spread_by`` and read twice. The salts of a key are gathered in the
+    bits of one number, which keeps the count over all keys a plain hash aggregation.
+    """
+    salted = _salted(rows, spread_by, n_salts=64)
+    salts = "filter(sequence(0L, 63L), salt -> bit_get(salt_bits, int(salt)) = 1)"
+    pieces = Lookup.measure(
+        salted.groupBy(key)
+        .agg(F.expr("count(*) AS n"), F.expr("bit_or(shiftleft(1L, int(_salt))) AS salt_bits"))
+        .where("n > 1")
+        .selectExpr(key, f"explode({salts}) AS _salt")
+    )
+    return salted.join(pieces.side, [key, "_salt"]).drop("_salt")

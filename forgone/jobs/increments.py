@@ -97,15 +97,16 @@ def _update_dimensions(release: Release, totals: DataFrame) -> None:
     if "dim_entity" in release:
         known = release.read("dim_entity")
         changed = dimensions.describe_entities(_merged_with_keys(summaries, known))
-        touched_groups = Lookup.measure(changed.select("group_id").distinct())
-        siblings = known.join(touched_groups.side, "group_id", "semi")
-        members = changed.unionByName(siblings.join(changed, "entity_id", "anti"))
+        members = changed.unionByName(known.join(changed, "entity_id", "anti"))
+        touched = Lookup.measure(changed.select("group_id").distinct())
+        groups = dimensions.list_groups(members).join(touched.side, "group_id", "semi")
     else:
-        members = changed = dimensions.describe_entities(dimensions.with_entity_key(summaries))
+        changed = dimensions.describe_entities(dimensions.with_entity_key(summaries))
+        groups = dimensions.list_groups(changed)
     run_together(
         release.spark,
         partial(release.upsert, "dim_entity", changed, ["entity_id"]),
-        partial(release.upsert, "dim_group", dimensions.list_groups(members), ["group_id"]),
+        partial(release.upsert, "dim_group", groups, ["group_id"]),
     )
 
 

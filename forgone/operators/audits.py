@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
 from forgone.distributed.ranking import with_position
+from forgone.distributed.skew import rows_sharing_a_key
 from forgone.functions.codes import NO_INDUSTRY_CODE, file_year_of, group_of
 from forgone.functions.money import TOTAL, money_sum, parse_amount
 from forgone.functions.text import BLANKS
@@ -68,11 +69,11 @@ def _possible_copies(raw_detail: DataFrame) -> DataFrame:
 
     Three short fields rule out most records, before any long text is hashed or sorted.
     """
-    signature = F.expr("xxhash64(file_year, nvl(entity_id, ''), nvl(amount, ''))")
-    signed = with_value(raw_detail).withColumn("signature", signature)
-    shared = Lookup.measure(signed.groupBy("signature").count().where("count > 1").drop("count"))
-    narrow = ("signature", "file_name", "record_no", "file_year", "entity_id", "value")
-    return signed.select(_fingerprint(), *narrow).join(shared.side, "signature").drop("signature")
+    signature = F.expr("xxhash64(file_year, nvl(entity_id, ''), nvl(amount, '')) AS signature")
+    narrow = with_value(raw_detail).select(
+        signature, _fingerprint(), "file_name", "record_no", "file_year", "entity_id", "value"
+    )
+    return rows_sharing_a_key(narrow, "signature", "file_name, record_no").drop("signature")
 
 
 def duplicate_rows(raw_detail: DataFrame, block_size: int = _RECORDS_PER_BLOCK) -> DataFrame:

@@ -16,7 +16,7 @@ from forgone.distributed.matching import first_match
 from forgone.distributed.medians import exact_medians
 from forgone.distributed.ranking import top_rows_per_key, with_position
 from forgone.distributed.similarity import similar_pairs
-from forgone.distributed.skew import fan_out, with_group_summary
+from forgone.distributed.skew import fan_out, rows_sharing_a_key, with_group_summary
 from tests.support import frame, physical_plan, rows
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -81,6 +81,13 @@ def test_fan_out_spreads_a_huge_key(spark):
     assert _largest_partition_share(joined) < 0.5
 
 
+def test_rows_that_share_a_huge_key_are_found_in_many_tasks(spark):
+    members = spark.range(3000).selectExpr("id", "IF(id < 2900, -1, least(id, 2998)) AS team")
+    sharing = rows_sharing_a_key(members, "team", "id")
+    assert sorted(member for (member,) in rows(sharing, "id")) == [*range(2900), 2998, 2999]
+    assert _largest_partition_share(sharing) < 0.5
+
+
 @pytest.mark.parametrize("limit", [3, 200, 10**6])
 def test_medians_are_exact_however_values_cluster(spark, limit):
     rng = random.Random(2)
