@@ -64,17 +64,17 @@ def with_peer_score(group_years: DataFrame, min_peers: int = MIN_PEERS) -> DataF
     keys = list(PEER_KEYS)
     n_rows = group_years.count()
     logs = group_years.where("amount > 0").selectExpr(*keys, "ln(amount) AS value")
-    centres = checkpoint(exact_medians(logs, keys, "value", n_rows))
-    distances = logs.join(F.broadcast(centres), keys).selectExpr(
-        *keys, "median AS centre", "abs(value - median) AS value"
-    )
-    peers = exact_medians(distances, [*keys, "centre"], "value", n_rows)
-    return group_years.join(
-        F.broadcast(peers.withColumnRenamed("median", "mad")), keys, "left"
-    ).selectExpr(
-        *group_years.columns,
-        "coalesce(n, 0) AS n_peers",
-        f"{_robust_z(f'n >= {min_peers}')} AS z_peer",
+    medians = checkpoint(exact_medians(logs, keys, "value", n_rows))
+    centres = F.broadcast(medians.withColumnRenamed("median", "centre"))
+    spreads = exact_medians(logs.join(centres, keys), keys, "abs(value - centre)", n_rows)
+    return (
+        group_years.join(centres, keys, "left")
+        .join(F.broadcast(spreads.selectExpr(*keys, "median AS mad")), keys, "left")
+        .selectExpr(
+            *group_years.columns,
+            "coalesce(n, 0) AS n_peers",
+            f"{_robust_z(f'n >= {min_peers}')} AS z_peer",
+        )
     )
 
 

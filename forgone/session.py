@@ -40,8 +40,9 @@ def build_session(local_cores: int | None = None, memory: str = "8g") -> SparkSe
                 "spark.driver.memory": memory,
                 "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
                 "spark.sql.shuffle.partitions": local_cores,
-                # Local files are cheap to open, so small tables can use every core.
+                # Local tasks are cheap to start, so even small tables can use every core.
                 "spark.sql.files.openCostInBytes": "256k",
+                "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
                 "spark.ui.showConsoleProgress": "false",
             }
         )

@@ -6,8 +6,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from forgone.sources.folder import Folder
 from forgone.sources.store import Release, Store
 
+_PROGRESS = "_stream"
+
 # The streams never expire state, so it has to be able to outgrow the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,7 +53,11 @@ def consume(
     batch number is published with it, so a batch that Spark replays after a stop is skipped.
     An aggregated stream hands ``apply`` just the rows that changed.
     """
-    store = Store(stream.sparkSession, out_dir)
+    spark = stream.sparkSession
+    store = Store(spark, out_dir)
+    if store.latest().version and not Folder(spark, store.root).has(_PROGRESS):
+        # Batch numbers would start again, and new input would be mistaken for replays.
+        raise RuntimeError(f"{store.root} has releases but no {_PROGRESS} folder; use a new one")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.latest().notes.get("batch_id", -1):
@@ -64,10 +71,10 @@ def consume(
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(commit)
-        .option("checkpointLocation", f"{store.root}/_stream")
+        .option("checkpointLocation", f"{store.root}/{_PROGRESS}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
     )
-    query = _start(stream.sparkSession, writer)
+    query = _start(spark, writer)
     try:
         query.awaitTermination()
     finally:

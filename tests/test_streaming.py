@@ -83,6 +83,13 @@ def test_state_is_kept_on_disk_and_the_session_is_left_as_it_was(spark, odd_dir,
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_stream_refuses_releases_whose_progress_is_lost(spark, odd_dir, tmp_path):
+    with Store(spark, tmp_path).publish() as release:
+        release.notes["batch_id"] = 7
+    with pytest.raises(RuntimeError, match="use a new one"):
+        stream_entity_upsert(spark, odd_dir, str(tmp_path))
+
+
 def test_with_an_interval_a_stream_keeps_looking_until_it_is_stopped(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", waiver_totals=ledger(record("a", 2020, 1)))
     store = Store(spark, tmp_path / "out")
