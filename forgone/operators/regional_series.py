@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH, LEDGER_YEARS
 from forgone.distributed.ranking import first_per_key
+from forgone.distributed.skew import with_group_summary
 from forgone.functions.documents import strict_json
 from forgone.functions.text import number_matching
 from forgone.operators.prices import SERIES, annual_value
+from forgone.session import checkpoint
 from forgone.sources.series import (
     FLAT_RESPONSE,
     NESTED_RESPONSE,
@@ -124,18 +126,12 @@ def reconcile_bulletins(levels: DataFrame, annual: DataFrame) -> DataFrame:
         WHEN abs(bulletin_mean - annual_value) < {BULLETIN_TOLERANCE}D THEN 'ok'
         ELSE 'differs'
     END"""
-    return (
+    means = checkpoint(
         levels.where("series_year IS NOT NULL")
         .groupBy("doc_id", "series_year", "region_code")
         .agg(F.expr("int(count(*)) AS n_months"), F.expr("avg(index_value) AS bulletin_mean"))
-        .join(prices, ["region_code", "series_year"], "left")
-        .selectExpr(
-            "doc_id",
-            "series_year",
-            "region_code",
-            "n_months",
-            "bulletin_mean",
-            "annual_value",
-            f"{status} AS status",
-        )
     )
+    # One region may have most of the bulletins, so its annual index reaches them salted.
+    keys = ["region_code", "series_year"]
+    compared = with_group_summary(means, keys, [], "doc_id", lambda years: years.join(prices, keys))
+    return compared.selectExpr(*means.columns, "annual_value", f"{status} AS status")

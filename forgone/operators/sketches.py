@@ -20,13 +20,14 @@ _QUANTILE_ACCURACY = 4000
 
 def group_sketches(item_amounts: DataFrame) -> DataFrame:
     """Per year, mechanism and section: the exact sum and a sketch of the receiving groups."""
+    # Spark sorts the rows by these keys, which is quickest with the most varied key first.
     return (
-        item_amounts.withColumn("year_label", F.expr("string(tax_year)"))
-        .groupBy(*SKETCH_DIMENSIONS)
+        item_amounts.groupBy("mechanism", "tax_year", "section_code")
         .agg(
             money_sum().alias("amount"),
             F.theta_sketch_agg("group_id", _LOG2_HASHES).alias("group_sketch"),
         )
+        .selectExpr("string(tax_year) AS year_label", "* EXCEPT (tax_year)")
     )
 
 
