@@ -9,13 +9,16 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
 from forgone import jobs, plans, streaming
 from forgone.session import build_session
 
+Commands = dict[str, Callable[..., DataFrame]]
+
 _OPTION_OF_TYPE = {
     int: {"type": int},
     int | None: {"type": int},
@@ -28,13 +31,17 @@ _OPTION_OF_TYPE = {
 }
 
 
-def commands() -> dict[str, Callable[..., DataFrame]]:
-    """All queries and jobs by name."""
-    modules = (
+def commands() -> Commands:
+    """All ledger queries and jobs by name."""
+    return commands_in(
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, jobs, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     )
+
+
+def commands_in(modules: Iterable[ModuleType]) -> Commands:
+    """The public functions of ``(spark, data_dir, ...)`` that ``modules`` define, by name."""
     return {
         name: function
         for module in modules
@@ -45,10 +52,10 @@ def commands() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forgone", description="Analyse tax-waiver ledgers.")
+def _parser(available: Commands) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="forgone", description="Run one query or job.")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="NAME")
-    for name, function in commands().items():
+    for name, function in available.items():
         text = inspect.getdoc(function)
         summary = text.splitlines()[0].replace("%", "%%")
         command = subparsers.add_parser(name, help=summary, description=text)
@@ -68,14 +75,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, available: Commands | None = None) -> None:
     """Run one query or job, and print the first rows of its result in the order of its columns."""
-    options = vars(_parser().parse_args(argv))
+    available = available or commands()
+    options = vars(_parser(available).parse_args(argv))
     name, cores, n_shown, save_to = map(options.pop, ("command", "local_cores", "show", "save_to"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("forgone").setLevel(logging.INFO)
     spark = build_session(cores)
-    result = commands()[name](spark, **options)
+    result = available[name](spark, **options)
     if save_to:
         result.write.parquet(save_to)
         result = spark.read.parquet(save_to)

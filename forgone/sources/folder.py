@@ -41,11 +41,15 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a small UTF-8 file that appears under its name only once it is complete."""
+        """Create a small UTF-8 file."""
+        self.create_bytes(name, text.encode())
+
+    def create_bytes(self, name: str, content: bytes) -> None:
+        """Create a small file that appears under its name only once it is complete."""
         draft = self._new_path(self._root, f"{name}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._new_path(self._root, name)):
