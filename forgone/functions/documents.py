@@ -46,7 +46,8 @@ def strict_json(text: str, schema: str) -> Column:
     """The JSON text as ``schema``; null unless it is complete JSON of that shape.
 
     On its own, ``from_json`` ignores trailing text, takes an object for an array and keeps
-    half-read values. Parsing the text as a field of an envelope exposes all three.
+    half-read values. Parsing the text as a field of an envelope exposes all three. Text that
+    poses as further fields of the envelope fails the second test, as the only element of an array.
     """
     envelope = F.from_json(
         F.expr(f"""'{{"body":' || {text} || ',"closed":true}}'"""),
@@ -54,4 +55,4 @@ def strict_json(text: str, schema: str) -> Column:
         _STRICT_JSON,
     )
     intact = F.filter(F.array(envelope), lambda parsed: parsed.closed & parsed.rejected.isNull())
-    return F.get(intact, 0).body
+    return F.when(F.expr(f"json_array_length('[' || {text} || ']') = 1"), F.get(intact, 0).body)

@@ -120,6 +120,7 @@ def test_csv_splitting_undoes_the_csv_module(spark, quoting):
 
 def test_json_must_be_complete_and_of_the_declared_shape(evaluate):
     rejected = ['[{"a": 1}] x', '[{"a": 1}', '{"a": 1}', "[{'a': 1}]", '[{"a": 1}, 2]', "", None]
+    rejected += ['[{"a": 1}],"x":1', '[],"closed":true}', '[],"body":[]', "[]] [", "[],[]"]
     parsed = documents.strict_json("x", "ARRAY<STRUCT<a: INT>>").a
     expected = {' [{"a": 1, "b": 2}, {}] ': [1, None], **dict.fromkeys(rejected)}
     assert evaluate(parsed, expected) == expected
