@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import with_position
@@ -22,8 +22,8 @@ class Lookup:
 
     The planner sizes the distinct values of a ledger like the ledger itself, and would
     shuffle the whole ledger to join them. Measuring them first allows a broadcast. A table
-    that isn't small is numbered in parallel and joined by shuffling. As it is checkpointed,
-    adaptive execution can split a hot key in that join, which it can't beside an aggregation.
+    that isn't small is joined by shuffling. As it is checkpointed, adaptive execution can
+    split a hot key in that join, which it can't beside an aggregation.
     """
 
     rows: DataFrame
@@ -46,9 +46,6 @@ class Lookup:
     def numbered(self, columns: Sequence[str], name: str) -> Self:
         """Add a dense 0-based key in the order of ``columns``, nulls last."""
         order = [F.asc_nulls_last(column) for column in columns]
-        if self.is_small:
-            position = F.row_number().over(Window.orderBy(*order)).cast("long") - 1
-            return replace(self, rows=self.rows.withColumn(name, position))
         return replace(self, rows=with_position(self.rows, order, name, first=0))
 
     def attach(self, df: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -1,9 +1,12 @@
-"""Ordered substring rules, applied with an equi-join instead of trying every rule on every row."""
+"""Ordered substring rules, for rule tables of any size."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from forgone.distributed.lookup import Lookup
+
 _ANCHOR_LENGTH = 4
+_SALTS = 256
 
 
 def first_match(
@@ -20,23 +23,46 @@ def first_match(
     condition ``also`` holds; that may use ``text``, ``needle``, the fields of ``rule`` and
     the row's columns. Rows must be distinct. Those without a match stay, with a null rule.
 
-    Each rule is filed under the first few characters of its needle, and each text looks up
-    the fragments it contains. Shorter needles are filed under the empty fragment, which
-    every text looks up.
+    Rules that are measured to be small go to every task as one array, and no row is shuffled.
     """
-    filed = rules.select(
+    measured = Lookup.measure(rules)
+    listed = measured.rows.select(
         F.struct(priority, *(c for c in rules.columns if c != priority)).alias("rule"),
         needle.alias("needle"),
-    ).withColumn(
-        "anchor",
-        F.expr(f"IF(length(needle) < {_ANCHOR_LENGTH}, '', left(needle, {_ANCHOR_LENGTH}))"),
     )
+    match = _try_each_rule if measured.is_small else _join_on_fragments
+    return match(rows, text, listed, f"contains(text, needle) AND ({also})")
+
+
+def _try_each_rule(rows: DataFrame, text: Column, rules: DataFrame, matches: str) -> DataFrame:
+    ordered = rules.selectExpr("sort_array(collect_list(struct(rule, needle))) AS listed")
+    book = ordered.selectExpr("struct(listed.rule AS rules, listed.needle AS needles)").scalar()
+    tried = f"zip_with(book.rules, book.needles, (rule, needle) -> IF({matches}, rule, NULL))"
+    # Handing the text to a lambda computes it once per row instead of once per rule.
+    hits = f"explode(transform(array(text), text -> array_compact({tried}))) AS hits"
+    return (
+        rows.withColumns({"text": text, "book": book})
+        .selectExpr(*rows.columns, hits)
+        .selectExpr(*rows.columns, "get(hits, 0) AS rule", "size(hits) AS n_matches")
+    )
+
+
+def _join_on_fragments(rows: DataFrame, text: Column, rules: DataFrame, matches: str) -> DataFrame:
+    """File each rule under the start of its needle, and let each text look up its fragments.
+
+    A shorter needle is filed under every salt, of which each text looks up one.
+    """
+    salts = f"transform(sequence(0, {_SALTS - 1}), salt -> string(salt))"
+    start = f"left(needle, {_ANCHOR_LENGTH})"
+    anchors = f"IF(length(needle) < {_ANCHOR_LENGTH}, {salts}, array({start}))"
     fragments = f"regexp_extract_all(coalesce(text, ''), '(?s)(?=(.{{{_ANCHOR_LENGTH}}}))', 1)"
+    salt = f"string(pmod(hash(text), {_SALTS}))"
+    filed = rules.selectExpr("*", f"explode({anchors}) AS anchor")
     return (
         rows.withColumn("text", text)
-        .selectExpr("*", f"explode(array_union(array(''), {fragments})) AS fragment")
-        .join(filed, F.expr(f"fragment = anchor AND contains(text, needle) AND ({also})"), "left")
-        .where("needle IS NOT NULL OR fragment = ''")
+        .selectExpr("*", f"explode(array_union(array({salt}), {fragments})) AS fragment")
+        .join(filed, F.expr(f"fragment = anchor AND {matches}"), "left")
+        .where(f"needle IS NOT NULL OR length(fragment) < {_ANCHOR_LENGTH}")
         .groupBy(*rows.columns)
         .agg(F.expr("min(rule) AS rule"), F.expr("int(count(needle)) AS n_matches"))
     )

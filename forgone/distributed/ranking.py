@@ -31,6 +31,23 @@ def with_position(df: DataFrame, order: Order, name: str, first: int = 1) -> Dat
     return placed.withColumn(name, F.expr(f"_row + {shift}")).drop("_part", "_row")
 
 
+def with_running_total(
+    df: DataFrame, position: str, value: str, name: str, block_size: int = 2**18
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row's dense ``position``.
+
+    Blocks of positions are summed side by side, and only one total per block meets the others.
+    """
+    blocks = df.withColumn("_block", F.expr(f"{position} DIV {block_size}"))
+    offsets = (
+        blocks.groupBy("_block")
+        .agg(F.sum(value).alias("_total"))
+        .selectExpr("_block", "sum(_total) OVER (ORDER BY _block) - _total AS _before")
+    )
+    within = f"sum({value}) OVER (PARTITION BY _block ORDER BY {position})"
+    return blocks.join(offsets, "_block").selectExpr(*df.columns, f"_before + {within} AS {name}")
+
+
 def top_rows(df: DataFrame, order: Order, count: int, name: str) -> DataFrame:
     """The first ``count`` rows, numbered from 1. No task hands on more than that many."""
     head = df.orderBy(*order).limit(count)

@@ -49,11 +49,6 @@ def observations(macro_series: DataFrame) -> DataFrame:
     )
 
 
-def _calendar_rows(*parts: DataFrame) -> DataFrame:
-    """Stack tables of one row per month or year in one partition, which saves every shuffle."""
-    return union_all(parts).coalesce(1)
-
-
 def annualize(macro_series: DataFrame, expected_years: range = LEDGER_YEARS) -> DataFrame:
     """Annual figures of both series. An expected year without one ``is_missing``."""
     expected = macro_series.sparkSession.range(
@@ -62,7 +57,7 @@ def annualize(macro_series: DataFrame, expected_years: range = LEDGER_YEARS) ->
         f"explode(array{SERIES}) AS series_name", "int(id) AS series_year", "true AS is_expected"
     )
     return (
-        _calendar_rows(observations(macro_series), expected)
+        union_all([observations(macro_series), expected])
         .groupBy("series_name", "series_year")
         .agg(
             F.expr("int(count(obs_value)) AS n_periods"),
@@ -96,7 +91,7 @@ def coverage_factors(
     )
     can_be_base = (F.expr("period_code") <= as_of) & F.expr("obs_value > 0")
     years = (
-        _calendar_rows(months, declared)
+        union_all([months, declared])
         .groupBy("series_name", "series_year")
         .agg(
             annual_value(),
@@ -140,6 +135,17 @@ def with_real_amount(df: DataFrame, factors: DataFrame) -> DataFrame:
     return joined.withColumn("real_amount", F.expr("nominal_amount * factor"))
 
 
+def in_money_of(df: DataFrame, factors: DataFrame, year: int | None) -> DataFrame:
+    """Add ``rebased_amount``: ``real_amount`` at the average prices of ``year``, if one is given.
+
+    It is null if that year isn't covered or has no complete price index.
+    """
+    if year is None:
+        return df
+    rebase_ratio = factors.where(F.col("tax_year") == year).agg(F.max("rebase_ratio")).scalar()
+    return df.withColumn("rebased_amount", F.try_divide(F.col("real_amount"), rebase_ratio))
+
+
 def deflate(amounts: DataFrame, factors: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact ``nominal_amount`` per year and value of ``by``, and its ``real_amount``."""
     yearly = amounts.groupBy(*by, "tax_year").agg(money_sum().alias("nominal_amount"))
