@@ -1,94 +1,89 @@
 """Lloyd's k-means on sparse vectors, continued from a given assignment.
 
 MLlib's DataFrame estimator can only start from random centres. Starting from a known
-assignment makes the result repeatable and never worse than that assignment.
+assignment makes the result repeatable and never worse than that assignment. The centres stay in
+a table, so the features may be of any number; the driver sees two numbers per cluster.
 """
 
-import json
 import math
-from collections import Counter
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SETTLED_FRACTION = 0.02
+from forgone.distributed.lookup import Lookup
+from forgone.session import checkpoint_and_measure
 
+_ROUNDING = 1e-12
 
-@dataclass(frozen=True)
-class Centres:
-    """The model: the size of each cluster and, for each feature, its mean in each cluster."""
 
-    sizes: list[int]
-    means: dict[str, list[float]]
+def refine_clusters(points: DataFrame, k: int) -> tuple[DataFrame, DataFrame]:
+    """Improve ``cluster_no`` (0 to k-1) until no point moves, and add each point's ``distance``.
 
-    def squared_distances(self) -> Column:
-        """From ``vector`` to each centre, touching only the features that the vector has."""
-        norms = [
-            sum(means[k] ** 2 for means in self.means.values()) if size else math.inf
-            for k, size in enumerate(self.sizes)
-        ]
-        means = F.from_json(F.lit(json.dumps(self.means)), "MAP<STRING, ARRAY<DOUBLE>>")
-        return F.aggregate(
-            "vector",
-            F.lit(norms).cast("ARRAY<DOUBLE>"),
-            lambda distances, entry: F.zip_with(
-                distances,
-                means[entry.feature],
-                lambda distance, mean: distance + entry.weight * (entry.weight - 2 * mean),
-            ),
+    ``points`` has a non-empty ``vector`` of ``feature`` and ``weight`` pairs, and its other
+    columns identify a point. An empty cluster is given the point that lies farthest from its
+    centre, so one stays empty only if there are fewer than ``k`` different points.
+
+    Also returns the centres: ``cluster_no``, ``n_points``, ``feature`` and its non-zero ``mean``.
+    """
+    is_misplaced = f"gaps[cluster_no] > array_min(gaps) + {_ROUNDING}"
+    nearest = f"IF({is_misplaced}, int(array_position(gaps, array_min(gaps))) - 1, cluster_no)"
+    progress = f"struct(count_if({is_misplaced}), max(struct(array_min(gaps), xxhash64(vector))))"
+    while True:
+        sums, sizes, norms = _sum_up(points, k)
+        measured, (n_misplaced, farthest) = checkpoint_and_measure(
+            _with_gaps(points, sums, sizes, norms), F.expr(progress)
         )
+        moved = nearest
+        if 0 in sizes and farthest and farthest[0] > _ROUNDING:
+            moved = f"IF(xxhash64(vector) = {farthest[1]}L, {sizes.index(0)}, {nearest})"
+        elif not n_misplaced:
+            distance = F.expr("sqrt(greatest(gaps[cluster_no], 0D))")
+            return measured.withColumn("distance", distance).drop("gaps"), _centres(sums, sizes)
+        points = measured.withColumn("cluster_no", F.expr(moved)).drop("gaps")
 
 
-def _fit_centres(points: DataFrame, k: int) -> tuple[Centres, int]:
-    """The mean of each ``cluster_no``, and the number of points that have ``moved``."""
-    sums = (
-        points.selectExpr("cluster_no", "moved", "posexplode(vector) AS (pos, entry)")
-        .groupBy("cluster_no", "entry.feature")
+def _sum_up(points: DataFrame, k: int) -> tuple[Lookup, list[int], list[float]]:
+    """Each feature's sum in each cluster, the cluster sizes, and the centres' squared lengths."""
+    sums = Lookup.measure(
+        points.selectExpr("cluster_no", "posexplode(vector) AS (pos, entry)")
+        .groupBy("entry.feature")
         .agg(
-            F.expr("sum(entry.weight) AS total"),
-            F.expr("count_if(pos = 0) AS n_points"),
-            F.expr("count_if(pos = 0 AND moved) AS n_moved"),
+            *(F.expr(f"sum(IF(cluster_no = {n}, entry.weight, 0)) AS sum_{n}") for n in range(k)),
+            *(F.expr(f"count_if(cluster_no = {n} AND pos = 0) AS n_{n}") for n in range(k)),
         )
-        .collect()
     )
-    sizes: Counter[int] = Counter()
-    for cluster, _, _, n_points, _ in sums:
-        sizes[cluster] += n_points
-    means: dict[str, list[float]] = {}
-    for cluster, feature, total, _, _ in sorted(sums):
-        means.setdefault(feature, [0.0] * k)[cluster] = total / sizes[cluster]
-    n_moved = sum(row.n_moved for row in sums)
-    return Centres([sizes[cluster] for cluster in range(k)], means), n_moved
-
+    totals = (f"struct(nvl(sum(n_{n}), 0), sum(sum_{n} * sum_{n}))" for n in range(k))
+    clusters = sums.rows.selectExpr(*totals).first()
+    norms = [squares / size**2 if size else math.inf for size, squares in clusters]
+    return sums, [size for size, _ in clusters], norms
 
-def refine_clusters(
-    points: DataFrame, k: int, settled: float = SETTLED_FRACTION
-) -> tuple[DataFrame, Centres]:
-    """Improve ``cluster_no`` (0 to k-1) and add each point's ``distance`` from its centre.
 
-    ``points`` is read once per pass and has a non-empty ``vector`` of ``feature`` and
-    ``weight`` pairs. In the result, at most the fraction ``settled`` of the points lie nearer
-    to the mean of another cluster than to their own.
-    """
-    assigned = points.withColumn("moved", F.lit(False))
-    centres, _ = _fit_centres(assigned, k)
-    previous = F.col("cluster_no")
-    while True:
-        measured = points.withColumns({"cluster_no": previous, "gaps": centres.squared_distances()})
-        proposed = measured.withColumns(
-            {
-                "cluster_no": _nearest(F.col("gaps")),
-                "moved": F.expr("gaps[cluster_no] > array_min(gaps) + 1e-12"),
-            }
-        )
-        next_centres, n_moved = _fit_centres(proposed, k)
-        if n_moved <= settled * sum(centres.sizes):
-            distance = F.expr("sqrt(greatest(gaps[cluster_no], 0D))")
-            return measured.withColumn("distance", distance).drop("gaps"), centres
-        previous, centres = _nearest(centres.squared_distances()), next_centres
+def _with_gaps(points: DataFrame, sums: Lookup, sizes: list[int], norms: list[float]) -> DataFrame:
+    """Add the squared distances to all centres, touching only the features that a point has."""
+    means = ", ".join(f"sum_{n} / {max(size, 1)}" for n, size in enumerate(sizes))
+    keys = [column for column in points.columns if column != "vector"]
+    gaps = F.aggregate(
+        "entries",
+        F.lit(norms),
+        lambda so_far, entry: F.zip_with(
+            so_far, entry.means, lambda gap, mean: gap + entry.weight * (entry.weight - 2 * mean)
+        ),
+    )
+    return (
+        points.selectExpr(*keys, "inline(vector)")
+        .join(sums.side, "feature")
+        .groupBy(*keys)
+        .agg(F.expr(f"sort_array(collect_list((feature, weight, array({means}) means))) entries"))
+        .select(*keys, F.expr("transform(entries, e -> (e.feature, e.weight)) vector"), gaps)
+        .toDF(*keys, "vector", "gaps")
+    )
 
 
-def _nearest(gaps: Column) -> Column:
-    numbered = F.transform(gaps, lambda gap, k: F.struct(gap, k.alias("cluster_no")))
-    return F.array_min(numbered).cluster_no
+def _centres(sums: Lookup, sizes: list[int]) -> DataFrame:
+    clusters = ", ".join(f"{n}, {size}L, sum_{n}" for n, size in enumerate(sizes))
+    stacked = f"stack({len(sizes)}, {clusters}) AS (cluster_no, n_points, total)"
+    return (
+        sums.rows.selectExpr("feature", stacked)
+        .where("total <> 0")
+        .selectExpr("cluster_no", "n_points", "feature", "total / n_points AS mean")
+    )

@@ -1,6 +1,5 @@
 """Jobs that store a sketch or a model and answer from the stored copy."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forgone.operators import profiles, section_model, sketches
@@ -29,10 +28,8 @@ def predict_missing_section(
     ledger = Ledger(spark, data_dir)
     examples = checkpoint(section_model.section_examples(ledger.entities, ledger.detail))
     with Store(spark, out_dir).publish() as release:
-        model = section_model.fit_section_model(examples)
-        if model:
-            model.save(release.path("model"))
-            model = PipelineModel.load(release.path("model"))
+        release.write("model", section_model.fit_section_model(examples))
+        model = release.read("model")
         release.write("suggestions", section_model.suggest_sections(examples, model))
         release.write("accuracy.json", section_model.accuracy_report(release.read("suggestions")))
     return release.read("suggestions")

@@ -1,18 +1,13 @@
 """Typical recipient profiles, found by clustering the mix of mechanisms that groups draw on."""
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgone.distributed.kmeans import Centres, refine_clusters
+from forgone.distributed.kmeans import refine_clusters
 from forgone.functions.money import money_sum
 from forgone.functions.picks import of_largest
 from forgone.session import checkpoint
 
-_CENTRE_SCHEMA = pa.schema(
-    {"cluster_no": "int32", "n_groups": "int64", "mechanism": "string", "mean_share": "double"}
-)
-
 
 def mechanism_mixes(item_amounts: DataFrame) -> DataFrame:
     """Per group, the ``vector`` of each mechanism's share in its positive lifetime sums."""
@@ -50,14 +45,4 @@ def cluster_mixes(mixes: DataFrame, n_clusters: int) -> tuple[DataFrame, DataFra
     seeds = F.lit([row["main_mechanism"] for row in commonest]).cast("ARRAY<STRING>")
     start = F.array_position(seeds, F.col("main_mechanism")).cast("int")
     members, centres = refine_clusters(mixes.withColumn("cluster_no", start), n_clusters)
-    return members.drop("vector"), _centre_table(mixes.sparkSession, centres)
-
-
-def _centre_table(spark: SparkSession, centres: Centres) -> DataFrame:
-    rows = [
-        {"cluster_no": k, "n_groups": centres.sizes[k], "mechanism": mechanism, "mean_share": share}
-        for mechanism, shares in centres.means.items()
-        for k, share in enumerate(shares)
-        if share
-    ]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, _CENTRE_SCHEMA))
+    return members.drop("vector"), centres.toDF("cluster_no", "n_groups", "mechanism", "mean_share")

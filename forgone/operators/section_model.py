@@ -1,21 +1,17 @@
 """Suggesting an official section for establishments that have no usable industry code."""
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgone.distributed.skew import fan_out
 from forgone.functions.codes import NO_SECTION
+from forgone.functions.money import stable_sum
 from forgone.functions.text import fold
 from forgone.operators.dimensions import with_section
+from forgone.operators.shaping import share_of
+from forgone.session import checkpoint
 
-# A rare word is a company's own name. It says nothing about others, and thousands of such
-# words drown out the few that do, such as a trade in the name.
-_MIN_TOKEN_SHARE = 0.001
-_MIN_TOKEN_COUNT = 5
-
+_EVERYONE = "*"
 _RESULT_COLUMNS = ("entity_id", "known_section", "split")
 
 
@@ -34,14 +30,15 @@ def section_examples(entities: DataFrame, detail: DataFrame) -> DataFrame:
     split = """CASE WHEN known_section IS NULL THEN 'unlabelled'
                     WHEN right(group_id, 1) IN ('0', '1') THEN 'test'
                     ELSE 'train' END"""
-    # The token that everyone has keeps the vocabulary from being empty.
-    tokens = "array('*') || regexp_extract_all(names, '[a-z]{3,}', 0) || nvl(benefits, array())"
+    words = "regexp_extract_all(names, '[a-z]{3,}', 0)"
+    tokens = f"array('{_EVERYONE}') || {words} || nvl(benefits, array())"
     return (
         with_section(entities)
         .join(benefits, "entity_id", "left")
         .withColumn("names", fold("concat_ws(' ', legal_name, trade_name)"))
         .selectExpr(
             "entity_id",
+            "group_id",
             f"nullif(section_code, '{NO_SECTION}') AS known_section",
             f"{split} AS split",
             f"array_distinct({tokens}) AS tokens",
@@ -49,33 +46,45 @@ def section_examples(entities: DataFrame, detail: DataFrame) -> DataFrame:
     )
 
 
-def fit_section_model(examples: DataFrame) -> PipelineModel | None:
-    """A naive Bayes model of the train rows; None if there are none."""
-    train = examples.where("split = 'train'")
-    n_train = train.count()
-    if not n_train:
-        return None
-    min_count = min(max(_MIN_TOKEN_COUNT, _MIN_TOKEN_SHARE * n_train), n_train)
-    stages = [
-        StringIndexer(inputCol="known_section", outputCol="label"),
-        CountVectorizer(inputCol="tokens", outputCol="features", minDF=min_count),
-        NaiveBayes(),
-    ]
-    return Pipeline(stages=stages).fit(train)
+def fit_section_model(examples: DataFrame, prior_weight: float = 20.0) -> DataFrame:
+    """A naive Bayes model of the train rows: each ``token`` with its ``weights`` by section.
+
+    No token is left out. Each starts from ``prior_weight`` imagined companies in the usual mix of
+    sections, so a company's own name says next to nothing, and a trade that a hundred companies
+    name says as much among a thousand others as among a billion. The members of a group count
+    once. The token that everyone has carries the prior.
+    """
+    counts = checkpoint(
+        examples.where("split = 'train'")
+        .selectExpr("explode(tokens) AS token", "known_section AS section", "group_id")
+        .groupBy("token", "section")
+        .agg(F.expr("count(DISTINCT group_id) AS n"))
+    )
+    # One row per official section.
+    sections = counts.where(F.col("token") == _EVERYONE)
+    priors = sections.select("section", share_of("n").alias("prior"))
+    weight = f"IF(token = '{_EVERYONE}', ln(prior), log1p(n / ({prior_weight} * prior)))"
+    return (
+        counts.join(F.broadcast(priors), "section")
+        .groupBy("token")
+        .agg(F.expr(f"collect_list(struct(section, {weight} AS weight)) AS weights"))
+    )
 
 
-def suggest_sections(examples: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """The most probable section of every example and its probability; nulls without a model."""
-    if model is None:
-        return examples.selectExpr(
-            *_RESULT_COLUMNS, "string(NULL) AS predicted_section", "double(NULL) AS confidence"
-        )
-    indexer, vectorizer, classifier = model.stages
-    return classifier.transform(vectorizer.transform(examples)).select(
-        *_RESULT_COLUMNS,
-        F.lit(indexer.labels)[F.expr("int(prediction)")].alias("predicted_section"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+def suggest_sections(examples: DataFrame, model: DataFrame) -> DataFrame:
+    """The most probable section of every example and its probability; nulls for an empty model."""
+    tokens = examples.selectExpr("entity_id", "explode(tokens) AS token")
+    odds = "aggregate(ranked, 0D, (total, other) -> total + exp(ranked[0].cost - other.cost))"
+    suggestions = (
+        fan_out(model, tokens, "token", "entity_id")
+        .selectExpr("entity_id", "inline(weights)")
+        .groupBy("entity_id", "section")
+        .agg((-stable_sum("weight")).alias("cost"))
+        .groupBy("entity_id")
+        .agg(F.expr("sort_array(collect_list(struct(cost, section))) AS ranked"))
+        .selectExpr("entity_id", "ranked[0].section AS predicted_section", f"1 / {odds} confidence")
     )
+    return examples.select(*_RESULT_COLUMNS).join(suggestions, "entity_id", "left")
 
 
 def accuracy_report(suggestions: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from forgone.distributed.kmeans import refine_clusters
 from forgone.distributed.lookup import BROADCAST_LIMIT_SETTING, Lookup
 from forgone.distributed.matching import first_match
 from forgone.distributed.medians import exact_medians
-from forgone.distributed.ranking import top_rows_per_key, with_position
+from forgone.distributed.ranking import top_rows_per_key, with_position, with_running_total
 from forgone.distributed.similarity import similar_pairs
 from forgone.distributed.skew import fan_out, rows_sharing_a_key, with_group_summary
 from tests.support import frame, physical_plan, rows
@@ -107,7 +107,9 @@ def test_medians_are_exact_however_values_cluster(spark, limit):
     assert rows(medians) == sorted((k, len(xs), statistics.median(xs)) for k, xs in groups.items())
 
 
-def test_first_match_equals_trying_every_rule(spark):
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_first_match_equals_trying_every_rule(spark, configure, limit):
+    configure({BROADCAST_LIMIT_SETTING: limit})
     rng = random.Random(3)
     texts = {"".join(rng.choices("ab%.\n😀", k=rng.randint(0, 14))) for _ in range(400)} | {None}
     needles = ["".join(rng.choices("ab%.\n😀", k=rng.randint(3, 5))) for _ in range(200)] + ["a", ""]
@@ -170,9 +172,22 @@ def test_clusters_settle_from_a_poor_start(spark):
         "int(id >= 80) AS cluster_no",
         "array((IF(id < 45, 'a', 'b') AS feature, 1 + id % 3 * 0.1D AS weight)) AS vector",
     )
-    members, centres = refine_clusters(points, k=3)
-    assert centres.sizes == [45, 45, 0]
-    assert centres.means["a"] == pytest.approx([1.1, 0, 0])
+    members, centres = refine_clusters(points, k=2)
+    assert rows(centres) == [(0, 45, "a", pytest.approx(1.1)), (1, 45, "b", pytest.approx(1.1))]
     for point, cluster, distance in rows(members, "id", "cluster_no", "distance"):
         assert cluster == int(point >= 45)
         assert math.isclose(distance, abs(point % 3 - 1) * 0.1, abs_tol=1e-6)
+
+
+def test_empty_clusters_are_refilled_while_there_are_different_points(spark):
+    points = spark.range(60).selectExpr(
+        "id", "0 AS cluster_no", "array(('a' AS feature, pow(3, id % 3) AS weight)) AS vector"
+    )
+    members, centres = refine_clusters(points, k=4)
+    assert rows(centres, "n_points", "mean") == [(20, 1.0), (20, 3.0), (20, 9.0)]
+    assert {distance for (distance,) in rows(members, "distance")} == {0}
+
+
+def test_running_totals_carry_over_from_block_to_block(spark):
+    totals = with_running_total(spark.range(1, 50), "id", "id", "total", block_size=8)
+    assert sorted(rows(totals)) == [(n, n * (n + 1) // 2) for n in range(1, 50)]

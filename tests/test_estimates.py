@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from forgone.jobs import estimates
+from forgone.operators.section_model import fit_section_model, suggest_sections
 from forgone.operators.sketches import PERCENTILES, group_sketches, peer_quantiles, roll_up_sketches
 from forgone.plans.anomalies import approx_peer_quantiles
 from forgone.sources.store import Store
@@ -103,9 +104,9 @@ def test_clusters_are_settled_and_beat_grouping_by_main_mechanism(spark, data_di
     mixes = np.array([[sums[group].get(m, 0) for m in mechanisms] for group in groups])
     mixes /= mixes.sum(axis=1, keepdims=True)
     own, nearest = _distances_to_means(mixes, clusters)
-    assert set(clusters) <= set(range(8))
+    assert set(clusters) == set(range(8))
     assert np.allclose(distances, own, rtol=0, atol=1e-6)
-    assert np.mean(own <= nearest + 1e-9) >= 0.98
+    assert np.all(own <= nearest + 1e-9)
 
     commonest = [main for main, _ in Counter(sorted(mains)).most_common(7)]
     by_main, _ = _distances_to_means(mixes, np.where(np.isin(mains, commonest), mains, ""))
@@ -147,3 +148,16 @@ def test_only_train_rows_teach_the_model(spark, tmp_path, coded_group, suggested
     )
     result = estimates.predict_missing_section(spark, write_tables(tmp_path, waiver_totals=totals))
     assert rows(result, "predicted_section") == [(suggested,)] * 3
+
+
+@pytest.mark.parametrize("n_others", [5_000, 200_000])
+def test_a_small_section_keeps_its_word_among_any_number_of_others(spark, n_others):
+    examples = spark.range(100 + n_others).selectExpr(
+        "string(id) AS entity_id",
+        "string(id) AS group_id",
+        "IF(id < 100, 'B', IF(id % 2 = 0, 'C', 'G')) AS known_section",
+        "IF(id = 0, 'test', 'train') AS split",
+        "array('*', 'ltd', 'name' || id, IF(id < 100, 'mining', 'trade')) AS tokens",
+    )
+    suggested = suggest_sections(examples.where("split = 'test'"), fit_section_model(examples))
+    assert rows(suggested, "predicted_section") == [("B",)]
