@@ -67,6 +67,38 @@ def list_entities(totals: DataFrame) -> DataFrame:
     )
 
 
+def entity_versions(totals: DataFrame) -> DataFrame:
+    """Each establishment's attributes as dated versions; the last is that of :func:`list_entities`.
+
+    A version is a run of observed years with the same latest known values. A year without records
+    ends none, and a return to earlier values starts a new one.
+    """
+    so_far = "OVER (PARTITION BY entity_id ORDER BY tax_year)"
+    known = ", ".join(f"last({name}, true) {so_far} AS {name}" for name in ENTITY_ATTRIBUTES)
+    return (
+        totals.groupBy("entity_id", "tax_year")
+        .agg(*(F.max(name).alias(name) for name in ENTITY_ATTRIBUTES), money_sum().alias("amount"))
+        .selectExpr("entity_id", "tax_year", "amount", f"struct({known}) AS profile")
+        .withColumn("is_new", F.expr(f"NOT profile <=> lag(profile) {so_far}"))
+        .withColumn("version_no", F.expr(f"int(count_if(is_new) {so_far})"))
+        .groupBy("entity_id", "version_no", "profile")
+        .agg(
+            F.expr("min(tax_year) AS valid_from"),
+            F.expr("int(count(*)) AS n_years"),
+            money_sum().alias("amount"),
+        )
+        .selectExpr(
+            "entity_id",
+            "version_no",
+            "profile.*",
+            "valid_from",
+            "lead(valid_from) OVER (PARTITION BY entity_id ORDER BY version_no) - 1 AS valid_to",
+            "n_years",
+            "amount",
+        )
+    )
+
+
 def with_entity_key(entities: DataFrame, first: int = 0) -> DataFrame:
     """Put a dense ``entity_key``, in the order of the ids, in front of the columns."""
     keyed = with_position(entities, ["entity_id"], "entity_key", first)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgone.errors import require_empty
 from forgone.operators import labels, sectors
+from forgone.operators.worklist import research_worklist
 from forgone.plans.ledger import Ledger
 
 
@@ -67,3 +68,12 @@ def unmapped_labels(spark: SparkSession, data_dir: str, strict: bool = False) ->
     if strict:
         require_empty(missing, "The dictionaries lack labels that are in use")
     return missing
+
+
+def unidentified_worklist(
+    spark: SparkSession, data_dir: str, target_share: float = 0.05
+) -> DataFrame:
+    """The groups to research first, until money without an activity is down to ``target_share``."""
+    ledger = Ledger(spark, data_dir)
+    ledger.keep_entities("legal_name", "industry_code", "total_amount")
+    return research_worklist(ledger.classes, target_share)

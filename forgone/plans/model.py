@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from forgone.operators import facts, marts
+from forgone.operators.dimensions import entity_versions
 from forgone.plans.ledger import Ledger
 
 
@@ -82,3 +83,8 @@ def mart_group_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every company group's yearly amount with its rank, shares, change and outlier scores."""
     ledger = Ledger(spark, data_dir)
     return marts.mart_group_year(ledger.entity_years, ledger.label_maps)
+
+
+def entity_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each establishment's names, industry code and place as dated versions."""
+    return entity_versions(Ledger(spark, data_dir).totals)
