@@ -20,3 +20,12 @@ UNKNOWN = "Unknown"
 
 UNIDENTIFIED = "Unidentified"
 """The activity and sector of a recipient that no rule classifies."""
+
+RULE_VERSION = "2026-09-17.2"
+"""The edition of the classification rules, as stamped on publications."""
+
+EXTRACTED_ON = "2026-09-17"
+"""The day on which the published files were fetched."""
+
+LEFT_OUT_GROUPS = ("40712917", "52811536")
+"""The company groups that the dashboard's second view of concentration does without."""

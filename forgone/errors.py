@@ -9,6 +9,10 @@ class DataCheckError(RuntimeError):
     """The data breaks a rule that later steps depend on."""
 
 
+class WrongStoreError(RuntimeError):
+    """A folder doesn't hold the tables that a job was asked to read or update."""
+
+
 def require_empty(violations: DataFrame, message: str) -> None:
     """Raise :class:`DataCheckError`, quoting a few rows, unless ``violations`` is empty."""
     examples = violations.take(_EXAMPLES_SHOWN)

@@ -10,52 +10,54 @@ from forgone.distributed.lookup import Lookup
 from forgone.distributed.ranking import with_position
 from forgone.functions.codes import file_year_of, group_of
 from forgone.functions.money import money_sum
-from forgone.operators import dimensions, facts, intake, staging
+from forgone.jobs.downloads import judge_new_downloads, store_downloads
+from forgone.operators import dimensions, facts, intake, marts, staging
 from forgone.plans.ledger import Ledger
 from forgone.session import run_together
-from forgone.sources.ledger_files import current_downloads
 from forgone.sources.store import Release, Store
 from forgone.sources.tables import read_table
 
 FACT = "entity_year_sums"
-_FACT_KEY = ["entity_id", "tax_year"]
-_RECORD_KEY = ["download_id", "record_no"]
+YEARLY_LOADS = "yearly loads"
+_FACT_KEY = intake.RESTATED_KEY
+_STATED = "restated_sums"
 
 
-def start_fact(store: Store, ledger: Ledger) -> None:
-    """Store the recipient-by-year fact that restatements apply to, unless it is there already."""
+def _start_fact(store: Store, ledger: Ledger) -> None:
     if FACT not in store.latest():
         with store.publish() as release:
             release.upsert(FACT, intake.restatable_fact(ledger.entity_year_sums), _FACT_KEY)
+            release.withdraw_where(FACT, "amount IS NULL")
 
 
-def apply_restatements(store: Store, judged: DataFrame) -> DataFrame:
-    """Upsert the totals files among judged downloads into the stored fact, and return it.
+def _restate(release: Release, judged: DataFrame) -> None:
+    """Recompute the rows that the judged downloads, or the ones they supersede, state."""
+    stated = intake.restated_sums(judged)
+    keys = stated.select(_FACT_KEY)
+    if _STATED in release:
+        superseded = release.read(_STATED).join(judged.where("record_no = 1"), "file_name", "semi")
+        keys = keys.union(superseded.select(_FACT_KEY))
+    store_downloads(release, judged, {_STATED: stated, "quarantine": intake.rejections(judged)})
+    changes = intake.restated_rows(release.read(FACT), release.read(_STATED), keys.distinct())
+    release.upsert(FACT, changes, _FACT_KEY)
 
-    Only the restated rows are written, and nothing is ever deleted.
+
+def merge_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the restatements that aren't merged yet into the stored recipient-by-year fact.
+
+    Only the affected rows are written. A corrected file withdraws all that its earlier version
+    stated, so any order of arrival gives the rows of one clean run.
     """
-    merged = judged.where("record_no = 1").select("download_id", "file_name", "layout")
+    ledger, store = Ledger(spark, data_dir), Store(spark, out_dir, kind="a restated fact")
+    _start_fact(store, ledger)
     with store.publish(carry_over=True) as release:
-        changes = intake.restated_rows(release.read(FACT), judged)
-        run_together(
-            store.spark,
-            partial(release.upsert, FACT, changes, _FACT_KEY),
-            partial(release.upsert, "quarantine", intake.rejections(judged), _RECORD_KEY),
-            partial(release.upsert, "merged_downloads", merged, ["download_id"]),
-        )
+        _restate(release, judge_new_downloads(release, ledger.table("ledger_files")))
     return intake.merge_outcomes(release.read(FACT))
 
 
-def merge_restatements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert the restatements that aren't merged yet into the stored recipient-by-year fact."""
-    ledger, store = Ledger(spark, data_dir), Store(spark, out_dir)
-    pending, latest = current_downloads(ledger.table("ledger_files")), store.latest()
-    if "merged_downloads" in latest:
-        pending = pending.join(latest.read("merged_downloads"), "download_id", "anti")
-    _, judged = run_together(
-        spark, partial(start_fact, store, ledger), partial(intake.judge_downloads, pending)
-    )
-    return apply_restatements(store, judged)
+def restatement_impact(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the restatements, and show how they move yearly totals and every group's rank."""
+    return marts.restatement_impact(merge_restatements(spark, data_dir, out_dir))
 
 
 def load_totals(store: Store, raw_totals: DataFrame) -> Release:
@@ -130,7 +132,8 @@ def add_new_year(
 
     An empty store is first filled from the other years' files; they are never read again.
     """
-    raw, store = read_table(spark, data_dir, "waiver_totals"), Store(spark, out_dir)
+    raw = read_table(spark, data_dir, "waiver_totals")
+    store = Store(spark, out_dir, kind=YEARLY_LOADS)
     is_new = F.col("file_name").startswith(str(year))
     if "loaded_files" not in store.latest():
         load_totals(store, raw.where(~is_new))

@@ -4,17 +4,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgone.operators import audits
 from forgone.plans.ledger import Ledger
+from forgone.session import checkpoint
 from forgone.sources.store import Release, Store
 
 
 def write_raw_audit(ledger: Ledger, release: Release) -> None:
-    """Write the reconciliation, the evidence with all its raw fields, and the yearly summary."""
+    """Write the reconciliation, the evidence with all its raw fields, and the yearly summary.
+
+    The raw detail is read twice: to find everything, and to fetch the evidence. A ledger that
+    was read from files also gets their names and hashes.
+    """
     detail, totals = ledger.table("waiver_detail"), ledger.table("waiver_totals")
+    narrow = checkpoint(audits.fingerprinted(detail))
+    if ledger.sources is not None:
+        release.write("sources.csv", ledger.sources)
     release.write_all(
         {
-            "repeats": lambda: audits.duplicate_rows(detail),
-            "reconciliation": audits.reconcile_sources(detail, totals),
-            "findings": audits.yearly_findings(detail),
+            "repeats": lambda: audits.duplicate_rows(narrow),
+            "reconciliation": audits.reconcile_sources(narrow, totals),
+            "findings": audits.yearly_findings(narrow),
         }
     )
     findings, repeats, reconciliation = map(release.read, ("findings", "repeats", "reconciliation"))

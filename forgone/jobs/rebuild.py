@@ -16,14 +16,14 @@ from forgone.jobs.explorer import write_explorer_tables
 from forgone.jobs.raw_audit import write_raw_audit
 from forgone.jobs.real_terms import write_real_terms_report
 from forgone.jobs.sector_labels import write_label_audit
-from forgone.jobs.warehouse import Warehouse, write_warehouse
+from forgone.jobs.warehouse import write_warehouse
 from forgone.operators.prices import stale_factors
 from forgone.operators.shaping import union_all
-from forgone.plans.ledger import Ledger
+from forgone.plans.ledger import LEDGER_TABLES, Ledger
+from forgone.plans.warehouse import Warehouse
 from forgone.session import run_together
 from forgone.sources.side_files import files_fingerprint
 from forgone.sources.store import Release, Store
-from forgone.sources.tables import table_path
 
 _log = logging.getLogger(__name__)
 
@@ -38,8 +38,8 @@ class Stage:
 
     def run(self, ledger: Ledger, root: Store) -> Release:
         """Publish the stage, unless its latest release was made from the same inputs."""
-        paths = [table_path(ledger.data_dir, name) for name in self.inputs]
-        made_from = {"library": __version__, "files": files_fingerprint(ledger.spark, paths)}
+        paths = [ledger.location(name) for name in self.inputs]
+        made_from = {"library": __version__, "files": files_fingerprint(ledger.spark, set(paths))}
         if isinstance(ledger, Warehouse):
             made_from["warehouse"] = ledger.release.version
         if "year_coverage" in self.inputs:
@@ -55,14 +55,12 @@ class Stage:
         return release
 
 
-_LEDGERS = ("waiver_totals", "waiver_detail")
+_RULES = ("mechanism_rules", "label_maps")
 _LABELS = ("label_maps", "group_overrides")
 _PRICES = ("macro_series", "year_coverage")
 
-WAREHOUSE = Stage(
-    "warehouse", write_warehouse, (*_LEDGERS, "mechanism_rules", "label_maps", "macro_series")
-)
-RAW_AUDIT = Stage("raw_audit", write_raw_audit, _LEDGERS)
+WAREHOUSE = Stage("warehouse", write_warehouse, (*LEDGER_TABLES, *_RULES, "macro_series"))
+RAW_AUDIT = Stage("raw_audit", write_raw_audit, LEDGER_TABLES)
 FROM_WAREHOUSE = (
     Stage("label_audit", write_label_audit, _LABELS),
     Stage("explorer", write_explorer_tables, (*_LABELS, "macro_series")),
@@ -72,15 +70,20 @@ FROM_WAREHOUSE = (
 
 
 def rebuild_all(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF_MONTH
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    as_of: str = AS_OF_MONTH,
+    files_dir: str | None = None,
 ) -> DataFrame:
     """Build the warehouse, audits and exports, and show their stored yearly totals side by side.
 
     Each stage has a store of its own in ``out_dir``. Running the job again redoes only the
     stages that didn't finish or whose inputs changed. The store ``publication`` names the
     releases that belong together, and says in its notes whether they are ``publishable``.
+    With ``files_dir``, the ledgers are the publisher's CSV files in that folder.
     """
-    raw, root = Ledger(spark, data_dir, as_of), Store(spark, out_dir)
+    raw, root = Ledger(spark, data_dir, as_of).of_files(files_dir), Store(spark, out_dir)
     releases: dict[str, Release] = {}
 
     def run(stage: Stage, ledger: Ledger) -> None:

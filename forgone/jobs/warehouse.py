@@ -1,114 +1,33 @@
-"""The stored star schema: building it, and reading from it."""
+"""The stored star schema: building it, and keeping it current."""
 
-from functools import cached_property, partial
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgone.defaults import AS_OF_MONTH
+from forgone.defaults import LEDGER_YEARS
 from forgone.distributed.lookup import Lookup
 from forgone.functions.money import TOTAL, money_sum
-from forgone.operators import checks, facts, marts, staging
-from forgone.operators.dimensions import list_items
+from forgone.jobs.downloads import judge_new_downloads, store_downloads
+from forgone.operators import checks, intake, marts, staging
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
 from forgone.plans.ledger import Ledger
+from forgone.plans.warehouse import KIND, TABLES, Warehouse
 from forgone.session import run_together
+from forgone.sources.ledger_files import LAYOUTS
 from forgone.sources.store import Release, Store
 
-TABLES = (
-    "stage_totals",
-    "stage_detail",
-    "macro_prices",
-    "macro_gdp",
-    "dim_industry",
-    "dim_entity",
-    "dim_group",
-    "dim_item",
-    "fact_entity_year",
-    "fact_item_year",
-    "mart_year",
-    "mart_section_year",
-    "mart_state_year",
-    "mart_item_year",
-    "mart_mechanism_year",
-    "mart_section_mechanism",
-    "mart_group_year",
-)
-
-_TABLE_OF_LAYER = {
-    "totals": "stage_totals",
-    "detail": "stage_detail",
-    "years": "mart_year",
-    "dim_entity": "dim_entity",
-    "groups": "dim_group",
-    "industries": "dim_industry",
-    "dim_item": "dim_item",
-    "fact_entity_year": "fact_entity_year",
-    "fact_item_year": "fact_item_year",
-}
-
-
-class Warehouse(Ledger):
-    """A :class:`Ledger` that takes every layer it can from the stored tables of ``release``.
-
-    Side inputs, such as dictionaries and coverage, still come from ``data_dir``.
-    """
 
-    def __init__(self, release: Release, data_dir: str, as_of: str = AS_OF_MONTH):
-        super().__init__(release.spark, data_dir, as_of)
-        self.release = release
-        stored = {
-            layer: release.read(name) for layer, name in _TABLE_OF_LAYER.items() if name in release
-        }
-        if "macro_gdp" in release:
-            stored["annual_series"] = union_all(release.read(f"macro_{name}") for name in SERIES)
-        if "dim_entity" in stored:
-            stored["entities"] = stored["dim_entity"].drop("entity_key")
-        if "fact_entity_year" in stored:
-            view = facts.with_entity_by_key(stored["fact_entity_year"], stored["dim_entity"])
-            stored["entity_years"] = view
-            stored["entity_year_sums"] = view.selectExpr("entity_id", "tax_year", "amount")
-        self.provide(**stored)
-
-    @cached_property
-    def items(self) -> Lookup:
-        """The stored items, measured for joining; before they are stored, derived ones."""
-        if "dim_item" not in self.release:
-            return list_items(self.detail)
-        return Lookup.measure(self.dim_item.drop("mechanism"))
-
-    @cached_property
-    def entity_year_view(self) -> DataFrame:
-        """The recipient-by-year fact with current attributes and section names."""
-        return facts.entity_year_view(self.entity_years, self.label_maps)
-
-    def item_amounts(self, *columns: str) -> DataFrame:
-        """As for a :class:`Ledger`, but joined from the stored item fact."""
-        rows = self.fact_item_year
-        if labels := [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]:
-            rows = self.described_items.attach(rows, ["item_key"], labels)
-        return facts.with_entity_by_key(rows, self.dim_entity)
-
-    def register_views(self) -> None:
-        """Make all tables and ``entity_year_view`` available to ``spark.sql`` by name."""
-        for name in TABLES:
-            self.release.read(name).createOrReplaceTempView(name)
-        self.entity_year_view.createOrReplaceTempView("entity_year_view")
-
-
-def _write_staging(raw: Ledger, release: Release) -> None:
+def _write_staging(raw: Ledger, release: Release, layout: str) -> None:
+    staged, rejected = staging.sort_out(raw.table(f"waiver_{layout}"), layout)
+    tables = {f"stage_{layout}": staged, f"quarantine_{layout}": rejected}
+    release.write_all(tables, partition_by={f"stage_{layout}": ["tax_year"]})
+
+
+def _write_macro_tables(raw: Ledger, release: Release) -> None:
     annual = raw.annual_series.where("annual_value IS NOT NULL")
-    release.write_all(
-        {
-            "stage_totals": raw.totals,
-            "stage_detail": raw.detail,
-            "quarantine_totals": staging.quarantine(raw.table("waiver_totals")),
-            "quarantine_detail": staging.quarantine(raw.table("waiver_detail")),
-            **{f"macro_{name}": annual.where(f"series_name = '{name}'") for name in SERIES},
-        },
-        partition_by={"stage_totals": ["tax_year"], "stage_detail": ["tax_year"]},
-    )
+    release.write_all({f"macro_{name}": annual.where(f"series_name = '{name}'") for name in SERIES})
 
 
 def _write_dimensions(stored: Warehouse, release: Release) -> None:
@@ -152,13 +71,49 @@ def _write_marts(stored: Warehouse, release: Release) -> None:
     )
 
 
-def write_warehouse(raw: Ledger, release: Release) -> None:
-    """Write staging, dimensions, facts and marts, each layer from the stored ones before it."""
-    _write_staging(raw, release)
+def _write_model(raw: Ledger, release: Release) -> None:
+    """Derive dimensions, facts and marts from the stored staging, each layer from the last."""
+    for name in TABLES:
+        if name.startswith(("dim_", "fact_", "mart_")):
+            release.tables.pop(name, None)
     for write_layer in (_write_dimensions, _write_facts, _write_marts):
         write_layer(Warehouse(release, raw.data_dir, raw.as_of), release)
 
 
+def write_warehouse(raw: Ledger, release: Release) -> None:
+    """Write all tables. A ledger that was read from files also gets a ``manifest``."""
+    release.notes["kind"] = KIND
+    run_together(
+        raw.spark,
+        partial(_write_macro_tables, raw, release),
+        *(partial(_write_staging, raw, release, layout) for layout in LAYOUTS),
+    )
+    _write_model(raw, release)
+    if raw.sources is not None:
+        release.write("manifest", _manifest(raw.sources, release))
+
+
+def _manifest(sources: DataFrame, release: Release) -> DataFrame:
+    """What became of the records of each source file, and what each table holds."""
+    records = union_all(
+        release.read(f"{table}_{layout}").selectExpr(f"'{layout}' AS layout", "file_name", counted)
+        for layout in LAYOUTS
+        for table, counted in (("stage", "amount"), ("quarantine", "reason"))
+    )
+    files = (
+        union_all([records, sources])
+        .groupBy(F.col("layout").alias("kind"), F.col("file_name").alias("name"))
+        .agg(
+            F.expr("count(amount) AS n_rows"),
+            F.expr("count(reason) AS n_quarantined"),
+            money_sum().alias("amount"),
+            F.expr("array_join(sort_array(collect_list(sha256)), ' ') AS sha256"),
+        )
+    )
+    tables = table_totals(release).withColumnRenamed("table_name", "name")
+    return union_all([files, tables.withColumn("kind", F.lit("table"))])
+
+
 def table_totals(release: Release) -> DataFrame:
     """Each stored table's row count and money, which shows that no layer lost or doubled any."""
 
@@ -173,9 +128,91 @@ def table_totals(release: Release) -> DataFrame:
     return union_all(map(total, TABLES))
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Build and store the star schema from the raw ledgers, and open it to ``spark.sql``."""
+def build_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+) -> DataFrame:
+    """Build and store the star schema from the raw ledgers, and open it to ``spark.sql``.
+
+    With ``files_dir``, the ledgers are the publisher's CSV files in that folder, and the stored
+    table ``manifest`` accounts for every file and record.
+    """
     with Store(spark, out_dir).publish() as release:
-        write_warehouse(Ledger(spark, data_dir), release)
+        write_warehouse(Ledger(spark, data_dir).of_files(files_dir), release)
     Warehouse(release, data_dir).register_views()
     return table_totals(release)
+
+
+def _unloaded_records(latest: Release, raw: Ledger, layout: str) -> tuple[DataFrame, DataFrame]:
+    """The staged and the quarantined records of the files that the warehouse doesn't have."""
+    published = f"published_{layout}" if f"published_{layout}" in latest else f"stage_{layout}"
+    stored = (latest.read(name).select("file_name") for name in (published, f"quarantine_{layout}"))
+    loaded = Lookup.measure(union_all(stored).distinct())
+    records = raw.table(f"waiver_{layout}").join(loaded.side, "file_name", "anti")
+    return staging.sort_out(records, layout)
+
+
+def _update_staging(release: Release, layout: str, staged: DataFrame, rejected: DataFrame) -> None:
+    """Records are kept as first published too, so that a restatement can be withdrawn."""
+    published = f"published_{layout}"
+    if published not in release:
+        release.alias(published, f"stage_{layout}")
+    release.append(published, staged)
+    release.append(f"quarantine_{layout}", rejected)
+    current = intake.restated_ledger(release.read(published), release.read(f"restating_{layout}"))
+    release.write(f"stage_{layout}", current, ["tax_year"])
+
+
+def apply_updates(store: Store, raw: Ledger) -> Release:
+    """Add the ledger files and merge the downloads of ``raw`` that the warehouse doesn't have.
+
+    One late record can change a recipient's attributes and every rank, in all years. So the
+    dimensions, facts and marts are derived again from the stored staging, unless nothing is new.
+    """
+    latest = store.latest()
+    judged, *arrivals = run_together(
+        raw.spark,
+        partial(judge_new_downloads, latest, raw.table("ledger_files")),
+        *(partial(_unloaded_records, latest, raw, layout) for layout in LAYOUTS),
+    )
+    if judged.isEmpty() and all(records.isEmpty() for pair in arrivals for records in pair):
+        return latest
+    downloaded = {f"restating_{name}": intake.restating_records(judged, name) for name in LAYOUTS}
+    downloaded["quarantine_downloads"] = intake.rejections(judged)
+    with store.publish(carry_over=True) as release:
+        release.tables.pop("manifest", None)
+        store_downloads(release, judged, downloaded)
+        updates = zip(LAYOUTS, arrivals, strict=True)
+        run_together(
+            raw.spark,
+            partial(_write_macro_tables, raw, release),
+            *(partial(_update_staging, release, layout, *pair) for layout, pair in updates),
+        )
+        _write_model(raw, release)
+    return release
+
+
+def update_warehouse(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = LEDGER_YEARS[-1]
+) -> DataFrame:
+    """Add a year's files and all restatements to a stored warehouse, and return its yearly marts.
+
+    An empty folder is first filled from the other years' files, and one that holds anything but
+    a warehouse is refused. Repeating, splitting or reordering updates gives the same tables.
+    """
+    raw, store = Ledger(spark, data_dir), Store(spark, out_dir, KIND)
+    is_new = F.col("file_name").startswith(str(year))
+    if not store.latest().version:
+        with store.publish() as release:
+            write_warehouse(raw.where(~is_new), release)
+    release = apply_updates(store, raw.where(is_new))
+    labels = {
+        "mart_year": "NULL",
+        "mart_section_year": "section_code",
+        "mart_state_year": "state_code",
+        "mart_mechanism_year": "mechanism",
+        "mart_group_year": "group_id",
+    }
+    return union_all(
+        release.read(mart).selectExpr("*", f"'{mart}' AS mart", f"nvl({label}, '') AS label")
+        for mart, label in labels.items()
+    ).select("mart", "label", "tax_year", "amount", "n_groups", "rank_year")

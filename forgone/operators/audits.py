@@ -46,6 +46,17 @@ def _fingerprint() -> Column:
     return F.expr(f"unhex(sha2(concat_ws(string(X'FF'), {fields}), 256)) AS fingerprint")
 
 
+def fingerprinted(raw_detail: DataFrame) -> DataFrame:
+    """The few raw fields that counts, repeats and reconciliation need, and a fingerprint of all.
+
+    Those audits take the result in place of the raw records, and it passes through unchanged.
+    """
+    if "fingerprint" in raw_detail.columns:
+        return raw_detail
+    kept = ("file_name", "record_no", "entity_id", "industry_code", "amount")
+    return with_value(raw_detail).select(*kept, _fingerprint())
+
+
 def suspect_rows(raw_detail: DataFrame) -> DataFrame:
     """One row per detail record and finding that applies to it."""
     found = ", ".join(f"IF({condition}, '{name}', NULL)" for name, condition in FINDINGS.items())
@@ -70,8 +81,8 @@ def _possible_copies(raw_detail: DataFrame) -> DataFrame:
     Three short fields rule out most records, before any long text is hashed or sorted.
     """
     signature = F.expr("xxhash64(file_year, nvl(entity_id, ''), nvl(amount, '')) AS signature")
-    narrow = with_value(raw_detail).select(
-        signature, _fingerprint(), "file_name", "record_no", "file_year", "entity_id", "value"
+    narrow = with_value(fingerprinted(raw_detail)).select(
+        signature, "fingerprint", "file_name", "record_no", "file_year", "entity_id", "value"
     )
     return rows_sharing_a_key(narrow, "signature", "file_name, record_no").drop("signature")
 

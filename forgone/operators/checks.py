@@ -21,7 +21,11 @@ _BREAKDOWNS = ("kind", "item", "sector", "section", "group")
 def key_profile(
     df: DataFrame, table_name: str, key: Sequence[str], dense: bool = False
 ) -> DataFrame:
-    """One row on whether ``key`` is unique and filled; if ``dense``, also whether it is 0..n-1."""
+    """One row on whether ``key`` is unique and filled; if ``dense``, also whether it is 0..n-1.
+
+    A row of a table that has ``n_records`` stands for that many.
+    """
+    n_copies = "sum(n_records)" if "n_records" in df.columns else "count(*)"
     has_null = " OR ".join(f"{column} IS NULL" for column in key)
     is_contiguous = "boolean(NULL)"
     if dense:
@@ -30,7 +34,7 @@ def key_profile(
             AND min({column}) = 0 AND max({column}) = count(*) - 1"""
     return (
         df.groupBy(*key)
-        .agg(F.expr("count(*) AS n_copies"))
+        .agg(F.expr(f"{n_copies} AS n_copies"))
         .selectExpr(
             f"'{table_name}' AS table_name",
             "coalesce(sum(n_copies), 0) AS n_rows",

@@ -16,7 +16,6 @@ from forgone.session import checkpoint
 
 BANDS_PER_MILLE = (1, 10, 50, 100)
 
-_GROUPS_SKIPPED = {"all": 0, "without_largest": 1}
 _IS_GROUP = f"group_id <> '{INVALID_GROUP}'"
 
 
@@ -159,8 +158,22 @@ def _band_size(population: str, per_mille: int | str) -> str:
     return f"(({population}) * {per_mille} + 999) DIV 1000"
 
 
-def concentration_bands(ranked: DataFrame, per_mille: Sequence[int] = BANDS_PER_MILLE) -> DataFrame:
-    """What the top fractions of the groups receive, with and without the very largest group."""
+def concentration_bands(
+    ranked: DataFrame, per_mille: Sequence[int] = BANDS_PER_MILLE, excluded: Sequence[str] = ()
+) -> DataFrame:
+    """What the top fractions of the groups receive, with and without the ``excluded`` groups.
+
+    These leave both the population and the total. By default it is the very largest group.
+    """
+    if not excluded:
+        return _bands(ranked, per_mille, {"all": 0, "without_largest": 1})
+    rest = rank_real_totals(ranked.where(~(F.col("is_group") & F.col("group_id").isin(*excluded))))
+    without = _bands(rest, per_mille, {"without_chosen": 0})
+    return _bands(ranked, per_mille, {"all": 0}).union(without)
+
+
+def _bands(ranked: DataFrame, per_mille: Sequence[int], n_skipped: Mapping[str, int]) -> DataFrame:
+    """The bands of each scenario, which leaves out so many of the largest groups."""
 
     def band(scenario: str, skipped: int, width: int) -> str:
         size = _band_size(f"population - {skipped}", width)
@@ -173,7 +186,7 @@ def concentration_bands(ranked: DataFrame, per_mille: Sequence[int] = BANDS_PER_
 
     bands = ", ".join(
         band(scenario, skipped, width)
-        for scenario, skipped in _GROUPS_SKIPPED.items()
+        for scenario, skipped in n_skipped.items()
         for width in per_mille
     )
     return (

@@ -216,6 +216,21 @@ def nest_series(
     return fact.groupBy("entity_key").agg(F.array_join(numbers, " ").alias(name))
 
 
+def unnest_series(
+    recipients: DataFrame, name: str, also_by: Sequence[str] = (), base_year: int = LEDGER_YEARS[0]
+) -> DataFrame:
+    """The entries of a :func:`nest_series` column, as rows by ``entity_id`` and ``tax_year``."""
+    fields = ["year_offset", *also_by, "amount"]
+    entry = " ".join(["-?[0-9]+"] * len(fields))
+    numbers = (f"bigint(split_part(entry, ' ', {n})) AS {f}" for n, f in enumerate(fields, 1))
+    entries = f"explode(regexp_extract_all({name}, '{entry}', 0)) AS entry"
+    return (
+        recipients.selectExpr("entity_id", entries)
+        .selectExpr("entity_id", *numbers, f"int(year_offset + {base_year}) AS tax_year")
+        .drop("year_offset")
+    )
+
+
 def recipient_table(
     dim_entity: DataFrame,
     classes: DataFrame,

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
 from forgone.distributed.skew import growing
@@ -29,6 +30,13 @@ def entity_year_sums(amounts: DataFrame, also_by: Sequence[str] = ()) -> DataFra
     return amounts.groupBy("entity_id", "tax_year", *also_by).agg(money_sum().alias("amount"))
 
 
+def condensed(records: DataFrame, also_by: Sequence[str]) -> DataFrame:
+    """:func:`entity_year_sums` with the number of records behind each sum."""
+    return records.groupBy("entity_id", "tax_year", *also_by).agg(
+        money_sum().alias("amount"), F.expr("count(*) AS n_records")
+    )
+
+
 def with_entity(sums: DataFrame, entities: DataFrame) -> DataFrame:
     """Put each establishment's latest attributes and section on all of its rows.
 

@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forgone.distributed.lookup import Lookup
 from forgone.functions.money import money_sum, parse_amount
-from forgone.operators.staging import rejection_reason, stage_detail, stage_totals
+from forgone.operators.staging import STAGE, rejection_reason, stage_detail, stage_totals
 from forgone.session import checkpoint
 from forgone.sources.ledger_files import (
+    LAYOUTS,
     REJECTED,
     VERSION_COLUMNS,
     data_records,
-    newer_than,
     newest_per,
     parse_downloads,
 )
 
+RESTATED_KEY = ["entity_id", "tax_year"]
+
 
 def judge_downloads(downloads: DataFrame) -> DataFrame:
     """Parse downloads once, adding the ``reason`` for which a file or record is rejected.
@@ -68,39 +71,75 @@ def load_report(judged: DataFrame) -> DataFrame:
     )
 
 
+def raw_ledgers(judged: DataFrame) -> dict[str, DataFrame]:
+    """The records that have the right number of fields, as the two raw ledger tables."""
+    records = data_records(judged).where("NOT is_malformed")
+    return {
+        f"waiver_{layout}": records.where(F.col("layout") == layout).select(
+            "file_name", "record_no", *fields
+        )
+        for layout, fields in LAYOUTS.items()
+    }
+
+
+def source_files(downloads: DataFrame, judged: DataFrame) -> DataFrame:
+    """The name, layout, time and SHA-256 of each judged download."""
+    hashes = downloads.selectExpr("download_id", "sha2(file_bytes, 256) AS sha256")
+    headers = judged.where("record_no = 1").join(hashes, "download_id")
+    return headers.select("file_name", "layout", "modified_at", "sha256")
+
+
 def restatable_fact(entity_year_sums: DataFrame) -> DataFrame:
-    """The recipient-by-year fact with room to record which download restated a row."""
+    """The recipient-by-year fact with room to record which file restated a row."""
     return entity_year_sums.selectExpr(
-        "entity_id",
-        "tax_year",
-        "amount",
-        "amount AS prior_amount",
-        "string(NULL) AS source_file",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS modified_at",
-        "bigint(NULL) AS download_id",
+        *RESTATED_KEY, "amount", "amount AS prior_amount", "string(NULL) AS source_file"
     )
 
 
-def restated_rows(fact: DataFrame, judged: DataFrame) -> DataFrame:
-    """The rows of a :func:`restatable_fact` that totals files insert or replace.
+def restating_records(judged: DataFrame, layout: str) -> DataFrame:
+    """The accepted records of one layout, with the version of their download."""
+    records = data_records(judged).where(F.col("layout") == layout)
+    return STAGE[layout](records, *VERSION_COLUMNS)
+
 
-    For each recipient and year the newest file wins, and only if it is newer than the one that
-    the stored row came from. The order in which files are merged therefore doesn't matter.
+def restated_sums(judged: DataFrame) -> DataFrame:
+    """What each totals download states for each recipient and year."""
+    records = restating_records(judged, "totals")
+    stated = records.groupBy(*RESTATED_KEY, "file_name", *VERSION_COLUMNS)
+    return stated.agg(money_sum().alias("amount"))
+
+
+def restated_rows(fact: DataFrame, stated: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of a :func:`restatable_fact` for ``keys``, given all current ``stated`` sums.
+
+    The newest file wins, and without one the starting amount does. A row that has neither gets a
+    null amount. No earlier merge enters, so the order in which files arrive doesn't matter.
     """
-    key = ["entity_id", "tax_year"]
-    stated = (
-        stage_totals(data_records(judged).where("layout = 'totals'"), *VERSION_COLUMNS)
-        .groupBy(*key, "file_name", *VERSION_COLUMNS)
-        .agg(money_sum().alias("amount"))
-    )
-    return newer_than(newest_per(stated, *key), fact.drop("amount"), key).selectExpr(
-        *key, "amount", "prior_amount", "file_name AS source_file", *VERSION_COLUMNS
+    winners = newest_per(stated.join(keys, RESTATED_KEY, "semi"), *RESTATED_KEY)
+    return (
+        keys.join(fact.select(*RESTATED_KEY, "prior_amount"), RESTATED_KEY, "left")
+        .join(winners, RESTATED_KEY, "left")
+        .selectExpr(
+            *RESTATED_KEY,
+            "coalesce(amount, prior_amount) AS amount",
+            "prior_amount",
+            "file_name AS source_file",
+        )
     )
 
 
+def restated_ledger(staged: DataFrame, restating: DataFrame) -> DataFrame:
+    """``staged``, with each recipient's year replaced by the newest file that restates it."""
+    versions = restating.select(*RESTATED_KEY, *VERSION_COLUMNS).distinct()
+    winners = Lookup.measure(newest_per(versions, *RESTATED_KEY).drop("modified_at"))
+    replacements = restating.join(winners.side, [*RESTATED_KEY, "download_id"], "semi")
+    untouched = staged.join(winners.side, RESTATED_KEY, "anti")
+    return untouched.select(staged.columns).union(replacements.select(staged.columns))
+
+
 def merge_outcomes(fact: DataFrame) -> DataFrame:
     """A :func:`restatable_fact` with the ``outcome`` that restatements had for each row."""
-    return fact.drop(*VERSION_COLUMNS).selectExpr(
+    return fact.selectExpr(
         "*",
         """CASE WHEN source_file IS NULL THEN 'untouched'
                 WHEN prior_amount IS NULL THEN 'inserted'

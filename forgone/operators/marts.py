@@ -193,3 +193,33 @@ def change_bridge(group_years: DataFrame) -> DataFrame:
         .where("array_contains(ledger_years, tax_year) AND tax_year > array_min(ledger_years)")
         .drop("ledger_years")
     )
+
+
+def restatement_impact(merged: DataFrame) -> DataFrame:
+    """Each group's amount and rank in each year, before and after restatements were ``merged``."""
+    rows = merged.groupBy(group_of().alias("group_id"), "tax_year").agg(
+        F.expr(f"CAST(sum(prior_amount) AS {TOTAL}) AS amount_before"),
+        money_sum().alias("amount_after"),
+        F.expr("count_if(outcome IN ('updated', 'inserted')) AS n_changed"),
+    )
+    sides = ("before", "after")
+    for side in sides:
+        order = ["tax_year", F.desc_nulls_last(f"amount_{side}"), "group_id"]
+        rows = with_position(rows, order, f"position_{side}")
+    years = rows.groupBy("tax_year").agg(
+        F.expr("min(position_after) - 1 AS n_earlier"),
+        *(money_sum(f"amount_{side}").alias(f"year_{side}") for side in sides),
+    )
+    return rows.join(F.broadcast(years), "tax_year").selectExpr(
+        "group_id",
+        "tax_year",
+        "amount_before",
+        "amount_after",
+        f"CAST(amount_after - nvl(amount_before, 0) AS {TOTAL}) AS delta",
+        "n_changed",
+        "IF(amount_before IS NULL, NULL, position_before - n_earlier) AS rank_before",
+        "position_after - n_earlier AS rank_after",
+        "rank_before - rank_after AS rank_gain",
+        "year_before",
+        "year_after",
+    )

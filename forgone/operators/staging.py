@@ -7,6 +7,7 @@ from forgone.defaults import UNKNOWN
 from forgone.functions.codes import NO_INDUSTRY_CODE
 from forgone.functions.money import amount_value, is_amount
 from forgone.functions.text import BLANKS, NO_BREAK_SPACE, clean
+from forgone.session import checkpoint
 
 ITEM_FIELDS = ("waiver_kind", "benefit", "tax", "legal_basis")
 """Together these name an item: the legal provision under which a waiver was granted."""
@@ -67,3 +68,15 @@ def stage_detail(raw: DataFrame, *keep: str) -> DataFrame:
         amount_value("amount").alias("amount"),
         *keep,
     )
+
+
+STAGE = {"totals": stage_totals, "detail": stage_detail}
+
+
+def sort_out(raw: DataFrame, layout: str) -> tuple[DataFrame, DataFrame]:
+    """The staged and the quarantined records of one ledger, from one pass over ``raw``."""
+    unused = [field for field in raw.columns if field not in STAGE[layout](raw).columns]
+    evidence = {field: F.when(F.col("is_rejected"), F.col(field)) for field in unused}
+    judged = raw.withColumn("is_rejected", rejection_reason().isNotNull())
+    kept = checkpoint(judged.withColumns(evidence))
+    return STAGE[layout](kept), quarantine(kept.where("is_rejected").drop("is_rejected"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgone.operators import outliers, sketches
 from forgone.plans.ledger import Ledger
+from forgone.plans.warehouse import open_layers
 from forgone.session import checkpoint
 
 
@@ -18,9 +19,11 @@ def robust_z_peers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.with_peer_score(checkpoint(group_years))
 
 
-def flag_outliers(spark: SparkSession, data_dir: str, threshold: float = 3.5) -> DataFrame:
+def flag_outliers(
+    spark: SparkSession, data_dir: str, threshold: float = 3.5, warehouse_dir: str | None = None
+) -> DataFrame:
     """A worklist of the group-years whose history or peer score reaches ``threshold``."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_layers(spark, data_dir, warehouse_dir)
     ledger.keep_entities("legal_name", "industry_code", "total_amount")
     scored = outliers.score_group_years(ledger.entity_years)
     return outliers.flag_outliers(scored, ledger.group_names, threshold)

@@ -1,17 +1,23 @@
 """The layers of the data model, derived on demand from the input tables."""
 
+from collections.abc import Mapping
 from dataclasses import replace
 from functools import cached_property, partial
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
+from forgone.errors import require_empty
 from forgone.functions.codes import section_of, short_kind_of
-from forgone.operators import dimensions, facts, prices, sectors, staging
+from forgone.operators import dimensions, facts, intake, prices, sectors, staging
 from forgone.session import checkpoint, run_together
-from forgone.sources.tables import read_table
+from forgone.sources.ledger_files import files_as_downloads
+from forgone.sources.tables import read_table, table_path
+
+LEDGER_TABLES = ("waiver_totals", "waiver_detail")
 
 
 class Ledger:
@@ -25,13 +31,56 @@ class Ledger:
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
+        self.files_dir: str | None = None
+        self.sources: DataFrame | None = None
+        self._tables: dict[str, DataFrame] = {}
         self._computed = {"dim_entity", "items"}
         self._locks: dict[str, Lock] = {}
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
+        if name in self._tables:
+            return self._tables[name]
         return read_table(self.spark, self.data_dir, name)
 
+    def location(self, name: str) -> str:
+        """The file or folder that an input table comes from."""
+        if self.files_dir and name in LEDGER_TABLES:
+            return self.files_dir
+        return table_path(self.data_dir, name)
+
+    def with_tables(self, tables: Mapping[str, DataFrame]) -> "Ledger":
+        """A ledger that has ``tables`` in place of the input tables of those names."""
+        ledger = Ledger(self.spark, self.data_dir, self.as_of)
+        ledger._tables = {**self._tables, **tables}
+        return ledger
+
+    def where(self, condition: Column) -> "Ledger":
+        """A ledger of just the raw records that meet ``condition``."""
+        return self.with_tables({name: self.table(name).where(condition) for name in LEDGER_TABLES})
+
+    def of_downloads(self, downloads: DataFrame, judged: DataFrame) -> "Ledger":
+        """A ledger of the well-formed records of judged downloads, which are its ``sources``."""
+        ledger = self.with_tables(intake.raw_ledgers(judged))
+        ledger.sources = checkpoint(intake.source_files(downloads, judged))
+        return ledger
+
+    def of_files(self, files_dir: str | None) -> "Ledger":
+        """A ledger of the publisher's CSV files under ``files_dir``; without one, this ledger.
+
+        A file's header says which ledger it belongs to. Any other header, or a record with the
+        wrong number of fields, raises :class:`forgone.errors.DataCheckError`.
+        """
+        if files_dir is None:
+            return self
+        files = files_as_downloads(self.spark, files_dir)
+        judged = intake.judge_downloads(files)
+        broken = intake.rejections(judged.where("record_no = 1 OR is_malformed"))
+        require_empty(broken.drop("record_text"), f"{files_dir} has files that aren't ledgers")
+        ledger = self.of_downloads(files, judged)
+        ledger.files_dir = files_dir
+        return ledger
+
     def provide(self, **layers: DataFrame | Lookup) -> None:
         """Use layers that are computed already instead of deriving them."""
         for name, layer in layers.items():
@@ -54,6 +103,20 @@ class Ledger:
         narrow = self.entities.selectExpr("entity_id", "group_id", *columns)
         self.provide(entities=checkpoint(narrow))
 
+    def condense_totals(self, *attributes: str) -> None:
+        """Read the totals ledger once, for a query that would otherwise go back to it often.
+
+        From then on :attr:`totals` has a row per id, year and value of ``attributes``, with the
+        sum and ``n_records``. The other attributes are null.
+        """
+        others = [name for name in dimensions.ENTITY_ATTRIBUTES if name not in attributes]
+        sums = checkpoint(facts.condensed(self.totals, attributes))
+        self.provide(totals=sums.withColumns({name: F.expr("string(NULL)") for name in others}))
+
+    def condense_detail(self) -> None:
+        """As :meth:`condense_totals`, for :attr:`detail` and its items."""
+        self.provide(detail=checkpoint(facts.condensed(self.detail, staging.ITEM_FIELDS)))
+
     @cached_property
     def label_maps(self) -> DataFrame:
         """The editorial dictionaries."""

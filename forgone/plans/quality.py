@@ -1,12 +1,15 @@
 """Audits of the inputs and checks of what is derived from them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from forgone.defaults import LEDGER_YEARS
 from forgone.errors import require_empty
 from forgone.operators import audits, budget, checks, explorer, facts, regional_series
 from forgone.operators.shaping import union_all
 from forgone.operators.staging import ITEM_FIELDS
 from forgone.plans.ledger import Ledger
+from forgone.session import run_together
 from forgone.sources.series import bulletin_levels
 from forgone.sources.tables import read_table
 
@@ -42,6 +45,7 @@ def detail_record_fates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile_breakdowns(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Whether every published breakdown adds up to each year's total; if ``strict``, it must."""
     ledger = Ledger(spark, data_dir)
+    ledger.condense_totals("industry_code")
     ledger.keep_entities("industry_code")
     outcome = checks.reconcile_breakdowns(
         ledger.totals,
@@ -56,6 +60,7 @@ def reconcile_breakdowns(spark: SparkSession, data_dir: str, strict: bool = Fals
 def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeats, nulls and gaps in the expected keys of the staging, dimension and fact tables."""
     ledger = Ledger(spark, data_dir)
+    run_together(spark, ledger.condense_totals, ledger.condense_detail)
     ledger.keep("dim_entity", "items")
     fact_key = ["entity_key", "tax_year", "item_key"]
     return union_all(
@@ -74,6 +79,7 @@ def check_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def rounding_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the totals of the whole-unit exports stray from the exact totals."""
     ledger = Ledger(spark, data_dir)
+    ledger.condense_totals("industry_code", "state_code")
     sums = facts.item_year_sums(ledger.detail, ledger.items)
     item_years = facts.with_entity(sums, ledger.entities)
     return explorer.rounding_drift(
@@ -92,11 +98,19 @@ def reconcile_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     return regional_series.reconcile_bulletins(bulletin_levels(documents), annual)
 
 
-def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger years for which a region has no complete price or GDP series."""
+def missing_periods(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The ledger years for which a region has no complete price or GDP series.
+
+    If ``strict``, every series must have exactly the ledger years: none missing and none beyond.
+    """
     documents = read_table(spark, data_dir, "series_documents")
     annual = regional_series.regional_annual_values(documents)
-    return regional_series.missing_years(documents, annual)
+    missing = regional_series.missing_years(documents, annual)
+    if strict:
+        beyond = annual.where(~F.col("series_year").isin(*LEDGER_YEARS)).select(missing.columns)
+        require_empty(missing, "Series lack ledger years")
+        require_empty(beyond, "Series have years that the ledgers lack")
+    return missing
 
 
 def reconcile_budget(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from forgone.functions.codes import IMPORT_DUTY
 from forgone.operators import composition, prices
 from forgone.operators.dimensions import RULE_INPUTS
 from forgone.plans.ledger import Ledger
+from forgone.plans.warehouse import open_layers
 
 
 def annualize_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,13 +66,16 @@ def theme_breakdown(
     year: int = REPORT_YEAR,
     kind: str = IMPORT_DUTY,
     as_of: str = AS_OF_MONTH,
+    price_year: int | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """One year's waivers of one kind, from policy theme through mechanism to legal basis."""
-    ledger = Ledger(spark, data_dir, as_of)
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
     is_chosen = (F.col("tax_year") == year) & (F.col("kind_short") == kind)
     amounts = ledger.item_amounts(*RULE_INPUTS).where(is_chosen)
     rules = ledger.table("mechanism_rules")
-    return composition.theme_breakdown(amounts, rules, ledger.label_maps, ledger.factors)
+    themes = composition.theme_breakdown(amounts, rules, ledger.label_maps, ledger.factors)
+    return prices.in_money_of(themes, ledger.factors, price_year)
 
 
 def sector_year_matrix(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:

@@ -1,10 +1,13 @@
 """Who receives the money: rankings, concentration, turnover and links between groups."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from forgone.defaults import AS_OF_MONTH, FULL_YEARS
-from forgone.operators import concentration, linkage, marts, outliers
+from forgone.operators import concentration, linkage, marts, outliers, prices
 from forgone.plans.ledger import Ledger
+from forgone.plans.warehouse import open_layers
 
 
 def top_groups_nominal(
@@ -13,9 +16,10 @@ def top_groups_nominal(
     count: int = 10,
     first_year: int = FULL_YEARS[0],
     last_year: int = FULL_YEARS[-1],
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """The largest company groups in nominal money, by default leaving out the partial year."""
-    ledger = Ledger(spark, data_dir)
+    ledger = open_layers(spark, data_dir, warehouse_dir)
     chosen = ledger.totals.where(f"tax_year BETWEEN {first_year:d} AND {last_year:d}")
     return concentration.top_groups_nominal(chosen, ledger.entities, count)
 
@@ -31,13 +35,27 @@ def top_groups_real(
 ) -> DataFrame:
     """The company groups that received most at today's prices."""
     ledger = Ledger(spark, data_dir, as_of)
+    ledger.condense_totals("legal_name")
     return concentration.top_groups_real(ledger.totals, ledger.entities, ledger.factors, count)
 
 
-def concentration_bands(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
-    """What the top 0.1%, 1%, 5% and 10% of groups receive, with and without the largest one."""
-    ranked = concentration.rank_real_totals(group_real_totals(spark, data_dir, as_of))
-    return concentration.concentration_bands(ranked)
+def concentration_bands(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: str = AS_OF_MONTH,
+    excluded: Sequence[str] = (),
+    price_year: int | None = None,
+    warehouse_dir: str | None = None,
+) -> DataFrame:
+    """What the top 0.1%, 1%, 5% and 10% of groups receive, with and without the largest one.
+
+    If groups are ``excluded``, the second scenario leaves out those instead.
+    """
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
+    totals = concentration.group_real_totals(ledger.totals, ledger.factors)
+    ranked = concentration.rank_real_totals(totals)
+    bands = concentration.concentration_bands(ranked, excluded=excluded)
+    return prices.in_money_of(bands, ledger.factors, price_year)
 
 
 def mechanism_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,8 +26,8 @@ def landing_path() -> Column:
     return F.expr(f"sha256 || '/' || IF({is_usable}, {escaped}, sha2(file_name, 256))")
 
 
-def land_files(files: DataFrame, landing_dir: str) -> int:
-    """Write each row's ``file_bytes`` unchanged to its :func:`landing_path`.
+def land_files(files: DataFrame, landing_dir: str, path: Column | None = None) -> int:
+    """Write each row's ``file_bytes`` unchanged to ``path``, by default its :func:`landing_path`.
 
     A file takes its name only once it is complete, and complete files are skipped, so
     retried tasks and reruns are harmless. Returns the number of files written.
@@ -52,7 +52,7 @@ def land_files(files: DataFrame, landing_dir: str) -> int:
         yield pa.record_batch({"n_written": [n_written]})
 
     placed = files.withColumn("sha256", F.sha2("file_bytes", 256)).select(
-        landing_path().alias("path"), "file_bytes"
+        (landing_path() if path is None else path).alias("path"), "file_bytes"
     )
     counts = placed.mapInArrow(write_files, "n_written BIGINT")
     return counts.agg(F.sum("n_written")).first()[0] or 0

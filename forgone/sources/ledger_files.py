@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgone.distributed.lookup import Lookup
 from forgone.distributed.ranking import first_per_key
 from forgone.functions.documents import csv_fields, csv_records
 from forgone.sources.tables import DETAIL_FIELDS, TOTALS_FIELDS
@@ -34,9 +35,28 @@ def newer_than(df: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFra
     )
 
 
-def current_downloads(downloads: DataFrame) -> DataFrame:
-    """The newest download of each file name, whenever it was fetched."""
-    return newest_per(downloads, "file_name")
+def current_downloads(downloads: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """The newest download of each file name, unless ``known`` has that one or a newer.
+
+    The choice is made on names and times alone, so the files' bytes stay where they are.
+    """
+    versions = downloads.select("file_name", *VERSION_COLUMNS)
+    chosen = newest_per(versions, "file_name")
+    if known is not None:
+        chosen = newer_than(chosen, known, ["file_name"])
+    passed_over = Lookup.measure(versions.select("download_id").join(chosen, "download_id", "anti"))
+    return downloads.join(passed_over.side, "download_id", "anti")
+
+
+def files_as_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """All files under ``folder``, each of at most 2 GB, in the shape of downloads."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.selectExpr(
+        "xxhash64(path) AS download_id",
+        "substring_index(path, '/', -1) AS file_name",
+        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
+        "content AS file_bytes",
+    )
 
 
 def download_manifest(downloads: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Hand-kept side files, and inventories of input files."""
 
-from collections.abc import Sequence
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgone.functions.documents import strict_json
+
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A comma-separated UTF-8 table. A wrong header or an unreadable value fails the read."""
@@ -15,16 +17,33 @@ def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 def read_json_lookup(spark: SparkSession, path: str, value_type: str = "STRING") -> DataFrame:
     """Files that each hold one JSON object, as rows of ``map_name``, ``map_key``, ``map_value``.
 
-    A map is named after its file, so a folder of such files reads as a ``label_maps`` table.
+    A map is named after its ``map_name=...`` folder or else its file, so a folder of such files
+    reads as a ``label_maps`` table. Values may be records, of a struct ``value_type``. Reading
+    fails on a file that isn't complete JSON of this shape.
     """
-    entries = F.from_json("value", f"MAP<STRING, {value_type}>", {"mode": "FAILFAST"})
-    return spark.read.text(path, wholetext=True).select(
-        F.regexp_replace("_metadata.file_name", r"\.json$", "").alias("map_name"),
-        F.explode(entries).alias("map_key", "map_value"),
-    )
+    documents = _json_documents(spark, path, f"MAP<STRING, {value_type}>")
+    return documents.selectExpr("map_name", "explode(body) AS (map_key, map_value)")
+
+
+def read_json_list(spark: SparkSession, path: str, key_field: str, value_field: str) -> DataFrame:
+    """As :func:`read_json_lookup`, for files that each hold an array of objects."""
+    shape = f"ARRAY<STRUCT<`{key_field}`: STRING, `{value_field}`: STRING>>"
+    entries = _json_documents(spark, path, shape).selectExpr("map_name", "inline(body)")
+    return entries.toDF("map_name", "map_key", "map_value")
+
+
+def _json_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
+    files = spark.read.text(path, wholetext=True)
+    if "map_name" in files.columns:
+        files = spark.read.schema("value STRING, map_name STRING").text(path, wholetext=True)
+    else:
+        stem = F.regexp_replace("_metadata.file_name", r"\.json$", "")
+        files = files.withColumn("map_name", stem)
+    failure = F.raise_error(F.concat("_metadata.file_path", F.lit(f" isn't JSON of shape {shape}")))
+    return files.select("map_name", F.coalesce(strict_json("value", shape), failure).alias("body"))
 
 
-def file_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def file_manifest(spark: SparkSession, paths: Collection[str]) -> DataFrame:
     """Path, size, modification time and SHA-256 of every data file under ``paths``.
 
     Content is read only if the hash is selected, and then a file may have at most 2 GB.
@@ -38,7 +57,7 @@ def file_manifest(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     )
 
 
-def files_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+def files_fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
     """A short text that changes when a file under ``paths`` is added, removed or rewritten."""
     digest = "count(*) || '-' || hex(coalesce(bit_xor(xxhash64(path, n_bytes, modified_at)), 0))"
     return file_manifest(spark, paths).selectExpr(digest).first()[0]

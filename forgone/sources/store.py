@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from forgone.distributed.ranking import first_per_key
+from forgone.errors import WrongStoreError
 from forgone.session import run_together, scratch_dir
 from forgone.sources.folder import Folder
 
 _log = logging.getLogger(__name__)
 
 MAX_CHANGE_SETS = 8
-"""An upserted table is compacted when it has gathered more change sets than this."""
+"""A table is compacted when it has gathered more appends or upserts than this."""
 
 _LISTING = "_release.json"
 _MICROSECONDS = {
@@ -81,11 +82,33 @@ class Release:
         """A table's current rows, with the types it was written with."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been published in {self.root}")
-        key, folders = self.tables[name]["key"], self._folders(name)
-        if not key or len(folders) == 1:
-            return self._scan(name, folders)
-        unchanged = self._scan(name, folders[:1]).join(self._scan(name, folders[1:]), key, "anti")
-        return self._changed_rows(name).unionByName(unchanged)
+        entry, folders = self.tables[name], self._folders(name)
+        if entry["key"] and len(folders) > 1:
+            base, changes = self._scan(name, folders[:1]), self._scan(name, folders[1:])
+            rows = self._changed_rows(name).unionByName(base.join(changes, entry["key"], "anti"))
+        else:
+            rows = self._scan(name, folders)
+        if "withdrawn_where" in entry:
+            rows = rows.where(f"NOT ({entry['withdrawn_where']})")
+        if "withdrawn_unless_in" in entry:
+            table, column = entry["withdrawn_unless_in"]
+            rows = rows.join(self.read(table), column, "semi").select(rows.columns)
+        return rows
+
+    def withdraw_where(self, name: str, condition: str) -> None:
+        """From now on, treat the rows of a table that meet the SQL ``condition`` as deleted."""
+        self.tables[name]["withdrawn_where"] = condition
+
+    def withdraw_unless_in(self, name: str, table: str, column: str) -> None:
+        """From now on, treat the rows of a table as deleted when ``table`` lacks their ``column``.
+
+        Update ``table`` before adding the rows that depend on it.
+        """
+        self.tables[name]["withdrawn_unless_in"] = [table, column]
+
+    def alias(self, name: str, table: str) -> None:
+        """Start a new table with the present rows of ``table``, without copying them."""
+        self.tables[name] = dict(self.tables[table])
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Store ``df`` as the whole content of a table."""
@@ -108,19 +131,24 @@ class Release:
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
         self._add_folder(name, df, self._folders(name))
+        self._compact(name)
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by ``key``, writing only the changed rows."""
         self._add_folder(name, df, self._folders(name), key=key)
-        base, *changes = self._folders(name)
-        if len(changes) > MAX_CHANGE_SETS:
-            # The base is rewritten only once the changes rival it, which bounds the extra work.
-            size = Folder(self.spark, self.root).size
-            if sum(map(size, changes)) < size(base) / 2:
-                rows, earlier = self._changed_rows(name), [base]
-            else:
-                rows, earlier = self.read(name), []
-            self._add_folder(name, rows, earlier, key=key, suffix="-compacted")
+        self._compact(name)
+
+    def _compact(self, name: str) -> None:
+        (base, *changes), key = self._folders(name), self.tables[name]["key"]
+        if len(changes) <= MAX_CHANGE_SETS:
+            return
+        # The base is rewritten only once the changes rival it, which bounds the extra work.
+        size = Folder(self.spark, self.root).size
+        if sum(map(size, changes)) >= size(base) / 2:
+            rows, earlier = self.read(name), []
+        else:
+            rows, earlier = self._changed_rows(name) if key else self._scan(name, changes), [base]
+        self._add_folder(name, rows, earlier, key=key, suffix="-compacted")
 
     def _changed_rows(self, name: str) -> DataFrame:
         """The newest row of each key that was upserted since the table's base was written."""
@@ -147,6 +175,7 @@ class Release:
         writer = df.write.format(form).options(**_WRITE_OPTIONS[form])
         writer.save(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
         self.tables[name] = {
+            **self.tables.get(name, {}),
             "folders": [*earlier, folder],
             "key": list(key),
             "schema": df.schema.jsonValue(),
@@ -155,15 +184,20 @@ class Release:
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema, form = StructType.fromJson(self.tables[name]["schema"]), _format_of(name)
         reader = self.spark.read.format(form).schema(schema).options(**_READ_OPTIONS[form])
-        df = reader.load([f"{self.root}/{folder}" for folder in folders])
+        # Folders are loaded one by one, as only some of them may be partitioned.
+        df = reduce(DataFrame.unionByName, (reader.load(f"{self.root}/{f}") for f in folders))
         return df if df.columns == schema.names else df.selectExpr(*schema.names)
 
 
 class Store:
-    """A folder of releases. Without a ``root`` it is a new folder in the shared working folder."""
+    """A folder of releases. Without a ``root`` it is a new folder in the shared working folder.
+
+    A job that builds on earlier releases names their ``kind``, and is refused any other.
+    """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, kind: str | None = None):
         self.spark = spark
+        self.kind = kind
         self.root = str(root or scratch_dir(spark, "output")).rstrip("/")
         self._folder = Folder(spark, self.root)
         self._highest_seen = 0
@@ -177,6 +211,8 @@ class Store:
         for version in map(_version, range(self._last_started(), 0, -1)):
             if self._folder.has(f"{version}/{_LISTING}"):
                 listing = json.loads(self._folder.read_text(f"{version}/{_LISTING}"))
+                if self.kind and listing["notes"].get("kind") != self.kind:
+                    raise WrongStoreError(f"{self.root} holds something other than {self.kind}")
                 return Release(self.spark, self.root, version, **listing)
         return Release(self.spark, self.root)
 
@@ -188,7 +224,8 @@ class Store:
         """
         version = _version(self._last_started() + 1)
         tables = self.latest().tables if carry_over else {}
-        release = Release(self.spark, self.root, version, tables)
+        notes = {"kind": self.kind} if self.kind else {}
+        release = Release(self.spark, self.root, version, tables, notes)
         yield release
         listing = {"tables": release.tables, "notes": release.notes}
         self._folder.create_text(f"{version}/{_LISTING}", json.dumps(listing, sort_keys=True))

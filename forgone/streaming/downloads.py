@@ -1,27 +1,21 @@
 """Ledger files as they are downloaded, with corrections replacing earlier versions."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgone.functions.money import money_sum
+from forgone.jobs.downloads import judge_new_downloads, store_downloads
 from forgone.operators import intake
 from forgone.operators.shaping import union_all
-from forgone.session import run_together
-from forgone.sources.ledger_files import LAYOUTS, VERSION_COLUMNS, current_downloads, newer_than
+from forgone.sources.ledger_files import LAYOUTS
 from forgone.sources.store import Release
 from forgone.sources.tables import stream_table
 from forgone.streaming.sink import consume
 
 
 def apply_downloads(batch: DataFrame, release: Release) -> None:
-    """Store the records of each download that is now the newest of its name, and point to it."""
-    newest = current_downloads(batch)
-    if "current_files" in release:
-        newest = newer_than(newest, release.read("current_files"), ["file_name"])
-    judged = intake.judge_downloads(newest)
-    versions = judged.where("record_no = 1").select("file_name", *VERSION_COLUMNS)
+    """Store the records of each download that is the newest of its name, withdrawing the old."""
+    judged = judge_new_downloads(release, batch)
     tables = intake.intake_tables(judged)
     tables["download_totals"] = union_all(
         tables[f"stage_{layout}"]
@@ -29,16 +23,7 @@ def apply_downloads(batch: DataFrame, release: Release) -> None:
         .agg(F.expr("count(*) AS n_records"), money_sum().alias("amount"))
         for layout in LAYOUTS
     )
-    run_together(
-        release.spark,
-        partial(release.upsert, "current_files", versions, ["file_name"]),
-        *(partial(release.append, name, df) for name, df in tables.items()),
-    )
-
-
-def current_records(release: Release, table: str) -> DataFrame:
-    """The rows of a stored table that no newer download has withdrawn."""
-    return release.read(table).join(release.read("current_files"), "download_id", "semi")
+    store_downloads(release, judged, tables)
 
 
 def stream_ledger_files(
@@ -51,7 +36,7 @@ def stream_ledger_files(
     """Ingest ledger files as they arrive, and return what the current ones hold per year."""
     downloads = stream_table(spark, data_dir, "ledger_files", files_per_batch)
     release = consume(downloads, apply_downloads, out_dir, interval)
-    totals = current_records(release, "download_totals")
+    totals = release.read("download_totals")
     return totals.groupBy("layout", "tax_year").agg(
         F.expr("count(*) AS n_files"),
         F.expr("sum(n_records) AS n_records"),

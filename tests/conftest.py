@@ -54,6 +54,8 @@ def like_a_cluster(configure: Callable[[dict], None]) -> None:
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """Realistic tables with about 26,000 detail records."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

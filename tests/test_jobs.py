@@ -6,6 +6,7 @@ All recipients, responses and figures are made up for the tests.
 import hashlib
 import json
 from datetime import datetime
+from functools import partial
 from itertools import permutations
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from forgone.errors import DataCheckError
 from forgone.jobs import downloads, increments, publishing, regional, sector_labels, staging
 from forgone.operators import intake
 from forgone.plans.ledger import Ledger
+from forgone.session import run_together
 from forgone.sources.store import Release, Store
 from forgone.sources.tables import TOTALS_FIELDS
 from tests.odd_tables import odd_tables
@@ -87,9 +89,9 @@ def test_unusable_responses_and_missing_years_are_reported(spark, tmp_path, stor
 
 
 def test_a_bad_response_never_replaces_a_good_price_base(spark, tmp_path, store):
-    def update(doc_id, period, value):
+    def update(doc_id, period, value, ending=""):
         series = [{"localidade": {"id": "R"}, "serie": {period: value}}]
-        body = json.dumps([{"id": "2266", "resultados": [{"series": series}]}])
+        body = json.dumps([{"id": "2266", "resultados": [{"series": series}]}]) + ending
         documents = [(doc_id, "R", "prices", "nested", datetime(2026, 9, doc_id), body)]
         data_dir = write_tables(tmp_path / str(doc_id), series_documents=documents)
         (is_current,) = rows(regional.update_price_base(spark, data_dir, store.root), "is_current")
@@ -100,6 +102,7 @@ def test_a_bad_response_never_replaces_a_good_price_base(spark, tmp_path, store)
     assert update(2, "202608", "...") == (False, "2026-07", 7.5)
     assert update(3, "202606", "7.0") == (False, "2026-07", 7.5)
     assert update(4, "202608", "8.0") == (True, "2026-08", 8.0)
+    assert update(5, "202609", "9.0", ending=',"x":1') == (False, "2026-08", 8.0)
 
 
 def test_only_current_factors_are_published(spark, sample_dir, store):
@@ -130,24 +133,30 @@ def test_a_refresh_rewrites_only_labels_and_refuses_changed_recipients(spark, tm
     assert store.latest().version == published
 
 
-def test_restatements_give_the_same_fact_in_any_order(spark, tmp_path):
-    def restating(download_id, day, **amounts):
-        records = [record(name, 2020, amount) for name, amount in amounts.items()]
-        return download(download_id, f"{download_id}.csv", day, csv_bytes(TOTALS_FIELDS, records))
+def _restating(download_id, name, day, **amounts):
+    records = [record(entity_id, 2020, amount) for entity_id, amount in amounts.items()]
+    return download(download_id, name, day, csv_bytes(TOTALS_FIELDS, records))
 
-    data_dir = write_tables(
-        tmp_path / "in",
-        waiver_totals=ledger(*(record(name, 2020, 1) for name in "abc")),
-        ledger_files=[restating(1, 9, a=2, d=5), restating(2, None, a=3, b=1, d=6)],
-    )
-    source = Ledger(spark, data_dir)
-    for first, second in permutations([1, 2]):
-        store = Store(spark, tmp_path / f"first-{first}")
-        increments.start_fact(store, source)
-        for download_id in (first, second, first):
-            file = source.table("ledger_files").where(f"download_id = {download_id}")
-            merged = increments.apply_restatements(store, intake.judge_downloads(file))
-        assert rows(merged) == [
+
+def _merged_in_every_order(spark, folder, files):
+    """For each order of arrival, the stored fact after one run per file."""
+
+    def merge(number, order):
+        totals = ledger(*(record(name, 2020, 1) for name in "abc"))
+        data_dir = write_tables(folder / f"in-{number}", waiver_totals=totals)
+        store = Store(spark, folder / f"out-{number}")
+        for file in order:
+            add_file(data_dir, "ledger_files", [file])
+            increments.merge_restatements(spark, data_dir, store.root)
+        return rows(intake.merge_outcomes(store.latest().read(increments.FACT)))
+
+    return run_together(spark, *(partial(merge, *run) for run in enumerate(permutations(files))))
+
+
+def test_restatements_give_the_same_fact_in_any_order(spark, tmp_path):
+    files = [_restating(1, "1.csv", 9, a=2, d=5), _restating(2, "2.csv", None, a=3, b=1, d=6)]
+    for merged in _merged_in_every_order(spark, tmp_path, files):
+        assert merged == [
             ("a", 2020, 2, 1, "1.csv", "updated"),
             ("b", 2020, 1, 1, "2.csv", "confirmed"),
             ("c", 2020, 1, 1, None, "untouched"),
@@ -155,12 +164,25 @@ def test_restatements_give_the_same_fact_in_any_order(spark, tmp_path):
         ]
 
 
+@pytest.mark.parametrize(
+    ("last", "fact"),
+    [
+        (_restating(3, "g.csv", None, b=4), [(3, "f.csv"), (4, "g.csv"), (1, None)]),
+        (download(3, "f.csv", 3, b""), [(1, None)] * 3),
+    ],
+)
+def test_a_correction_withdraws_all_that_its_earlier_version_stated(spark, tmp_path, last, fact):
+    files = [_restating(1, "f.csv", 1, a=2, b=99, d=5), _restating(2, "f.csv", 2, a=3), last]
+    for merged in _merged_in_every_order(spark, tmp_path, files):
+        assert [(amount, source) for _, _, amount, _, source, _ in merged] == fact
+
+
 def test_a_stopped_merge_leaves_the_old_fact_and_can_be_run_again(spark, odd_dir, store):
     upsert = Release.upsert
 
     def upsert_and_stop(release, name, df, key):
         upsert(release, name, df, key)
-        if name == "quarantine":
+        if name == increments.FACT and "quarantine" in release:
             raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
@@ -173,7 +195,8 @@ def test_a_stopped_merge_leaves_the_old_fact_and_can_be_run_again(spark, odd_dir
         assert_matches_sql(merged, plain_sql.statement("merge_restatements"), odd_dir)
 
 
-def test_a_new_year_needs_only_its_own_files_and_counts_once(spark, odd_dir, tmp_path, store):
+def test_a_new_year_needs_only_its_own_files_and_counts_once(spark, odd_dir, tmp_path):
+    store = Store(spark, tmp_path / "out", increments.YEARLY_LOADS)
     source = Ledger(spark, odd_dir)
     raw = source.table("waiver_totals")
     earlier = increments.load_totals(store, raw.where("file_name < '2018'"))

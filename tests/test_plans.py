@@ -5,9 +5,16 @@ import re
 import pytest
 
 from forgone import plain_sql
+from forgone.distributed.lookup import BROADCAST_LIMIT_SETTING
 from forgone.jobs.explorer import export_explorer_tables
+from forgone.jobs.raw_audit import audit_raw_ledger
+from forgone.jobs.rebuild import rebuild_all
 from forgone.plans import anomalies, classification, comparisons, dashboard, model, quality
-from forgone.plans.real_terms import sector_year_matrix
+from forgone.plans.documents import scan_with_lineage
+from forgone.plans.ledger import LEDGER_TABLES, Ledger
+from forgone.plans.real_terms import annualize_series, coverage_factors, sector_year_matrix
+from forgone.plans.recipients import top_groups_real
+from forgone.sources.tables import SCHEMAS, read_table
 from tests.support import assert_matches_sql, physical_plan
 
 pytestmark = pytest.mark.usefixtures("like_a_cluster")
@@ -27,10 +34,71 @@ GROWING_RESULTS = [
 ]
 
 
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans that end in a checkpoint, and so don't show in the plan of a result."""
+    plans, frame_class = [], type(spark.range(0))
+    checkpoint = frame_class.checkpoint
+
+    def recording(df):
+        plans.append(physical_plan(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(frame_class, "checkpoint", recording)
+    return plans
+
+
 @pytest.mark.parametrize("query", GROWING_RESULTS)
-def test_growing_results_avoid_single_tasks_nested_loops_and_python(spark, odd_dir, query):
-    plan = physical_plan(query(spark, odd_dir))
-    assert not re.search("SinglePartition|Coalesce|Cartesian|NestedLoop|EvalPython", plan)
+def test_growing_results_avoid_single_tasks_nested_loops_and_python(
+    spark, odd_dir, checkpointed_plans, query
+):
+    # A single task may add up partial aggregates, of which it gets one row per task.
+    all_rows_in_one_task = r"SinglePartition.*\n(?!.*Aggregate\(keys?=\[\], functions=\[partial_)"
+    for plan in [physical_plan(query(spark, odd_dir)), *checkpointed_plans]:
+        assert not re.search(f"{all_rows_in_one_task}|Coalesce|Cartesian|NestedLoop|Python", plan)
+
+
+@pytest.mark.parametrize("query", [annualize_series, coverage_factors])
+def test_series_are_scanned_in_parallel(spark, odd_dir, query):
+    assert "Coalesce" not in physical_plan(query(spark, odd_dir))
+
+
+def test_small_lookups_spare_names_and_file_contents_a_shuffle(spark, odd_dir, configure):
+    configure({BROADCAST_LIMIT_SETTING: 2**20})
+    assert physical_plan(scan_with_lineage(spark, odd_dir)).count("hashpartitioning") == 1
+    assert "Join" not in physical_plan(comparisons.match_name_patterns(spark, odd_dir))
+
+
+@pytest.mark.parametrize(
+    ("query", "most_of_totals", "most_of_detail"),
+    [
+        (top_groups_real, 1, 0),
+        (dashboard.dataset_summary, 1, 2),
+        (quality.check_keys, 1, 1),
+        (quality.reconcile_breakdowns, 1, 2),
+        (quality.rounding_drift, 1, 2),
+        (audit_raw_ledger, 1, 2),
+        (rebuild_all, 2, 3),
+    ],
+)
+def test_raw_ledgers_are_read_few_times(
+    spark, odd_dir, monkeypatch, query, most_of_totals, most_of_detail
+):
+    tables = {name: read_table(spark, odd_dir, name) for name in SCHEMAS}
+    sizes = [tables[name].count() for name in LEDGER_TABLES]
+    counters = [spark.sparkContext.accumulator(0) for _ in LEDGER_TABLES]
+    for name, counter in zip(LEDGER_TABLES, counters, strict=True):
+
+        def counting(batches, counter=counter):
+            for batch in batches:
+                counter.add(len(batch))
+                yield batch
+
+        tables[name] = tables[name].mapInArrow(counting, tables[name].schema)
+    monkeypatch.setattr(Ledger, "table", lambda _, name: tables[name])
+    query(spark, odd_dir).collect()
+    assert 0 < counters[0].value <= most_of_totals * sizes[0]
+    assert counters[1].value <= most_of_detail * sizes[1]
 
 
 @pytest.mark.parametrize("query", [sector_year_matrix, comparisons.compare_to_budget])

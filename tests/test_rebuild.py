@@ -6,8 +6,9 @@ from dataclasses import replace
 import pytest
 
 from forgone import plain_sql
+from forgone.defaults import RULE_VERSION
 from forgone.jobs import rebuild
-from forgone.jobs.warehouse import TABLES, Warehouse
+from forgone.plans.warehouse import TABLES, Warehouse
 from forgone.sources.store import Store
 from forgone.sources.tables import DETAIL_FIELDS
 from tests.support import (
@@ -88,6 +89,9 @@ def test_a_further_run_gives_the_same_rows_and_redoes_nothing(spark, odd_dir, ro
 def test_stored_tables_match_their_statements(odd_dir, root, stage, table, statement):
     provenance = ("evidence_key", "base_period", "base_index")
     stored = root.child(stage).latest().read(table).drop(*provenance)
+    if statement == "dataset_summary":
+        assert stored.first().rule_version == RULE_VERSION
+        stored = stored.drop("rule_version")
     assert_matches_sql(stored, plain_sql.statement(statement), odd_dir)
 
 

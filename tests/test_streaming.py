@@ -4,17 +4,30 @@ import random
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from itertools import permutations
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from forgone import plain_sql
+from forgone.session import run_together
 from forgone.sources.store import Store
+from forgone.sources.tables import TOTALS_FIELDS
 from forgone.streaming.audits import stream_reconcile_sources, stream_repeat_alerts
 from forgone.streaming.downloads import stream_ledger_files
 from forgone.streaming.model import stream_entity_upsert, stream_mechanism_totals
 from tests.odd_tables import odd_tables
-from tests.support import add_file, assert_matches_sql, ledger, record, rows, write_tables
+from tests.support import (
+    add_file,
+    assert_matches_sql,
+    csv_bytes,
+    download,
+    ledger,
+    record,
+    rows,
+    write_tables,
+)
 
 STREAMED_TABLES = ("waiver_detail", "waiver_totals", "ledger_files")
 STREAMS = [
@@ -110,3 +123,22 @@ def test_with_an_interval_a_stream_keeps_looking_until_it_is_stopped(spark, tmp_
             for query in spark.streams.active:
                 query.stop()
         assert rows(job.result(), "entity_id", "total_amount") == [("a", 3)]
+
+
+def test_stored_records_are_those_of_the_current_version_in_any_order(spark, tmp_path):
+    first = csv_bytes(TOTALS_FIELDS, [record("a", 2020, 2), record("b", 2020, 9), record("", 1, 1)])
+    corrected = csv_bytes(TOTALS_FIELDS, [record("a", 2020, 3)])
+    versions = [download(n, "f.csv", n, data) for n, data in enumerate([first, corrected, b""], 1)]
+    expected = {1: ([("a", 2), ("b", 9)], 1), 2: ([("a", 3)], 0), 3: ([], 1)}
+
+    def arrive(number, order):
+        data_dir = write_tables(tmp_path / f"in-{number}")
+        store = Store(spark, tmp_path / f"out-{number}")
+        for n_arrived, version in enumerate(order, 1):
+            add_file(data_dir, "ledger_files", [version])
+            stream_ledger_files(spark, data_dir, store.root)
+            staged = rows(store.latest().read("stage_totals"), "entity_id", "amount")
+            newest, *_ = max(order[:n_arrived])
+            assert (staged, store.latest().read("quarantine").count()) == expected[newest]
+
+    run_together(spark, *(partial(arrive, *run) for run in enumerate(permutations(versions))))
