@@ -7,18 +7,29 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_SPARE_ROWS = 100
 _NEWTON_STEPS = 100
 _RIDGE = 1e-3
 
 
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` distinct rows, drawn by a hash of ``key``, so the same on every run.
+
+    The rows are thinned to about twice that number first. Otherwise every task would hand on
+    ``max_rows`` of its own, and what meets in one place would grow with the table.
+    """
+    draw = F.xxhash64(key)
+    share = (2 * max_rows + _SPARE_ROWS) / max(rows.count(), 1)
+    thinned = rows.where(draw / 2.0**64 + 0.5 <= share).distinct()
+    return thinned.orderBy(draw, *rows.columns).limit(max_rows)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
-    """``docs`` joined by ``doc_id`` with at most ``max_rows`` rows of ``labels``.
+    """``docs`` joined by ``doc_id`` with a :func:`bounded_sample` of ``labels``.
 
-    The rows are drawn by a hash of their id, so the same tables give the same sample. The bound
-    allows a broadcast, which leaves the texts where they are.
+    The bound allows a broadcast, which leaves the texts where they are.
     """
-    drawn = labels.orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_rows)
-    return docs.join(F.broadcast(drawn), "doc_id")
+    return docs.join(F.broadcast(bounded_sample(labels, "doc_id", max_rows)), "doc_id")
 
 
 def logistic(margins: np.ndarray) -> np.ndarray:

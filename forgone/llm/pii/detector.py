@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.llm.execution import Columns, whole_text, with_text_columns
-from forgone.llm.learning import Calibration
+from forgone.llm.learning import Calibration, bounded_sample
 from forgone.llm.pii.boosting import BoostedTrees
 from forgone.llm.pii.candidates import KINDS, Span, candidate_spans, certain_spans
 from forgone.llm.pii.features import describe
@@ -40,7 +40,7 @@ class PiiDetector:
         candidate there is never chosen.
         """
         sample = annotated.select(whole_text().alias("text"), "spans")
-        sample = sample.orderBy(F.xxhash64("text"), "spans").limit(max_rows).toArrow()
+        sample = bounded_sample(sample, "text", max_rows).toArrow()
         texts = sample["text"].to_pylist()
         truth = [{Span(**span) for span in spans or ()} for spans in sample["spans"].to_pylist()]
         proposed = _with_rows(candidate_spans(sample["text"].combine_chunks()))

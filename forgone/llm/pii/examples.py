@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.llm.execution import arrow_schema, whole_text
+from forgone.llm.learning import bounded_sample
 from forgone.llm.pii.candidates import Span, digits_of, passes_luhn
 from forgone.llm.pii.detector import SPANS
 from forgone.llm.pii.features import passes_mod_97
@@ -137,7 +138,7 @@ def planted_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 0) ->
     empty one gives bare values. Words that might themselves be personal data are left out.
     """
     passages = docs.select(F.substring(whole_text(), 1, _PASSAGE_CHARS).alias("text"))
-    drawn = passages.orderBy(F.xxhash64("text"), "text").limit(n_examples).collect()
+    drawn = bounded_sample(passages, "text", n_examples).collect()
     carriers = [[w for w in text.split() if not re.search(r"[\d@=:]", w)] for (text,) in drawn]
     carriers = carriers or [[]]
     chance = random.Random(seed)
