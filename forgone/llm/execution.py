@@ -21,7 +21,7 @@ from forgone.sources.folder import Folder
 
 Columns = Mapping[str, pa.Array | np.ndarray | list]
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 2 * 2**20
 _ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -68,12 +68,16 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with a bounded amount of text. A longer text makes a run of its own."""
+    """Runs of rows with a bounded amount of text. A longer text makes a run of its own.
+
+    Arrow's allocator would hold on to each run's working memory, also while the worker is idle.
+    """
     ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
     first = used = 0
     while first < len(texts):
         stop = max(int(np.searchsorted(ends, used + _SLICE_BYTES, "right")), first + 1)
         yield slice(first, stop)
+        pa.default_memory_pool().release_unused()
         first, used = stop, ends[stop - 1]
 
 
