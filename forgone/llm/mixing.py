@@ -117,9 +117,10 @@ def mix_to_targets(
     ``posteriors`` by domain, ``rate`` between 0 and ``max_rate``, and ``n_copies``: the rate,
     rounded up or down by a hash of the document and ``seed`` so that it is right on average.
 
-    The mix has ``total_tokens``; by default as many as the corpus, or fewer if a domain would
-    otherwise need over 95% of ``max_rate``. Fitting ends when every domain is within ``tolerance``
-    of that total. If the targets are out of reach, it logs so and gives the least-squares fit.
+    The mix has ``total_tokens``: by default as many as the corpus or, if ``max_rate`` doesn't allow
+    that, 95% of what the scarcest domain allows. Fitting ends when every domain is within
+    ``tolerance`` of that total. If the targets are out of reach, it logs so and gives the
+    least-squares fit.
 
     A domain that has no examples, or is the likeliest for no document, leaves its weight to the
     others; if none is left, nothing is resampled. A null or empty text has no tokens and equal
@@ -182,8 +183,9 @@ def _fit_rates(
     shares = [weight / sum(weights) for weight in weights]
     if total is None:
         supply = zip(available, shares, strict=True)
-        limits = [_USABLE_SHARE * max_rate * mass / share for mass, share in supply if share]
-        total = min([sum(available), *limits])
+        limit = min(max_rate * mass / share for mass, share in supply if share)
+        is_scarce = limit < (1 - tolerance) * sum(available)
+        total = _USABLE_SHARE * limit if is_scarce else sum(available)
     wanted = [total * share for share in shares]
 
     start = min(total / sum(available), max_rate)
