@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import with_position
-from forgone.session import checkpoint_and_measure
+from forgone.session import checkpoint, checkpoint_and_measure
 
 BROADCAST_LIMIT_SETTING = "spark.forgone.broadcastLimitBytes"
 
 _DEFAULT_BROADCAST_LIMIT = str(64 * 2**20)
 _BYTES_PER_FIELD = 24
+# A shuffled join is cut so that no key gives one task much more than this part of all rows.
+_PIECES = 4096
 
 
 @dataclass(frozen=True)
@@ -22,12 +24,14 @@ class Lookup:
 
     The planner sizes the distinct values of a ledger like the ledger itself, and would
     shuffle the whole ledger to join them. Measuring them first allows a broadcast. A table
-    that isn't small is joined by shuffling. As it is checkpointed, adaptive execution can
-    split a hot key in that join, which it can't beside an aggregation.
+    that isn't small is joined by shuffling, and :meth:`attach` can salt the hot keys of that
+    join. As the table is checkpointed, adaptive execution can split them too, which it can't
+    beside an aggregation.
     """
 
     rows: DataFrame
     is_small: bool = False
+    usage: DataFrame | None = None
 
     @classmethod
     def measure(cls, df: DataFrame) -> Self:
@@ -48,8 +52,50 @@ class Lookup:
         order = [F.asc_nulls_last(column) for column in columns]
         return replace(self, rows=with_position(self.rows, order, name, first=0))
 
-    def attach(self, df: DataFrame, on: Sequence[str], columns: Sequence[str]) -> DataFrame:
-        """Add this table's ``columns`` to the rows of ``df`` that it lists. Null equals null."""
-        side = self.side.selectExpr(*(f"{key} AS _lookup_{key}" for key in on), *columns)
+    def with_usage(self, column: str) -> Self:
+        """Set aside the ``column`` that counts the rows behind each row; it tells hot keys."""
+        usage = self.rows.withColumnRenamed(column, "count")
+        return replace(self, rows=self.rows.drop(column), usage=usage)
+
+    def attach(
+        self,
+        df: DataFrame,
+        on: Sequence[str],
+        columns: Sequence[str],
+        spread_by: str | None = None,
+        how: str = "inner",
+    ) -> DataFrame:
+        """Add this table's ``columns`` to ``df`` by an inner or left join. Null equals null.
+
+        If that takes a shuffle, the rows of each hot key are dealt into pieces by ``spread_by``.
+        Finding those keys costs a pass over ``df``, unless :meth:`with_usage` has counted them.
+        """
+        side = self.side
+        if spread_by and not self.is_small:
+            hot = self._hot_keys(df, on)
+            df = _with_piece(df, on, hot, f"pmod(xxhash64({spread_by}), _n_pieces)")
+            side = _with_piece(side, on, hot, "explode(sequence(0L, _n_pieces - 1))")
+            on = [*on, "_piece"]
+        side = side.selectExpr(*(f"{key} AS _lookup_{key}" for key in on), *columns)
         same_key = F.expr(" AND ".join(f"{key} <=> _lookup_{key}" for key in on))
-        return df.join(side, same_key).drop(*(f"_lookup_{key}" for key in on))
+        return df.join(side, same_key, how).drop("_piece", *(f"_lookup_{key}" for key in on))
+
+    def _hot_keys(self, df: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The hashes of the keys that fill several pieces; there are fewer than ``_PIECES``."""
+        is_counted = self.usage is not None and set(on) <= set(self.usage.columns)
+        usage = self.usage if is_counted else df.select(*on, F.lit(1).alias("count"))
+        counts = checkpoint(usage.groupBy(_hash_of(on).alias("_hot")).agg(F.expr("sum(count) n")))
+        share = F.col("n") / counts.agg(F.sum("n")).scalar()
+        pieces = counts.select("_hot", F.ceil(_PIECES * share).alias("_n_pieces"))
+        return checkpoint(pieces.where("_n_pieces > 1"))
+
+
+def _hash_of(keys: Sequence[str]) -> Column:
+    """Hashed as text, a key has the same hash in columns of different integer widths."""
+    return F.xxhash64(*(F.col(key).cast("string") for key in keys))
+
+
+def _with_piece(rows: DataFrame, on: Sequence[str], hot: DataFrame, piece: str) -> DataFrame:
+    marked = rows.join(F.broadcast(hot), _hash_of(on) == F.col("_hot"), "left")
+    dealt = marked.fillna(1, "_n_pieces").withColumn("_piece", F.expr(piece))
+    return dealt.drop("_hot", "_n_pieces")

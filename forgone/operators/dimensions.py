@@ -154,9 +154,11 @@ def list_industries(totals: DataFrame, label_maps: DataFrame) -> DataFrame:
 
 def list_items(detail: DataFrame) -> Lookup:
     """The distinct items with a dense ``item_key``, their short kind and their total."""
-    items = detail.groupBy(*ITEM_FIELDS).agg(money_sum().alias("total_amount"))
+    items = detail.groupBy(*ITEM_FIELDS).agg(
+        money_sum().alias("total_amount"), F.expr("count(*) AS n_rows")
+    )
     measured = Lookup.measure(items.withColumn("kind_short", short_kind_of()))
-    return measured.numbered(_ITEM_ORDER, "item_key")
+    return measured.with_usage("n_rows").numbered(_ITEM_ORDER, "item_key")
 
 
 def with_mechanism(items: DataFrame, rules: DataFrame) -> DataFrame:

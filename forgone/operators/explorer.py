@@ -240,7 +240,7 @@ def recipient_table(
 ) -> DataFrame:
     """One compact row per establishment, with dictionary keys and both of its series."""
     for name, entries in dictionaries.items():
-        classes = entries.attach(classes, DICTIONARIES[name], [f"{name}_key"])
+        classes = entries.attach(classes, DICTIONARIES[name], [f"{name}_key"], "entity_id")
     return (
         classes.join(dim_entity.select("entity_id", "entity_key"), "entity_id")
         .join(nest_series(fact_entity_year, "year_series"), "entity_key")

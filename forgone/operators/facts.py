@@ -63,9 +63,14 @@ def fact_entity_year(sums: DataFrame, dim_entity: DataFrame) -> DataFrame:
     return joined.selectExpr("entity_key", "tax_year", "amount")
 
 
+def with_item(detail: DataFrame, items: Lookup, columns: Sequence[str]) -> DataFrame:
+    """Add ``columns`` of its item to each detail record. One item may have most records."""
+    return items.attach(detail, ITEM_FIELDS, columns, spread_by="entity_id, tax_year, amount")
+
+
 def item_year_sums(detail: DataFrame, items: Lookup) -> DataFrame:
     """The exact sum per id, year and ``item_key``. The item's long text isn't shuffled."""
-    return entity_year_sums(items.attach(detail, ITEM_FIELDS, ["item_key"]), ["item_key"])
+    return entity_year_sums(with_item(detail, items, ["item_key"]), ["item_key"])
 
 
 def fact_item_year(detail: DataFrame, items: Lookup, dim_entity: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.defaults import UNIDENTIFIED, UNKNOWN
+from forgone.distributed.lookup import Lookup
 from forgone.functions.codes import NO_INDUSTRY_CODE, NO_SECTION, SECTION_DIVISIONS
 from forgone.functions.money import money_sum
 
@@ -40,6 +41,13 @@ def with_sector(df: DataFrame, label_maps: DataFrame) -> DataFrame:
     return with_label(df, label_maps, "activity_sector", "activity", "sector", UNIDENTIFIED)
 
 
+def with_entity_sector(entities: DataFrame, label_maps: DataFrame) -> DataFrame:
+    """:func:`with_sector` for establishments, most of which share a few activities."""
+    sectors = Lookup.measure(label_map(label_maps, "activity_sector").toDF("activity", "sector"))
+    labelled = sectors.attach(entities, ["activity"], ["sector"], spread_by="entity_id", how="left")
+    return labelled.fillna(UNIDENTIFIED, "sector")
+
+
 def with_theme(df: DataFrame, label_maps: DataFrame) -> DataFrame:
     """Add the policy ``theme`` that ``mechanism`` belongs to."""
     return with_label(df, label_maps, "mechanism_theme", "mechanism", "theme", UNDETERMINED_THEME)

@@ -10,7 +10,7 @@ from forgone.functions.codes import NO_INDUSTRY_CODE, is_valid_id, section_of
 from forgone.functions.money import TOTAL, money_sum
 from forgone.functions.picks import of_largest
 from forgone.operators.facts import entity_year_sums, with_entity
-from forgone.operators.labels import label_map, with_label, with_sector
+from forgone.operators.labels import label_map, with_entity_sector, with_label, with_sector
 from forgone.operators.shaping import by_breakdown, rank_in_breakdown, side_by_side
 
 CURRENT_RULES = "prefix_activity"
@@ -124,7 +124,7 @@ def classify_entities(
                        ELSE industry_code END AS evidence""",
         "IF(method = 'override', curated.source_url, NULL) AS source_url",
     )
-    return with_sector(labelled, label_maps)
+    return with_entity_sector(labelled, label_maps)
 
 
 def label_coverage(classes: DataFrame) -> DataFrame:

@@ -247,4 +247,4 @@ class Ledger:
         if not looked_up:
             return records
         items = self.described_items if "mechanism" in looked_up else self.items
-        return items.attach(records, staging.ITEM_FIELDS, looked_up)
+        return facts.with_item(records, items, looked_up)

@@ -92,7 +92,7 @@ class Warehouse(Ledger):
         """As for a :class:`Ledger`, but joined from the stored item fact."""
         rows = self.fact_item_year
         if labels := [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]:
-            rows = self.described_items.attach(rows, ["item_key"], labels)
+            rows = self.described_items.attach(rows, ["item_key"], labels, spread_by="entity_key")
         return facts.with_entity_by_key(rows, self.dim_entity)
 
     def register_views(self) -> None:

@@ -67,6 +67,20 @@ def test_a_hot_key_is_split_when_a_lookup_is_too_large_to_broadcast(spark, confi
     assert _largest_partition_share(teams.attach(members, ["team"], ["count"])) < 0.25
 
 
+@pytest.mark.parametrize("is_counted", [False, True])
+def test_salting_spreads_a_hot_key_of_a_large_lookup_and_keeps_all_rows(spark, is_counted):
+    members = spark.range(3000).selectExpr("id", "IF(id < 2900, NULL, int(id)) AS team")
+    teams = members.where("id < 2990").groupBy(F.expr("bigint(team) AS team"))
+    leaders = Lookup.measure(teams.agg(F.expr("min(id) AS leader"), F.expr("count(*) AS size")))
+    if is_counted:
+        leaders = leaders.with_usage("size")
+    led = leaders.attach(members, ["team"], ["leader"], spread_by="id", how="left")
+    assert led.columns == ["id", "team", "leader"]
+    expected = [*[0] * 2900, *range(2900, 2990), *[None] * 10]
+    assert sorted(rows(led, "id", "leader")) == list(enumerate(expected))
+    assert _largest_partition_share(led) < 0.4
+
+
 def test_a_huge_group_gets_its_summary_in_many_tasks(spark):
     members = spark.range(3000).selectExpr("id", "IF(id < 2900, -1, id) AS team")
     sized = with_group_summary(members, ["team"], [F.expr("count(*) AS size")], "id")
