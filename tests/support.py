@@ -3,8 +3,9 @@
 import csv
 import io
 import math
-from collections.abc import Iterable, Sequence
-from contextlib import redirect_stdout
+import threading
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -16,6 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from forgone import plain_sql
 from forgone.sources.tables import SCHEMAS
 
+# Spark gives up on a stage after four failures in a row.
+_LOSSES_WHILE_RUNNING = 3
+
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),
@@ -146,3 +150,31 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         expected = database.sql(sql)
         assert df.columns == expected.columns, f"{df.columns} != {expected.columns}"
         assert_same_rows(rows(df), expected.fetchall())
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Drop all shuffle output and cached blocks, as when an executor dies."""
+    context = spark.sparkContext
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in context._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+
+
+@contextmanager
+def losing_executors(spark: SparkSession, seconds_apart: float) -> Iterator[None]:
+    """Call :func:`lose_executor` a few times while the block runs."""
+    finished = threading.Event()
+
+    def lose_repeatedly() -> None:
+        for _ in range(_LOSSES_WHILE_RUNNING):
+            if not finished.wait(seconds_apart):
+                lose_executor(spark)
+
+    saboteur = threading.Thread(target=lose_repeatedly)
+    saboteur.start()
+    try:
+        yield
+    finally:
+        finished.set()
+        saboteur.join()
