@@ -137,6 +137,15 @@ def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
 
 
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
+    """The rows that are among the ``count`` lowest ids of their vector."""
+    as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
+    groups = np.unique(as_bytes, return_inverse=True)[1]
+    order = np.lexsort((ids, groups))
+    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
+    return order[places < count]
+
+
 def _search_tile(
     queries: pa.Table, corpus: pa.Table, k: int
 ) -> Iterator[tuple[int, list[Neighbour]]]:
@@ -144,6 +153,9 @@ def _search_tile(
         return
     all_query_ids, all_queries = _matrix(queries)
     ids, vectors = _matrix(corpus)
+    # No bound separates equal vectors, but only k of them can win, besides the query's own row.
+    contenders = _first_copies(ids, vectors, k + 1)
+    ids, vectors = ids[contenders], vectors[contenders]
     quantised = QuantisedVectors.of(vectors)
     step = max(_PRODUCTS_AT_ONCE // len(ids), 1)
     kth = max(len(ids) - k, 0)

@@ -55,3 +55,15 @@ def test_neighbours_match_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     found = queries.embedding_neighbours(spark, data_dir)
     assert_matches_sql(found, NEAREST_NEIGHBOURS_SQL, data_dir)
+
+
+def test_of_very_many_equal_vectors_the_lowest_other_ids_win(spark):
+    # The first four ids fall into one tile, where the query's own row must not use up a place.
+    spread = f"pmod(xxhash64(id), {spark.sparkContext.defaultParallelism})"
+    ids = spark.range(3000).where(f"id >= 1000 OR {spread} = 0")
+    vectors = ids.selectExpr("id AS vec_id", "array(1F, IF(id = 2999, 3F, 2F)) AS embedding")
+    own, *others = (row.id for row in ids.orderBy("id").take(4))
+    query = vectors.where(f"vec_id = {own}")
+    for corpus, expected in [(vectors.where("vec_id < 2999"), others), (vectors, [2999, *others])]:
+        found = nearest_neighbours(query, corpus, k=3).orderBy("rank").collect()
+        assert [row.vec_id for row in found] == expected[:3]
