@@ -128,10 +128,15 @@ def _cells(shingles: np.ndarray, n_shards: int) -> np.ndarray:
     return (shingles >> 32) % n_shards << 32 | shingles & 0xFFFFFFFF
 
 
-def _lists(values: np.ndarray, groups: np.ndarray) -> pa.Array:
-    """One list of ``values`` for each run of equal ``groups``."""
+def _count_lists(by: str, groups: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> Columns:
+    """A row for each run of equal ``groups``, with the lists of its ``cells`` and ``counts``."""
     starts = np.flatnonzero(np.diff(groups, prepend=-1))
-    return pa.ListArray.from_arrays(np.append(starts, len(values)), values.astype(np.int32))
+    offsets = np.append(starts, len(groups))
+    return {
+        by: groups[starts],
+        "cells": pa.ListArray.from_arrays(offsets, cells.astype(np.int32)),
+        "counts": pa.ListArray.from_arrays(offsets, counts.astype(np.int32)),
+    }
 
 
 def _flat(rows: pa.Table, column: str) -> np.ndarray:
@@ -145,14 +150,8 @@ def _per_cell(rows: pa.Table, column: str) -> np.ndarray:
 def _count_block(block: pa.Table, similarity: Similarity, n_shards: int) -> Columns:
     shingles, _ = similarity.shingle_sets(block["text"].combine_chunks())
     cells, counts = np.unique(_cells(shingles, n_shards), return_counts=True)
-    shards = cells >> 32
-    used = np.flatnonzero(np.bincount(shards))
-    return {
-        "block": np.full(len(used), block["block"][0].as_py()),
-        "shard": used,
-        "cells": _lists(cells, shards),
-        "counts": _lists(counts, shards),
-    }
+    rows = _count_lists("shard", cells >> 32, cells, counts)
+    return {"block": np.full(len(rows["shard"]), block["block"][0].as_py()), **rows}
 
 
 def _add_up_shard(shard: pa.Table) -> Columns:
@@ -162,13 +161,8 @@ def _add_up_shard(shard: pa.Table) -> Columns:
     totals = np.bincount(places, _flat(shard, "counts")).clip(max=_MAX_COUNT)[places]
     is_shared = totals > 1
     blocks = _per_cell(shard, "block")[is_shared]
-    used = np.flatnonzero(np.bincount(blocks))
-    return {
-        "block": used,
-        "shard": np.full(len(used), shard["shard"][0].as_py()),
-        "cells": _lists(cells[is_shared], blocks),
-        "counts": _lists(totals[is_shared], blocks),
-    }
+    rows = _count_lists("block", blocks, cells[is_shared], totals[is_shared])
+    return {"shard": np.full(len(rows["block"]), shard["shard"][0].as_py()), **rows}
 
 
 def _frequencies(shingles: np.ndarray, totals: pa.Table, n_shards: int) -> np.ndarray:

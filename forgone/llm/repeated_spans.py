@@ -103,6 +103,7 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Per document, the sorted ranges of the spans that have an earlier occurrence.
 
     Both joins are salted, so a passage that most documents share is spread over many tasks.
+    The ranges are distinct, so their number is bounded by the text however often its row repeats.
     """
     place = "struct(doc_id, version, start)"
     shared = checkpoint(rows_sharing_a_key(spans, "digest", place))
@@ -111,7 +112,7 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
         with_group_summary(shared, ["digest", "checksum"], [first], place)
         .where(f"{place} <> first")
         .groupBy("doc_id", "version")
-        .agg(F.expr("sort_array(collect_list(array(start, start + length))) AS ranges"))
+        .agg(F.expr("sort_array(collect_set(array(start, start + length))) AS ranges"))
     )
 
 
