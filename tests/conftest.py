@@ -19,6 +19,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.sparkContext.setLogLevel("OFF")
     session.conf.set("spark.sql.shuffle.partitions", 3)
     if not session.conf.get("spark.checkpoint.dir", None):
+        # A running session rejects core settings unless it is told otherwise.
+        session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
         session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
