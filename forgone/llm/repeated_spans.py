@@ -37,8 +37,22 @@ class SpanRule:
     """
 
     n_sentences: int = 3
-    min_words: int = 25
-    max_sentence_words: int = 16
+    min_words: int = 27
+    max_sentence_words: int = 12
+
+    def __post_init__(self) -> None:
+        if min(self.n_sentences, self.min_words, self.max_sentence_words) < 1:
+            raise ValueError("A span needs a sentence, and a sentence needs a word")
+
+    @property
+    def sure_words(self) -> int:
+        """From this many words on (51 by default), a copied passage always shares a span.
+
+        The text around a copy can only move the sentence ends among its first and last
+        ``max_sentence_words`` words, and what lies between those must hold a whole span.
+        """
+        for_sentences = (self.n_sentences - 1) * self.max_sentence_words + 1
+        return 2 * self.max_sentence_words + max(self.min_words, for_sentences)
 
     def spans(self, texts: pa.Array, doc_ids: pa.Array, versions: pa.Array) -> Columns:
         """Every span of ``texts``, with a 96-bit hash of its words, whatever space parts them."""

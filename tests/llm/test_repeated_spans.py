@@ -1,6 +1,10 @@
 """Span removal against a sequential version, and on planted passages."""
 
 import random
+from collections import defaultdict
+
+import pyarrow as pa
+import pytest
 
 from forgone.llm.repeated_spans import SpanRule, remove_repeated_spans
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
@@ -47,6 +51,32 @@ def test_a_passage_goes_wherever_it_is_pasted_and_other_texts_stay(spark):
         assert words_of(row.clean_text) == words_of(f"{row.text[:start]} {row.text[end:]}")
 
 
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 9, 3), SpanRule(4, 1, 2)])
+@pytest.mark.parametrize("stop_share", [0, 0.05, 0.3])
+def test_copies_of_a_long_enough_passage_always_share_a_span(rule, stop_share):
+    chance = random.Random(0)
+
+    def words(count: int) -> list[str]:
+        return [f"w{chance.random()}" + "." * (chance.random() < stop_share) for _ in range(count)]
+
+    def pasted(passage: list[str]) -> str:
+        return " ".join([*words(chance.randint(0, 20)), *passage, *words(chance.randint(0, 20))])
+
+    passages = [words(rule.sure_words) for _ in range(1000)]
+    texts = pa.array([pasted(passage) for passage in passages for _ in range(2)])
+    ids = pa.array(range(len(texts)))
+    spans, digests = rule.spans(texts, ids, ids), defaultdict(set)
+    for doc_id, digest in zip(spans["doc_id"].to_pylist(), spans["digest"], strict=True):
+        digests[doc_id].add(digest)
+    assert all(digests[n] & digests[n + 1] for n in range(0, len(texts), 2))
+
+
+def test_by_default_no_passage_of_over_fifty_words_escapes():
+    assert SpanRule().sure_words == 51
+    with pytest.raises(ValueError, match="needs a word"):
+        SpanRule(max_sentence_words=0)
+
+
 def test_a_repeat_within_a_document_goes_and_lines_stay_apart(spark):
     passage = prose(1, 30)
     text = f"{passage}\nBetween.\n{passage.replace(' ', '  ')}\nAfter."
