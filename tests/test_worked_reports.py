@@ -19,13 +19,14 @@ from pyspark.sql import DataFrame
 
 from forgone.cli import commands
 from forgone.errors import DataCheckError
+from forgone.jobs.serving import serve_from_warehouse
 from forgone.plans import anomalies, comparisons, documents, quality
 from tests.support import entity, ledger, record, rows, write_tables
 
 HEAD_OFFICE, BRANCH, PLANT, SHOP = entity(1, 1), entity(1, 2), entity(2), entity(3)
 MILL, CHEMIST, ZETA = HEAD_OFFICE[:8], PLANT[:8], SHOP[:8]
 NAME, RESPELT, MISSPELT = "Açúcar do Norte SA", "ACUCAR DO NORTE S.A.", "Acucar do Norti SA"
-OPEN = "Unidentified"
+OPEN, LAW = "Unidentified", "Lei das Máquinas"
 FETCHED = datetime(2025, 1, 1)
 
 REPORTS = {
@@ -129,6 +130,47 @@ REPORTS = {
         ("Food", "Food", "Farming", "Farming", 1, 8),
         (OPEN, "Chemicals", OPEN, OPEN, 1, 55),
     ],
+    "audit_sector_labels": [
+        ("breakdown", "label", "n_entities", "amount", "rank_no"),
+        ("sector", "Farming", 3, 68, 1),
+        ("sector", OPEN, 1, 55, 2),
+        ("method", "code", 2, 95, 1),
+        ("method", "sibling", 1, 20, 2),
+        ("method", "override", 1, 8, 3),
+    ],
+    "section_drift": [
+        ("tax_year", "reported_section", "counted_section", "n_entities", "amount"),
+        (2022, "A", "C", 1, 10),
+    ],
+    "check_keys": [
+        ("table_name", "n_rows", "n_keys", "n_null_rows", "is_contiguous", "ok"),
+        ("stage_totals", 6, 6, 0, None, True),
+        ("stage_detail", 4, 4, 4, None, False),
+        ("dim_entity", 4, 4, 0, True, True),
+        ("dim_item", 2, 2, 0, True, True),
+        ("fact_item_year", 4, 4, 0, None, True),
+    ],
+    "search_legal_bases": [
+        ("search_text", "legal_basis", "amount", "n_entities", "first_year", "last_year"),
+        ("", "Unknown", 80, 3, 2023, 2023),
+        ("", LAW, 20, 1, 2023, 2023),
+    ],
+    "theme_breakdown": [
+        ("depth", "theme", "mechanism", "legal_basis", "nominal_amount", "real_amount", "share"),
+        (1, "Undetermined", "", "", 20, 80, 1),
+        (2, "Undetermined", "Machinery", "", 20, 80, 1),
+        (3, "Undetermined", "Machinery", LAW, 20, 80, 1),
+    ],
+    "annualize_series": [
+        ("series_name", "series_year", "n_periods", "annual_value", "is_missing"),
+        *(("gdp", year, 0, None, True) for year in range(2015, 2025)),
+        *(("prices", year, 0, None, True) for year in range(2015, 2021)),
+        ("prices", 2021, 12, 50, False),
+        ("prices", 2022, 12, 80, False),
+        ("prices", 2023, 12, 125, False),
+        ("prices", 2024, 1, None, True),
+        ("prices", 2026, 2, None, False),
+    ],
     "link_groups_by_name": [
         ("group_id", "family_id", "n_groups", "group_amount", "family_amount"),
         (MILL, MILL, 2, 60, 115),
@@ -197,7 +239,7 @@ def three_groups(tmp_path_factory):
             record(HEAD_OFFICE, 2023, 30, **regional),
             record(BRANCH, 2023, 20, industry_code="64000", **regional),
             record(PLANT, 2023, 30, **regional),
-            record(PLANT, 2023, 20, waiver_kind="Import duty", legal_basis="Lei das Máquinas"),
+            record(PLANT, 2023, 20, waiver_kind="Import duty", legal_basis=LAW),
         ),
         mechanism_rules=[
             (1, "benefit", "prefix", "North", "Regional"),
@@ -235,6 +277,75 @@ def test_report_has_the_figures_worked_out_by_hand(spark, three_groups, name):
     assert_table(commands()[name](spark, three_groups), *REPORTS[name])
 
 
+def test_served_amounts_are_in_the_money_of_the_chosen_year(spark, three_groups):
+    served = serve_from_warehouse(spark, three_groups, price_year=2022)
+    assert_table(
+        served.where("request = 'group_detail' AND key_b = 'year'"),
+        ("key_a", "key_c", "nominal_amount", "rebased_amount"),
+        (MILL, "2022", 10, 10),
+        (MILL, "2023", 50, 40),
+        (CHEMIST, "2021", 5, 8),
+        (CHEMIST, "2023", 50, 40),
+        (ZETA, "2022", 8, 8),
+    )
+
+
+def test_halves_round_to_even_and_coarser_cells_drift_less(spark, tmp_path):
+    halves = [record(HEAD_OFFICE, 2023, "2,50"), record(PLANT, 2023, "0,50")]
+    data_dir = write_tables(
+        tmp_path,
+        waiver_totals=ledger(*halves, record(SHOP, 2023, "-3,50")),
+        waiver_detail=ledger(*halves),
+    )
+    assert_table(
+        quality.rounding_drift(spark, data_dir),
+        ("grain", "n_cells", "exact_amount", "rounded_amount", "drift"),
+        ("entity_year", 3, -0.5, -2, 1.5),
+        ("item_year", 2, 3, 2, 1),
+        ("cube", 1, 3, 3, 0),
+    )
+
+
+def test_both_response_layouts_flatten_and_markers_stay_as_text(spark, tmp_path):
+    flat = [{"D3C": "Month"}, {"D3C": "202001", "V": "-1.5"}, {"D3C": "202001", "V": "..."}]
+    nested = [{"resultados": [{"series": [{"serie": {"202001": "7", "202002": "1,5"}}]}]}]
+    bodies = [("flat", json.dumps(flat)), ("nested", json.dumps(nested))]
+    bodies += [("flat", json.dumps(flat)[:-1]), ("bulletin", json.dumps(flat)), ("nested", None)]
+    responses = [(n, "7", "prices", kind, FETCHED, body) for n, (kind, body) in enumerate(bodies)]
+    assert_table(
+        documents.flatten_series_json(spark, write_tables(tmp_path, series_documents=responses)),
+        ("doc_id", "period_code", "value_text", "obs_value"),
+        (0, "202001", "-1.5", -1.5),
+        (0, "202001", "...", None),
+        (1, "202001", "7", 7),
+        (1, "202002", "1,5", None),
+    )
+
+
+def test_a_bulletin_must_reproduce_the_annual_index_with_twelve_months(spark, tmp_path):
+    def bulletin(doc_id: int, year: int, levels: list[str]) -> tuple:
+        months = "JAN FEV MAR ABR MAI JUN JUL AGO SET OUT NOV DEZ".split()
+        lines = "\n".join(map(" ".join, zip(months, levels, strict=False)))
+        return doc_id, "7", "prices", "bulletin", FETCHED, f"{year} {lines}"
+
+    body = [{"V": "Value"}, *({"D1C": "7", "D3C": f"2020{m:02d}", "V": "10"} for m in range(1, 13))]
+    stored = [
+        (0, "7", "prices", "flat", FETCHED, json.dumps(body)),
+        bulletin(1, 2020, ["9,50", "10,50"] * 6),
+        bulletin(2, 2020, ["10,00"] * 11 + ["10,12"]),
+        bulletin(3, 2020, ["10,00"] * 11),
+        bulletin(4, 2021, ["10,00"] * 12),
+    ]
+    assert_table(
+        quality.reconcile_bulletins(spark, write_tables(tmp_path, series_documents=stored)),
+        ("doc_id", "n_months", "bulletin_mean", "annual_value", "status"),
+        (1, 12, 10, 10, "ok"),
+        (2, 12, 10.01, 10, "differs"),
+        (3, 11, 10, 10, "incomplete"),
+        (4, 12, 10, None, "no_annual"),
+    )
+
+
 def test_statements_fall_back_by_year_and_metric_and_convert_by_true_currency(spark, tmp_path):
     figures = ("EBITDA,0,7", "Normalized EBITDA,9,9", "Total Revenue,100,100")
     snapshots = [
