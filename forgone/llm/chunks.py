@@ -4,6 +4,7 @@ Subword tokenizers first split a text into words and never merge across them. Na
 repeats its words so often that remembering their tokens saves most of the work.
 """
 
+import functools
 import os
 from collections.abc import Callable
 from pathlib import Path
@@ -88,3 +89,22 @@ class ChunkMemo:
             self._parts.append((unknown, computed))
         order = np.argsort(np.concatenate([hits, misses]))
         return pa.concat_arrays([*found, computed]).take(order)
+
+
+def token_ids(texts: pa.Array, definition: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each closed by ``end_id``, end to end, and how many each text has.
+
+    ``definition`` comes from :func:`read_tokenizer`.
+    """
+    chunks = split_chunks(texts)
+    ids = _chunk_ids(definition).results(chunks.vocabulary).take(chunks.codes)
+    sizes = chunks.sum_by_text(ids.value_lengths().to_numpy())
+    closed = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id)
+    return closed.astype("<u4", copy=False), sizes + 1
+
+
+@functools.lru_cache(maxsize=1)
+def _chunk_ids(definition: str) -> ChunkMemo:
+    """This worker's token ids per chunk, which outlive the task that first needed them."""
+    encode = functools.partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
+    return ChunkMemo(lambda chunks: [encode(chunk).ids for chunk in chunks], pa.list_(pa.uint32()))

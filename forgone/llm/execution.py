@@ -1,6 +1,7 @@
 """Running vectorised text functions on the executors, a few megabytes at a time."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +27,8 @@ _ROW_BYTES = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _contexts_with_package = weakref.WeakSet()
+_cleanup_users = weakref.WeakKeyDictionary()
+_cleanup_lock = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -67,20 +70,25 @@ def record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(columns[field.name], field.type) for field in schema], schema)
 
 
-def _slices(texts: pa.Array) -> Iterator[slice]:
-    """Runs of rows with a bounded amount of text. A longer text makes a run of its own.
+def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of rows whose ``sizes`` add up to at most ``limit``. A larger row is a run of its own.
 
     Arrow's allocator would hold on to each run's working memory, also while the worker is idle.
     """
-    ends = np.cumsum(pc.binary_length(texts).to_numpy().astype(np.int64) + _ROW_BYTES)
+    ends = np.cumsum(sizes, dtype=np.int64)
     first = used = 0
-    while first < len(texts):
-        stop = max(int(np.searchsorted(ends, used + _SLICE_BYTES, "right")), first + 1)
+    while first < len(sizes):
+        stop = max(int(np.searchsorted(ends, used + limit, "right")), first + 1)
         yield slice(first, stop)
         pa.default_memory_pool().release_unused()
         first, used = stop, ends[stop - 1]
 
 
+def text_slices(texts: pa.Array) -> Iterator[slice]:
+    """:func:`bounded_runs` of a few megabytes of text."""
+    return bounded_runs(pc.binary_length(texts).to_numpy() + _ROW_BYTES, _SLICE_BYTES)
+
+
 def with_text_columns(
     docs: DataFrame, compute: Callable[..., Columns], schema: str, *arguments: Column
 ) -> DataFrame:
@@ -94,7 +102,7 @@ def with_text_columns(
     @F.arrow_udf(schema)
     def computed(inputs: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in inputs:
-            for rows in _slices(batch.field(0)):
+            for rows in text_slices(batch.field(0)):
                 yield record_batch(compute(*batch[rows].flatten()), fields).to_struct_array()
 
     # A deterministic function would be run a second time below any filter on its result.
@@ -116,7 +124,7 @@ def flat_map_texts(
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in _slices(batch.column(0)):
+            for rows in text_slices(batch.column(0)):
                 yield record_batch(compute(*batch[rows].columns), fields)
 
     return docs.select(whole_text().alias("text"), *arguments).mapInArrow(computed, schema)
@@ -131,11 +139,20 @@ def text_bytes(docs: DataFrame) -> int:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as it ends, not at some garbage collection.
 
-    Meant for queries that end in a checkpoint, whose shuffles nothing will read again.
+    Meant for queries that end in a checkpoint, whose shuffles nothing will read again. The setting
+    belongs to the session, so uses from several threads are counted, and the last one restores it.
+    Other queries that run meanwhile give the same results, at worst by repeating a shuffle.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    with _cleanup_lock:
+        n_users, before = _cleanup_users.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP))
+        _cleanup_users[spark] = n_users + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        with _cleanup_lock:
+            n_users, before = _cleanup_users.pop(spark)
+            if n_users > 1:
+                _cleanup_users[spark] = n_users - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -5,18 +5,16 @@ are made of sequences of one length, so they need no padding and attention never
 document to another. See Pouransari et al., "Dataset Decomposition" (NeurIPS 2024).
 """
 
-import functools
 import math
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from forgone.llm.chunks import ChunkMemo, read_tokenizer, split_chunks
+from forgone.llm.chunks import read_tokenizer, token_ids
 from forgone.llm.execution import Columns, flat_map_texts, text_bytes
-from forgone.llm.words import offsets_of
+from forgone.llm.words import byte_strings, offsets_of
 
 _PIECES = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, token_ids BINARY"
 _SHARD_BYTES = 4 * 2**20
@@ -48,16 +46,15 @@ def pack_sequences(
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
 
     def cut(texts: pa.Array, doc_ids: pa.Array) -> Columns:
-        ids, sizes = _token_ids(texts, _chunk_ids(shared.value), end_id)
+        ids, sizes = token_ids(texts, shared.value, end_id)
         owners, lengths = decompose(sizes, max_length)
         bounds = offsets_of(lengths)
-        buffers = [None, pa.py_buffer(bounds * ids.itemsize), pa.py_buffer(ids)]
         return {
             "doc_id": doc_ids.take(owners),
             "start": bounds[:-1] - offsets_of(sizes)[owners],
             "length": lengths,
             "doc_tokens": sizes[owners],
-            "token_ids": pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers),
+            "token_ids": byte_strings(ids, bounds),
         }
 
     pieces = flat_map_texts(docs, cut, _PIECES, F.col("doc_id").cast("long"))
@@ -95,19 +92,3 @@ def _number_in_buckets(
         f"place * {stride} + shard AS sequence_id",
         f"place DIV ({batch_tokens} DIV length) * {stride} + shard AS batch_id",
     )
-
-
-def _token_ids(texts: pa.Array, memo: ChunkMemo, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, end to end, and how many each text has."""
-    chunks = split_chunks(texts)
-    ids = memo.results(chunks.vocabulary).take(chunks.codes)
-    sizes = chunks.sum_by_text(ids.value_lengths().to_numpy())
-    closed = np.insert(ids.flatten().to_numpy(), np.cumsum(sizes), end_id)
-    return closed.astype("<u4", copy=False), sizes + 1
-
-
-@functools.lru_cache(maxsize=1)
-def _chunk_ids(definition: str) -> ChunkMemo:
-    """This worker's token ids per chunk, which outlive the task that first needed them."""
-    encode = functools.partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
-    return ChunkMemo(lambda chunks: [encode(chunk).ids for chunk in chunks], pa.list_(pa.uint32()))

@@ -68,3 +68,75 @@ reached AS (
 SELECT doc_id, n_shingles, min(target) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+IMPORTANCE_DRAWS_SQL = rf"""
+WITH RECURSIVE split AS (
+    SELECT doc_id, is_target, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, false AS is_target, text FROM documents
+          UNION ALL SELECT NULL, true, text FROM benchmark)),
+features AS (
+    SELECT doc_id, is_target, unnest(list_transform(
+        range(1, len(words) - extra + 1),
+        lambda n: array_to_string(words[n : n + extra], ' '))) AS feature
+    FROM (SELECT *, unnest([0, 1, 2]) AS extra FROM split)),
+-- The table of CRC-32: what eight steps of polynomial division make of each byte.
+division AS (
+    SELECT range AS byte, 0 AS step, range AS remainder FROM range(256)
+    UNION ALL
+    SELECT byte, step + 1, xor(remainder >> 1, (remainder & 1) * 3988292384)
+    FROM division WHERE step < 8),
+buckets AS (
+    SELECT feature, xor(4294967295, list_reduce(
+        list_transform(regexp_extract_all(hex(feature), '..'), lambda pair: ('0x' || pair)::BIGINT),
+        lambda crc, byte: xor(crc >> 8, remainders[(xor(crc, byte) & 255) + 1]),
+        4294967295)) % 10000 AS bucket
+    FROM (SELECT DISTINCT feature FROM features),
+         (SELECT list(remainder ORDER BY byte) AS remainders FROM division WHERE step = 8)),
+counts AS (
+    SELECT bucket, count(*) FILTER (NOT is_target) AS s, count(*) FILTER (is_target) AS t
+    FROM features JOIN buckets USING (feature) GROUP BY bucket),
+gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1)::DOUBLE * (sum(s) OVER () + 10000)
+                                   / ((s + 1)::DOUBLE * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM counts),
+sums AS (
+    SELECT doc_id, count(*) AS n, sum(gain)::BIGINT AS total
+    FROM features JOIN buckets USING (feature) JOIN gains USING (bucket)
+    WHERE NOT is_target GROUP BY doc_id),
+scored AS (
+    SELECT doc_id, len(words) >= 20 AS takes_part, coalesce(n, 0) AS n_features,
+           coalesce(total, 0) AS weight,
+           ('0x' || left(sha256('42:' || doc_id), 8))::BIGINT::DOUBLE AS draw,
+           weight + floor(-1000 * ln(-ln((draw + 0.5) / 4294967296)))::BIGINT AS score
+    FROM split LEFT JOIN sums USING (doc_id) WHERE NOT is_target),
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY takes_part DESC, score DESC, doc_id) AS place,
+           5 * count(*) FILTER (takes_part) OVER () // 100 AS n_drawn
+    FROM scored)
+SELECT doc_id, n_features, weight, score, if(place <= n_drawn, place, NULL) AS rank FROM placed
+"""
+
+TRAINING_TRIPLES_SQL = """
+WITH usable AS (
+    SELECT vec_id, label, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS v
+    FROM embeddings
+    WHERE label IS NOT NULL
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+scored AS (
+    SELECT a.vec_id AS anchor_id, c.vec_id, a.label = c.label AS is_alike,
+           list_inner_product(a.v, c.v)::BIGINT AS score
+    FROM usable a JOIN usable c ON a.vec_id <> c.vec_id AND len(a.v) = len(c.v)
+    WHERE a.vec_id % 50 = 0),
+positives AS (
+    SELECT anchor_id, vec_id AS positive_id, score AS positive_score FROM scored WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, positive_id,
+       (row_number() OVER (PARTITION BY anchor_id, positive_id ORDER BY score DESC, vec_id))::INT
+           AS rank,
+       vec_id AS negative_id, positive_score, score AS negative_score
+FROM positives JOIN scored USING (anchor_id)
+WHERE NOT is_alike AND 100 * score BETWEEN 50 * positive_score AND 95 * positive_score
+QUALIFY rank <= 3
+"""

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from forgone.llm import tables
 from forgone.llm.chunks import tokenizer_file
+from forgone.llm.hard_negatives import mine_hard_negatives
+from forgone.llm.importance import ImportanceModel, draw_by_weight
 from forgone.llm.language_models import PpmModel, UnigramModel, score_texts
 from forgone.llm.mixing import mix_to_targets
 from forgone.llm.near_duplicates import JaccardJoin
@@ -18,7 +20,9 @@ from forgone.llm.quality import FAULTS, apply_quality_rules
 from forgone.llm.repeated_spans import remove_repeated_spans
 from forgone.llm.tables import read_corpus_table, read_documents
 from forgone.llm.token_counts import count_tokens
+from forgone.llm.token_files import read_token_files, write_token_files
 from forgone.llm.toxicity import ToxicityModel
+from forgone.session import scratch_dir
 
 
 def _is_held_out(n_folds: int) -> Column:
@@ -176,3 +180,32 @@ def token_counts(
         "n_tokens",
         (F.col("n_tokens") > limit).alias("over_limit"),
     )
+
+
+def stored_token_ids(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place and checksum.
+
+    The files go to the new folder ``out_dir``, by default in the shared checkpoint folder.
+    """
+    out_dir = out_dir or scratch_dir(spark, "tokens")
+    tokenizer = tokenizer_file(tables.PACKING_TOKENIZER, tokenizer_dir)
+    docs = read_corpus_table(spark, data_dir, "documents")
+    write_token_files(docs, out_dir, tokenizer, tables.END_OF_DOCUMENT_ID)
+    stored = read_token_files(spark, out_dir)
+    return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
+
+
+def importance_draws(spark: SparkSession, data_dir: str, percent: int = 5) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if it is among those drawn."""
+    docs = read_documents(spark, data_dir)
+    model = ImportanceModel.fit(docs, read_corpus_table(spark, data_dir, "benchmark"))
+    weighed = model.weigh(docs).select("doc_id", "n_words", "n_features", "weight")
+    return draw_by_weight(weighed, percent).drop("n_words")
+
+
+def training_triples(spark: SparkSession, data_dir: str, anchor_every: int = 50) -> DataFrame:
+    """Positives and hard negatives for each embedding whose id is divisible by ``anchor_every``."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return mine_hard_negatives(embeddings, F.col("vec_id") % anchor_every == 0)

@@ -18,7 +18,11 @@ _SMALL_TABLE_BYTES = 64 * 2**20
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``documents``, ``labels`` (doc_id, quality, toxic) or ``embeddings`` (vec_id, embedding)."""
+    """A table of the data folder.
+
+    Besides ``documents`` there are ``labels`` (doc_id, quality, toxic), ``benchmark`` (item_id,
+    text) and ``embeddings`` (vec_id, embedding, label).
+    """
     return spark.read.parquet(table_path(data_dir, name))
 
 

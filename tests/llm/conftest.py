@@ -16,7 +16,11 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
         tmp_path_factory.mktemp("odd_corpus"),
         documents=[(n, text, languages[n % 4], None, None) for n, text in enumerate(texts)],
         labels=[(n, [1, 1, None][n % 3], [0, 1, None, 0][n % 4]) for n in range(40)],
-        embeddings=[(10 * n, vectors[n % len(vectors)]) for n in range(-4, 30)],
+        embeddings=[
+            *((10 * n, vectors[n % len(vectors)], [0, 1, 0, None][n % 4]) for n in range(-4, 30)),
+            *((1000 + n, [1, n / 5], n % 2) for n in range(10)),
+        ],
+        benchmark=list(enumerate([*ODD_TEXTS, prose(2, 30)])),
     )
 
 

@@ -9,7 +9,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
+from forgone.llm.chunks import tokenizer_file
 from tests.support import assert_same_rows, rows
 
 SCHEMAS = {
@@ -17,7 +19,10 @@ SCHEMAS = {
         {"doc_id": "int64", "text": "utf8", "lang": "utf8", "source": "utf8", "n_chars": "int64"}
     ),
     "labels": pa.schema({"doc_id": "int64", "quality": "int32", "toxic": "int32"}),
-    "embeddings": pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())}),
+    "embeddings": pa.schema(
+        {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+    ),
+    "benchmark": pa.schema({"item_id": "int64", "text": "utf8"}),
 }
 
 ODD_TEXTS = [
@@ -61,6 +66,12 @@ def prose(seed: object, n_words: int, words: Sequence[str] = _VOCABULARY) -> str
     return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
 
 
+def encoded(name: str, texts: Iterable[str | None]) -> list[list[int]]:
+    """The ids that the tokenizer library gives for whole texts."""
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+
+
 def documents(
     spark: SparkSession, texts: Iterable[str | None], ids: Iterable[int | None] | None = None
 ) -> DataFrame:

@@ -12,7 +12,8 @@ from tests.llm.corpus import prose, stored
 from tests.support import frame, rows
 
 QUERIES = commands_in([queries])
-PER_DOCUMENT = sorted(set(QUERIES) - {"embedding_neighbours", "packed_sequences"})
+OTHER_GRAINS = {"embedding_neighbours", "packed_sequences", "training_triples"}
+PER_DOCUMENT = sorted(set(QUERIES) - OTHER_GRAINS)
 
 
 @pytest.mark.parametrize("name", QUERIES)

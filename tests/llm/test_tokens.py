@@ -7,14 +7,13 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
 
 from forgone.llm import queries
 from forgone.llm.chunks import ChunkMemo, tokenizer_file
 from forgone.llm.packing import decompose, pack_sequences, write_buckets
 from forgone.llm.tables import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from forgone.llm.token_counts import count_merged, count_tokens
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, encoded, prose, stored
 from tests.support import physical_plan, rows
 
 _FRAGMENTS = [*"aZ.,'s1é世 \n\t\r  \u0085　́—", "'re", "  ", "<|endoftext|>", "the"]
@@ -25,11 +24,6 @@ TEXTS = [
 ]
 
 
-def encoded(name: str, texts: list) -> list[list[int]]:
-    tokenizer = Tokenizer.from_file(tokenizer_file(name))
-    return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
-
-
 def test_the_pair_of_lowest_rank_merges_first_and_leftmost():
     assert count_merged("abc", {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 2
     assert count_merged("aaab", {("a", "a"): 0, ("a", "b"): 1, ("aa", "ab"): 2}) == 1
