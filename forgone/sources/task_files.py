@@ -3,18 +3,50 @@
 Files are named by the escaped URIs that Spark and :class:`Folder` give, and opened by PyArrow.
 """
 
+import io
 import posixpath
 import re
+import string
+import threading
 import uuid
+import weakref
+import zipfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark.sql import SparkSession
+
+import forgone
+from forgone.session import scratch_dir
+from forgone.sources.folder import Folder
+
+_contexts_with_package = weakref.WeakSet()
+_shipping_lock = threading.Lock()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this library importable on the executors, which needn't have it installed."""
+    with _shipping_lock:
+        if spark.sparkContext in _contexts_with_package:
+            return
+        root = Path(forgone.__file__).parent
+        archive = io.BytesIO()
+        with zipfile.ZipFile(archive, "w") as sources:
+            for path in root.rglob("*.py"):
+                sources.writestr(path.relative_to(root.parent).as_posix(), path.read_bytes())
+        folder = Folder(spark, scratch_dir(spark, "code"))
+        folder.create_bytes("forgone-sources.zip", archive.getvalue())
+        spark.sparkContext.addPyFile(f"{folder.uri}/forgone-sources.zip")
+        _contexts_with_package.add(spark.sparkContext)
 
 
 def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
+    in_ascii = quote(uri, safe=string.punctuation)
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", in_ascii))
 
 
 def open_file(uri: str) -> pa.NativeFile:
