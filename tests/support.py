@@ -3,8 +3,10 @@
 import csv
 import io
 import math
+import re
 import threading
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
@@ -12,14 +14,12 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from forgone import plain_sql
 from forgone.sources.tables import SCHEMAS
 
-# Spark gives up on a stage after four failures in a row.
-_LOSSES_WHILE_RUNNING = 3
-
 _ARROW_TYPES = {
     "STRING": pa.string(),
     "INT": pa.int32(),
@@ -118,6 +118,12 @@ def physical_plan(df: DataFrame, mode: str = "simple") -> str:
     return printed.getvalue()
 
 
+def shuffled_columns(df: DataFrame) -> list[set[str]]:
+    """For each shuffle in the plan of ``df``, the names of the columns that it moves."""
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", physical_plan(df, "formatted"))
+    return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in doubles can't reorder the rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
@@ -153,8 +159,14 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def lose_executor(spark: SparkSession) -> None:
-    """Drop all shuffle output and cached blocks, as when an executor dies."""
+    """Drop all shuffle output and cached blocks, as when an executor dies.
+
+    A real loss reaches the scheduler as an event. Output that vanishes behind its back while it is
+    finishing a stage can leave that stage's job waiting for ever, so this waits until it is idle.
+    """
     context = spark.sparkContext
+    while not context._jsc.sc().dagScheduler().activeJobs().isEmpty():
+        time.sleep(0.01)
     environment = context._jvm.org.apache.spark.SparkEnv.get()
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
     for cached in context._jsc.getPersistentRDDs().values():
@@ -162,19 +174,31 @@ def lose_executor(spark: SparkSession) -> None:
 
 
 @contextmanager
-def losing_executors(spark: SparkSession, seconds_apart: float) -> Iterator[None]:
-    """Call :func:`lose_executor` a few times while the block runs."""
-    finished = threading.Event()
-
-    def lose_repeatedly() -> None:
-        for _ in range(_LOSSES_WHILE_RUNNING):
-            if not finished.wait(seconds_apart):
+def losing_executors(spark: SparkSession) -> Iterator[list[int]]:
+    """Call :func:`lose_executor` before the last stage of every checkpoint and every collect.
+
+    Yields a list that gains the id of each shuffle that had to be computed again.
+    """
+    tracker = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker()
+    next_shuffle = spark.sparkContext._jsc.sc().newShuffleId
+    one_at_a_time, repeated = threading.RLock(), []
+
+    def disturbed(action: Callable) -> Callable:
+        def run(df: DataFrame) -> object:
+            with one_at_a_time:
+                first = next_shuffle()
+                # Adaptive execution runs all stages but the last to settle on its plan.
+                df._jdf.queryExecution().toRdd()
+                lost = range(first, next_shuffle())
                 lose_executor(spark)
+                result = action(df)
+                repeated.extend(filter(tracker.getNumAvailableOutputs, lost))
+                return result
+
+        return run
 
-    saboteur = threading.Thread(target=lose_repeatedly)
-    saboteur.start()
-    try:
-        yield
-    finally:
-        finished.set()
-        saboteur.join()
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect", "toArrow"):
+            patch.setattr(frame_class, name, disturbed(getattr(frame_class, name)))
+        yield repeated
