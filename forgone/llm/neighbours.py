@@ -1,15 +1,15 @@
 """Nearest neighbours by inner product, as a block matrix join on 8-bit vectors.
 
-Queries and corpus are dealt into blocks, and each pair of blocks is one tile of the product
-matrix. A tile multiplies the 8-bit codes and bounds the rounding error of every product. Only
-pairs whose upper bound reaches the query's k-th best lower bound are recomputed in double
-precision, so no true neighbour is lost. Heaps then merge the tiles' lists.
+Every vector is quantised once. Queries and corpus are dealt into blocks, and each pair of blocks
+is one tile of the product matrix. A tile gets only the 8-bit codes, multiplies them and bounds the
+rounding error of every product. A pair survives if its upper bound reaches the query's k-th best
+lower bound over all tiles, so no true neighbour is lost. The original vectors are fetched for the
+survivors alone and multiplied in double precision, and heaps merge the tiles' lists.
 """
 
 import functools
 import heapq
 import itertools
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import itemgetter
@@ -17,17 +17,28 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forgone.llm.execution import arrow_schema, record_batch, ship_package
-from forgone.session import checkpoint_and_measure
-
+from forgone.distributed.ranking import top_rows_per_key
+from forgone.distributed.skew import growing
+from forgone.llm.execution import Columns, arrow_schema, bounded_runs, record_batch
+from forgone.llm.vector_tiles import IS_FINITE, TILE, TileGrid, apply_in_tiles, as_matrix
+from forgone.llm.words import byte_strings, text_buffer
+from forgone.session import checkpoint, checkpoint_and_measure
+from forgone.sources.task_files import ship_package
+
+_CODED = "vec_id BIGINT, dimensions INT, codes BINARY, scale DOUBLE, norm DOUBLE, error DOUBLE"
+_SHORTLISTS = """query_id BIGINT, tile_column BIGINT, dimensions INT, lowers ARRAY<DOUBLE>,
+    vec_ids ARRAY<BIGINT>, uppers ARRAY<DOUBLE>, unlisted_upper DOUBLE"""
 _LISTS = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 _MAX_CODE = 127
-_PRODUCTS_AT_ONCE = 2**20
+_NUMBERS_AT_ONCE = 2**20
 _LISTS_PER_BATCH = 1024
+_LISTED_PER_NEIGHBOUR = 4
 _ROUNDING_SLACK = 1e-9
+# What a vector takes besides its codes, and what a query takes for each entry of its shortlist.
+_ROW_BYTES, _ENTRY_BYTES = 48, 16
 
 # A negated score and a vec_id, so that the nearest neighbour is the smallest.
 Neighbour = tuple[float, int]
@@ -37,8 +48,8 @@ def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
     k: int = 20,
-    query_block: int = 16384,
-    corpus_block: int = 32768,
+    query_block_bytes: int = 16 * 2**20,
+    corpus_block_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """The ``k`` rows of ``corpus`` with the largest inner product, for each of ``queries``.
 
@@ -48,41 +59,28 @@ def nearest_neighbours(
 
     Rows with a null id, or a vector that is null, empty, zero or has a null or non-finite
     component, take no part. Of the rows that share an id, the greatest vector does.
-    A task holds about ``query_block`` plus ``corpus_block`` vectors at a time.
+    Blocks are sized by their bytes in 8-bit form, so longer vectors don't need larger tasks.
     """
-    spark = corpus.sparkSession
-    ship_package(spark)
-    queries, n_queries = checkpoint_and_measure(_usable(queries), F.count("*"))
-    corpus, n_vectors = checkpoint_and_measure(_usable(corpus), F.count("*"))
-    n_rows = max(math.ceil(n_queries / query_block), 1)
-    n_cores = spark.sparkContext.defaultParallelism
-    n_columns = math.ceil(max(n_vectors / corpus_block, n_cores / n_rows))
-    schema = arrow_schema(_LISTS)
-
-    def tiles(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        return vectors.selectExpr(
-            "*",
-            "size(embedding) AS dimensions",
-            f"pmod(xxhash64(vec_id), {n_own}) AS {own}",
-            f"explode(sequence(0L, {n_other - 1}L)) AS {other}",
-        ).groupBy("tile_row", "tile_column", "dimensions")
-
-    def search(tile_queries: pa.Table, tile_corpus: pa.Table) -> pa.Table:
-        found = list(_search_tile(tile_queries, tile_corpus, k))
-        return pa.Table.from_batches([_to_batch(found, schema)])
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        merged = _merge_lists(batches, k)
-        while found := list(itertools.islice(merged, _LISTS_PER_BATCH)):
-            yield _to_batch(found, schema)
+    ship_package(corpus.sparkSession)
+    queries, query_bytes = _measured(_usable(queries), _LISTED_PER_NEIGHBOUR * k * _ENTRY_BYTES)
+    # No bound separates equal vectors, but only k of them can win, besides the query's own row.
+    contenders = top_rows_per_key(_usable(corpus), ["embedding"], ["vec_id"], k + 1, "copy_no")
+    corpus, corpus_bytes = _measured(contenders.drop("copy_no"), _ROW_BYTES)
+    grid = TileGrid.of(
+        corpus.sparkSession, query_bytes / query_block_bytes, corpus_bytes / corpus_block_bytes
+    )
+    tiles = grid.spread(_quantised(queries), _quantised(corpus))
+    shortlists = checkpoint(apply_in_tiles(*tiles, functools.partial(_shortlist, k), _SHORTLISTS))
+    survivors = checkpoint(_survivors(shortlists, k).select("*", grid.row_of("query_id")))
 
+    asking = survivors.join(growing(queries.withColumnRenamed("vec_id", "query_id")), "query_id")
+    lists = apply_in_tiles(
+        asking, _fetch(corpus, survivors, grid), functools.partial(_recompute, k), _LISTS
+    )
     return (
-        tiles(queries, "tile_row", n_rows, "tile_column", n_columns)
-        .cogroup(tiles(corpus, "tile_column", n_columns, "tile_row", n_rows))
-        .applyInArrow(search, _LISTS)
-        .repartition("query_id")
+        lists.repartition("query_id")
         .sortWithinPartitions("query_id")
-        .mapInArrow(merge, _LISTS)
+        .mapInArrow(functools.partial(_merge_lists, k, arrow_schema(_LISTS)), _LISTS)
         .selectExpr("query_id", "scores", "posexplode(vec_ids) AS (place, vec_id)")
         .selectExpr("query_id", "place + 1 AS rank", "vec_id", "scores[place] AS score")
     )
@@ -91,13 +89,16 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     return (
         vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding")
-        .where("vec_id IS NOT NULL AND exists(embedding, x -> x <> 0)")
-        .where("forall(embedding, x -> abs(x) < double('inf'))")
+        .where(f"vec_id IS NOT NULL AND exists(embedding, x -> x <> 0) AND {IS_FINITE}")
         .groupBy("vec_id")
         .agg(F.max("embedding").alias("embedding"))
     )
 
 
+def _measured(vectors: DataFrame, row_bytes: int) -> tuple[DataFrame, int]:
+    return checkpoint_and_measure(vectors, F.expr(f"nvl(sum(size(embedding) + {row_bytes}), 0)"))
+
+
 @dataclass(frozen=True)
 class QuantisedVectors:
     """Vectors as ``scales * codes``, with their norms and the norms of what rounding changed."""
@@ -115,6 +116,23 @@ class QuantisedVectors:
         errors = np.linalg.norm(vectors - codes * scales[:, None], axis=1)
         return cls(codes, scales, np.linalg.norm(vectors, axis=1), errors)
 
+    @classmethod
+    def from_rows(cls, rows: pa.Table) -> Self:
+        """The reverse of :meth:`columns`."""
+        codes = text_buffer(rows["codes"].combine_chunks())[0].view(np.int8).reshape(len(rows), -1)
+        return cls(codes, *(rows[name].to_numpy() for name in ("scale", "norm", "error")))
+
+    def columns(self) -> Columns:
+        """One row per vector, with its codes as bytes."""
+        n_vectors, dimensions = self.codes.shape
+        return {
+            "dimensions": np.full(n_vectors, dimensions),
+            "codes": byte_strings(self.codes.ravel(), dimensions * np.arange(n_vectors + 1)),
+            "scale": self.scales,
+            "norm": self.norms,
+            "error": self.errors,
+        }
+
     @functools.cached_property
     def _factors(self) -> np.ndarray:
         """BLAS has no integer product, but floats hold these sums of integers exactly."""
@@ -132,66 +150,114 @@ class QuantisedVectors:
         return estimates - margins, estimates + margins
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return rows["vec_id"].to_numpy(), values.astype(np.float64).reshape(len(rows), -1)
+def _quantised(vectors: DataFrame) -> DataFrame:
+    schema = arrow_schema(_CODED)
 
+    def quantise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["embedding"].value_lengths().to_numpy()
+            for run in bounded_runs(sizes, _NUMBERS_AT_ONCE):
+                for size in np.unique(sizes[run]):
+                    rows = pa.table(batch[run]).filter(sizes[run] == size)
+                    coded = QuantisedVectors.of(as_matrix(rows["embedding"], np.float64)).columns()
+                    yield record_batch({"vec_id": rows["vec_id"].to_numpy(), **coded}, schema)
 
-def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> np.ndarray:
-    """The rows that are among the ``count`` lowest ids of their vector."""
-    as_bytes = vectors.view(f"V{vectors[0].nbytes}").ravel()
-    groups = np.unique(as_bytes, return_inverse=True)[1]
-    order = np.lexsort((ids, groups))
-    places = np.arange(len(order)) - np.searchsorted(groups[order], groups[order])
-    return order[places < count]
+    return vectors.mapInArrow(quantise, _CODED)
 
 
-def _search_tile(
-    queries: pa.Table, corpus: pa.Table, k: int
-) -> Iterator[tuple[int, list[Neighbour]]]:
-    if not len(queries) or not len(corpus):
-        return
-    all_query_ids, all_queries = _matrix(queries)
-    ids, vectors = _matrix(corpus)
-    # No bound separates equal vectors, but only k of them can win, besides the query's own row.
-    contenders = _first_copies(ids, vectors, k + 1)
-    ids, vectors = ids[contenders], vectors[contenders]
-    quantised = QuantisedVectors.of(vectors)
-    step = max(_PRODUCTS_AT_ONCE // len(ids), 1)
-    kth = max(len(ids) - k, 0)
-    for first in range(0, len(all_queries), step):
-        query_ids, strip = all_query_ids[first : first + step], all_queries[first : first + step]
-        lower, upper = QuantisedVectors.of(strip).product_bounds(quantised)
-        is_own = query_ids[:, None] == ids
+def _shortlist(k: int, queries: pa.Table, corpus: pa.Table) -> Columns:
+    """Per query: the tile's ``k`` best lower bounds, and the vectors whose upper bounds reach them.
+
+    Among near copies nearly all would, so only the likeliest are listed. ``unlisted_upper`` is the
+    best upper bound of the others; if that survives, the query is set against the whole block.
+    """
+    ids, quantised = corpus["vec_id"].to_numpy(), QuantisedVectors.from_rows(corpus)
+    n_listed, kth = _LISTED_PER_NEIGHBOUR * k, max(len(ids) - k, 0)
+    step = max(_NUMBERS_AT_ONCE // max(quantised.codes.shape), 1)
+    found = {name: [] for name in ("lowers", "vec_ids", "uppers", "unlisted_upper")}
+    for strip in (queries.slice(first, step) for first in range(0, len(queries), step)):
+        lower, upper = QuantisedVectors.from_rows(strip).product_bounds(quantised)
+        is_own = strip["vec_id"].to_numpy()[:, None] == ids
         lower[is_own] = -np.inf
-        floors = np.partition(lower, kth, axis=1)[:, kth, None]
-        is_out = (upper < floors) | is_own
-        for query_id, query, excluded in zip(query_ids.tolist(), strip, is_out, strict=True):
-            survivors = np.flatnonzero(~excluded)
+        best_lowers = np.partition(lower, kth, axis=1)[:, kth:].copy()
+        found["lowers"] += list(best_lowers)
+        for uppers, survives in zip(upper, (upper >= best_lowers[:, :1]) & ~is_own, strict=True):
+            ranked = np.flatnonzero(survives)[np.argsort(-uppers[survives])]
+            found["vec_ids"].append(ids[ranked[:n_listed]])
+            found["uppers"].append(uppers[ranked[:n_listed]])
+            found["unlisted_upper"].append(next(iter(uppers[ranked[n_listed:]]), None))
+    place = {name: queries[name].to_numpy() for name in ("tile_column", "dimensions")}
+    return {"query_id": queries["vec_id"].to_numpy(), **place, **found}
+
+
+def _survivors(shortlists: DataFrame, k: int) -> DataFrame:
+    """Per query and tile, the ``vec_ids`` that must be recomputed; null stands for all."""
+    by_lower = Window.partitionBy("query_id").orderBy(F.desc("floor"))
+    floors = (
+        shortlists.selectExpr("query_id", "explode(lowers) AS floor")
+        .withColumn("place", F.row_number().over(by_lower))
+        .where(F.col("place") == k)
+    )
+    return (
+        shortlists.join(growing(floors), "query_id", "left")
+        .fillna(-np.inf, "floor")
+        .selectExpr(
+            "query_id",
+            "tile_column",
+            "dimensions",
+            """IF(unlisted_upper >= floor, NULL, filter(vec_ids, (_, n) -> uppers[n] >= floor))
+                AS vec_ids""",
+        )
+        .where("vec_ids IS NULL OR size(vec_ids) > 0")
+    )
+
+
+def _fetch(corpus: DataFrame, survivors: DataFrame, grid: TileGrid) -> DataFrame:
+    """The original vectors that each tile needs, once however many of its queries do."""
+    dimensions = F.size("embedding").alias("dimensions")
+    members = corpus.select("vec_id", grid.column_of("vec_id"), dimensions)
+    whole_blocks = survivors.where("vec_ids IS NULL").select(*TILE).distinct()
+    wanted = survivors.selectExpr(*TILE, "explode(vec_ids) AS vec_id").unionByName(
+        whole_blocks.join(growing(members), ["tile_column", "dimensions"])
+    )
+    return wanted.distinct().join(growing(corpus), "vec_id")
+
+
+def _recompute(k: int, queries: pa.Table, corpus: pa.Table) -> Columns:
+    ids, vectors = corpus["vec_id"].to_numpy(), as_matrix(corpus["embedding"])
+    by_id, step = np.argsort(ids), max(_NUMBERS_AT_ONCE // vectors.shape[1], 1)
+
+    def scored(query: np.ndarray, wanted: np.ndarray | None) -> Iterator[Neighbour]:
+        rows = by_id if wanted is None else by_id[np.searchsorted(ids, wanted, sorter=by_id)]
+        for part in np.split(rows, range(step, len(rows), step)):
             # Summing from left to right gives equal vectors equal scores in every tile.
-            scores = np.cumsum(vectors[survivors] * query, axis=1)[:, -1]
-            found = zip((-scores).tolist(), ids[survivors].tolist(), strict=True)
-            yield query_id, heapq.nsmallest(k, found)
+            scores = np.cumsum(vectors[part] * query.astype(np.float64), axis=1)[:, -1]
+            yield from zip((-scores).tolist(), ids[part].tolist(), strict=True)
+
+    asked = map(scored, as_matrix(queries["embedding"]), queries["vec_ids"].to_numpy())
+    best = (heapq.nsmallest(k, found) for found in asked)
+    return _as_lists(list(zip(queries["query_id"].to_pylist(), best, strict=True)))
 
 
 def _merge_lists(
-    batches: Iterator[pa.RecordBatch], k: int
-) -> Iterator[tuple[int, list[Neighbour]]]:
+    k: int, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """Stream the lists of each query, which arrive together, through a heap of ``k`` entries."""
+
+    def neighbours(rows: Iterator[dict]) -> Iterator[Neighbour]:
+        for row in rows:
+            yield from zip((-score for score in row["scores"]), row["vec_ids"], strict=True)
+
     lists = (row for batch in batches for row in batch.to_pylist())
-    for query_id, rows in itertools.groupby(lists, itemgetter("query_id")):
-        found = (
-            (-score, vec_id)
-            for row in rows
-            for score, vec_id in zip(row["scores"], row["vec_ids"], strict=True)
-        )
-        yield query_id, heapq.nsmallest(k, found)
+    by_query = itertools.groupby(lists, itemgetter("query_id"))
+    merged = ((query_id, heapq.nsmallest(k, neighbours(rows))) for query_id, rows in by_query)
+    while found := list(itertools.islice(merged, _LISTS_PER_BATCH)):
+        yield record_batch(_as_lists(found), schema)
 
 
-def _to_batch(lists: list[tuple[int, list[Neighbour]]], schema: pa.Schema) -> pa.RecordBatch:
-    columns = {
+def _as_lists(lists: list[tuple[int, list[Neighbour]]]) -> Columns:
+    return {
         "query_id": [query_id for query_id, _ in lists],
         "vec_ids": [[vec_id for _, vec_id in found] for _, found in lists],
         "scores": [[-negated for negated, _ in found] for _, found in lists],
     }
-    return record_batch(columns, schema)

@@ -4,11 +4,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from forgone.llm import queries
+from forgone.llm import neighbours, queries
 from forgone.llm.neighbours import QuantisedVectors, nearest_neighbours
 from forgone.llm.plain_sql import NEAREST_NEIGHBOURS_SQL
+from forgone.session import checkpoint
 from tests.llm.corpus import assert_matches_sql
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, shuffled_columns
 
 
 def embeddings(spark, ids, vectors):
@@ -16,6 +17,15 @@ def embeddings(spark, ids, vectors):
     return spark.createDataFrame(pa.table(table))
 
 
+def plain_neighbours(vectors: np.ndarray, query_every: int, k: int) -> list[tuple]:
+    expected = []
+    for query in range(0, len(vectors), query_every):
+        scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1].tolist()
+        best = sorted(set(range(len(vectors))) - {query}, key=lambda n: (-scores[n], n))[:k]
+        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
+    return expected
+
+
 @pytest.mark.parametrize("n_dimensions", [1, 64, 2000])
 def test_the_bounds_hold_and_are_tight(n_dimensions):
     chance = np.random.default_rng(0)
@@ -33,15 +43,37 @@ def test_many_small_tiles_lose_no_neighbour_among_ties_and_near_ties(spark, like
     vectors[1::6] = vectors[1] + chance.normal(size=(100, 16)) * 1e-5
     vectors = vectors.astype(np.float32)
     corpus = embeddings(spark, range(600), vectors)
-    found = nearest_neighbours(corpus.where("vec_id % 7 = 0"), corpus, 10, 30, 50)
+    found = nearest_neighbours(corpus.where("vec_id % 7 = 0"), corpus, 10, 20_000, 3000)
     assert not any(join in physical_plan(found) for join in ("Cartesian", "Broadcast"))
 
-    expected = []
-    for query in range(0, 600, 7):
-        scores = np.cumsum(vectors.astype(float) * vectors[query], axis=1)[:, -1].tolist()
-        best = sorted(set(range(600)) - {query}, key=lambda n: (-scores[n], n))[:10]
-        expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, 1)]
-    assert sorted(rows(found)) == expected
+    assert sorted(rows(found)) == plain_neighbours(vectors, 7, 10)
+
+
+def test_a_crowd_of_near_copies_that_overflows_the_shortlists_is_searched_whole(spark):
+    chance = np.random.default_rng(2)
+    vectors = chance.normal(size=(900, 8)).astype(np.float32)
+    vectors[::2] = 2 * vectors[0] + chance.normal(size=(450, 8)) * 1e-4
+    corpus = embeddings(spark, range(900), vectors)
+    found = nearest_neighbours(corpus.where("vec_id % 25 = 0"), corpus, k=2)
+    assert sorted(rows(found)) == plain_neighbours(vectors, 25, 2)
+
+
+def test_tiles_get_only_codes_and_floats_are_fetched_for_survivors(spark, monkeypatch):
+    passes, apply_in_tiles = [], neighbours.apply_in_tiles
+
+    def recording(tile_queries, tile_corpus, *rest):
+        passes.append((tile_corpus, apply_in_tiles(tile_queries, tile_corpus, *rest)))
+        return passes[-1][1]
+
+    monkeypatch.setattr(neighbours, "apply_in_tiles", recording)
+    vectors = np.random.default_rng(3).normal(size=(500, 1024)).astype(np.float32)
+    corpus = checkpoint(embeddings(spark, range(500), vectors))
+    found = nearest_neighbours(corpus.where("vec_id % 50 = 0"), corpus, 3, 4000, 100_000)
+    assert sorted(rows(found)) == plain_neighbours(vectors, 50, 3)
+    (codes, products), (floats, _) = passes
+    assert set().union(*shuffled_columns(products)) & {"codes", "embedding"} == {"codes"}
+    assert codes.count() == 4 * 500
+    assert floats.count() < 500 / 4
 
 
 def test_repeated_and_null_ids_and_other_lengths(spark):
