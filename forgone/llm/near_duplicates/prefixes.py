@@ -16,15 +16,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgone.llm.execution import (
-    Columns,
-    arrow_schema,
-    record_batch,
-    ship_package,
-    text_bytes,
-    whole_text,
-)
+from forgone.llm.execution import Columns, arrow_schema, record_batch, text_bytes, whole_text
 from forgone.llm.words import Words, hash_ranges, hash_strings, offsets_of
+from forgone.sources.task_files import ship_package
 
 _COUNTS = "block INT, shard INT, cells ARRAY<INT>, counts ARRAY<INT>"
 _SETS = (

@@ -21,7 +21,6 @@ from forgone.llm.execution import (
     arrow_schema,
     bounded_runs,
     record_batch,
-    ship_package,
     text_bytes,
     text_slices,
     whole_text,
@@ -30,7 +29,7 @@ from forgone.llm.token_files.shard import DOCUMENT, ShardReader, ShardWriter
 from forgone.llm.words import byte_strings, offsets_of
 from forgone.session import checkpoint
 from forgone.sources.folder import Folder
-from forgone.sources.task_files import create_file, open_file
+from forgone.sources.task_files import create_file, open_file, ship_package
 
 _SHARDS = """file STRING, first_doc_id BIGINT, last_doc_id BIGINT, n_documents BIGINT,
     n_tokens BIGINT, n_bytes BIGINT, ids_crc32 BIGINT"""

@@ -10,7 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgone.llm.execution import Columns, arrow_schema, record_batch, ship_package
+from forgone.llm.execution import Columns, arrow_schema, record_batch
+from forgone.sources.task_files import ship_package
 
 TILE = ("tile_row", "tile_column", "dimensions")
 
@@ -73,7 +74,7 @@ def apply_in_tiles(
     return next(sides).cogroup(next(sides)).applyInArrow(computed, schema)
 
 
-def as_matrix(vectors: pa.ChunkedArray, kind: type) -> np.ndarray:
+def as_matrix(vectors: pa.ChunkedArray, kind: type | None = None) -> np.ndarray:
     """Vectors of one length as the rows of a matrix."""
-    values = vectors.combine_chunks().flatten().to_numpy()
-    return values.astype(kind, copy=False).reshape(len(vectors), len(values) // len(vectors))
+    values = np.asarray(vectors.combine_chunks().flatten().to_numpy(), kind)
+    return values.reshape(len(vectors), len(values) // len(vectors))
