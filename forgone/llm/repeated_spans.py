@@ -27,38 +27,24 @@ _SENTENCE_END = "[.!?…؟।。！？][\"'”’»)\\]]*$"
 
 @dataclass(frozen=True)
 class SpanRule:
-    """What a span is. One starts at every sentence.
+    """What a span is: ``n_sentences`` consecutive sentences. One starts at every sentence.
 
-    It takes ``n_sentences`` sentences, and more until it has ``min_words`` words, because a few
-    short sentences repeat by chance. A sentence ends at its punctuation or with its line.
-    Wherever ``max_sentence_words`` words pass without an end, the one with the lowest hash ends
-    a sentence too. That choice depends on those words alone, so a passage is cut alike in all
-    its copies, even one without punctuation or pasted into the middle of a sentence.
+    A sentence ends at its punctuation or with its line. Where runs of short sentences repeat by
+    chance, as in dialogue, ``min_words`` makes a span take further sentences until it is that long.
     """
 
     n_sentences: int = 3
-    min_words: int = 27
-    max_sentence_words: int = 12
+    min_words: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.n_sentences, self.min_words, self.max_sentence_words) < 1:
+        if min(self.n_sentences, self.min_words) < 1:
             raise ValueError("A span needs a sentence, and a sentence needs a word")
 
-    @property
-    def sure_words(self) -> int:
-        """From this many words on (51 by default), a copied passage always shares a span.
-
-        The text around a copy can only move the sentence ends among its first and last
-        ``max_sentence_words`` words, and what lies between those must hold a whole span.
-        """
-        for_sentences = (self.n_sentences - 1) * self.max_sentence_words + 1
-        return 2 * self.max_sentence_words + max(self.min_words, for_sentences)
-
     def spans(self, texts: pa.Array, doc_ids: pa.Array, versions: pa.Array) -> Columns:
         """Every span of ``texts``, with a 96-bit hash of its words, whatever space parts them."""
         words = Words.of(texts)
         hashes, other_hashes = (hash_strings(words.vocabulary, n)[words.codes] for n in (0, 1))
-        stops = np.flatnonzero(self._ends_sentence(words, hashes)) + 1
+        stops = np.flatnonzero(_ends_sentence(words)) + 1
         starts = np.concatenate([[0], stops])[:-1]
         last = np.maximum(
             np.arange(len(stops)) + self.n_sentences - 1,
@@ -76,19 +62,14 @@ class SpanRule:
             "length": char_ends - char_starts,
         }
 
-    def _ends_sentence(self, words: Words, hashes: np.ndarray) -> np.ndarray:
-        is_final = pc.match_substring_regex(words.vocabulary, _SENTENCE_END)
-        is_end = is_final.to_numpy(zero_copy_only=False)[words.codes]
-        line_starts = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
-        firsts = np.concatenate([line_starts, words.offsets])
-        is_end[firsts[firsts > 0] - 1] = True
-        if len(hashes) >= self.max_sentence_words:
-            order = np.where(is_end, 0, hashes)
-            windows = np.lib.stride_tricks.sliding_window_view(order, self.max_sentence_words).T
-            lowest = np.minimum.reduce(windows)
-            for shift, shifted in enumerate(windows):
-                is_end[shift : shift + len(lowest)] |= shifted == lowest
-        return is_end
+
+def _ends_sentence(words: Words) -> np.ndarray:
+    is_final = pc.match_substring_regex(words.vocabulary, _SENTENCE_END)
+    is_end = is_final.to_numpy(zero_copy_only=False)[words.codes]
+    line_starts = np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n")))
+    firsts = np.concatenate([line_starts, words.offsets])
+    is_end[firsts[firsts > 0] - 1] = True
+    return is_end
 
 
 def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataFrame:
@@ -96,7 +77,8 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 
     The first occurrence of a span is the earliest one in the document with the lowest ``doc_id``;
     later ones go, in that document too. Adds ``clean_text``, and ``removed``: the ranges of
-    ``text`` that went, in code points, end exclusive.
+    ``text`` that went, in code points, end exclusive. Only whole sentences go, so a passage that is
+    pasted into the middle of a sentence leaves its first and last words behind.
 
     A null or empty text, or one shorter than a span, loses nothing; null comes back as empty.
     A null ``doc_id`` sorts first. Rows with the same id and text count as one document and get
@@ -105,7 +87,7 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     doc_id, version = F.col("doc_id").cast("long"), F.hash("text")
     spans = flat_map_texts(docs, rule.spans, _SPANS, doc_id, version.alias("version"))
     with releasing_shuffles(docs.sparkSession):
-        repeats = checkpoint(_later_occurrences(spans))
+        repeats = checkpoint(_later_occurrences(checkpoint(spans)))
 
     id_name, version_name, ranges = names = [unused_name(docs, name) for name in repeats.columns]
     is_same = doc_id.eqNullSafe(F.col(id_name)) & (version == F.col(version_name))

@@ -1,80 +1,105 @@
 """Span removal against a sequential version, and on planted passages."""
 
 import random
-from collections import defaultdict
+import re
 
-import pyarrow as pa
 import pytest
 
+from forgone.llm import queries, repeated_spans
+from forgone.llm.execution import releasing_shuffles
 from forgone.llm.repeated_spans import SpanRule, remove_repeated_spans
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, words_of
+from forgone.llm.tables import read_documents
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words_of
 from tests.support import rows
 
 
-def without_repeats(corpus: list[list[str]], rule: SpanRule) -> list[str]:
-    """One pass over documents given as lists of sentences, remembering every span."""
+def sentences_of(text: str) -> list[tuple[int, int]]:
+    """Where each sentence starts and ends."""
+    sentences, start, words = [], None, list(re.finditer(r"[^\x20\x09-\x0d]+", text))
+    for word, following in zip(words, [*words[1:], None], strict=False):
+        start = word.start() if start is None else start
+        ends_line = following is None or "\n" in text[word.end() : following.start()]
+        if ends_line or word[0].rstrip("\"'”’»)]").endswith(tuple(".!?…؟।。！？")):
+            sentences.append((start, word.end()))
+            start = None
+    return sentences
+
+
+def plain_removals(texts: list[str], rule: SpanRule) -> list[list[tuple[int, int]]]:
+    """One pass over the texts that remembers every span: the ranges that go from each."""
     seen, results = set(), []
-    for sentences in corpus:
-        gone = set()
-        for start in range(len(sentences)):
-            for stop in range(start + rule.n_sentences, len(sentences) + 1):
-                span = tuple(" ".join(sentences[start:stop]).split())
+    for text in texts:
+        sentences, gone, ranges = sentences_of(text), set(), []
+        for first in range(len(sentences)):
+            for last in range(first + rule.n_sentences - 1, len(sentences)):
+                span = tuple(words_of(text[sentences[first][0] : sentences[last][1]]))
                 if len(span) >= rule.min_words:
-                    gone.update(range(start, stop) if span in seen else ())
+                    gone.update(range(first, last + 1) if span in seen else ())
                     seen.add(span)
                     break
-        results.append(" ".join(s for n, s in enumerate(sentences) if n not in gone))
+        for n in sorted(gone):
+            ranges.append((ranges.pop()[0] if n - 1 in gone else sentences[n][0], sentences[n][1]))
+        results.append(ranges)
     return results
 
 
-def test_removal_equals_a_sequential_pass(spark, like_a_cluster):
-    chance = random.Random(0)
-    pool = [prose(n, 1 + n % 4).replace("a", "ä") for n in range(7)]
-    corpus = [chance.choices(pool, k=chance.randint(0, 14)) for _ in range(80)]
-    rule = SpanRule(n_sentences=3, min_words=7)
-    cleaned = remove_repeated_spans(documents(spark, map(" ".join, corpus)), rule)
-    assert by_id(cleaned, "clean_text") == without_repeats(corpus, rule)
-
-
-def test_a_passage_goes_wherever_it_is_pasted_and_other_texts_stay(spark):
-    unpunctuated = prose("b", 51).replace(".", "")
-    passages = [" ".join(prose("a", 60).split()[4:55]), unpunctuated]
-    hosts = [prose(n, 100).split() for n in range(40)]
-    pasted = [" ".join([*w[: 2 * n], passages[n % 2], *w[2 * n :]]) for n, w in enumerate(hosts)]
-    others = [f"{prose(n, 100)}\nYes. No. Maybe. Thanks." for n in range(40, 60)]
-    result = sorted(remove_repeated_spans(documents(spark, [*pasted, *others])).collect())
-    for row in [*result[:2], *result[40:]]:
-        assert (row.clean_text, row.removed) == (row.text, [])
-    for row in result[2:40]:
-        [(start, end)] = row.removed
-        assert row.text[start:end] in passages[row.doc_id % 2]
-        assert words_of(row.clean_text) == words_of(f"{row.text[:start]} {row.text[end:]}")
-
-
-@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(2, 9, 3), SpanRule(4, 1, 2)])
-@pytest.mark.parametrize("stop_share", [0, 0.05, 0.3])
-def test_copies_of_a_long_enough_passage_always_share_a_span(rule, stop_share):
-    chance = random.Random(0)
-
-    def words(count: int) -> list[str]:
-        return [f"w{chance.random()}" + "." * (chance.random() < stop_share) for _ in range(count)]
-
-    def pasted(passage: list[str]) -> str:
-        return " ".join([*words(chance.randint(0, 20)), *passage, *words(chance.randint(0, 20))])
+def words_outside(text: str, ranges: list[tuple[int, int]]) -> list[str]:
+    for start, end in reversed(ranges):
+        text = f"{text[:start]} {text[end:]}"
+    return words_of(text)
 
-    passages = [words(rule.sure_words) for _ in range(1000)]
-    texts = pa.array([pasted(passage) for passage in passages for _ in range(2)])
-    ids = pa.array(range(len(texts)))
-    spans, digests = rule.spans(texts, ids, ids), defaultdict(set)
-    for doc_id, digest in zip(spans["doc_id"].to_pylist(), spans["digest"], strict=True):
-        digests[doc_id].add(digest)
-    assert all(digests[n] & digests[n + 1] for n in range(0, len(texts), 2))
 
-
-def test_by_default_no_passage_of_over_fifty_words_escapes():
-    assert SpanRule().sure_words == 51
-    with pytest.raises(ValueError, match="needs a word"):
-        SpanRule(max_sentence_words=0)
+@pytest.mark.parametrize("rule", [SpanRule(), SpanRule(n_sentences=2, min_words=7)])
+def test_removal_equals_a_sequential_pass(spark, like_a_cluster, rule):
+    chance = random.Random(0)
+    pool = [prose(n, 1 + n % 4).replace("a", "ä") for n in range(6)]
+    pool.append(prose(6, 70).replace(".", "") + "?”")
+    texts = [" ".join(chance.choices(pool, k=chance.randint(0, 14))) for _ in range(80)]
+    cleaned = sorted(remove_repeated_spans(documents(spark, texts), rule).collect())
+    assert [row.removed for row in cleaned] == plain_removals(texts, rule)
+    assert all(row.clean_text == " ".join(words_outside(row.text, row.removed)) for row in cleaned)
+
+
+def test_a_whole_corpus_equals_a_sequential_pass(spark, sample_dir):
+    table = sorted(stored(sample_dir, "documents"), key=lambda doc: doc["doc_id"])
+    texts = [doc["text"] for doc in table]
+    expected = plain_removals(texts, SpanRule())
+    assert by_id(remove_repeated_spans(read_documents(spark, sample_dir)), "removed") == expected
+    cleaned = by_id(queries.repeated_passages(spark, sample_dir), "text")
+    assert list(map(words_of, cleaned)) == list(map(words_outside, texts, expected))
+
+
+def test_only_runs_of_whole_sentences_go(spark):
+    short_run, long_sentence = "Yes. It is. No way. So be it.", prose(1, 60).replace(".", "") + "."
+    texts = {
+        f"{short_run} {long_sentence} The end": None,
+        short_run: "",
+        f"Alone. {long_sentence} Again.": None,
+        f"Pasted into {short_run} the middle.": "Pasted into Yes. the middle.",
+    }
+    cleaned = by_id(remove_repeated_spans(documents(spark, texts)), "clean_text")
+    assert cleaned == [text if result is None else result for text, result in texts.items()]
+
+
+def test_each_text_is_split_into_spans_once(spark, monkeypatch):
+    n_texts, flat_map_texts = spark.sparkContext.accumulator(0), repeated_spans.flat_map_texts
+
+    def counting(docs, compute, *rest):
+        return flat_map_texts(docs, lambda *a: n_texts.add(len(a[0])) or compute(*a), *rest)
+
+    monkeypatch.setattr(repeated_spans, "flat_map_texts", counting)
+    remove_repeated_spans(documents(spark, [prose(n % 3, 40) for n in range(9)])).collect()
+    assert n_texts.value == 9
+
+
+def test_overlapping_users_leave_the_cleanup_of_shuffles_as_it_was(spark):
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, earlier = spark.conf.get(setting), releasing_shuffles(spark)
+    earlier.__enter__()
+    with releasing_shuffles(spark):
+        earlier.__exit__(None, None, None)
+        assert spark.conf.get(setting) == "true"
+    assert spark.conf.get(setting) == before
 
 
 def test_a_repeat_within_a_document_goes_and_lines_stay_apart(spark):
