@@ -1,7 +1,7 @@
 """The spans that are certainly personal data, and the many more that might be.
 
-Every pattern runs in time linear in the text: it is bounded in length, or starts only where a run
-of its characters does.
+Every pattern runs in time linear in the text: it is bounded in length, starts only where a run of
+its characters does, or takes that whole run. Secrets can therefore be of any length.
 """
 
 import re
@@ -46,6 +46,7 @@ _STREET = r"(?:Street|St|Avenue|Ave|Road|Rd|Lane|Ln|Drive|Boulevard|Blvd|Way|Cou
 _TITLE = r"(?:(?:Mr|Mrs|Ms|Dr|Prof|Mme|Sra?)\.?|Herr|Frau|Dear|[Nn]ame(?::| is)) "
 _PROPER = r"[A-ZÀ-Þ][a-zß-ÿ]{1,20}"
 _TWO_DIGITS = "[0-9]{2}"
+_MIXED = "[0-9][A-Za-z]|[A-Za-z][0-9]"
 
 _GENERATORS = [
     _Generator(kind, needs, re.compile(pattern))
@@ -70,8 +71,9 @@ _GENERATORS = [
         ("address", "[0-9] [A-ZÀ-Þ]", rf"\b\d{{1,5}} (?:{_PROPER} ){{1,3}}{_STREET}\b"),
         ("name", _TITLE, rf"\b{_TITLE}(?P<value>{_PROPER}(?:[ -]{_PROPER})?)\b"),
         ("name", _TITLE, rf"\b{_TITLE}(?P<value>{_PROPER})\b"),
-        ("secret", "[=:]", r"""[=:] ?["']?(?P<value>[^\s"',;]{5,199}[^\s"',;.])"""),
-        ("secret", "[A-Z]{16}|[0-9][A-Za-z]|[A-Za-z][0-9]", r"(?a)(?<![\w-])[\w-]{20,200}\b"),
+        ("secret", "[=:]", r"""[=:] ?["']?(?P<value>[^\s"',;]{5,}[^\s"',;.])"""),
+        ("secret", "[A-Z]{16}|" + _MIXED, r"(?a)(?<![\w-])[\w-]{20,}\b"),
+        ("secret", _MIXED, r"(?a)(?<![\w+/-])[A-Za-z0-9+/]{40,}+={0,2}+(?![\w-])"),
     )
 ]
 

@@ -12,7 +12,6 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from forgone.llm.execution import arrow_schema, whole_text
 from forgone.llm.learning import bounded_sample
@@ -20,8 +19,6 @@ from forgone.llm.pii.candidates import Span, digits_of, passes_luhn
 from forgone.llm.pii.detector import SPANS
 from forgone.llm.pii.features import passes_mod_97
 
-_PASSAGE_CHARS = 120
-
 
 class _Family(NamedTuple):
     """Values of one ``kind``, or harmless ones if it is None, and the words that lead up to them.
@@ -44,6 +41,7 @@ _ALPHABETS = {
     "x": "0123456789abcdef",
     "b": string.ascii_uppercase + "234567",
     "a": string.ascii_letters + string.digits,
+    "s": string.ascii_letters + string.digits + "+/",
 }
 _WORDS = {
     "tld": ["com", "org", "net", "de", "fr", "es", "edu", "io"],
@@ -59,7 +57,8 @@ _DATES = "{year}-{mm}-{day}|{day}.{mm}.{year}|{mm}/{day}/{year}|{day} {month} {y
 _DATES += "|{month} {day}, {year}"
 _BARE_NUMBERS = "{n1}{d6}|{n1}{d8}|{n1}{d9}|{n1}{d11}|{n1}{d13}|{n1}{d15}"
 _PHONE_CUES = "Phone: |Tel. |call |call me at |mobile |fax |Telefon |teléfono |téléphone : "
-_HASHES = "{x24}|{x32}|{x40}|{x64}"
+_HASHES = "{x24}|{x32}|{x40}|{x64}|{x128}"
+_LONG_KEYS = "{a48}|{a90}|{a400}|{s43}=|{s86}==|{s344}"
 
 _FAMILIES = [
     _Family(*family)
@@ -115,9 +114,10 @@ _FAMILIES = [
         ("name", "{u1}{l5} {u1}{l7}|{u1}{l3} {u1}{l4}", "Dear |my name is |Name: "),
         (None, "{noun}", "Dear |Name: |its name is "),
         ("secret", "AKIA{b16}|ghp_{a36}|sk-{a32}|xoxb-{d11}-{a24}|AIza{a35}", "|||key |token: "),
+        ("secret", _LONG_KEYS, '||||key |Bearer |token = "|secret: '),
         (
             "secret",
-            _HASHES + "|{x18}|{a10}|{a24}|{l6}{d1}|{u1}{l5}{d2}!",
+            _HASHES + "|{x300}|eyJ{a33}.eyJ{a120}.{a43}|{x18}|{a10}|{a24}|{l6}{d1}|{u1}{l5}{d2}!",
             'password=|password: |pwd=|token = "|api_key="|secret: |Passwort: |SECRET_KEY=',
         ),
         (None, _HASHES + "|{x8}-{x4}-{x4}-{x4}-{x12}", '||commit |sha: |checksum=|uuid = "|id='),
@@ -127,17 +127,24 @@ _FAMILIES = [
             'note: |{l5}: |mode=|{l4} = "|https:|type=',
         ),
         (None, "{u20}|{u24}|{l22}|{u1}{l21}|{u9}_{u12}|{l8}-{l6}-{l5}-{year}|{l9}_{l9}{d1}", "|"),
+        (None, "{l60}|{l300}|{u90}|{l9}/{l8}/{year}/{mm}/{l12}/{u1}{l9}{d1}", "|"),
     )
 ]
 
 
-def planted_examples(docs: DataFrame, n_examples: int = 6000, seed: int = 0) -> DataFrame:
+def planted_examples(
+    docs: DataFrame, n_examples: int = 6000, seed: int = 0, passage_chars: int = 120
+) -> DataFrame:
     """``n_examples`` rows of ``text`` and ``spans`` to train a :class:`PiiDetector` on.
 
     The passages come from as many documents, drawn by a hash; a smaller corpus is reused, and an
-    empty one gives bare values. Words that might themselves be personal data are left out.
+    empty one gives bare values. Each has ``passage_chars`` characters, from any place in its text
+    with equal chance. Words that might themselves be personal data are left out.
     """
-    passages = docs.select(F.substring(whole_text(), 1, _PASSAGE_CHARS).alias("text"))
+    n_places = f"greatest(length(text) - {passage_chars:d}, 0) + 1"
+    start = f"int(pmod(xxhash64(text, {seed:d}), {n_places})) + 1"
+    texts = docs.select(whole_text().alias("text"))
+    passages = texts.selectExpr(f"substring(text, {start}, {passage_chars:d}) AS text")
     drawn = bounded_sample(passages, "text", n_examples).collect()
     carriers = [[w for w in text.split() if not re.search(r"[\d@=:]", w)] for (text,) in drawn]
     carriers = carriers or [[]]

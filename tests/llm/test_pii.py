@@ -4,7 +4,9 @@ Every name, number, address and credential here is made up for the tests.
 """
 
 import hashlib
+import random
 import re
+import string
 import time
 
 import numpy as np
@@ -27,6 +29,7 @@ _PLAIN_PATTERNS = {
 }
 _FRAGMENTS = [*"@.-_+ ()a0é٣", "a@b.c", "1.2.", "255", "256", "0000", "+1 555"]
 _FRAGMENTS.append("4111 1111 1111 1111")
+_UNITS = [*"a1=.-", "a@", "1.", "1 ", "a.", "+1", "a:", "a at ", "@a.b ", "=.", "a1/", "a1+"]
 
 
 def plain_spans(text: str) -> list[tuple]:
@@ -63,7 +66,7 @@ def test_certain_spans_equal_the_plain_patterns(text):
     assert certain_spans(pa.array([text])) == [plain_spans(text)]
 
 
-@pytest.mark.parametrize("unit", ["a", "1", "a@", "1.", "1 ", "a.", "+1", "a:", "a at ", "@a.b "])
+@pytest.mark.parametrize("unit", _UNITS)
 def test_long_repetitive_texts_take_linear_time(unit):
     texts = pa.array([unit * 100_000 + "@ 1.2 at a.b ="])
     start = time.process_time()
@@ -105,6 +108,27 @@ def test_format_and_context_decide(spark, detector):
     assert by_id(detector.redact(docs), "redacted_text") == [*redactions.values(), *harmless, ""]
 
 
+@pytest.mark.parametrize("size", [300, 5000])
+def test_long_secrets_are_redacted_whole(spark, detector, size):
+    chance, alphabet = random.Random(size), string.ascii_letters + string.digits
+    key, encoded = ("".join(chance.choices(chars, k=size)) for chars in (alphabet, alphabet + "+/"))
+    texts = [f'token = "{key}" then', f"use {key} then", f"use {encoded}== then"]
+    expected = ['token = "[SECRET]" then', "use [SECRET] then", "use [SECRET] then"]
+    assert by_id(detector.redact(documents(spark, texts)), "redacted_text") == expected
+
+
+def test_training_passages_come_from_anywhere_in_a_text(spark):
+    texts = [f"{'early ' * 100}{'late ' * 120}{prose(n, 3)}" for n in range(60)]
+    examples = planted_examples(documents(spark, texts), 60).collect()
+    assert all(any(word in row.text for row in examples) for word in ("early", "late"))
+
+
+def test_rows_with_repeated_and_null_ids_are_redacted_one_by_one(spark, detector):
+    docs = documents(spark, ["a@b.example", "a@b.example", "plain", "10.0.0.7"], [1, 1, 1, None])
+    found = sorted(row.redacted_text for row in detector.redact(docs).collect())
+    assert found == ["[EMAIL]", "[EMAIL]", "[IP]", "plain"]
+
+
 def test_new_examples_are_found_precisely(carriers, detector):
     examples = planted_examples(carriers, 1500, seed=1).withColumnRenamed("spans", "truth")
     results = detector.redact(examples).collect()
