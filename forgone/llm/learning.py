@@ -75,3 +75,8 @@ class Calibration:
     def probabilities(self, values: np.ndarray) -> np.ndarray:
         """The probability of the positive class for each value."""
         return logistic(self.slope * values + self.intercept)
+
+    def log_loss(self, values: np.ndarray, is_positive: np.ndarray) -> float:
+        """The negative log-likelihood of the labels."""
+        margins = self.slope * values + self.intercept
+        return float(np.sum(np.logaddexp(0.0, np.where(is_positive, -margins, margins))))

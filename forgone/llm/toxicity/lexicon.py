@@ -1,6 +1,7 @@
 """The log-odds that a word comes from a toxic document, under Dirichlet priors."""
 
 import string
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -48,17 +49,16 @@ def _count_documents(texts: pa.Array, is_toxic: pa.Array) -> Columns:
 class Lexicon:
     """In how many training documents, and how many toxic ones, each stem and word occurs.
 
-    A stem's prior is ``prior_weight`` imagined documents with the ``toxic_share`` of the whole
-    corpus. A word's prior is as many with the share of its stem, which lets rare and new forms
-    of a word borrow from the others. One document alone is no evidence for a term.
+    A stem's prior is some number of imagined documents, the *prior weight*, with the
+    ``toxic_share`` of the whole corpus. A word's prior is as many with the share of its stem, which
+    lets rare and new forms of a word borrow from the others. One document alone is no evidence.
     """
 
     levels: list[pa.Table]
     toxic_share: float
-    prior_weight: float
 
     @classmethod
-    def fit(cls, examples: DataFrame, prior_weight: float) -> Self:
+    def fit(cls, examples: DataFrame) -> Self:
         """Count a bounded table of ``text`` and ``is_toxic``; the result is no larger than it."""
         schema = "level INT, term STRING, n_all BIGINT, n_toxic BIGINT"
         counts = (
@@ -70,29 +70,31 @@ class Lexicon:
         )
         stems, words = (counts.filter(pc.field("level") == n).combine_chunks() for n in (0, 1))
         n_toxic, n_all = (stems[name].to_numpy().sum() for name in ("n_toxic", "n_all"))
-        return cls([stems, words], (n_toxic + 1) / (n_all + 2), prior_weight)
+        return cls([stems, words], (n_toxic + 1) / (n_all + 2))
 
-    def log_odds(self, words: Words, own_labels: np.ndarray | None = None) -> np.ndarray:
-        """The log-odds of each word relative to the corpus; 0 for a word that says nothing.
+    def log_odds(
+        self, words: Words, prior_weights: Sequence[float], own_labels: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Per prior weight, the log-odds of each word relative to the corpus; 0 if it says nothing.
 
         With ``own_labels``, the texts are training documents, each left out of its own counts.
         """
-        counts = []
+        counts, weights = [], np.array(prior_weights)[:, None]
         for terms, table in zip(_terms(words), self.levels, strict=True):
             places = pc.index_in(terms.dictionary, value_set=table["term"]).take(terms.indices)
             counts.append([table[n].take(places).fill_null(0).to_numpy() for n in _COUNTS])
         if own_labels is None:
-            return self._posterior_log_odds(counts, 0, 0)[words.codes]
-        by_label = np.stack([self._posterior_log_odds(counts, 1, label) for label in (0, 1)])
-        return by_label[own_labels.astype(int)[words.owners], words.codes]
+            return self._posterior(counts, weights, 0, 0)[:, words.codes]
+        by_label = [self._posterior(counts, weights, 1, label) for label in (0, 1)]
+        return np.stack(by_label, axis=1)[:, own_labels.astype(int)[words.owners], words.codes]
 
-    def _posterior_log_odds(self, counts: list, own: int, own_toxic: int) -> np.ndarray:
+    def _posterior(self, counts: list, weights: np.ndarray, own: int, own_toxic: int) -> np.ndarray:
         share = self.toxic_share
         for n_all, n_toxic in counts:
             is_known = n_all - own >= _MIN_DOCUMENTS
             n_all = (n_all - own) * is_known
             n_toxic = np.clip(n_toxic - own_toxic, 0, n_all)
-            share = (n_toxic + self.prior_weight * share) / (n_all + self.prior_weight)
+            share = (n_toxic + weights * share) / (n_all + weights)
         return _logit(share) - _logit(self.toxic_share)
 
 

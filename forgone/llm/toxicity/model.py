@@ -1,11 +1,12 @@
 """Training the toxicity model on labelled documents, and scoring a corpus with it."""
 
+import itertools
 import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from forgone.llm.words import Words, offsets_of
 from forgone.session import checkpoint
 
 _PASSAGES = "toxic_passages ARRAY<STRUCT<start: BIGINT, end: BIGINT, e_value: DOUBLE>>"
-_FINDINGS = "is_toxic BOOLEAN, n_words BIGINT, best_score DOUBLE, evidence DOUBLE"
+_FINDINGS = "draw BIGINT, is_toxic BOOLEAN, n_words BIGINT, values ARRAY<DOUBLE>"
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,9 @@ class ToxicityModel:
     """
 
     lexicon: Lexicon
+    prior_weight: float
     word_cost: float
-    max_e_value: float
+    max_e_value: float = 1.0
     chance: ChanceLevel = ChanceLevel()
     calibration: Calibration = Calibration(0.0, 0.0)
 
@@ -44,28 +46,41 @@ class ToxicityModel:
         labels: DataFrame,
         max_rows: int = 50_000,
         max_bytes: int = 128 * 2**20,
-        prior_weight: float = 5.0,
-        word_cost: float = 1.5,
-        max_e_value: float = 0.001,
+        prior_weights: Sequence[float] = (1.0, 4.0, 16.0),
+        word_costs: Sequence[float] = (0.5, 1.0, 1.5, 2.0, 2.5),
+        max_e_values: Sequence[float] = (0.001, 0.01, 0.05),
     ) -> Self:
         """Learn from the texts of ``docs`` for which ``labels`` has a ``toxic`` of 0 or 1.
 
         The sample has at most ``max_rows`` whole documents and ``max_bytes`` of text, which
         bounds the model. Copies count once, as toxic if any is. Rows with a null id or label are
-        ignored. Without both classes, every text gets the smoothed share of toxic examples.
+        ignored, and rows that share an id share its label. Without both classes, every text gets
+        the smoothed share of toxic examples.
+
+        The settings are chosen among the given ones by the same sample: by the log-loss of its
+        documents, each scored as if it had been left out. No other label has any influence.
         """
         examples = _training_sample(docs, labels, max_rows, max_bytes)
-        model = cls(Lexicon.fit(examples, prior_weight), word_cost, max_e_value)
-        harmless = model._left_out_findings(examples).query("not is_toxic")
-        chance = ChanceLevel.fit(harmless.best_score.to_numpy(), harmless.n_words.to_numpy())
-        model = replace(model, chance=chance)
-
-        found = model._left_out_findings(examples)
-        if found.is_toxic.nunique() < 2:
-            odds = (found.is_toxic.sum() + 1) / (len(harmless) + 2)
-            return replace(model, calibration=Calibration(0.0, math.log(odds)))
-        calibration = Calibration.fit(found.evidence.to_numpy(), found.is_toxic.to_numpy())
-        return replace(model, calibration=calibration)
+        lexicon = Lexicon.fit(examples)
+        models = [cls(lexicon, *pair) for pair in itertools.product(prior_weights, word_costs)]
+        is_toxic, n_words, best_scores = _left_out(examples, models, _best_scores)
+        if len(set(is_toxic)) < 2:
+            odds = (is_toxic.sum() + 1) / ((~is_toxic).sum() + 2)
+            calibration = Calibration(0.0, math.log(odds))
+            return replace(models[0], max_e_value=max_e_values[0], calibration=calibration)
+
+        models = [
+            replace(model, chance=ChanceLevel.fit(scores[~is_toxic], n_words[~is_toxic]))
+            for model, scores in zip(models, best_scores, strict=True)
+        ]
+        strongest = [
+            _compressed(model.chance.surprise(scores, n_words), scores)
+            for model, scores in zip(models, best_scores, strict=True)
+        ]
+        chosen = _best_calibrated(models, strongest, is_toxic)
+        models = [replace(chosen, max_e_value=limit) for limit in max_e_values]
+        is_toxic, _, evidence = _left_out(examples, models, _evidence)
+        return _best_calibrated(models, evidence, is_toxic)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``toxicity``, from 0 to 1, and the ``toxic_passages`` of each whole ``text``.
@@ -76,26 +91,17 @@ class ToxicityModel:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def scan(texts: pa.Array) -> Columns:
-            found = shared.value._scan(texts)
+            found = shared.value.scan(Words.of(texts))
             return {**found, "toxicity": shared.value.calibration.probabilities(found["evidence"])}
 
         return with_text_columns(docs, scan, f"toxicity DOUBLE, {_PASSAGES}")
 
-    def _left_out_findings(self, examples: DataFrame) -> pd.DataFrame:
-        """What the model finds in each training document when it hasn't learned from it."""
-        shared = examples.sparkSession.sparkContext.broadcast(self)
-
-        def scan(texts: pa.Array, is_toxic: pa.Array) -> Columns:
-            own_labels = is_toxic.to_numpy(zero_copy_only=False)
-            return {**shared.value._scan(texts, own_labels), "is_toxic": is_toxic}
-
-        found = flat_map_texts(examples, scan, _FINDINGS, "is_toxic").toArrow().to_pandas()
-        return found.sort_values(list(found.columns))
+    def scan(self, words: Words, own_labels: np.ndarray | None = None) -> Columns:
+        """The ``toxic_passages`` of each text, and as ``evidence`` their summed surprise.
 
-    def _scan(self, texts: pa.Array, own_labels: np.ndarray | None = None) -> Columns:
-        """The passages of each text, and their summed surprise on a compressed scale."""
-        words = Words.of(texts)
-        scores = self.lexicon.log_odds(words, own_labels) - self.word_cost
+        A text without passages has the surprise of its best segment.
+        """
+        scores = self.lexicon.log_odds(words, [self.prior_weight], own_labels)[0] - self.word_cost
         least_surprise = -math.log(self.max_e_value)
         best_scores, evidence, passages = [], [], []
         for first, size in zip(words.offsets[:-1].tolist(), words.sizes.tolist(), strict=True):
@@ -111,13 +117,55 @@ class ToxicityModel:
             passages.append(significant)
             evidence.append(sum(surprise for *_, surprise in significant) or strongest)
         return {
-            "n_words": words.sizes,
-            "best_score": best_scores,
-            "evidence": np.log1p(np.maximum(evidence, 0) * (np.array(best_scores) > 0)),
+            "evidence": _compressed(np.array(evidence), np.array(best_scores)),
             "toxic_passages": _passage_lists(words, passages),
         }
 
 
+Models = Sequence[ToxicityModel]
+
+
+def _compressed(surprises: np.ndarray, best_scores: np.ndarray) -> np.ndarray:
+    return np.log1p(np.maximum(surprises, 0) * (best_scores > 0))
+
+
+def _best_scores(models: Models, words: Words, own_labels: np.ndarray) -> np.ndarray:
+    """The best segment of each text under each of ``models``, which share their lexicon."""
+    weights, of_model = np.unique([model.prior_weight for model in models], return_inverse=True)
+    costs = np.array([[model.word_cost] for model in models])
+    log_odds = models[0].lexicon.log_odds(words, weights, own_labels)
+    texts = np.split(log_odds, words.offsets[1:-1], axis=1)
+    return np.array([best_score(own[of_model] - costs) for own in texts])
+
+
+def _evidence(models: Models, words: Words, own_labels: np.ndarray) -> np.ndarray:
+    return np.column_stack([model.scan(words, own_labels)["evidence"] for model in models])
+
+
+def _left_out(
+    examples: DataFrame, models: Models, measure: Callable[..., np.ndarray]
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The labels and sizes of the examples, and what each model finds in them as if unseen."""
+    shared = examples.sparkSession.sparkContext.broadcast(models)
+
+    def scan(texts: pa.Array, is_toxic: pa.Array, draws: pa.Array) -> Columns:
+        words = Words.of(texts)
+        values = measure(shared.value, words, is_toxic.to_numpy(zero_copy_only=False))
+        return {"draw": draws, "is_toxic": is_toxic, "n_words": words.sizes, "values": list(values)}
+
+    found = flat_map_texts(examples, scan, _FINDINGS, "is_toxic", "draw").toArrow().sort_by("draw")
+    values = found["values"].combine_chunks().flatten().to_numpy().reshape(-1, len(models))
+    return found["is_toxic"].to_numpy(), found["n_words"].to_numpy(), values.T
+
+
+def _best_calibrated(models: Models, values: Sequence, is_toxic: np.ndarray) -> ToxicityModel:
+    """The model whose ``values`` predict the labels best, with their calibration."""
+    curves = [Calibration.fit(own, is_toxic) for own in values]
+    losses = [curve.log_loss(own, is_toxic) for curve, own in zip(curves, values, strict=True)]
+    best = np.argmin(np.round(losses, 6))
+    return replace(models[best], calibration=curves[best])
+
+
 def _passage_lists(words: Words, passages: list[list[tuple[int, int, float]]]) -> pa.Array:
     first, stop, surprise = np.array([p for found in passages for p in found]).reshape(-1, 3).T
     ranges = words.char_ranges(first.astype(int), stop.astype(int))

@@ -1,10 +1,10 @@
 """Maximum-scoring segments of a sequence, and how high they get by chance."""
 
-import math
 from dataclasses import dataclass
 from typing import NamedTuple, Self
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 _DECAYS = np.geomspace(0.1, 10.0, 200)
 
@@ -17,10 +17,10 @@ class _Candidate(NamedTuple):
     lower_before: int
 
 
-def best_score(scores: np.ndarray) -> float:
-    """The highest sum of any run of ``scores``; 0 for the empty run."""
-    sums = np.concatenate([[0.0], np.cumsum(scores)])
-    return float(np.max(sums - np.minimum.accumulate(sums)))
+def best_score(scores: np.ndarray) -> np.ndarray | float:
+    """The highest sum of any run along the last axis of ``scores``; 0 for the empty run."""
+    sums = np.cumsum(scores, axis=-1)
+    return np.max(sums - np.minimum.accumulate(np.minimum(sums, 0), axis=-1), axis=-1, initial=0)
 
 
 def maximal_segments(scores: np.ndarray) -> list[tuple[int, int, float]]:
@@ -69,6 +69,6 @@ class ChanceLevel:
         best = np.argmax(np.log(_DECAYS) + log_rates - _DECAYS * best_scores.mean())
         return cls(float(_DECAYS[best]), float(log_rates[best]))
 
-    def surprise(self, score: float, n_words: int) -> float:
+    def surprise(self, score: ArrayLike, n_words: ArrayLike) -> ArrayLike:
         """The negative logarithm of a segment's E-value."""
-        return self.decay * score - self.log_rate - math.log(max(n_words, 1))
+        return self.decay * score - self.log_rate - np.log(np.maximum(n_words, 1))

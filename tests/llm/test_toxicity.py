@@ -1,6 +1,10 @@
 """Segments against their definition, and the model on held-out documents."""
 
+import math
 import random
+import string
+import zlib
+from collections import Counter
 from pathlib import Path
 
 import numpy as np
@@ -12,8 +16,8 @@ from forgone.llm import queries
 from forgone.llm.learning import Calibration, logistic
 from forgone.llm.toxicity import ToxicityModel
 from forgone.llm.toxicity.segments import ChanceLevel, best_score, maximal_segments
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored
-from tests.support import frame
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words_of, write_corpus
+from tests.support import frame, rows
 
 # Made-up insults.
 INSULTS = ["zorbling", "quaxer", "vilmut"]
@@ -65,7 +69,8 @@ def labelled(spark, n_docs: int):
 
 
 def test_every_passage_is_found_and_length_alone_is_harmless(spark):
-    model = ToxicityModel.fit(*labelled(spark, 300))
+    settings = {"prior_weights": [5], "word_costs": [1.5], "max_e_values": [0.001]}
+    model = ToxicityModel.fit(*labelled(spark, 300), **settings)
     first, second = "Zorbling and quaxer!", "vilmut, é vilmut"
     toxic = f"é {prose('a', 3000)} {first} {prose('b', 3000)} {second} {prose('c', 50)}"
     docs = documents(spark, [toxic, prose("d", 50_000), *ODD_TEXTS]).selectExpr("*", "9 toxicity")
@@ -74,6 +79,69 @@ def test_every_passage_is_found_and_length_alone_is_harmless(spark):
     assert [toxic[start:end] for start, end, _ in found.toxic_passages] == [first, second]
     assert all(0 <= row.toxicity < 0.5 and not row.toxic_passages for row in harmless)
 
+    found, *harmless = by_id(ToxicityModel.fit(*labelled(spark, 300)).score(docs), "toxicity")
+    assert found > 0.9 and max(harmless) < 0.5
+
+
+def terms_of(word: str) -> list[tuple]:
+    bare = word.lower().strip(string.punctuation)
+    return [("stem", bare[:4]), ("word", bare)]
+
+
+def test_the_whole_score_matches_plain_python(spark):
+    docs, labels = labelled(spark, 120)
+    model = ToxicityModel.fit(docs, labels)
+    n_all, n_toxic = Counter(), Counter()
+    for doc_id, text in docs.collect():
+        terms = {term for word in words_of(text) for term in terms_of(word)}
+        n_all.update(terms)
+        n_toxic.update(terms if doc_id % 6 == 0 else ())
+    stems = [term for term, n in n_all.items() if term[0] == "stem" and n > 1]
+    overall = (sum(n_toxic[term] for term in stems) + 1) / (sum(map(n_all.get, stems)) + 2)
+
+    def word_score(word: str) -> float:
+        share, weight = overall, model.prior_weight
+        for term in terms_of(word):
+            if n_all[term] > 1:
+                share = (n_toxic[term] + weight * share) / (n_all[term] + weight)
+        return math.log(share / (1 - share) * (1 - overall) / overall) - model.word_cost
+
+    def toxicity(text: str) -> float:
+        scores = list(map(word_score, words_of(text)))
+        chance, curve = model.chance, model.calibration
+        surprises = [
+            chance.decay * total - chance.log_rate - math.log(len(scores))
+            for *_, total in segments_by_definition(scores, 0, len(scores))
+        ]
+        significant = sum(s for s in surprises if math.exp(-s) <= model.max_e_value)
+        evidence = math.log1p(significant or max([0, *surprises]))
+        return 1 / (1 + math.exp(-curve.slope * evidence - curve.intercept))
+
+    insults = [" ".join(random.Random(n).choices(INSULTS, k=n % 5)) for n in range(40)]
+    texts = [f"{insults[n]} {prose(-n, 2 * n)} {insults[n // 3].upper()}" for n in range(40)]
+    found = by_id(model.score(documents(spark, texts)), "toxicity")
+    assert found == pytest.approx(list(map(toxicity, texts)))
+    assert min(found) < 0.1 and max(found) > 0.9
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path_factory):
+    table = [(*row, None, None, None) for row in labelled(spark, 120)[0].collect()]
+
+    def scores(flipped: bool) -> list[tuple]:
+        is_held_out = [zlib.crc32(b"%d" % n) % 5 == 0 for n in range(120)]
+        labels = [(n, 1, int((n % 6 == 0) != (flipped and is_held_out[n]))) for n in range(120)]
+        data_dir = write_corpus(tmp_path_factory.mktemp("corpus"), documents=table, labels=labels)
+        return rows(queries.toxicity_scores(spark, data_dir))
+
+    assert scores(flipped=False) == scores(flipped=True)
+
+
+def test_repeated_and_null_ids_change_no_score(spark):
+    docs, labels = labelled(spark, 60)
+    odd = docs.union(docs).union(docs.selectExpr("NULL", "text"))
+    plain, found = (ToxicityModel.fit(table, labels).score(table) for table in (docs, odd))
+    assert rows(found, "text", "toxicity")[::3] == rows(plain, "text", "toxicity")
+
 
 @pytest.mark.parametrize("bound", [{"max_rows": 1}, {"max_bytes": 600}])
 def test_training_stays_within_its_bounds(spark, bound):
