@@ -31,7 +31,8 @@ def pack_sequences(
 
     - ``doc_id``, ``start``, ``length``: which of the document's ``doc_tokens`` tokens it holds.
       Each token is in exactly one sequence, and the longer sequences of a document come first.
-    - ``token_ids``: those tokens, as little-endian unsigned 32-bit integers.
+    - ``token_ids``: those tokens, as little-endian unsigned 32-bit integers, and ``ids_crc32``,
+      their checksum. The tokens are shuffled only if they are selected.
     - ``bucket``: the base-2 logarithm of ``length``.
     - ``sequence_id``: unique, in shuffled order and with gaps. It depends on the rows of
       ``docs`` only, not on their order or partitioning.
@@ -59,7 +60,8 @@ def pack_sequences(
 
     pieces = flat_map_texts(docs, cut, _PIECES, F.col("doc_id").cast("long"))
     n_shards = max(math.ceil(text_bytes(docs) / _SHARD_BYTES), 1)
-    return _number_in_buckets(pieces, max_length.bit_length(), n_shards, batch_tokens)
+    summed = pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+    return _number_in_buckets(summed, max_length.bit_length(), n_shards, batch_tokens)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:

@@ -14,7 +14,7 @@ from forgone.llm.packing import decompose, pack_sequences, write_buckets
 from forgone.llm.tables import COUNTING_TOKENIZER, PACKING_TOKENIZER
 from forgone.llm.token_counts import count_merged, count_tokens
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, encoded, prose, stored
-from tests.support import physical_plan, rows
+from tests.support import physical_plan, rows, shuffled_columns
 
 _FRAGMENTS = [*"aZ.,'s1é世 \n\t\r  \u0085　́—", "'re", "  ", "<|endoftext|>", "the"]
 TEXTS = [
@@ -104,3 +104,9 @@ def test_checksums_cover_the_ids_of_each_piece(spark, odd_corpus):
         whole = np.array([*ids[piece.doc_id], 2], "<u4")
         own = whole[piece.start : piece.start + piece.length]
         assert (piece.ids_crc32, piece.doc_tokens, piece.offset) == (zlib.crc32(own), len(whole), 0)
+
+
+def test_token_ids_are_not_shuffled_for_their_checksums(spark, odd_corpus):
+    shuffles = shuffled_columns(queries.packed_sequences(spark, odd_corpus))
+    assert any("ids_crc32" in columns for columns in shuffles)
+    assert not any("token_ids" in columns for columns in shuffles)
