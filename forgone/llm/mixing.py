@@ -7,15 +7,19 @@ Spark SQL; the driver sees one number per domain and step.
 """
 
 import logging
+from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from forgone.distributed.skew import growing
+from forgone.llm.chunks import read_tokenizer
 from forgone.llm.execution import unused_name
+from forgone.llm.learning import bounded_sample
 from forgone.session import checkpoint, checkpoint_and_measure
 
 _log = logging.getLogger(__name__)
@@ -23,8 +27,12 @@ _log = logging.getLogger(__name__)
 _MAX_WEIGHTS = 2**20
 _SMOOTHING = 0.5
 _STEPS_PER_CHECKPOINT = 4
-# The last tokens of a domain lie thinly in documents of other domains, and are left there.
-_USABLE_SHARE = 0.95
+_LOSS_TOLERANCE = 1e-4
+_NOTABLE_SHARE = 0.02
+
+
+class UnfinishedFitError(RuntimeError):
+    """The rates neither meet their targets nor are known to come as close as any can."""
 
 
 def _words() -> Column:
@@ -67,16 +75,19 @@ class DomainClassifier:
         table = counts.select("feature", _doubles(weights.values()).alias("weights"))
         return cls(list(weights), table, n_features)
 
-    def memberships(self, docs: DataFrame) -> DataFrame:
+    def memberships(self, docs: DataFrame, tokens: str | None = None) -> DataFrame:
         """Per ``doc_id`` and ``version`` of its text: ``n_rows``, ``n_tokens`` and ``posteriors``.
 
+        ``n_tokens`` is taken from the column ``tokens``, or else is the number of words.
         Words aren't independent, so plain naive Bayes is certain even of a text that is half one
         thing and half another. Dividing by the root of the length keeps memberships soft.
         """
         places = range(len(self.domains))
-        words = docs.select("doc_id", F.xxhash64("text").alias("version"), "text").select(
-            "doc_id", "version", F.posexplode_outer(_words()).alias("position", "word")
+        given = F.coalesce(F.col(tokens), F.lit(0)) if tokens else F.lit(None)
+        versions = docs.select(
+            "doc_id", F.xxhash64("text").alias("version"), given.cast("long").alias("given"), "text"
         )
+        words = versions.select("*", F.posexplode_outer(_words()).alias("position", "word"))
         is_feature = F.pmod(F.xxhash64("word"), F.lit(self.n_features)) == F.col("feature")
         sums = (
             words.join(F.broadcast(self.weights), is_feature & F.col("word").isNotNull(), "left")
@@ -84,12 +95,13 @@ class DomainClassifier:
             .agg(
                 F.expr("count_if(nvl(position, 0) = 0) AS n_rows"),
                 F.expr("count(word) AS n_words"),
+                F.expr("max(given) AS given"),
                 _doubles(F.expr(f"nvl(sum(weights[{n}]), 0)") for n in places).alias("sums"),
             )
         )
-        tempered = "(total - array_max(sums)) / n_rows / sqrt(greatest(n_tokens, 1))"
+        tempered = "(total - array_max(sums)) / n_rows / sqrt(greatest(n_words / n_rows, 1))"
         return (
-            sums.withColumn("n_tokens", F.expr("n_words DIV n_rows"))
+            sums.withColumn("n_tokens", F.expr("nvl(given, n_words DIV n_rows)"))
             .withColumn("odds", F.expr(f"transform(sums, total -> exp({tempered}))"))
             .selectExpr(
                 "doc_id",
@@ -108,19 +120,23 @@ def mix_to_targets(
     total_tokens: float | None = None,
     max_rate: float = 4.0,
     tolerance: float = 5e-4,
-    max_steps: int = 200,
+    max_steps: int = 1000,
     seed: int = 0,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Give each row of ``docs`` the rate at which to sample it for a mix with ``targets`` weights.
 
-    ``labelled`` has examples of the domains, as ``text`` and ``domain``. Adds ``n_tokens`` (words),
-    ``posteriors`` by domain, ``rate`` between 0 and ``max_rate``, and ``n_copies``: the rate,
-    rounded up or down by a hash of the document and ``seed`` so that it is right on average.
+    ``labelled`` has examples of the domains, as ``text`` and ``domain``. The weights are shares of
+    the counts in the column ``tokens``, where null is 0, or without one, of the words. Adds that
+    count as ``n_tokens``, ``posteriors`` by domain, ``rate`` between 0 and ``max_rate``, and
+    ``n_copies``: the rate, rounded up or down by a hash of the document and ``seed`` so that it is
+    right on average.
 
     The mix has ``total_tokens``: by default as many as the corpus or, if ``max_rate`` doesn't allow
-    that, 95% of what the scarcest domain allows. Fitting ends when every domain is within
-    ``tolerance`` of that total. If the targets are out of reach, it logs so and gives the
-    least-squares fit.
+    that, all that the scarcest domain allows. Fitting ends when every domain is within
+    ``tolerance`` of that total. If that proves impossible, the rates are the least-squares fit and
+    the added column ``on_target`` is false. Raises :class:`UnfinishedFitError` if ``max_steps``
+    achieve neither.
 
     A domain that has no examples, or is the likeliest for no document, leaves its weight to the
     others; if none is left, nothing is resampled. A null or empty text has no tokens and equal
@@ -132,7 +148,7 @@ def mix_to_targets(
     classifier = DomainClassifier.fit(labelled, list(targets))
     leading = "IF(n_tokens > 0, array_position(posteriors, array_max(posteriors)) - 1, NULL)"
     members, present = checkpoint_and_measure(
-        classifier.memberships(docs), F.expr(f"collect_set({leading})")
+        classifier.memberships(docs, tokens), F.expr(f"collect_set({leading})")
     )
     weights = [targets[domain] * (n in present) for n, domain in enumerate(classifier.domains)]
     rated = _fit_rates(members, weights, total_tokens, max_rate, tolerance, max_steps)
@@ -144,6 +160,7 @@ def mix_to_targets(
         "posteriors": F.map_from_arrays(domains, "posteriors"),
         "rate": F.col("rate"),
         "n_copies": F.floor(F.col("rate") + draw),
+        "on_target": F.col("on_target"),
     }
     own_key, key, result = (unused_name(docs, name) for name in ("own_key", "key", "result"))
     results = rated.select(
@@ -158,6 +175,32 @@ def mix_to_targets(
     )
 
 
+def in_words(
+    targets: Mapping[str, float], labelled: DataFrame, tokenizer_path: str, max_words: int = 100_000
+) -> dict[str, float]:
+    """Weights in words that give the domains their ``targets`` in a tokenizer's tokens.
+
+    Use it where counting the tokens of the whole corpus is too costly. Each domain's tokens per
+    word are fitted on at most ``max_words`` words from anywhere in the ``labelled`` examples. Only
+    those words meet the tokenizer, on the driver. A domain without any takes the overall rate.
+    """
+    words = labelled.select(
+        "domain", F.xxhash64("text").alias("version"), F.col("text").cast("string")
+    ).select("domain", "version", F.posexplode(_words()).alias("position", "word"))
+    places = words.selectExpr("domain", "word", "xxhash64(version, position) AS place")
+    counts = bounded_sample(places, "place", max_words).groupBy("domain", "word").count().collect()
+    tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_path))
+    n_words, n_tokens = Counter(), Counter()
+    for domain, word, count in counts:
+        n_words[domain] += count
+        n_tokens[domain] += count * len(tokenizer.encode(word, add_special_tokens=False))
+    overall = n_words.total() / n_tokens.total() if n_tokens.total() else 1.0
+    return {
+        domain: weight * (n_words[domain] / n_tokens[domain] if n_tokens[domain] else overall)
+        for domain, weight in targets.items()
+    }
+
+
 def draw_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: each row of :func:`mix_to_targets` ``n_copies`` times, with a ``copy_no``."""
     drawn = mixed.where("n_copies > 0")
@@ -175,31 +218,35 @@ def _fit_rates(
     """Add the ``rate`` that minimises the sum of (expected - wanted)**2 / available over domains.
 
     With documents weighted by their tokens, the curvature of that loss is a stochastic matrix,
-    so a step of 1 is always safe. Nesterov's momentum speeds up domains that overlap.
+    so a step of 1 is always safe. Nesterov's momentum speeds up domains that overlap. By duality,
+    each gradient also gives a loss that no rates can go below, which tells when to give up.
     """
-    available = _domain_totals(members, F.lit(1.0), len(weights))
+    available = _totals(members, _by_domain(F.lit(1.0), len(weights)))
     if not sum(weights):
-        return members.withColumn("rate", F.lit(min(1.0, max_rate)))
+        return members.withColumns({"rate": F.lit(min(1.0, max_rate)), "on_target": F.lit(False)})
     shares = [weight / sum(weights) for weight in weights]
+    start = None
     if total is None:
-        supply = zip(available, shares, strict=True)
-        limit = min(max_rate * mass / share for mass, share in supply if share)
-        is_scarce = limit < (1 - tolerance) * sum(available)
-        total = _USABLE_SHARE * limit if is_scarce else sum(available)
-    wanted = [total * share for share in shares]
-
-    start = min(total / sum(available), max_rate)
-    rated = members.withColumns({"rate": F.lit(start), "last_rate": F.lit(start)})
-    now = before = [start * mass for mass in available]
-    rate = F.col("rate")
-    for step in range(max_steps):
-        has_stalled = step > 0 and _distance(now, before) <= tolerance * total / 100
-        if has_stalled or _distance(now, wanted) <= tolerance * total:
-            break
+        total, start = _largest_mix(available, shares, max_rate, tolerance)
+    if start is None:
+        start = F.lit(min(total / sum(available), float(max_rate)))
+    wanted, scales = [total * share for share in shares], [max(mass, 1) for mass in available]
+
+    rated = members.withColumns({"rate": start, "last_rate": start})
+    now = before = _totals(members, _by_domain(start, len(weights)))
+    rate, least_loss = F.col("rate"), 0.0
+    for step in range(max_steps + 1):
+        on_target = _distance(now, wanted) <= tolerance * total
+        loss = sum((a - b) ** 2 / scale for a, b, scale in zip(now, wanted, scales, strict=True))
+        if on_target or loss <= (1 + _LOSS_TOLERANCE) * least_loss:
+            _log.info("Fitted the rates in %d steps", step)
+            if not on_target:
+                _log.warning("The mix has %s tokens per domain instead of %s", now, wanted)
+            return rated.withColumn("on_target", F.lit(on_target)).drop("last_rate")
         momentum = step / (step + 3)
         pulls = [
-            (reached + momentum * (reached - earlier) - goal) / max(mass, 1)
-            for reached, earlier, goal, mass in zip(now, before, wanted, available, strict=True)
+            (reached + momentum * (reached - earlier) - goal) / scale
+            for reached, earlier, goal, scale in zip(now, before, wanted, scales, strict=True)
         ]
         gradient = sum(F.col("posteriors")[place] * pull for place, pull in enumerate(pulls))
         moved = rate + momentum * (rate - F.col("last_rate")) - gradient
@@ -207,16 +254,37 @@ def _fit_rates(
         rated = rated.withColumns({"rate": projected, "last_rate": rate})
         if (step + 1) % _STEPS_PER_CHECKPOINT == 0:
             rated = checkpoint(rated)
-        before, now = now, _domain_totals(rated, rate, len(weights))
-    if _distance(now, wanted) > tolerance * total:
-        _log.warning("The mix has %s tokens per domain instead of %s", now, wanted)
-    return rated.drop("last_rate")
+        steepest = max_rate * F.least(gradient, F.lit(0.0))
+        before, (descent, *now) = now, _totals(rated, [steepest, *_by_domain(rate, len(weights))])
+        duals = zip(pulls, wanted, scales, strict=True)
+        bound = 2 * descent - sum(pull * (2 * goal + pull * scale) for pull, goal, scale in duals)
+        least_loss = max(least_loss, bound)
+    raise UnfinishedFitError(f"After {max_steps} steps the mix has {before} instead of {wanted}")
+
+
+def _largest_mix(
+    available: Sequence[float], shares: Sequence[float], max_rate: float, tolerance: float
+) -> tuple[float, Column | None]:
+    """The default total and, if a domain is too scarce for the whole corpus, the rates to start at.
+
+    All of that domain is wanted, so documents with a notable share of it start at ``max_rate``.
+    Gradient steps alone would take very long to raise those that belong mostly to other domains.
+    """
+    limit, scarcest = min(
+        (max_rate * available[place] / share, place) for place, share in enumerate(shares) if share
+    )
+    if limit >= (1 - tolerance) * sum(available):
+        return sum(available), None
+    return limit, max_rate * F.least(F.col("posteriors")[scarcest] / _NOTABLE_SHARE, F.lit(1.0))
+
+
+def _by_domain(rate: Column, n_domains: int) -> list[Column]:
+    """What each token is expected to yield in each domain when it is sampled at ``rate``."""
+    return [rate * F.col("posteriors")[place] for place in range(n_domains)]
 
 
-def _domain_totals(members: DataFrame, rate: Column, n_domains: int) -> list[float]:
-    """The tokens that sampling at ``rate`` is expected to yield in each domain."""
-    tokens = rate * F.col("n_rows") * F.col("n_tokens")
-    sums = (F.sum(tokens * F.col("posteriors")[place]) for place in range(n_domains))
+def _totals(members: DataFrame, per_token: Sequence[Column]) -> list[float]:
+    sums = (F.sum(F.col("n_rows") * F.col("n_tokens") * value) for value in per_token)
     return [total or 0.0 for total in members.agg(F.count("*"), *sums).first()[1:]]
 
 

@@ -47,7 +47,7 @@ def packed_sequences(
         "doc_id",
         "start",
         "length",
-        "crc32(token_ids) AS ids_crc32",
+        "ids_crc32",
         "doc_tokens",
         "sequence_id",
         "0L AS offset",
@@ -158,7 +158,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often to sample each document so that the languages get their target weights."""
+    """How often to sample each document so that the languages get their shares of the words."""
     docs = read_documents(spark, data_dir)
     examples = tables.language_examples(spark, docs, data_dir)
     shares = [
@@ -166,7 +166,8 @@ def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
         for language in tables.LANGUAGE_WEIGHTS
     ]
     mixed = mix_to_targets(docs, examples, tables.LANGUAGE_WEIGHTS)
-    return mixed.selectExpr("doc_id", "source", "n_tokens", *shares, "rate", "n_copies")
+    outcome = ("rate", "n_copies", "on_target")
+    return mixed.selectExpr("doc_id", "source", "n_tokens", *shares, *outcome)
 
 
 def token_counts(

@@ -1,14 +1,15 @@
 """Posteriors, fitted rates and the drawn mix, on made-up languages."""
 
 import logging
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from forgone.llm import queries
-from forgone.llm.mixing import draw_copies, mix_to_targets
+from forgone.llm.mixing import UnfinishedFitError, draw_copies, mix_to_targets
 from forgone.llm.tables import LANGUAGE_WEIGHTS
-from tests.llm.corpus import documents, prose, stored, vocabulary
+from tests.llm.corpus import documents, prose, stored, vocabulary, words_of
 from tests.support import frame, physical_plan, rows
 
 WORDS = {"a": vocabulary("abcd", 50), "b": vocabulary("efgh", 50), "c": vocabulary("ijkl", 50)}
@@ -48,6 +49,7 @@ def test_targets_out_of_reach_give_the_least_squares_fit(docs, labelled, caplog)
     with caplog.at_level(logging.WARNING):
         found = mix_to_targets(docs, labelled, TARGETS, total_tokens=20_000, max_rate=1).collect()
     assert "instead of" in caplog.text
+    assert not any(row.on_target for row in found)
     posteriors = np.array([[row.posteriors[domain] for domain in TARGETS] for row in found])
     available = np.array([row.n_tokens for row in found]) @ posteriors
     gradients = posteriors @ ((expected_tokens(found) - [5000, 5000, 10_000]) / available)
@@ -55,6 +57,50 @@ def test_targets_out_of_reach_give_the_least_squares_fit(docs, labelled, caplog)
     assert np.abs(np.clip(rates - gradients, 0, 1) - rates).max() < 0.02
 
 
+def plain_posteriors(texts: list[str], examples: list, feature_of: dict) -> np.ndarray:
+    counts = {domain: Counter() for domain in TARGETS}
+    for text, domain in examples:
+        counts.get(domain, Counter()).update(map(feature_of.get, words_of(text)))
+    seen = set().union(*counts.values())
+    totals = {domain: own.total() + 0.5 * len(seen) for domain, own in counts.items()}
+    posteriors = []
+    for features in ([feature_of[word] for word in words_of(text)] for text in texts):
+        known = [feature for feature in features if feature in seen]
+        logs = [sum(np.log((counts[d][f] + 0.5) / totals[d]) for f in known) for d in TARGETS]
+        odds = np.exp(np.array(logs) / np.sqrt(len(features)))
+        posteriors.append(odds / odds.sum())
+    return np.array(posteriors)
+
+
+def test_posteriors_and_rates_match_plain_python(spark, docs, labelled):
+    found = sorted(mix_to_targets(docs, labelled, TARGETS, tolerance=1e-4).collect())
+    texts = docs.select("text").union(labelled.select("text"))
+    words = texts.selectExpr("explode(split(text, ' '))")
+    feature_of = dict(rows(words.distinct().selectExpr("*", f"pmod(xxhash64(col), {2**20 // 3})")))
+    posteriors = plain_posteriors([row.text for row in found], labelled.collect(), feature_of)
+    assert [[row.posteriors[d] for d in TARGETS] for row in found] == pytest.approx(posteriors)
+
+    sizes, rates = np.array([len(words_of(row.text)) for row in found]), np.ones(len(found))
+    wanted = sizes.sum() * np.array([0.25, 0.25, 0.5])
+    for _ in range(5000):
+        misses = ((rates * sizes) @ posteriors - wanted) / (sizes @ posteriors)
+        rates = np.clip(rates - posteriors @ misses, 0, 4)
+    assert [row.rate for row in found] == pytest.approx(rates, abs=0.05)
+
+
+def test_all_that_the_scarcest_domain_allows_is_kept_in_the_given_unit(spark, labelled):
+    texts = [prose(n, 40, WORDS["aaaaabbbcc"[n % 10]]) for n in range(100)]
+    docs = documents(spark, texts).selectExpr("*", "IF(doc_id % 10 < 5, 100, 10) AS n_tokens")
+    found = mix_to_targets(docs, labelled, TARGETS, max_rate=1, tokens="n_tokens").collect()
+    assert expected_tokens(found) == pytest.approx([100, 100, 200], abs=0.25)
+    assert all(row.on_target for row in found)
+
+
+def test_an_unfinished_fit_is_an_error(docs, labelled):
+    with pytest.raises(UnfinishedFitError):
+        mix_to_targets(docs, labelled, TARGETS, max_steps=1)
+
+
 def test_odd_rows_and_absent_domains(spark, labelled):
     one, other = prose(1, 10, WORDS["a"]), prose(2, 10, WORDS["b"])
     docs = documents(spark, [one, one, one, other, None], [1, 1, 1, None, 1])
