@@ -17,12 +17,16 @@ from tests.support import assert_same_rows, lose_executor, losing_executors, row
         queries.near_duplicate_groups,
         queries.toxicity_scores,
         queries.mixing_rates,
+        queries.stored_token_ids,
+        queries.importance_draws,
+        queries.training_triples,
     ],
 )
 def test_results_stay_the_same_when_work_has_to_be_repeated(spark, odd_corpus, query):
     undisturbed = rows(query(spark, odd_corpus))
-    with losing_executors(spark, seconds_apart=0.4):
+    with losing_executors(spark) as repeated_shuffles:
         result = query(spark, odd_corpus)
         assert_same_rows(rows(result), undisturbed)
+    assert repeated_shuffles
     lose_executor(spark)
     assert_same_rows(rows(result), undisturbed)

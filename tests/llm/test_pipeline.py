@@ -1,6 +1,8 @@
 """The pipeline stage by stage, and all queries on odd and empty tables."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -8,7 +10,7 @@ import corpus_pipeline
 from forgone.cli import commands_in
 from forgone.llm import queries
 from forgone.llm.tables import DOCUMENT_COLUMNS, LANGUAGE_WEIGHTS
-from tests.llm.corpus import prose, stored
+from tests.llm.corpus import prose, stored, write_corpus
 from tests.support import frame, rows
 
 QUERIES = commands_in([queries])
@@ -23,11 +25,63 @@ def test_empty_tables_give_no_rows(spark, empty_corpus, name):
 
 @pytest.mark.parametrize("name", PER_DOCUMENT)
 def test_every_odd_document_gets_one_complete_row(spark, odd_corpus, name):
-    result = QUERIES[name](spark, odd_corpus).drop("source").collect()
+    result = QUERIES[name](spark, odd_corpus).drop("source", "rank").collect()
     assert sorted(row.doc_id for row in result) == list(range(len(stored(odd_corpus, "documents"))))
     assert all(value is not None and value == value for row in result for value in row)
 
 
+@pytest.fixture(scope="module")
+def long_corpus(tmp_path_factory):
+    """Texts of megabytes whose last words matter, among rows with repeated ids."""
+    long_text = f"{prose('long', 350_000)}\n{prose(1, 60)} Write to someone@mail.example.com."
+    texts = [(1, prose(1, 60)), (1, prose(1, 60)), (1, prose(2, 60)), (2, long_text)]
+    return write_corpus(
+        tmp_path_factory.mktemp("long_corpus"),
+        documents=[(doc_id, text, "en", "web", len(text)) for doc_id, text in texts],
+        labels=[(1, 1, 1), (1, 1, 1), (2, 1, 0)],
+    )
+
+
+@pytest.mark.parametrize(
+    ("name", "proof"),
+    [
+        ("packed_sequences", "sum(length) = max(doc_tokens) AND sum(length) > 350063"),
+        ("repeated_passages", f"sum(n_removed_chars) = {len(prose(1, 60))}"),
+        ("personal_data", "sum(n_email) = 1"),
+        ("quality_verdicts", "sum(n_words) = 350063"),
+        ("language_model_scores", "sum(n_tokens) = 350064 AND sum(score) < -1e6"),
+        ("near_duplicate_groups", "sum(n_shingles) = 350059"),
+        ("toxicity_scores", "count(score) = 1"),
+        ("mixing_rates", "sum(n_tokens) = 350063"),
+        ("token_counts", "sum(n_tokens) > 350063 AND sum(n_bytes) > 2e6"),
+        ("stored_token_ids", "sum(n_tokens) > 350063"),
+        ("importance_draws", "sum(n_features) = 3 * 350063 - 3"),
+    ],
+)
+def test_a_text_of_megabytes_is_read_to_its_end(spark, long_corpus, name, proof):
+    result = spark.createDataFrame(QUERIES[name](spark, long_corpus).toArrow())
+    assert result.where("doc_id = 2").selectExpr(proof).first()[0]
+    assert not result.where("doc_id = 1").isEmpty()
+
+
+def test_a_text_of_megabytes_passes_through_all_stages(spark, long_corpus, tmp_path):
+    sequences = corpus_pipeline.run(spark, long_corpus, str(tmp_path))
+    mixed = dict(rows(spark.read.parquet(str(tmp_path / "mixing")), "doc_id", "text"))
+    assert set(mixed) == {1, 2} and len(mixed[2]) > 2e6 and mixed[2].endswith("Write to [EMAIL].")
+    assert sequences.where("doc_id = 2").groupBy().sum("length").first()[0] > 350_063
+
+
+def test_the_packed_tokens_have_the_target_language_weights(spark, sample_dir):
+    # In the smaller sample, a single long document can move a share by several points.
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
+    languages = {doc["doc_id"]: doc["lang"] for doc in stored(data_dir, "documents")}
+    tokens = Counter()
+    for doc_id, length in corpus_pipeline.run(spark, data_dir).select("doc_id", "length").collect():
+        tokens[languages[doc_id]] += length
+    shares = {language: tokens[language] / tokens.total() for language in LANGUAGE_WEIGHTS}
+    assert shares == pytest.approx(LANGUAGE_WEIGHTS, abs=0.01)
+
+
 def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     sequences = corpus_pipeline.run(spark, sample_dir, str(tmp_path)).collect()
     frames = [spark.read.parquet(str(tmp_path / name)) for name, _ in corpus_pipeline.STAGES[:-1]]

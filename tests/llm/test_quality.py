@@ -1,11 +1,13 @@
 """Line rules on made-up pages, and word statistics against SQL."""
 
+import re
+
 import pytest
 
-from forgone.llm import queries
+from forgone.llm import quality, queries
 from forgone.llm.plain_sql import WORD_STATISTICS_SQL
 from forgone.llm.quality import FAULTS, apply_quality_rules
-from tests.llm.corpus import assert_matches_sql, by_id, documents, prose, stored
+from tests.llm.corpus import assert_matches_sql, by_id, documents, prose, stored, words_of
 from tests.support import physical_plan, rows
 
 LINES = {
@@ -37,6 +39,37 @@ def test_each_line_is_judged_by_itself(spark):
         assert row.kept
 
 
+def plain_fault(line: str) -> str | None:
+    words = words_of(line)
+    closed = [word.rstrip("\"'”’»)]").endswith(tuple(".!?…؟।")) for word in words]
+    n_separators = sum(word in set("|>»›•·/") for word in words_of(f"x{line}x"))
+    n_runs = len(re.findall(r"[#*$%&|<>=~^_!?]{2,}", line))
+    short = line.lower() if len(line) <= 160 else ""
+    bare = re.sub(r"^\W+|\W+$", "", short)
+    if not words:
+        return None
+    is_label = any(re.fullmatch(label, bare) for label in quality._NAVIGATION_LABELS)
+    if is_label or n_separators > max(1, 0.15 * len(words)):
+        return "navigation"
+    if any(re.search(phrase, short) for phrase in quality._BOILERPLATE_PHRASES):
+        return "boilerplate"
+    has_sentence = any(closed) or set(line) & set("。！？")
+    is_finished = closed[-1] or words[-1].rstrip("」』”）").endswith(tuple("。！？"))
+    is_prose = has_sentence and (is_finished or len(line) > 30)
+    return None if is_prose and n_runs <= max(1, 0.2 * len(words)) else "punctuation"
+
+
+def test_a_whole_corpus_is_cleaned_as_by_plain_python(spark, sample_dir):
+    texts = [*(doc["text"] for doc in stored(sample_dir, "documents")), "\n".join(LINES)]
+    for row in apply_quality_rules(documents(spark, texts)).collect():
+        lines = row.text.split("\n")
+        faults = list(map(plain_fault, lines))
+        clean = "\n".join(line for line, fault in zip(lines, faults, strict=True) if not fault)
+        assert [row[f"n_{name}_lines"] for name in FAULTS] == list(map(faults.count, FAULTS))
+        assert row.clean_text == clean
+        assert row.kept == (not row.base_failed and 10 * len(clean) >= 6 * len(row.text))
+
+
 def test_a_document_goes_if_it_loses_too_much_is_short_or_repeats_itself(spark):
     menu = " | ".join(prose(2, 90).split())
     half_repeated = f"{prose(3, 20)} {prose(4, 40)} {prose(3, 20)}"
