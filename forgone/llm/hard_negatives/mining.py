@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import top_rows_per_key
+from forgone.distributed.skew import growing
 from forgone.llm.execution import Columns
 from forgone.llm.hard_negatives.threshold import SortedLists
 from forgone.llm.vector_tiles import IS_FINITE, TileGrid, apply_in_tiles, as_matrix
@@ -85,7 +86,7 @@ def mine_hard_negatives(
         .groupBy(F.col("anchor_id").alias("vec_id"))
         .agg(F.expr("collect_list(array(positive_id, positive_score)) AS positives"))
     )
-    with_windows = checkpoint(anchors.join(positives, "vec_id"))
+    with_windows = checkpoint(anchors.join(growing(positives), "vec_id"))
     negatives = best(with_windows, partial(_negatives_in_tile, rule), _NEGATIVES, rule.n_negatives)
     return negatives.select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"
