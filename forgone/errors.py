@@ -1,8 +1,16 @@
 """Errors raised when data fails a check that must stop a job."""
 
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 _EXAMPLES_SHOWN = 5
+_READ_FAILURE = re.compile(r"\[(?:FAILED_READ_FILE|PATH_NOT_FOUND|USER_RAISED_EXCEPTION)\S* (.*)")
 
 
 class DataCheckError(RuntimeError):
@@ -18,3 +26,14 @@ def require_empty(violations: DataFrame, message: str) -> None:
     examples = violations.take(_EXAMPLES_SHOWN)
     if examples:
         raise DataCheckError(f"{message}, for example: {[row.asDict() for row in examples]}")
+
+
+@contextmanager
+def naming_unreadable_files(path: str) -> Iterator[None]:
+    """Turn a failure to find or parse a file under ``path`` into a :class:`DataCheckError`."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if failure := _READ_FAILURE.search(str(error)):
+            raise DataCheckError(f"Can't read {path}: {unquote(failure[1])}") from error
+        raise

@@ -18,6 +18,11 @@ class Folder:
         """The folder's absolute, escaped URI."""
         return self._root.toUri().toASCIIString()
 
+    @property
+    def location(self) -> str:
+        """The folder's absolute path with its scheme, not escaped."""
+        return self._root.toString()
+
     def names(self) -> list[str]:
         """The names directly inside the folder; none if it doesn't exist yet."""
         if not self._fs.exists(self._root):
@@ -46,11 +51,16 @@ class Folder:
 
     def create_bytes(self, name: str, content: bytes) -> None:
         """Create a small file that appears under its name only once it is complete."""
-        draft = self._new_path(self._root, f"{name}.draft")
-        stream = self._fs.create(draft, False)
+        stream = self._fs.create(self._new_path(self._root, f"{name}.draft"), False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._new_path(self._root, name)):
-            raise OSError(f"Could not create {name} in {self.uri}")
+        self.rename(f"{name}.draft", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give a finished file its final relative path."""
+        target = self._new_path(self._root, new_name)
+        self._fs.mkdirs(target.getParent())
+        if not self._fs.rename(self._new_path(self._root, name), target):
+            raise OSError(f"Could not create {new_name} in {self.uri}")

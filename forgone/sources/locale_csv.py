@@ -1,52 +1,60 @@
-"""Ledger files on disk, in the publisher's format: Latin-1, semicolons, CRLF and a header."""
+"""Ledger files on disk, in the publisher's format: Latin-1, semicolons, CRLF and a header.
 
-from collections.abc import Iterable, Mapping, Sequence
+Fields may hold line breaks, so Spark's CSV reader gives each file to one task. A file larger than
+``spark.forgone.splitCsvAboveBytes`` is read in byte ranges by many tasks instead, and its records
+then go through the same parser.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from forgone.distributed.lookup import Lookup
 from forgone.functions.codes import file_year_of
 from forgone.session import checkpoint
+from forgone.sources.csv_splits import assemble_records
+from forgone.sources.side_files import file_name_of
+
+SPLIT_SETTING = "spark.forgone.splitCsvAboveBytes"
+ENCODING = "ISO-8859-1"
+SEPARATOR = ";"
 
-_DIALECT = {
-    "sep": ";",
-    "encoding": "ISO-8859-1",
-    "lineSep": "\r\n",
-    "header": True,
+_DEFAULT_SPLIT_ABOVE = str(128 * 2**20)
+_FIELDS = {
+    "sep": SEPARATOR,
     "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
-
-# A file with quoted line breaks can't be split between tasks, so files are kept modest.
+_FILES = {**_FIELDS, "encoding": ENCODING, "header": True}
 _MAX_RECORDS_PER_FILE = 500_000
+_LINES_PER_CHUNK = 2**14
+
+Paths = str | list[str]
 
 
 def _with_plain_line_breaks(fields: Sequence[str]) -> list[str]:
     return [rf"replace({field}, '\r\n', '\n') AS {field}" for field in fields]
 
 
-def write_yearly_files(raw: DataFrame, fields: Sequence[str], path: str) -> None:
-    """Write raw ledger records under a new ``path``, in one folder per file year.
+def ledger_writer(raw: DataFrame, headings: Mapping[str, str], folder_by: str) -> DataFrameWriter:
+    """A CSV writer of the fields that ``headings`` map to, with a folder per value of a column.
 
     Characters outside Latin-1 become ``?``.
     """
     # The writer turns every LF into CRLF, so a CRLF would otherwise gain a second CR.
-    values = map(F.expr, _with_plain_line_breaks(fields))
-    (
-        raw.select(file_year_of().alias("file_year"), *values)
-        .write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
-        .partitionBy("file_year")
-        .csv(path)
-    )
+    values = raw.selectExpr(folder_by, *_with_plain_line_breaks(list(headings.values())))
+    writer = values.toDF(folder_by, *headings).write.format("csv").partitionBy(folder_by)
+    return writer.options(**_FILES, lineSep="\r\n", emptyValue="")
 
 
-def _read(spark: SparkSession, path: str, columns: Iterable[str]) -> DataFrame:
-    all_text = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.schema(all_text).csv(path)
+def write_yearly_files(raw: DataFrame, fields: Sequence[str], path: str) -> None:
+    """Write raw ledger records under a new ``path``, in one folder per file year."""
+    dated = raw.withColumn("file_year", file_year_of())
+    writer = ledger_writer(dated, {field: field for field in fields}, "file_year")
+    writer.save(path, maxRecordsPerFile=_MAX_RECORDS_PER_FILE)
 
 
 def read_yearly_files(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
@@ -55,25 +63,100 @@ def read_yearly_files(spark: SparkSession, path: str, fields: Sequence[str]) ->
     Empty fields are null, and CRLF inside a field becomes LF. Reading the table fails on a
     header other than ``fields`` and on a record with another number of fields.
     """
-    files = _read(spark, path, [*fields, "file_year"])
-    return files.selectExpr("nvl(file_year, '') AS file_year", *_with_plain_line_breaks(fields))
+    records = _read_small_files(spark, path, fields, fields, ["file_year"])
+    if large := _read_large_files(spark, path, fields, fields, ["file_year"]):
+        records = records.unionByName(large.drop("record_no"))
+    return records.selectExpr("nvl(file_year, '') AS file_year", *fields)
 
 
-def read_with_lineage(spark: SparkSession, path: str, headings: Mapping[str, str]) -> DataFrame:
+def read_with_lineage(spark: SparkSession, path: Paths, headings: Mapping[str, str]) -> DataFrame:
     """Read the files that ``path`` matches in the shape of a raw ledger table.
 
     ``headings`` maps the files' own column headings, in their order, to ledger fields. Each
     record gets its ``file_name`` and a ``record_no`` that starts at 2 and counts records, not
     lines. Values and failures are as for :func:`read_yearly_files`.
     """
-    fields = list(headings.values())
-    records = checkpoint(
-        _read(spark, path, headings)
-        .selectExpr("_metadata.file_path", "_metadata.file_name", "*")
-        .toDF("file_path", "file_name", *fields)
-        .withColumn("row_id", F.monotonically_increasing_id())
+    return read_numbered(spark, path, list(headings.values()), list(headings))
+
+
+def read_numbered(
+    spark: SparkSession, path: Paths, fields: Sequence[str], header: Sequence[str] | None = None
+) -> DataFrame:
+    """:func:`read_with_lineage` by position. Without a ``header`` to compare, any is skipped.
+
+    The files are read, and fail, right away.
+    """
+    small = _read_small_files(spark, path, fields, header)
+    small = checkpoint(small.withColumn("row_id", F.monotonically_increasing_id()))
+    starts = Lookup.measure(small.groupBy("file_path").agg(F.expr("min(row_id) AS first_id")))
+    records = starts.attach(small, ["file_path"], ["first_id"]).selectExpr(
+        "file_path", "row_id - first_id + 2 AS record_no", *fields
     )
-    starts = Lookup.measure(records.groupBy("file_path").agg(F.expr("min(row_id) AS first_id")))
-    return starts.attach(records, ["file_path"], ["first_id"]).selectExpr(
-        "file_name", "row_id - first_id + 2 AS record_no", *_with_plain_line_breaks(fields)
+    if large := _read_large_files(spark, path, fields, header):
+        records = records.unionByName(checkpoint(large))
+    return records.select(file_name_of("file_path").alias("file_name"), "record_no", *fields)
+
+
+def _all_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _is_large(spark: SparkSession) -> str:
+    """A test that Spark applies to its list of files, before it opens any."""
+    return f"_metadata.file_size > {int(spark.conf.get(SPLIT_SETTING, _DEFAULT_SPLIT_ABOVE))}"
+
+
+def _read_small_files(
+    spark: SparkSession,
+    path: Paths,
+    fields: Sequence[str],
+    header: Sequence[str] | None,
+    folder_columns: Sequence[str] = (),
+) -> DataFrame:
+    reader = spark.read.options(**_FILES, multiLine=True, enforceSchema=not header, mode="FAILFAST")
+    return (
+        reader.schema(_all_text([*(header or fields), *folder_columns]))
+        .csv(path, recursiveFileLookup=not folder_columns)
+        .where(f"NOT {_is_large(spark)}")
+        .selectExpr("_metadata.file_path", "*")
+        .toDF("file_path", *fields, *folder_columns)
+        .selectExpr("file_path", *_with_plain_line_breaks(fields), *folder_columns)
+    )
+
+
+def _read_large_files(
+    spark: SparkSession,
+    path: Paths,
+    fields: Sequence[str],
+    header: Sequence[str] | None,
+    folder_columns: Sequence[str] = (),
+) -> DataFrame | None:
+    reader = spark.read.schema(_all_text(["value", *folder_columns]))
+    raw = reader.text(path, lineSep="\n", recursiveFileLookup=not folder_columns)
+    raw = raw.where(_is_large(spark))
+    if raw.isEmpty():
+        return None
+    # The text reader hands over each line's bytes unchecked, so they can be decoded afterwards.
+    content = "binary(value)"
+    without_return = f"substring({content}, 1, length({content}) - int(endswith({content}, X'0D')))"
+    lines = raw.selectExpr(
+        "_metadata.file_path",
+        *folder_columns,
+        "_metadata.file_block_start",
+        "monotonically_increasing_id() AS line_no",
+        f"decode({without_return}, '{ENCODING}') AS line",
+    ).selectExpr("*", f"struct(file_block_start, line_no DIV {_LINES_PER_CHUNK}) AS chunk")
+    records = assemble_records(lines, ["file_path", *folder_columns], SEPARATOR)
+
+    options = {**_FIELDS, "columnNameOfCorruptRecord": "_unparsed"}
+    parsed = F.from_csv("record_text", _all_text([*fields, "_unparsed"]).toDDL(), options)
+    is_sound = F.expr("_unparsed IS NULL AND NOT is_unclosed")
+    if header:
+        found, expected = (F.array(*map(F.lower, names)) for names in (fields, map(F.lit, header)))
+        is_sound &= (F.col("record_no") > 1) | (found == expected)
+    failure = F.format_string("[FAILED_READ_FILE] Record %d of %s", "record_no", "file_path")
+    return (
+        records.select("*", F.inline(F.array(parsed)))
+        .where(F.when(is_sound, F.col("record_no") > 1).otherwise(F.raise_error(failure)))
+        .select("file_path", "record_no", *fields, *folder_columns)
     )

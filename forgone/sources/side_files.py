@@ -1,17 +1,85 @@
 """Hand-kept side files, and inventories of input files."""
 
-from collections.abc import Collection
+import hashlib
+from collections.abc import Collection, Iterator
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forgone.errors import DataCheckError, naming_unreadable_files
 from forgone.functions.documents import strict_json
+from forgone.session import checkpoint_and_measure, run_together
+from forgone.sources.tables import SCHEMAS
+from forgone.sources.task_files import open_file, ship_package
+
+# The side inputs of a source folder: each one's file, and the columns that must have a value.
+SIDE_INPUTS = {
+    "macro_series": ("macro_series.csv", "series_name, period_code"),
+    "mechanism_rules": ("mechanism_rules.csv", "*"),
+    "label_maps": ("label_maps.json", "*"),
+    "group_overrides": ("group_overrides.json", "activity"),
+    "year_coverage": ("year_coverage.json", "*"),
+}
+# For those in JSON: what each key of the document maps to, and how that becomes the table.
+_JSON_SHAPES = {
+    "label_maps": (
+        "MAP<STRING, STRING>",
+        "key AS map_name",
+        "explode(entry) AS (map_key, map_value)",
+    ),
+    "group_overrides": (
+        "STRUCT<activity: STRING, source_url: STRING, evidence: STRING, checked_on: DATE>",
+        "key AS group_id",
+        "entry.*",
+    ),
+    "year_coverage": (
+        "STRUCT<first_month: INT, last_month: INT>",
+        "try_cast(key AS BIGINT) AS tax_year",
+        "entry.*",
+    ),
+}
+_HEAD_BYTES = 2**16
+_STREAM_BYTES = 2**20
+
+
+def read_side_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The :data:`SIDE_INPUTS` as input tables. Each may be a file or a folder of such files.
+
+    The JSON files are objects, keyed by map name, group id and year. Raises
+    :class:`DataCheckError`, naming the file, if one is missing or unreadable or lacks a required
+    value.
+    """
+
+    def read(name: str) -> DataFrame:
+        file, required = SIDE_INPUTS[name]
+        path = f"{folder}/{file}"
+        with naming_unreadable_files(path):
+            if name in _JSON_SHAPES:
+                shape, *columns = _JSON_SHAPES[name]
+                entries = read_json_lookup(spark, path, shape).toDF("file", "key", "entry")
+                table = entries.selectExpr(*columns)
+            else:
+                table = read_typed_csv(spark, path, SCHEMAS[name])
+            gaps = (f"{c} IS NULL" for c in table.selectExpr(*required.split(", ")).columns)
+            table, n_gaps = checkpoint_and_measure(table, F.count_if(F.expr(" OR ".join(gaps))))
+        if n_gaps:
+            raise DataCheckError(f"{n_gaps} entries of {path} lack a required value")
+        return table
+
+    tables = run_together(spark, *(partial(read, name) for name in SIDE_INPUTS))
+    return dict(zip(SIDE_INPUTS, tables, strict=True))
 
 
 def read_typed_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A comma-separated UTF-8 table. A wrong header or an unreadable value fails the read."""
+    """A comma-separated UTF-8 table. A wrong header or an unreadable value fails the read.
+
+    An empty field is null and a quoted one is ''. Outer spaces stay.
+    """
     options = {"header": True, "escape": '"', "multiLine": True, "enforceSchema": False}
-    return spark.read.schema(schema).options(**options, mode="FAILFAST").csv(path)
+    reader = spark.read.schema(schema).options(**options, nullValue=chr(0xFFFF), mode="FAILFAST")
+    return reader.csv(path)
 
 
 def read_json_lookup(spark: SparkSession, path: str, value_type: str = "STRING") -> DataFrame:
@@ -43,21 +111,57 @@ def _json_documents(spark: SparkSession, path: str, shape: str) -> DataFrame:
     return files.select("map_name", F.coalesce(strict_json("value", shape), failure).alias("body"))
 
 
-def file_manifest(spark: SparkSession, paths: Collection[str]) -> DataFrame:
-    """Path, size, modification time and SHA-256 of every data file under ``paths``.
+def list_files(spark: SparkSession, paths: Collection[str]) -> DataFrame:
+    """The URI (``path``), size and time of every data file under ``paths``, and its ``content``.
 
-    Content is read only if the hash is selected, and then a file may have at most 2 GB.
+    A file is opened only if its content is selected. Empty files have no row.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return files.selectExpr(
-        "path",
-        "length AS n_bytes",
-        "modificationTime AS modified_at",
-        "sha2(content, 256) AS sha256",
-    )
+    described = files.select("_metadata.file_path", "length", "modificationTime", "content")
+    return described.toDF("path", "n_bytes", "modified_at", "content")
+
+
+def file_name_of(uri: str) -> Column:
+    """The plain name at the end of an escaped URI."""
+    return F.expr(f"url_decode(replace(substring_index({uri}, '/', -1), '+', '%2B'))")
+
+
+def file_manifest(
+    spark: SparkSession, paths: Collection[str], stream_above: int = 16 * 2**20
+) -> DataFrame:
+    """:func:`list_files` with each file's ``sha256`` and, as ``head``, its first 64 KiB.
+
+    A file of over ``stream_above`` bytes is hashed as a stream, in constant memory. SHA-256 can't
+    be split, so each of those gets a task of its own.
+    """
+    files = list_files(spark, paths)
+    digest = ("sha2(content, 256) AS sha256", f"substring(content, 1, {_HEAD_BYTES}) AS head")
+    manifest = files.where(f"n_bytes <= {stream_above:d}").selectExpr("* EXCEPT (content)", *digest)
+    large = files.where(f"n_bytes > {stream_above:d}").drop("content")
+    if n_large := large.count():
+        ship_package(spark)
+        one_per_task = large.repartitionByRange(n_large, "path")
+        return manifest.union(one_per_task.mapInArrow(_hash_files, manifest.schema))
+    return manifest
+
+
+def stream_digest(uri: str) -> tuple[str, bytes]:
+    """The SHA-256 and the first bytes of a file, which is never held whole."""
+    with open_file(uri) as stream:
+        head = stream.read(_HEAD_BYTES)
+        digest = hashlib.sha256(head)
+        while block := stream.read(_STREAM_BYTES):
+            digest.update(block)
+    return digest.hexdigest(), head
+
+
+def _hash_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        hashes, heads = zip(*map(stream_digest, batch["path"].to_pylist()), strict=True)
+        yield batch.append_column("sha256", pa.array(hashes)).append_column("head", pa.array(heads))
 
 
 def files_fingerprint(spark: SparkSession, paths: Collection[str]) -> str:
     """A short text that changes when a file under ``paths`` is added, removed or rewritten."""
     digest = "count(*) || '-' || hex(coalesce(bit_xor(xxhash64(path, n_bytes, modified_at)), 0))"
-    return file_manifest(spark, paths).selectExpr(digest).first()[0]
+    return list_files(spark, paths).selectExpr(digest).first()[0]

@@ -77,6 +77,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
