@@ -9,7 +9,7 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -19,6 +19,16 @@ from forgone.session import build_session
 
 Commands = dict[str, Callable[..., DataFrame]]
 
+
+class _Pairs(argparse.Action):
+    """Gathers ``KEY=VALUE`` arguments in a dictionary."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        if not all("=" in pair for pair in values):
+            parser.error(f"{option_string} takes pairs of the form KEY=VALUE")
+        setattr(namespace, self.dest, dict(pair.rsplit("=", 1) for pair in values))
+
+
 _OPTION_OF_TYPE = {
     int: {"type": int},
     int | None: {"type": int},
@@ -28,6 +38,7 @@ _OPTION_OF_TYPE = {
     bool: {"action": "store_true"},
     Sequence[str]: {"nargs": "+"},
     Sequence[int]: {"nargs": "+", "type": int},
+    Mapping[str, str] | None: {"nargs": "+", "action": _Pairs, "metavar": "KEY=VALUE"},
 }
 
 

@@ -1,7 +1,7 @@
 """The one entry point that rebuilds the warehouse, the audits and the exports."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -22,6 +22,7 @@ from forgone.operators.shaping import union_all
 from forgone.plans.ledger import LEDGER_TABLES, Ledger
 from forgone.plans.warehouse import Warehouse
 from forgone.session import run_together
+from forgone.sources.publisher import PublisherFiles
 from forgone.sources.side_files import files_fingerprint
 from forgone.sources.store import Release, Store
 
@@ -42,6 +43,8 @@ class Stage:
         made_from = {"library": __version__, "files": files_fingerprint(ledger.spark, set(paths))}
         if isinstance(ledger, Warehouse):
             made_from["warehouse"] = ledger.release.version
+        if ledger.files and ledger.files.headings:
+            made_from["headings"] = dict(ledger.files.headings)
         if "year_coverage" in self.inputs:
             made_from["as_of"] = ledger.as_of
         store = root.child(self.name)
@@ -75,15 +78,19 @@ def rebuild_all(
     out_dir: str | None = None,
     as_of: str = AS_OF_MONTH,
     files_dir: str | None = None,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build the warehouse, audits and exports, and show their stored yearly totals side by side.
 
     Each stage has a store of its own in ``out_dir``. Running the job again redoes only the
     stages that didn't finish or whose inputs changed. The store ``publication`` names the
     releases that belong together, and says in its notes whether they are ``publishable``.
-    With ``files_dir``, the ledgers are the publisher's CSV files in that folder.
+    With ``files_dir``, the ledgers are the CSV files in that folder, and ``headings`` may map their
+    column headings to the ledger fields.
     """
-    raw, root = Ledger(spark, data_dir, as_of).of_files(files_dir), Store(spark, out_dir)
+    raw, root = Ledger(spark, data_dir, as_of), Store(spark, out_dir)
+    if files_dir:
+        raw = raw.of_files(PublisherFiles(files_dir, headings))
     releases: dict[str, Release] = {}
 
     def run(stage: Stage, ledger: Ledger) -> None:

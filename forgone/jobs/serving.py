@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forgone.defaults import LEFT_OUT_GROUPS, REPORT_YEAR
 from forgone.functions.money import TOTAL
-from forgone.jobs.warehouse import write_warehouse
+from forgone.jobs.warehouse import fill_if_empty
 from forgone.operators.prices import in_money_of
 from forgone.operators.shaping import union_all
 from forgone.plans import anomalies, dashboard, real_terms, recipients
@@ -42,9 +42,7 @@ def serve_from_warehouse(
     by itself with the folder as its ``warehouse_dir``.
     """
     ledger, store = Ledger(spark, data_dir), Store(spark, out_dir, KIND)
-    if not store.latest().version:
-        with store.publish() as release:
-            write_warehouse(ledger, release)
+    fill_if_empty(store, ledger)
     options = {recipients.concentration_bands: {"excluded": excluded}}
     requests = (
         partial(request, spark, data_dir, warehouse_dir=store.root, **options.get(request, {}))

@@ -1,98 +1,138 @@
-"""The stored star schema: building it, and keeping it current."""
+"""Building the stored star schema."""
 
+from collections.abc import Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgone.defaults import LEDGER_YEARS
-from forgone.distributed.lookup import Lookup
 from forgone.functions.money import TOTAL, money_sum
-from forgone.jobs.downloads import judge_new_downloads, store_downloads
-from forgone.operators import checks, intake, marts, staging
+from forgone.operators import checks, explorer, facts, marts, staging
+from forgone.operators.labels import label_map
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
 from forgone.plans.ledger import Ledger
-from forgone.plans.warehouse import KIND, TABLES, Warehouse
+from forgone.plans.warehouse import CUBE, KIND, SUBTOTALS, TABLES, Warehouse
 from forgone.session import run_together
+from forgone.sources.layouts import Layout
 from forgone.sources.ledger_files import LAYOUTS
+from forgone.sources.publisher import PublisherFiles
 from forgone.sources.store import Release, Store
 
+_BY_YEAR = Layout(partition_by="tax_year")
+_STAGED_BYTES_PER_BUCKET = 64 * 2**20
+_MIN_BUCKETS, _MAX_BUCKETS = 4, 2**15
+
+
+def file_names(*tables: DataFrame) -> DataFrame:
+    """The files that the records of ``tables`` came from."""
+    return union_all(records.select("file_name") for records in tables).distinct()
+
 
 def _write_staging(raw: Ledger, release: Release, layout: str) -> None:
+    """Beside the records go the summaries that spare an update from reading them all."""
+    stage, quarantine = f"stage_{layout}", f"quarantine_{layout}"
     staged, rejected = staging.sort_out(raw.table(f"waiver_{layout}"), layout)
-    tables = {f"stage_{layout}": staged, f"quarantine_{layout}": rejected}
-    release.write_all(tables, partition_by={f"stage_{layout}": ["tax_year"]})
+    release.write_all({stage: staged, quarantine: rejected}, {stage: _BY_YEAR})
+    subtotals, by = SUBTOTALS[layout]
+    release.write_all(
+        {
+            subtotals: facts.subtotals(release.read(stage), by),
+            f"loaded_{layout}": file_names(release.read(stage), release.read(quarantine)),
+        }
+    )
 
 
-def _write_macro_tables(raw: Ledger, release: Release) -> None:
+def write_macro_tables(raw: Ledger, release: Release) -> None:
+    """Write the annual price index and GDP."""
     annual = raw.annual_series.where("annual_value IS NOT NULL")
     release.write_all({f"macro_{name}": annual.where(f"series_name = '{name}'") for name in SERIES})
 
 
+def rules_fingerprint(raw: Ledger) -> str:
+    """A short text that changes with the side inputs that stored tables depend on."""
+    inputs = [*map(raw.table, ("mechanism_rules", "macro_series"))]
+    inputs.append(label_map(raw.label_maps, "section_name"))
+    hashes = union_all(rows.selectExpr("xxhash64(to_json(struct(*))) AS hash") for rows in inputs)
+    return hashes.selectExpr("string(nvl(sum(CAST(hash AS DECIMAL(28))), 0))").first()[0]
+
+
 def _write_dimensions(stored: Warehouse, release: Release) -> None:
-    release.write_all(
-        {
-            "dim_entity": lambda: stored.dim_entity,
-            "dim_item": lambda: stored.dim_item,
-            "dim_industry": stored.industries,
-        }
-    )
+    staged_bytes = sum(release.size(f"stage_{layout}") for layout in LAYOUTS)
+    n_buckets = min(max(staged_bytes // _STAGED_BYTES_PER_BUCKET, _MIN_BUCKETS), _MAX_BUCKETS)
+    tables = {
+        "dim_entity": lambda: stored.dim_entity,
+        "dim_item": lambda: stored.dim_item,
+        "dim_industry": stored.derive_industries,
+    }
+    release.write_all(tables, {"dim_entity": Layout(bucket_by="entity_key", n_buckets=n_buckets)})
 
 
 def _write_facts(stored: Warehouse, release: Release) -> None:
+    """The facts get the buckets of the establishments, so that they join them without a shuffle."""
     tables = {
         "fact_item_year": lambda: stored.fact_item_year,
         "fact_entity_year": stored.fact_entity_year,
-        "dim_group": stored.groups,
     }
-    by_year = {"fact_item_year": ["tax_year"], "fact_entity_year": ["tax_year"]}
+    layouts = dict.fromkeys(tables, replace(release.layout("dim_entity"), partition_by="tax_year"))
     run_together(
         stored.spark,
-        partial(release.write_all, tables, by_year),
+        partial(release.write_all, {**tables, "dim_group": stored.groups}, layouts),
         partial(checks.require_dense_key, stored.dim_entity, "entity_key"),
         partial(checks.require_dense_key, stored.dim_item, "item_key"),
     )
 
 
-def _write_marts(stored: Warehouse, release: Release) -> None:
-    entity_years, label_maps = stored.entity_years, stored.label_maps
-    by_mechanism = stored.item_amounts("mechanism", "section_code")
-    release.write_all(
-        {
-            "mart_group_year": lambda: marts.mart_group_year(entity_years, label_maps),
-            "mart_year": lambda: marts.mart_year(stored.entity_year_sums, stored.annual_series),
-            "mart_section_year": marts.mart_section_year(entity_years, label_maps),
-            "mart_state_year": marts.mart_state_year(entity_years),
-            "mart_item_year": marts.mart_item_year(stored.fact_item_year, stored.dim_item),
-            "mart_mechanism_year": marts.mart_mechanism_year(by_mechanism),
-            "mart_section_mechanism": marts.mart_section_mechanism(by_mechanism, label_maps),
-        }
-    )
+def derive_mart(stored: Warehouse, name: str) -> DataFrame:
+    """A mart, or the cube, from the stored dimensions and facts."""
+    entity_years, label_maps, by = stored.entity_years, stored.label_maps, stored.item_amounts
+    return {
+        "mart_group_year": lambda: marts.mart_group_year(entity_years, label_maps),
+        "mart_year": lambda: marts.mart_year(stored.entity_year_sums, stored.annual_series),
+        "mart_section_year": lambda: marts.mart_section_year(entity_years, label_maps),
+        "mart_state_year": lambda: marts.mart_state_year(entity_years),
+        "mart_item_year": lambda: marts.mart_item_year(stored.fact_item_year, stored.dim_item),
+        "mart_mechanism_year": lambda: marts.mart_mechanism_year(by("mechanism")),
+        "mart_section_mechanism": lambda: marts.mart_section_mechanism(
+            by("mechanism", "section_code"), label_maps
+        ),
+        CUBE: lambda: explorer.cube_cells(by(*explorer.CUBE_COLUMNS)),
+    }[name]()
 
 
-def _write_model(raw: Ledger, release: Release) -> None:
-    """Derive dimensions, facts and marts from the stored staging, each layer from the last."""
-    for name in TABLES:
-        if name.startswith(("dim_", "fact_", "mart_")):
-            release.tables.pop(name, None)
-    for write_layer in (_write_dimensions, _write_facts, _write_marts):
-        write_layer(Warehouse(release, raw.data_dir, raw.as_of), release)
+def _write_marts(stored: Warehouse, release: Release) -> None:
+    stored.keep("items")
+    names = [*(name for name in reversed(TABLES) if name.startswith("mart_")), CUBE]
+    tables = {name: partial(derive_mart, stored, name) for name in names}
+    release.write_all(tables, {CUBE: _BY_YEAR})
 
 
 def write_warehouse(raw: Ledger, release: Release) -> None:
-    """Write all tables. A ledger that was read from files also gets a ``manifest``."""
-    release.notes["kind"] = KIND
-    run_together(
+    """Write all tables, each layer from the stored one before it.
+
+    A ledger that was read from files also gets a ``manifest``.
+    """
+    rules, *_ = run_together(
         raw.spark,
-        partial(_write_macro_tables, raw, release),
+        partial(rules_fingerprint, raw),
+        partial(write_macro_tables, raw, release),
         *(partial(_write_staging, raw, release, layout) for layout in LAYOUTS),
     )
-    _write_model(raw, release)
+    release.notes.update(kind=KIND, rules=rules)
+    for write_layer in (_write_dimensions, _write_facts, _write_marts):
+        write_layer(Warehouse(release, raw.data_dir, raw.as_of), release)
     if raw.sources is not None:
         release.write("manifest", _manifest(raw.sources, release))
 
 
+def fill_if_empty(store: Store, raw: Ledger) -> None:
+    """Build a warehouse of ``raw``, unless the store has a finished release."""
+    if not store.latest().version:
+        with store.publish() as release:
+            write_warehouse(raw, release)
+
+
 def _manifest(sources: DataFrame, release: Release) -> DataFrame:
     """What became of the records of each source file, and what each table holds."""
     records = union_all(
@@ -129,90 +169,22 @@ def table_totals(release: Release) -> DataFrame:
 
 
 def build_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, files_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    files_dir: str | None = None,
+    headings: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Build and store the star schema from the raw ledgers, and open it to ``spark.sql``.
 
-    With ``files_dir``, the ledgers are the publisher's CSV files in that folder, and the stored
-    table ``manifest`` accounts for every file and record.
+    With ``files_dir``, the ledgers are the CSV files in that folder, and the stored table
+    ``manifest`` accounts for every file and record. If their columns aren't the ledger fields in
+    order, ``headings`` maps each heading to its field.
     """
+    raw = Ledger(spark, data_dir)
+    if files_dir:
+        raw = raw.of_files(PublisherFiles(files_dir, headings))
     with Store(spark, out_dir).publish() as release:
-        write_warehouse(Ledger(spark, data_dir).of_files(files_dir), release)
+        write_warehouse(raw, release)
     Warehouse(release, data_dir).register_views()
     return table_totals(release)
-
-
-def _unloaded_records(latest: Release, raw: Ledger, layout: str) -> tuple[DataFrame, DataFrame]:
-    """The staged and the quarantined records of the files that the warehouse doesn't have."""
-    published = f"published_{layout}" if f"published_{layout}" in latest else f"stage_{layout}"
-    stored = (latest.read(name).select("file_name") for name in (published, f"quarantine_{layout}"))
-    loaded = Lookup.measure(union_all(stored).distinct())
-    records = raw.table(f"waiver_{layout}").join(loaded.side, "file_name", "anti")
-    return staging.sort_out(records, layout)
-
-
-def _update_staging(release: Release, layout: str, staged: DataFrame, rejected: DataFrame) -> None:
-    """Records are kept as first published too, so that a restatement can be withdrawn."""
-    published = f"published_{layout}"
-    if published not in release:
-        release.alias(published, f"stage_{layout}")
-    release.append(published, staged)
-    release.append(f"quarantine_{layout}", rejected)
-    current = intake.restated_ledger(release.read(published), release.read(f"restating_{layout}"))
-    release.write(f"stage_{layout}", current, ["tax_year"])
-
-
-def apply_updates(store: Store, raw: Ledger) -> Release:
-    """Add the ledger files and merge the downloads of ``raw`` that the warehouse doesn't have.
-
-    One late record can change a recipient's attributes and every rank, in all years. So the
-    dimensions, facts and marts are derived again from the stored staging, unless nothing is new.
-    """
-    latest = store.latest()
-    judged, *arrivals = run_together(
-        raw.spark,
-        partial(judge_new_downloads, latest, raw.table("ledger_files")),
-        *(partial(_unloaded_records, latest, raw, layout) for layout in LAYOUTS),
-    )
-    if judged.isEmpty() and all(records.isEmpty() for pair in arrivals for records in pair):
-        return latest
-    downloaded = {f"restating_{name}": intake.restating_records(judged, name) for name in LAYOUTS}
-    downloaded["quarantine_downloads"] = intake.rejections(judged)
-    with store.publish(carry_over=True) as release:
-        release.tables.pop("manifest", None)
-        store_downloads(release, judged, downloaded)
-        updates = zip(LAYOUTS, arrivals, strict=True)
-        run_together(
-            raw.spark,
-            partial(_write_macro_tables, raw, release),
-            *(partial(_update_staging, release, layout, *pair) for layout, pair in updates),
-        )
-        _write_model(raw, release)
-    return release
-
-
-def update_warehouse(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = LEDGER_YEARS[-1]
-) -> DataFrame:
-    """Add a year's files and all restatements to a stored warehouse, and return its yearly marts.
-
-    An empty folder is first filled from the other years' files, and one that holds anything but
-    a warehouse is refused. Repeating, splitting or reordering updates gives the same tables.
-    """
-    raw, store = Ledger(spark, data_dir), Store(spark, out_dir, KIND)
-    is_new = F.col("file_name").startswith(str(year))
-    if not store.latest().version:
-        with store.publish() as release:
-            write_warehouse(raw.where(~is_new), release)
-    release = apply_updates(store, raw.where(is_new))
-    labels = {
-        "mart_year": "NULL",
-        "mart_section_year": "section_code",
-        "mart_state_year": "state_code",
-        "mart_mechanism_year": "mechanism",
-        "mart_group_year": "group_id",
-    }
-    return union_all(
-        release.read(mart).selectExpr("*", f"'{mart}' AS mart", f"nvl({label}, '') AS label")
-        for mart, label in labels.items()
-    ).select("mart", "label", "tax_year", "amount", "n_groups", "rank_year")

@@ -152,12 +152,18 @@ def list_industries(totals: DataFrame, label_maps: DataFrame) -> DataFrame:
     )
 
 
-def list_items(detail: DataFrame) -> Lookup:
-    """The distinct items with a dense ``item_key``, their short kind and their total."""
+def item_totals(detail: DataFrame) -> DataFrame:
+    """The distinct items with their short kind, total and ``n_rows``, from records or subtotals."""
+    n_rows = "sum(n_records)" if "n_records" in detail.columns else "count(*)"
     items = detail.groupBy(*ITEM_FIELDS).agg(
-        money_sum().alias("total_amount"), F.expr("count(*) AS n_rows")
+        money_sum().alias("total_amount"), F.expr(f"{n_rows} AS n_rows")
     )
-    measured = Lookup.measure(items.withColumn("kind_short", short_kind_of()))
+    return items.withColumn("kind_short", short_kind_of())
+
+
+def list_items(detail: DataFrame) -> Lookup:
+    """The distinct items with a dense ``item_key``, their short kind and their total."""
+    measured = Lookup.measure(item_totals(detail))
     return measured.with_usage("n_rows").numbered(_ITEM_ORDER, "item_key")
 
 

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from forgone.defaults import LEDGER_YEARS, UNKNOWN
 from forgone.distributed.lookup import Lookup
 from forgone.functions.codes import group_of
-from forgone.functions.money import TOTAL, money_sum, percent, whole_units
+from forgone.functions.money import TOTAL, money_sum, whole_units
 from forgone.functions.text import fold, fold_text
+from forgone.operators.facts import yearly_sums
 from forgone.operators.marts import money_and_groups
-from forgone.operators.prices import real_totals, with_macro, with_real_amount
+from forgone.operators.prices import real_totals, with_measures
 from forgone.operators.shaping import by_breakdown, side_by_side, union_all
 
 CUBE_COLUMNS = ("item_key", "section_code", "state_code")
@@ -110,6 +111,12 @@ class Slice:
     last_year: int | None = None
     include_partial_years: bool = False
 
+    @property
+    def columns(self) -> set[str]:
+        """What the slice needs to know of an amount, besides its year."""
+        filters = {"section_code": self.sections, "kind_short": self.kinds}
+        return {name for name, values in filters.items() if values}
+
     def condition(self) -> Column:
         """Whether a row of item amounts belongs to the slice."""
         tests = [F.expr("true" if self.include_partial_years else "is_partial IS NOT TRUE")]
@@ -127,22 +134,19 @@ class Slice:
 def slice_measures(
     item_amounts: DataFrame, factors: DataFrame, annual: DataFrame, slices: Sequence[Slice]
 ) -> DataFrame:
-    """Each slice's yearly money, nominal, real and in percent of GDP, all in one pass."""
+    """Each slice's yearly money, nominal, real and in percent of GDP, all in one pass.
+
+    Amounts that have a ``group_id`` also give the exact ``n_groups``.
+    """
     names = F.array_compact(F.array(*(F.when(one.condition(), one.name) for one in slices)))
     rows = item_amounts.join(F.broadcast(factors), "tax_year", "left").withColumn(
         "slice_name", F.explode(names)
     )
-    sums = money_and_groups(rows, "slice_name", "tax_year").withColumnRenamed(
-        "amount", "nominal_amount"
-    )
-    return with_macro(with_real_amount(sums, factors), annual).select(
-        "slice_name",
-        "tax_year",
-        "nominal_amount",
-        "real_amount",
-        percent("nominal_amount", "gdp").alias("pct_gdp"),
-        "n_groups",
-    )
+    if "group_id" in rows.columns:
+        sums = money_and_groups(rows, "slice_name", "tax_year")
+    else:
+        sums = yearly_sums(rows, "slice_name")
+    return with_measures(sums, factors, annual)
 
 
 def search(df: DataFrame, texts: Sequence[str], columns: Sequence[str]) -> DataFrame:

@@ -37,6 +37,13 @@ def condensed(records: DataFrame, also_by: Sequence[str]) -> DataFrame:
     )
 
 
+def subtotals(records: DataFrame, by: Sequence[str]) -> DataFrame:
+    """:func:`yearly_sums` with the number of records behind each sum."""
+    return records.groupBy(*by, "tax_year").agg(
+        money_sum().alias("amount"), F.expr("count(*) AS n_records")
+    )
+
+
 def with_entity(sums: DataFrame, entities: DataFrame) -> DataFrame:
     """Put each establishment's latest attributes and section on all of its rows.
 

@@ -121,7 +121,16 @@ def with_change(group_years: DataFrame, opening_year: int = LEDGER_YEARS[0]) ->
 
 def mart_group_year(entity_years: DataFrame, label_maps: DataFrame) -> DataFrame:
     """Every group's yearly amount with its rank, shares, change and outlier scores."""
-    histories = with_history_score(with_change(sectioned_group_years(entity_years)))
+    return with_standing(group_histories(entity_years), label_maps)
+
+
+def group_histories(entity_years: DataFrame) -> DataFrame:
+    """The columns of :func:`mart_group_year` that depend on no other group."""
+    return with_history_score(with_change(sectioned_group_years(entity_years)))
+
+
+def with_standing(histories: DataFrame, label_maps: DataFrame) -> DataFrame:
+    """Add the remaining columns of :func:`mart_group_year`, which depend on no other year."""
     placed = with_position(histories, ["tax_year", F.desc("amount"), "group_id"], "position")
     sections = (
         placed.groupBy(*PEER_KEYS)

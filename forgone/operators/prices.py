@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH, LEDGER_YEARS
-from forgone.functions.money import TOTAL, money_sum, stable_sum
+from forgone.functions.money import TOTAL, money_sum, percent, stable_sum
 from forgone.functions.text import number_matching
 from forgone.operators.shaping import union_all
 from forgone.sources.series import UNSIGNED_NUMBER
@@ -135,6 +135,19 @@ def with_real_amount(df: DataFrame, factors: DataFrame) -> DataFrame:
     return joined.withColumn("real_amount", F.expr("nominal_amount * factor"))
 
 
+def with_measures(sums: DataFrame, factors: DataFrame, annual: DataFrame) -> DataFrame:
+    """Put ``nominal_amount``, ``real_amount`` and ``pct_gdp`` in place of a yearly ``amount``."""
+    place = sums.columns.index("amount")
+    nominal = sums.withColumnRenamed("amount", "nominal_amount")
+    return with_macro(with_real_amount(nominal, factors), annual).select(
+        *sums.columns[:place],
+        "nominal_amount",
+        "real_amount",
+        percent("nominal_amount", "gdp").alias("pct_gdp"),
+        *sums.columns[place + 1 :],
+    )
+
+
 def in_money_of(df: DataFrame, factors: DataFrame, year: int | None) -> DataFrame:
     """Add ``rebased_amount``: ``real_amount`` at the average prices of ``year``, if one is given.
 

@@ -2,7 +2,8 @@
 
 Each ``.sql`` file lies beside the code it describes and is named after what it computes. It
 may select from the input tables and from other such files. The statements aim to be obviously
-right rather than fast, and the tests hold the Spark code to them.
+right rather than fast, and the tests hold the Spark code to them. A file that starts with
+``-- After restatements`` is about the ledgers as the downloads restate them.
 """
 
 import functools
@@ -22,6 +23,20 @@ def names() -> set[str]:
 
 def statement(name: str) -> str:
     """A self-contained query over the input tables, with all that it builds on as CTEs."""
+    query = _with_dependencies(name)
+    is_restated = _files()[name].read_text(encoding="utf-8").startswith("-- After restatements")
+    return after_restatements(query) if is_restated else query
+
+
+def after_restatements(query: str) -> str:
+    """``query``, with the restated ledgers in place of the raw ones."""
+    layouts = ("totals", "detail")
+    restated = ", ".join(f"new_{name} AS ({statement(f'restated_{name}')})" for name in layouts)
+    shadows = ", ".join(f"waiver_{name} AS (FROM new_{name})" for name in layouts)
+    return f"WITH {restated} SELECT * FROM (WITH {shadows} SELECT * FROM ({query}))"
+
+
+def _with_dependencies(name: str) -> str:
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:

@@ -1,6 +1,6 @@
 """The layers of the data model, derived on demand from the input tables."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import cached_property, partial
 from threading import Lock
@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
-from forgone.errors import require_empty
 from forgone.functions.codes import section_of, short_kind_of
 from forgone.operators import dimensions, facts, intake, prices, sectors, staging
 from forgone.session import checkpoint, run_together
-from forgone.sources.ledger_files import files_as_downloads
-from forgone.sources.tables import read_table, table_path
+from forgone.sources.publisher import PublisherFiles
+from forgone.sources.tables import empty_table, read_table, table_path
 
 LEDGER_TABLES = ("waiver_totals", "waiver_detail")
 
@@ -31,7 +30,7 @@ class Ledger:
         self.spark = spark
         self.data_dir = data_dir
         self.as_of = as_of
-        self.files_dir: str | None = None
+        self.files: PublisherFiles | None = None
         self.sources: DataFrame | None = None
         self._tables: dict[str, DataFrame] = {}
         self._computed = {"dim_entity", "items"}
@@ -45,8 +44,8 @@ class Ledger:
 
     def location(self, name: str) -> str:
         """The file or folder that an input table comes from."""
-        if self.files_dir and name in LEDGER_TABLES:
-            return self.files_dir
+        if self.files and name in LEDGER_TABLES:
+            return self.files.folder
         return table_path(self.data_dir, name)
 
     def with_tables(self, tables: Mapping[str, DataFrame]) -> "Ledger":
@@ -59,26 +58,21 @@ class Ledger:
         """A ledger of just the raw records that meet ``condition``."""
         return self.with_tables({name: self.table(name).where(condition) for name in LEDGER_TABLES})
 
+    def without_records(self) -> "Ledger":
+        """A ledger of just the downloads and side inputs. The raw tables needn't exist."""
+        return self.with_tables({name: empty_table(self.spark, name) for name in LEDGER_TABLES})
+
     def of_downloads(self, downloads: DataFrame, judged: DataFrame) -> "Ledger":
         """A ledger of the well-formed records of judged downloads, which are its ``sources``."""
         ledger = self.with_tables(intake.raw_ledgers(judged))
         ledger.sources = checkpoint(intake.source_files(downloads, judged))
         return ledger
 
-    def of_files(self, files_dir: str | None) -> "Ledger":
-        """A ledger of the publisher's CSV files under ``files_dir``; without one, this ledger.
-
-        A file's header says which ledger it belongs to. Any other header, or a record with the
-        wrong number of fields, raises :class:`forgone.errors.DataCheckError`.
-        """
-        if files_dir is None:
-            return self
-        files = files_as_downloads(self.spark, files_dir)
-        judged = intake.judge_downloads(files)
-        broken = intake.rejections(judged.where("record_no = 1 OR is_malformed"))
-        require_empty(broken.drop("record_text"), f"{files_dir} has files that aren't ledgers")
-        ledger = self.of_downloads(files, judged)
-        ledger.files_dir = files_dir
+    def of_files(self, files: PublisherFiles) -> "Ledger":
+        """A ledger of the records of CSV files, which are its ``sources``."""
+        tables, sources = files.read(self.spark)
+        ledger = self.with_tables(tables)
+        ledger.files, ledger.sources = files, sources
         return ledger
 
     def provide(self, **layers: DataFrame | Lookup) -> None:
@@ -241,6 +235,14 @@ class Ledger:
         )
         return facts.of_known_entities(records, entities, of_item)
 
+    def money_by(self, *columns: str) -> DataFrame:
+        """:meth:`item_amounts` for callers that needn't tell recipients apart."""
+        return self.item_amounts(*columns).select("tax_year", *columns, "amount")
+
+    def group_amounts(self, group_ids: Sequence[str], *columns: str) -> tuple[DataFrame, DataFrame]:
+        """Totals and :meth:`item_amounts` that include those of ``group_ids``, or of all groups."""
+        return self.totals, self.item_amounts(*columns)
+
     def _detail_with(self, item_columns: list[str]) -> DataFrame:
         records = self.detail.withColumn("kind_short", short_kind_of())
         looked_up = [name for name in ("item_key", "mechanism") if name in item_columns]

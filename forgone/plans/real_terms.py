@@ -72,7 +72,7 @@ def theme_breakdown(
     """One year's waivers of one kind, from policy theme through mechanism to legal basis."""
     ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
     is_chosen = (F.col("tax_year") == year) & (F.col("kind_short") == kind)
-    amounts = ledger.item_amounts(*RULE_INPUTS).where(is_chosen)
+    amounts = ledger.money_by(*RULE_INPUTS).where(is_chosen)
     rules = ledger.table("mechanism_rules")
     themes = composition.theme_breakdown(amounts, rules, ledger.label_maps, ledger.factors)
     return prices.in_money_of(themes, ledger.factors, price_year)

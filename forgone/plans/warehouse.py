@@ -1,17 +1,23 @@
 """The layers of the data model, read from a stored star schema."""
 
+from collections.abc import Collection, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
 from forgone.operators import facts
-from forgone.operators.dimensions import list_items
+from forgone.operators.deltas import in_years
+from forgone.operators.dimensions import list_industries, list_items
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
+from forgone.operators.staging import ITEM_FIELDS
 from forgone.plans.ledger import Ledger
+from forgone.sources.layouts import KeyRanges
+from forgone.sources.side_files import SIDE_INPUTS
 from forgone.sources.store import Release, Store
 
 KIND = "a warehouse"
@@ -36,6 +42,25 @@ TABLES = (
     "mart_group_year",
 )
 
+CUBE = "cube"
+"""Unrounded money by year, item, section and state."""
+
+SUBTOTALS = {
+    "totals": ("industry_years", ("industry_code", "industry_desc")),
+    "detail": ("item_years", ITEM_FIELDS),
+}
+"""Per ledger, a table of yearly sums from which its small dimension derives, and its grain."""
+
+_ITEM_LABELS = {"item_key", "kind_short", "benefit", "tax", "legal_basis", "mechanism"}
+# The stored sums of the item fact with the columns that each can be split by. Of two that can
+# answer the same question, the earlier is a sum of the later and so no larger.
+_AGGREGATES = {
+    "mart_mechanism_year": {"mechanism"},
+    "mart_section_mechanism": {"mechanism", "section_code"},
+    "mart_item_year": _ITEM_LABELS,
+    CUBE: {*_ITEM_LABELS, "waiver_kind", "section_code", "state_code"},
+}
+
 _TABLE_OF_LAYER = {
     "totals": "stage_totals",
     "detail": "stage_detail",
@@ -52,15 +77,26 @@ _TABLE_OF_LAYER = {
 class Warehouse(Ledger):
     """A :class:`Ledger` that takes every layer it can from the stored tables of ``release``.
 
-    Side inputs, such as dictionaries and coverage, still come from ``data_dir``.
+    Side inputs, such as dictionaries and coverage, come from ``data_dir`` unless they are stored
+    too. Given ``years``, staging and facts have just those, while the dimensions stay whole.
     """
 
-    def __init__(self, release: Release, data_dir: str, as_of: str = AS_OF_MONTH):
+    def __init__(
+        self,
+        release: Release,
+        data_dir: str,
+        as_of: str = AS_OF_MONTH,
+        years: Collection[int] | None = None,
+    ):
         super().__init__(release.spark, data_dir, as_of)
         self.release = release
+        self._tables = {name: release.read(name) for name in SIDE_INPUTS if name in release}
         stored = {
             layer: release.read(name) for layer, name in _TABLE_OF_LAYER.items() if name in release
         }
+        if years is not None:
+            yearly = (layer for layer, table in stored.items() if "tax_year" in table.columns)
+            stored |= {layer: stored[layer].where(in_years(years)) for layer in yearly}
         if "macro_gdp" in release:
             stored["annual_series"] = union_all(release.read(f"macro_{name}") for name in SERIES)
         if "dim_entity" in stored:
@@ -80,9 +116,13 @@ class Warehouse(Ledger):
     def items(self) -> Lookup:
         """The stored items, measured for joining; before they are stored, derived ones."""
         if "dim_item" not in self.release:
-            return list_items(self.detail)
+            return list_items(self.release.read("item_years"))
         return Lookup.measure(self.dim_item.drop("mechanism"))
 
+    def derive_industries(self) -> DataFrame:
+        """The industry dimension as it follows from the stored subtotals."""
+        return list_industries(self.release.read("industry_years"), self.label_maps)
+
     @cached_property
     def entity_year_view(self) -> DataFrame:
         """The recipient-by-year fact with current attributes and section names."""
@@ -90,14 +130,52 @@ class Warehouse(Ledger):
 
     def item_amounts(self, *columns: str) -> DataFrame:
         """As for a :class:`Ledger`, but joined from the stored item fact."""
-        rows = self.fact_item_year
-        if labels := [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]:
-            rows = self.described_items.attach(rows, ["item_key"], labels, spread_by="entity_key")
+        rows = self._labelled(self.fact_item_year, columns)
         return facts.with_entity_by_key(rows, self.dim_entity)
 
+    def source_of(self, *columns: str) -> str:
+        """The smallest stored table that can split the detail money by year and ``columns``."""
+        able = (name for name, offered in _AGGREGATES.items() if offered.issuperset(columns))
+        return next((name for name in able if name in self.release), "fact_item_year")
+
+    def money_by(self, *columns: str) -> DataFrame:
+        """As for a :class:`Ledger`, but from the :meth:`source_of` those columns."""
+        source = self.source_of(*columns)
+        if source not in _AGGREGATES:
+            return super().money_by(*columns)
+        sums = self.release.read(source)
+        if source == CUBE:
+            sums = self._labelled(sums.replace("", None, "state_code"), columns)
+        return sums.select("tax_year", *columns, "amount")
+
+    def group_amounts(self, group_ids: Sequence[str], *columns: str) -> tuple[DataFrame, DataFrame]:
+        """As for a :class:`Ledger`, but from just the buckets and pages that hold the members.
+
+        Keys are given out in the order of the ids, so a group's rows lie together in sorted files.
+        """
+        if not group_ids:
+            return self.entity_year_sums, self.item_amounts(*columns)
+        is_near = KeyRanges.of_values("group_id", group_ids).condition()
+        is_member = is_near & F.col("group_id").isin(list(group_ids))
+        members = Lookup.measure(self.dim_entity.where(is_member))
+        has_key = KeyRanges.covering(members.rows, "entity_key").condition()
+        item_fact = self._labelled(self.fact_item_year.where(has_key), columns)
+        return (
+            facts.with_entity_by_key(self.fact_entity_year.where(has_key), members.side),
+            facts.with_entity_by_key(item_fact, members.side),
+        )
+
+    def _labelled(self, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add those of ``columns`` that describe the item."""
+        labels = [name for name in columns if name not in ("item_key", *facts.ENTITY_COLUMNS)]
+        if not labels:
+            return rows
+        spread_by = "entity_key" if "entity_key" in rows.columns else None
+        return self.described_items.attach(rows, ["item_key"], labels, spread_by)
+
     def register_views(self) -> None:
         """Make all tables and ``entity_year_view`` available to ``spark.sql`` by name."""
-        for name in TABLES:
+        for name in (*TABLES, CUBE):
             self.release.read(name).createOrReplaceTempView(name)
         self.entity_year_view.createOrReplaceTempView("entity_year_view")
 

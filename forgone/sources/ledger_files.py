@@ -2,12 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
 from forgone.distributed.ranking import first_per_key
 from forgone.functions.documents import csv_fields, csv_records
+from forgone.session import checkpoint
+from forgone.sources.csv_splits import assemble_records
 from forgone.sources.tables import DETAIL_FIELDS, TOTALS_FIELDS
 
 LAYOUTS = {"detail": DETAIL_FIELDS, "totals": TOTALS_FIELDS}
@@ -16,7 +18,14 @@ REJECTED = "rejected"
 VERSION_COLUMNS = ("modified_at", "download_id")
 """Of two downloads the greater in these columns is newer. A null time is the oldest."""
 
+CHUNK_SETTING = "spark.forgone.downloadChunkBytes"
+"""A larger download is cut into chunks of about this size before any of it is decoded."""
+
+_DEFAULT_CHUNK_BYTES = str(4 * 2**20)
+_FILE_COLUMNS = ("file_name", *VERSION_COLUMNS)
 _RECORDS_PER_BLOCK = 1024
+# How far to look for the end of a line: further only if it wasn't found nearer.
+_LOOKAHEADS = (2**12, 2**17, 2**22, 2**26, 2**31 - 1)
 
 
 def newest_per(df: DataFrame, *keys: str) -> DataFrame:
@@ -48,17 +57,6 @@ def current_downloads(downloads: DataFrame, known: DataFrame | None = None) -> D
     return downloads.join(passed_over.side, "download_id", "anti")
 
 
-def files_as_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """All files under ``folder``, each of at most 2 GB, in the shape of downloads."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return files.selectExpr(
-        "xxhash64(path) AS download_id",
-        "substring_index(path, '/', -1) AS file_name",
-        "CAST(modificationTime AS TIMESTAMP_NTZ) AS modified_at",
-        "content AS file_bytes",
-    )
-
-
 def download_manifest(downloads: DataFrame) -> DataFrame:
     """Size, times and hash of each name's current download, and how often the name was fetched."""
     described = downloads.selectExpr(
@@ -95,25 +93,24 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     file goes unreported. ``layout`` is what the header matches, or ``rejected``; a rejected
     file has no further rows. A record with the wrong number of fields ``is_malformed``, and
     only its ``record_text`` is filled.
+
+    A download above :data:`CHUNK_SETTING` is decoded in chunks by many tasks. There, a quote that
+    is never closed makes one malformed record of the rest of the file.
     """
-    file_columns = ("file_name", *VERSION_COLUMNS, "layout")
-    headers = " ".join(f"WHEN array{fields} THEN '{name}'" for name, fields in LAYOUTS.items())
+    chunk_bytes = int(downloads.sparkSession.conf.get(CHUNK_SETTING, _DEFAULT_CHUNK_BYTES))
+    is_large = F.length("file_bytes") > chunk_bytes
+    records = _records_of_small(downloads.where(~is_large))
+    if downloads.where(is_large).count():
+        records = records.unionByName(_records_of_large(downloads.where(is_large), chunk_bytes))
     widths = " ".join(f"WHEN '{name}' THEN {len(fields)}" for name, fields in LAYOUTS.items())
-    files = (
-        downloads.withColumn("records", csv_records("decode(file_bytes, 'ISO-8859-1')", ";"))
-        .withColumn("header", csv_fields("get(records, 0)", ";"))
-        .withColumn("layout", F.expr(f"CASE header {headers} ELSE '{REJECTED}' END"))
-    )
-    kept = f"IF(layout = '{REJECTED}', array(get(records, 0)), records)"
-    records = files.selectExpr(*file_columns, f"posexplode({kept}) AS (position, record_text)")
-    # Blocks of records are spread over the cluster, so a huge file isn't parsed by one task.
-    spread = records.repartition("download_id", F.expr(f"position DIV {_RECORDS_PER_BLOCK}"))
+    is_malformed = F.expr(f"is_unclosed OR size(fields) <> CASE layout {widths} END")
     return (
-        spread.withColumn("fields", csv_fields("record_text", ";"))
-        .withColumn("is_malformed", F.expr(f"size(fields) <> CASE layout {widths} END"))
+        records.withColumn("fields", csv_fields("record_text", ";"))
+        .withColumn("is_malformed", is_malformed)
         .selectExpr(
-            *file_columns,
-            "position + 1L AS record_no",
+            *_FILE_COLUMNS,
+            "layout",
+            "record_no",
             "record_text",
             "is_malformed",
             *map(_raw_field, DETAIL_FIELDS),
@@ -121,6 +118,65 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _layout_of(header: str) -> Column:
+    known = ", ".join(f"array{fields}, '{name}'" for name, fields in LAYOUTS.items())
+    layout = F.try_element_at(F.expr(f"map({known})"), csv_fields(header, ";"))
+    return F.coalesce(layout, F.lit(REJECTED)).alias("layout")
+
+
+def _records_of_small(downloads: DataFrame) -> DataFrame:
+    files = downloads.withColumn("records", csv_records("decode(file_bytes, 'ISO-8859-1')", ";"))
+    kept = f"IF(layout = '{REJECTED}', array(get(records, 0)), records)"
+    return (
+        files.withColumn("layout", _layout_of("get(records, 0)"))
+        .selectExpr(*_FILE_COLUMNS, "layout", f"posexplode({kept}) AS (position, record_text)")
+        # Compressed downloads make few, uneven input splits, so their records are dealt out anew.
+        .repartition("download_id", F.expr(f"position DIV {_RECORDS_PER_BLOCK}"))
+        .selectExpr("* EXCEPT (position)", "position + 1L AS record_no", "false AS is_unclosed")
+    )
+
+
+def _records_of_large(downloads: DataFrame, chunk_bytes: int) -> DataFrame:
+    """The task that holds a download only slices its bytes, at line ends."""
+
+    def line_end(offset: str) -> str:
+        ahead = (f"decode(substring(file_bytes, {offset}, {n}), 'ISO-8859-1')" for n in _LOOKAHEADS)
+        distances = ", ".join(rf"nullif(instr({text}, '\n'), 0)" for text in ahead)
+        return f"nvl({offset} - 1 + coalesce({distances}), length(file_bytes))"
+
+    offsets = f"sequence(0, length(file_bytes), {chunk_bytes})"
+    lines = (
+        downloads.selectExpr("*", f"explode({offsets}) AS chunk")
+        .selectExpr(
+            "*",
+            f"IF(chunk = 0, 0, {line_end('chunk')}) AS start",
+            f"{line_end(f'chunk + least({chunk_bytes}, length(file_bytes) - chunk)')} AS stop",
+        )
+        .selectExpr(*_FILE_COLUMNS, "chunk", "substring(file_bytes, start + 1, stop - start) bytes")
+        .repartition(*_FILE_COLUMNS, "chunk")
+        .selectExpr("*", "decode(bytes, 'ISO-8859-1') AS text")
+        .selectExpr(
+            *_FILE_COLUMNS,
+            "chunk",
+            r"""posexplode(regexp_extract_all(replace(text, '\r\n', '\n'), r'(?!\z)([^\n]*+)\n?'))
+                AS (line_no, line)""",
+        )
+    )
+    records = assemble_records(lines, _FILE_COLUMNS, ";")
+    # A download of nothing but empty lines has no first record, and is reported all the same.
+    firsts = records.where("record_no = 1").select("download_id", "record_text")
+    headers = checkpoint(
+        downloads.select(*_FILE_COLUMNS)
+        .join(firsts, "download_id", "left")
+        .select("*", _layout_of("record_text"))
+        .selectExpr("*", "1L AS record_no", "false AS is_unclosed")
+    )
+    accepted = headers.where(f"layout <> '{REJECTED}'")
+    layouts = Lookup.measure(accepted.select("download_id", "layout"))
+    others = layouts.attach(data_records(records), ["download_id"], ["layout"], "record_no")
+    return headers.unionByName(others)
+
+
 def _raw_field(name: str) -> str:
     """SQL for one ledger field of a split record: null if empty or absent from the layout."""
     places = " ".join(

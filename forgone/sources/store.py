@@ -6,12 +6,15 @@ stopped job changes nothing and running it again is always safe. Nothing is over
 deleted. A store has one writer at a time.
 """
 
+import hashlib
 import json
 import logging
 import re
-from collections.abc import Callable, Iterator, Mapping, Sequence
+import threading
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
 
@@ -23,8 +26,10 @@ from forgone.distributed.ranking import first_per_key
 from forgone.errors import WrongStoreError
 from forgone.session import run_together, scratch_dir
 from forgone.sources.folder import Folder
+from forgone.sources.layouts import KeyRanges, Layout
 
 _log = logging.getLogger(__name__)
+_catalog_lock = threading.Lock()
 
 MAX_CHANGE_SETS = 8
 """A table is compacted when it has gathered more appends or upserts than this."""
@@ -95,6 +100,23 @@ class Release:
             rows = rows.join(self.read(table), column, "semi").select(rows.columns)
         return rows
 
+    def read_ranges(self, name: str, keys: KeyRanges) -> DataFrame:
+        """The rows of a clustered table that may lie in ``keys``. Other files aren't opened."""
+        entry = self.tables[name]
+        if [keys.column] != list(self.layout(name).cluster_by[:1]):
+            raise ValueError(f"{name} isn't clustered by {keys.column}")
+        paths = [f"{self.root}/{file}" for file, *span in entry["files"] if keys.overlap(*span)]
+        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
+        return reader.parquet(*paths).where(keys.condition())
+
+    def layout(self, name: str) -> Layout:
+        """How a table's rows are arranged."""
+        return Layout(**self.tables.get(name, {}).get("layout", {}))
+
+    def size(self, name: str) -> int:
+        """The bytes that a table's files take."""
+        return sum(map(Folder(self.spark, self.root).size, self._folders(name)))
+
     def withdraw_where(self, name: str, condition: str) -> None:
         """From now on, treat the rows of a table that meet the SQL ``condition`` as deleted."""
         self.tables[name]["withdrawn_where"] = condition
@@ -110,31 +132,51 @@ class Release:
         """Start a new table with the present rows of ``table``, without copying them."""
         self.tables[name] = dict(self.tables[table])
 
-    def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def discard(self, *names: str) -> None:
+        """Leave tables out of this release. Earlier releases keep them."""
+        for name in names:
+            self.tables.pop(name, None)
+
+    def write(self, name: str, df: DataFrame, layout: Layout = Layout()) -> None:
         """Store ``df`` as the whole content of a table."""
-        self._add_folder(name, df, earlier=[], partition_by=partition_by)
+        self._add_folder(name, df, earlier=[], layout=layout)
+
+    def replace_partitions(self, name: str, df: DataFrame, values: Collection[int]) -> None:
+        """Store ``df`` in place of some partitions of a table. The others keep their files."""
+        if not values:
+            return
+        entry = self.tables[name]
+        kept = {
+            folder: others
+            for folder, own in entry["partitions"].items()
+            if (others := [value for value in own if value not in values])
+        }
+        self.tables[name] = {**entry, "partitions": kept}
+        rows = df.where(F.col(self.layout(name).partition_by).isin(sorted(values)))
+        self._add_folder(name, rows, [folder for folder in entry["folders"] if folder in kept])
 
     def write_all(
         self,
         tables: Mapping[str, DataFrame | Callable[[], DataFrame]],
-        partition_by: Mapping[str, Sequence[str]] | None = None,
+        layouts: Mapping[str, Layout] | None = None,
     ) -> None:
         """Write independent tables side by side. Pass a function for one that is slow to set up."""
 
         def write(name: str) -> None:
             table = tables[name]
             df = table if isinstance(table, DataFrame) else table()
-            self.write(name, df, (partition_by or {}).get(name, ()))
+            self.write(name, df, (layouts or {}).get(name, Layout()))
 
         run_together(self.spark, *(partial(write, name) for name in tables))
 
     def append(self, name: str, df: DataFrame) -> None:
         """Add rows to a table, creating it if need be."""
-        self._add_folder(name, df, self._folders(name))
-        self._compact(name)
+        self.upsert(name, df, key=())
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
         """Insert or replace rows by ``key``, writing only the changed rows."""
+        if self.layout(name).bucket_by or self.layout(name).cluster_by:
+            raise ValueError(f"Adding rows to {name} would break its sorted layout")
         self._add_folder(name, df, self._folders(name), key=key)
         self._compact(name)
 
@@ -168,26 +210,64 @@ class Release:
         df: DataFrame,
         earlier: Sequence[str],
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        layout: Layout | None = None,
         suffix: str = "",
     ) -> None:
         folder, form = f"{self.version}/{name}{suffix}", _format_of(name)
-        writer = df.write.format(form).options(**_WRITE_OPTIONS[form])
-        writer.save(f"{self.root}/{folder}", partitionBy=list(partition_by) or None)
-        self.tables[name] = {
+        layout, target = layout or self.layout(name), Folder(self.spark, f"{self.root}/{folder}")
+        writer = layout.writer(df).format(form).options(**_WRITE_OPTIONS[form])
+        layout.save(self.spark, writer, target.location)
+        entry = {
             **self.tables.get(name, {}),
             "folders": [*earlier, folder],
             "key": list(key),
             "schema": df.schema.jsonValue(),
+            "layout": asdict(layout),
         }
+        if layout.partition_by:
+            values = [int(child.split("=")[1]) for child in target.names() if "=" in child]
+            entry["partitions"] = {f: entry["partitions"][f] for f in earlier} | {folder: values}
+        if layout.bucket_by:
+            entry["id"] = uuid.uuid4().hex
+        if layout.cluster_by:
+            written = self.spark.read.schema(df.schema).parquet(target.location)
+            span = F.min(layout.cluster_by[0]), F.max(layout.cluster_by[0])
+            files = written.groupBy("_metadata.file_name").agg(*span).collect()
+            entry["files"] = sorted([f"{folder}/{file}", low, high] for file, low, high in files)
+        self.tables[name] = entry
 
     def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
         schema, form = StructType.fromJson(self.tables[name]["schema"]), _format_of(name)
-        reader = self.spark.read.format(form).schema(schema).options(**_READ_OPTIONS[form])
-        # Folders are loaded one by one, as only some of them may be partitioned.
-        df = reduce(DataFrame.unionByName, (reader.load(f"{self.root}/{f}") for f in folders))
+
+        def load(folder: str) -> DataFrame:
+            path = f"{self.root}/{folder}"
+            reader = self.spark.read.format(form).schema(schema).options(**_READ_OPTIONS[form])
+            partitions = list(self._partitions(name, folder, self.root).values())
+            return reader.load(partitions, basePath=path) if partitions else reader.load(path)
+
+        if self.layout(name).bucket_by:
+            df = self._bucketed_table(name, schema)
+        else:
+            df = reduce(DataFrame.unionByName, map(load, folders))
         return df if df.columns == schema.names else df.selectExpr(*schema.names)
 
+    def _partitions(self, name: str, folder: str, root: str) -> dict[int, str]:
+        """The paths of the partitions that a table still takes from one of its folders."""
+        values = self.tables[name].get("partitions", {}).get(folder, [])
+        return {n: f"{root}/{folder}/{self.layout(name).partition_by}={n}" for n in values}
+
+    def _bucketed_table(self, name: str, schema: StructType) -> DataFrame:
+        """Every state of the table has a name of its own in the catalog, so none can go stale."""
+        root, folders = Folder(self.spark, self.root).location, self._folders(name)
+        state = hashlib.sha256(f"{root} {self.tables[name]['id']}".encode()).hexdigest()
+        table = f"forgone_{name}_{state[:16]}"
+        partitions = dict(part for f in folders for part in self._partitions(name, f, root).items())
+        with _catalog_lock:
+            self.layout(name).declare_buckets(
+                self.spark, table, schema, f"{root}/{folders[-1]}", partitions
+            )
+        return self.spark.table(table)
+
 
 class Store:
     """A folder of releases. Without a ``root`` it is a new folder in the shared working folder.

@@ -6,6 +6,7 @@ import math
 import re
 import threading
 import time
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
@@ -124,6 +125,30 @@ def shuffled_columns(df: DataFrame) -> list[set[str]]:
     return [set(re.findall(r"(\w+)#", columns)) for columns in inputs]
 
 
+def scanned(df: DataFrame) -> dict[str, Counter]:
+    """Run ``df``, and count the ``rows`` and ``files`` that it read from each table."""
+    df.collect()
+    tables, nodes = defaultdict(Counter), [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            path = node.relation().location().rootPaths().mkString(" ")
+            table = re.search(r"/v\d{6}/(\w+)|(\w+)\.parquet|$", path)
+            files = node.inputRDD().filePartitions()
+            tables[table[1] or table[2]].update(
+                rows=node.metrics().apply("numOutputRows").value(),
+                files=sum(len(files.apply(n).files()) for n in range(files.size())),
+            )
+        elif kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += (node.children().apply(n) for n in range(node.children().size()))
+    return dict(tables)
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in doubles can't reorder the rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]

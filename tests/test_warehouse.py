@@ -11,9 +11,10 @@ import pytest
 from forgone.errors import DataCheckError, WrongStoreError
 from forgone.jobs import increments
 from forgone.jobs.explorer import export_explorer_tables
+from forgone.jobs.maintenance import update_warehouse
 from forgone.jobs.provenance import publish_with_provenance
 from forgone.jobs.verification import verify_published_series
-from forgone.jobs.warehouse import build_warehouse, update_warehouse
+from forgone.jobs.warehouse import build_warehouse
 from forgone.plans import dashboard, recipients
 from forgone.plans.warehouse import TABLES
 from forgone.sources.store import Release, Store
@@ -45,7 +46,7 @@ def test_updates_end_in_the_tables_of_a_clean_build(spark, tmp_path):
 
     def write_and_stop(release, name, *arguments):
         write(release, name, *arguments)
-        if name == "stage_totals":
+        if name == "dim_entity":
             raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
