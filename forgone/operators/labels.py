@@ -53,6 +53,13 @@ def with_theme(df: DataFrame, label_maps: DataFrame) -> DataFrame:
     return with_label(df, label_maps, "mechanism_theme", "mechanism", "theme", UNDETERMINED_THEME)
 
 
+def with_entity_theme(amounts: DataFrame, label_maps: DataFrame) -> DataFrame:
+    """:func:`with_theme` for establishments' amounts, most of which share a few mechanisms."""
+    themes = Lookup.measure(label_map(label_maps, "mechanism_theme").toDF("mechanism", "theme"))
+    labelled = themes.attach(amounts, ["mechanism"], ["theme"], spread_by="entity_id", how="left")
+    return labelled.fillna(UNDETERMINED_THEME, "theme")
+
+
 def missing_labels(
     df: DataFrame, label_maps: DataFrame, map_name: str, key: str, amount: str
 ) -> DataFrame:
