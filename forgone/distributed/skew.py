@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
+from forgone.session import checkpoint
 
 _SALTS = 1024
 
@@ -54,18 +55,22 @@ def fan_out(df: DataFrame, members: DataFrame, key: str, spread_by: str) -> Data
     return df.join(pieces, key).join(salted, [key, "_salt"]).drop("_salt")
 
 
-def rows_sharing_a_key(rows: DataFrame, key: str, spread_by: str) -> DataFrame:
+def rows_sharing_a_key(
+    rows: DataFrame, key: str, spread_by: str, are_few: bool = True
+) -> DataFrame:
     """The rows whose ``key`` occurs more than once, in a table where most keys are unique.
 
     ``rows`` is salted by ``spread_by`` and read twice. The salts of a key are gathered in the
-    bits of one number, which keeps the count over all keys a plain hash aggregation.
+    bits of one number, which keeps the count over all keys a plain hash aggregation. If the shared
+    keys usually ``are_few``, they are measured, which may spare ``rows`` a shuffle.
     """
     salted = _salted(rows, spread_by, n_salts=64)
     salts = "filter(sequence(0L, 63L), salt -> bit_get(salt_bits, int(salt)) = 1)"
-    pieces = Lookup.measure(
+    pieces = (
         salted.groupBy(key)
         .agg(F.expr("count(*) AS n"), F.expr("bit_or(shiftleft(1L, int(_salt))) AS salt_bits"))
         .where("n > 1")
         .selectExpr(key, f"explode({salts}) AS _salt")
     )
-    return salted.join(pieces.side, [key, "_salt"]).drop("_salt")
+    side = Lookup.measure(pieces).side if are_few else growing(checkpoint(pieces))
+    return salted.join(side, [key, "_salt"]).drop("_salt")
