@@ -227,16 +227,18 @@ def _recompute(k: int, queries: pa.Table, corpus: pa.Table) -> Columns:
     ids, vectors = corpus["vec_id"].to_numpy(), as_matrix(corpus["embedding"])
     by_id, step = np.argsort(ids), max(_NUMBERS_AT_ONCE // vectors.shape[1], 1)
 
-    def scored(query: np.ndarray, wanted: np.ndarray | None) -> Iterator[Neighbour]:
-        rows = by_id if wanted is None else by_id[np.searchsorted(ids, wanted, sorter=by_id)]
+    def scored(query_id: int, query: np.ndarray, wanted: np.ndarray | None) -> Iterator[Neighbour]:
+        wanted = ids[ids != query_id] if wanted is None else wanted
+        rows = by_id[np.searchsorted(ids, wanted, sorter=by_id)]
         for part in np.split(rows, range(step, len(rows), step)):
             # Summing from left to right gives equal vectors equal scores in every tile.
             scores = np.cumsum(vectors[part] * query.astype(np.float64), axis=1)[:, -1]
             yield from zip((-scores).tolist(), ids[part].tolist(), strict=True)
 
-    asked = map(scored, as_matrix(queries["embedding"]), queries["vec_ids"].to_numpy())
+    query_ids = queries["query_id"].to_pylist()
+    asked = map(scored, query_ids, as_matrix(queries["embedding"]), queries["vec_ids"].to_numpy())
     best = (heapq.nsmallest(k, found) for found in asked)
-    return _as_lists(list(zip(queries["query_id"].to_pylist(), best, strict=True)))
+    return _as_lists(list(zip(query_ids, best, strict=True)))
 
 
 def _merge_lists(

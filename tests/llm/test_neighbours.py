@@ -53,6 +53,7 @@ def test_a_crowd_of_near_copies_that_overflows_the_shortlists_is_searched_whole(
     chance = np.random.default_rng(2)
     vectors = chance.normal(size=(900, 8)).astype(np.float32)
     vectors[::2] = 2 * vectors[0] + chance.normal(size=(450, 8)) * 1e-4
+    vectors[50] *= 1.0005
     corpus = embeddings(spark, range(900), vectors)
     found = nearest_neighbours(corpus.where("vec_id % 25 = 0"), corpus, k=2)
     assert sorted(rows(found)) == plain_neighbours(vectors, 25, 2)
