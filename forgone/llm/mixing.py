@@ -7,6 +7,7 @@ Spark SQL; the driver sees one number per domain and step.
 """
 
 import logging
+import math
 from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
@@ -27,7 +28,6 @@ _log = logging.getLogger(__name__)
 _MAX_WEIGHTS = 2**20
 _SMOOTHING = 0.5
 _STEPS_PER_CHECKPOINT = 4
-_LOSS_TOLERANCE = 1e-4
 _NOTABLE_SHARE = 0.02
 
 
@@ -238,7 +238,8 @@ def _fit_rates(
     for step in range(max_steps + 1):
         on_target = _distance(now, wanted) <= tolerance * total
         loss = sum((a - b) ** 2 / scale for a, b, scale in zip(now, wanted, scales, strict=True))
-        if on_target or loss <= (1 + _LOSS_TOLERANCE) * least_loss:
+        avoidable_tokens = (math.sqrt(loss) - math.sqrt(least_loss)) * math.sqrt(sum(scales))
+        if on_target or (least_loss > 0 and avoidable_tokens <= tolerance * total / 2):
             _log.info("Fitted the rates in %d steps", step)
             if not on_target:
                 _log.warning("The mix has %s tokens per domain instead of %s", now, wanted)
