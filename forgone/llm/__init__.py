@@ -6,8 +6,10 @@
 | Find near duplicates, remove repeated passages | ``near_duplicates``, ``repeated_spans`` |
 | Redact personal data, find toxic passages | ``pii``, ``toxicity`` |
 | Score texts with language models | ``language_models`` |
-| Search embeddings | ``neighbours`` |
+| Choose documents that resemble a target corpus | ``importance`` |
+| Search embeddings, mine training triples | ``neighbours``, ``hard_negatives`` |
 | Count tokens, mix domains, pack sequences | ``token_counts``, ``mixing``, ``packing`` |
+| Store token ids as binary files | ``token_files`` |
 
 An operator takes a DataFrame with a ``text`` column, and an integer ``doc_id`` where it relates
 documents to each other. A null text counts as empty. Result columns replace input columns of the

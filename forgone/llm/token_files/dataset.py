@@ -35,6 +35,8 @@ _SHARDS = """file STRING, first_doc_id BIGINT, last_doc_id BIGINT, n_documents B
     n_tokens BIGINT, n_bytes BIGINT, ids_crc32 BIGINT"""
 _DOCUMENTS = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_ids BINARY"
 _TEXT_BYTES_PER_TASK = 32 * 2**20
+# Tasks stream their rows, so beyond this many they can simply take more each.
+_MAX_TASKS = 2**16
 _TOKENS_PER_BATCH = 2**20
 
 
@@ -70,7 +72,7 @@ def write_token_files(
         for name, of_file in itertools.groupby(runs, itemgetter(0)):
             yield pa.RecordBatch.from_pylist([_write_shard(uri, name, of_file, percentile)], schema)
 
-    n_tasks = math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK)
+    n_tasks = min(math.ceil(text_bytes(docs) / _TEXT_BYTES_PER_TASK), _MAX_TASKS)
     order = ["doc_id", "version"]
     written = checkpoint(
         docs.select(whole_text().alias("text"), F.col("doc_id").cast("long"))
@@ -116,8 +118,8 @@ def read_token_files(spark: SparkSession, path: str, doc_ids: range | None = Non
             with open_file(f"{uri}/{shard['file']}") as source:
                 yield from _read_shard(ShardReader(source), shard, doc_ids, schema)
 
-    one_per_task = shards.repartitionByRange(max(shards.count(), 1), "shard_no")
-    return one_per_task.mapInArrow(read, _DOCUMENTS)
+    n_tasks = min(max(shards.count(), 1), _MAX_TASKS)
+    return shards.repartitionByRange(n_tasks, "shard_no").mapInArrow(read, _DOCUMENTS)
 
 
 def _runs_by_file(
