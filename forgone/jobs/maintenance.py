@@ -176,16 +176,18 @@ class _Update:
         """Returns what has happened to each of the touched recipients."""
         known, records = self.earlier.read("dim_entity"), self.release.read("stage_totals")
         entities = dimensions.list_entities(only(records, totals.entities))
-        fresh = deltas.with_stable_keys(entities, known, ["entity_id"], "entity_key")
+        before, free = only(known, totals.entities), deltas.first_free_key(known, "entity_key")
+        fresh = deltas.with_stable_keys(entities, before, ["entity_id"], "entity_key", free)
         if totals.years:
             merged = replace_rows(known, totals.entities, fresh)
             self.release.write("dim_entity", merged, self.release.layout("dim_entity"))
-        return checkpoint(deltas.entity_changes(only(known, totals.entities), fresh))
+        return checkpoint(deltas.entity_changes(before, fresh))
 
     def _update_items(self) -> None:
         items = dimensions.item_totals(self.release.read("item_years")).drop("n_rows")
         known = self.earlier.read("dim_item")
-        keyed = deltas.with_stable_keys(items, known, staging.ITEM_FIELDS, "item_key")
+        free = deltas.first_free_key(known, "item_key")
+        keyed = deltas.with_stable_keys(items, known, staging.ITEM_FIELDS, "item_key", free)
         rules = self.raw.table("mechanism_rules")
         self.release.write("dim_item", dimensions.describe_items(keyed, rules))
 

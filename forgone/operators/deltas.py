@@ -41,14 +41,20 @@ def replace_years(table: DataFrame, years: Collection[int], fresh: DataFrame) ->
     return table.where(~in_years(years)).unionByName(fresh.where(in_years(years)))
 
 
-def with_stable_keys(rows: DataFrame, known: DataFrame, on: Sequence[str], key: str) -> DataFrame:
+def first_free_key(dimension: DataFrame, key: str) -> int:
+    """The surrogate key after the highest in use."""
+    return dimension.selectExpr(f"nvl(max({key}) + 1, 0)").first()[0]
+
+
+def with_stable_keys(
+    rows: DataFrame, known: DataFrame, on: Sequence[str], key: str, first_free: int
+) -> DataFrame:
     """Give ``rows`` the surrogate ``key`` that they have in ``known``, or else the next free one.
 
     Stored facts then stay valid. A key whose row has gone leaves a gap. Null equals null.
     """
     keys = known.select(F.struct(*on).alias("natural_key"), F.col(key).alias("known_key"))
     matched = checkpoint(rows.join(growing(keys), F.struct(*on) == F.col("natural_key"), "left"))
-    first_free = known.selectExpr(f"nvl(max({key}) + 1, 0)").first()[0]
     new_ones_first = [F.col("known_key").isNotNull(), *map(F.asc_nulls_last, on)]
     numbered = with_position(matched, new_ones_first, "next_key", first_free)
     return numbered.selectExpr(f"nvl(known_key, next_key) AS {key}", *rows.columns)

@@ -25,8 +25,7 @@ def flag_outliers(
     """A worklist of the group-years whose history or peer score reaches ``threshold``."""
     ledger = open_layers(spark, data_dir, warehouse_dir)
     ledger.keep_entities("legal_name", "industry_code", "total_amount")
-    scored = outliers.score_group_years(ledger.entity_years)
-    return outliers.flag_outliers(scored, ledger.group_names, threshold)
+    return outliers.flag_outliers(ledger.scored_group_years, ledger.group_names, threshold)
 
 
 def median_polish_outliers(spark: SparkSession, data_dir: str, sweeps: int = 5) -> DataFrame:

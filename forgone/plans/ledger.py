@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
 from forgone.functions.codes import section_of, short_kind_of
-from forgone.operators import dimensions, facts, intake, prices, sectors, staging
+from forgone.operators import dimensions, facts, intake, outliers, prices, sectors, staging
 from forgone.session import checkpoint, run_together
 from forgone.sources.publisher import PublisherFiles
 from forgone.sources.tables import empty_table, read_table, table_path
@@ -203,6 +203,11 @@ class Ledger:
         """:attr:`entity_year_sums` with each establishment's attributes and section."""
         return facts.with_entity(self.entity_year_sums, self.entities)
 
+    @cached_property
+    def scored_group_years(self) -> DataFrame:
+        """Money per ``group_id`` and year, with the section and both outlier scores."""
+        return outliers.score_group_years(self.entity_years)
+
     @cached_property
     def fact_entity_year(self) -> DataFrame:
         """Money per ``entity_key`` and year."""

@@ -1,6 +1,7 @@
 """The layers of the data model, read from a stored star schema."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,26 +62,54 @@ _AGGREGATES = {
     CUBE: {*_ITEM_LABELS, "waiver_kind", "section_code", "state_code"},
 }
 
-_TABLE_OF_LAYER = {
-    "totals": "stage_totals",
-    "detail": "stage_detail",
-    "years": "mart_year",
-    "dim_entity": "dim_entity",
-    "groups": "dim_group",
-    "industries": "dim_industry",
-    "dim_item": "dim_item",
-    "fact_entity_year": "fact_entity_year",
-    "fact_item_year": "fact_item_year",
-}
+
+class _Stored:
+    """A layer that is read on first use if ``table`` is stored, and otherwise derived.
+
+    Opening a large table means listing its files, so a request leaves the others alone.
+    """
+
+    def __init__(self, table: str, read: Callable[["Warehouse"], DataFrame] | None = None):
+        self.table, self._read = table, read or (lambda warehouse: warehouse.read(table))
+
+    def __set_name__(self, owner: type, name: str) -> None:
+        self._name = name
+
+    def __get__(self, warehouse: "Warehouse | None", owner: type) -> "DataFrame | _Stored":
+        if warehouse is None:
+            return self
+        if self.table not in warehouse.release:
+            return getattr(super(Warehouse, warehouse), self._name)
+        return vars(warehouse).setdefault(self._name, self._read(warehouse))
 
 
 class Warehouse(Ledger):
-    """A :class:`Ledger` that takes every layer it can from the stored tables of ``release``.
+    """A :class:`Ledger` that takes every layer it can from the tables that ``release`` has by now.
 
     Side inputs, such as dictionaries and coverage, come from ``data_dir`` unless they are stored
-    too. Given ``years``, staging and facts have just those, while the dimensions stay whole.
+    too. Given ``years``, the tables by year have just those, while the dimensions stay whole.
     """
 
+    totals = _Stored("stage_totals")
+    detail = _Stored("stage_detail")
+    annual_series = _Stored("macro_gdp", lambda w: union_all(w.read(f"macro_{n}") for n in SERIES))
+    dim_entity = _Stored("dim_entity")
+    entities = _Stored("dim_entity", lambda w: w.dim_entity.drop("entity_key"))
+    groups = _Stored("dim_group")
+    group_names = _Stored("dim_group", lambda w: w.groups.select("group_id", "group_name"))
+    industries = _Stored("dim_industry")
+    dim_item = _Stored("dim_item")
+    fact_entity_year = _Stored("fact_entity_year")
+    fact_item_year = _Stored("fact_item_year")
+    entity_years = _Stored(
+        "fact_entity_year", lambda w: facts.with_entity_by_key(w.fact_entity_year, w.dim_entity)
+    )
+    entity_year_sums = _Stored(
+        "fact_entity_year", lambda w: w.entity_years.select("entity_id", "tax_year", "amount")
+    )
+    years = _Stored("mart_year")
+    scored_group_years = _Stored("mart_group_year")
+
     def __init__(
         self,
         release: Release,
@@ -89,23 +118,21 @@ class Warehouse(Ledger):
         years: Collection[int] | None = None,
     ):
         super().__init__(release.spark, data_dir, as_of)
-        self.release = release
+        self.release = replace(release, tables=dict(release.tables))
+        self._only_years = years
         self._tables = {name: release.read(name) for name in SIDE_INPUTS if name in release}
-        stored = {
-            layer: release.read(name) for layer, name in _TABLE_OF_LAYER.items() if name in release
-        }
-        if years is not None:
-            yearly = (layer for layer, table in stored.items() if "tax_year" in table.columns)
-            stored |= {layer: stored[layer].where(in_years(years)) for layer in yearly}
-        if "macro_gdp" in release:
-            stored["annual_series"] = union_all(release.read(f"macro_{name}") for name in SERIES)
-        if "dim_entity" in stored:
-            stored["entities"] = stored["dim_entity"].drop("entity_key")
-        if "fact_entity_year" in stored:
-            view = facts.with_entity_by_key(stored["fact_entity_year"], stored["dim_entity"])
-            stored["entity_years"] = view
-            stored["entity_year_sums"] = view.selectExpr("entity_id", "tax_year", "amount")
-        self.provide(**stored)
+        self._computed.update(
+            name
+            for name, layer in vars(Warehouse).items()
+            if isinstance(layer, _Stored) and layer.table in self.release
+        )
+
+    def read(self, name: str) -> DataFrame:
+        """A stored table."""
+        table = self.release.read(name)
+        if self._only_years is None or "tax_year" not in table.columns:
+            return table
+        return table.where(in_years(self._only_years))
 
     def keep_entities(self, *columns: str) -> None:
         """Stored establishments are cheap to read again, so only derived ones are kept."""
@@ -143,7 +170,7 @@ class Warehouse(Ledger):
         source = self.source_of(*columns)
         if source not in _AGGREGATES:
             return super().money_by(*columns)
-        sums = self.release.read(source)
+        sums = self.read(source)
         if source == CUBE:
             sums = self._labelled(sums.replace("", None, "state_code"), columns)
         return sums.select("tax_year", *columns, "amount")

@@ -2,6 +2,7 @@
 
 import itertools
 import math
+import threading
 import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
@@ -18,6 +19,9 @@ _FINE_GRAINED = {"parquet.page.row.count.limit": 256, "parquet.block.row.count.l
 _MAX_KEYS = 10_000
 _MAX_PUSHED_RANGES = 128
 
+_declared_tables: set[str] = set()
+_catalog_lock = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -58,28 +62,32 @@ class Layout:
         writer.saveAsTable(name, path=path)
         spark.sql(f"DROP TABLE {name}")
 
-    def declare_buckets(
+    def read_buckets(
         self,
         spark: SparkSession,
         name: str,
         schema: StructType,
         path: str,
         partitions: Mapping[int, str],
-    ) -> None:
-        """Enter stored files in the catalog, the only place where Spark looks for buckets."""
+    ) -> DataFrame:
+        """Stored files as the external table ``name``: Spark knows buckets only by its catalog."""
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
         partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
-        spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning}
-            CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.bucket_by})
-            INTO {self.n_buckets} BUCKETS LOCATION {_quoted(path)}"""
-        )
         places = " ".join(
             f"PARTITION ({self.partition_by} = {value}) LOCATION {_quoted(folder)}"
             for value, folder in partitions.items()
         )
-        if places:
-            spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
+        with _catalog_lock:
+            if name not in _declared_tables or not spark.catalog.tableExists(name):
+                spark.sql(
+                    f"""CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet {partitioning}
+                    CLUSTERED BY ({self.bucket_by}) SORTED BY ({self.bucket_by})
+                    INTO {self.n_buckets} BUCKETS LOCATION {_quoted(path)}"""
+                )
+                if places:
+                    spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {places}")
+                _declared_tables.add(name)
+        return spark.table(name)
 
 
 def _quoted(text: str) -> str:

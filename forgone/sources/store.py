@@ -10,7 +10,6 @@ import hashlib
 import json
 import logging
 import re
-import threading
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -29,7 +28,6 @@ from forgone.sources.folder import Folder
 from forgone.sources.layouts import KeyRanges, Layout
 
 _log = logging.getLogger(__name__)
-_catalog_lock = threading.Lock()
 
 MAX_CHANGE_SETS = 8
 """A table is compacted when it has gathered more appends or upserts than this."""
@@ -262,11 +260,8 @@ class Release:
         state = hashlib.sha256(f"{root} {self.tables[name]['id']}".encode()).hexdigest()
         table = f"forgone_{name}_{state[:16]}"
         partitions = dict(part for f in folders for part in self._partitions(name, f, root).items())
-        with _catalog_lock:
-            self.layout(name).declare_buckets(
-                self.spark, table, schema, f"{root}/{folders[-1]}", partitions
-            )
-        return self.spark.table(table)
+        path = f"{root}/{folders[-1]}"
+        return self.layout(name).read_buckets(self.spark, table, schema, path, partitions)
 
 
 class Store:

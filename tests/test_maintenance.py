@@ -75,7 +75,7 @@ def rewritten_years(before, after) -> dict[str, set[int]]:
     }
 
 
-def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, like_a_cluster):
+def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, request):
     def own(entity_id, year, amount, **fields):
         return record(entity_id, year, amount, **{"industry_code": "10000", "tax": "T", **fields})
 
@@ -110,6 +110,7 @@ def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, like_a_
     }
     assert update(download(3, "m.csv", 1, csv_bytes(TOTALS_FIELDS, moving))) == reach
 
+    request.getfixturevalue("like_a_cluster")
     add_file(data_dir, "label_maps", [("industry_catalog", "10000", "Used by no stored table")])
     assert update(download(4, "m.csv", 2, b"<html>Withdrawn</html>")) == reach
     latest = store.latest()

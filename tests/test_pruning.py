@@ -12,7 +12,7 @@ from forgone.errors import WrongStoreError
 from forgone.jobs.dossiers import Dossiers, publish_company_dossiers
 from forgone.jobs.warehouse import build_warehouse
 from forgone.operators import explorer, search_index
-from forgone.plans import dashboard, real_terms
+from forgone.plans import anomalies, dashboard, real_terms
 from forgone.plans.warehouse import CUBE, open_layers
 from forgone.sources import layouts
 from forgone.sources.layouts import KeyRanges, Layout
@@ -129,6 +129,7 @@ def test_money_comes_from_the_smallest_table_that_can_split_it(
     [
         (dashboard.slice_money, False),
         (real_terms.theme_breakdown, False),
+        (anomalies.flag_outliers, False),
         (dashboard.slice_measure, True),
     ],
 )
