@@ -1,8 +1,8 @@
 """Choosing the documents that resemble a target corpus, by importance resampling.
 
-``table`` interns the n-grams of a batch, and ``resampling`` counts them over both corpora, weighs
-each document and draws the sample. See Xie et al., "Data Selection for Language Models via
-Importance Resampling" (NeurIPS 2023).
+``ranges`` hashes and compares n-grams where they lie, ``table`` interns those of a batch, and
+``resampling`` counts them over both corpora, weighs each document and draws the sample. See Xie et
+al., "Data Selection for Language Models via Importance Resampling" (NeurIPS 2023).
 """
 
 from forgone.llm.importance.resampling import ImportanceModel, draw_by_weight, resample

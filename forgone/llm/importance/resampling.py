@@ -7,15 +7,15 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import with_position
 from forgone.distributed.skew import growing
 from forgone.llm.execution import Columns, flat_map_texts, unused_name, with_text_columns
+from forgone.llm.importance.ranges import ByteRanges
 from forgone.llm.importance.table import NgramTable
-from forgone.llm.words import strings, text_buffer
+from forgone.llm.words import text_buffer
 from forgone.session import checkpoint_and_measure, run_together
 
 MILLINATS = 1000
@@ -23,9 +23,10 @@ MILLINATS = 1000
 
 _WORDS_PER_TABLE = 2**15
 _DRAW_DIGITS = 8
+_SPACE = ord(" ")
 # Turns A-Z into a-z, and every other ASCII character but a letter or digit into a space.
 _FOLDED_BYTES = np.array(
-    [ord(bytes([n]).lower()) if n > 0x7F or bytes([n]).isalnum() else 0x20 for n in range(256)],
+    [ord(bytes([n]).lower()) if n > 0x7F or bytes([n]).isalnum() else _SPACE for n in range(256)],
     np.uint8,
 )
 
@@ -57,32 +58,36 @@ class HashedNgrams:
         return counts
 
     def tables(
-        self, words: pa.Array, owners: np.ndarray
+        self, words: ByteRanges, owners: np.ndarray
     ) -> Iterator[tuple[np.ndarray, NgramTable]]:
         """The features of the texts' ``words``, interned in batches, with the text of each.
 
         A batch has the n-grams that start at a fixed number of words, however long a text is.
         """
-        space = pa.scalar(b" ", words.type)
         for first in range(0, len(words), _WORDS_PER_TABLE):
-            ngrams, ngram_owners = [], []
-            for extra in range(self.max_words):
-                starts = np.arange(first, min(first + _WORDS_PER_TABLE, len(words) - extra))
-                starts = starts[owners[starts] == owners[starts + extra]]
-                parts = (words.take(starts + place) for place in range(extra + 1))
-                ngrams.append(pc.binary_join_element_wise(*parts, space))
-                ngram_owners.append(owners[starts])
-            as_bytes = pa.concat_arrays(ngrams).to_numpy(zero_copy_only=False)
-            yield np.concatenate(ngram_owners), NgramTable(as_bytes, self.n_buckets)
-
-
-def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """All words of ``texts`` as byte strings, and the text that each belongs to."""
+            batch = np.arange(first, min(first + _WORDS_PER_TABLE, len(words)))
+            firsts = np.tile(batch, self.max_words)
+            lasts = firsts + np.repeat(np.arange(self.max_words), len(batch))
+            fits = (lasts < len(words)) & (owners[firsts] == owners.take(lasts, mode="clip"))
+            firsts, last_words = firsts[fits], words[lasts[fits]]
+            starts = words.starts[firsts]
+            ngrams = ByteRanges(words.data, starts, last_words.starts + last_words.lengths - starts)
+            yield owners[firsts], NgramTable(ngrams, self.n_buckets)
+
+
+def _words(texts: pa.Array) -> tuple[ByteRanges, np.ndarray]:
+    """All words of ``texts``, one space apart, and the text that each belongs to."""
     data, bounds = text_buffer(texts)
-    split = pc.ascii_split_whitespace(strings(_FOLDED_BYTES[data], bounds))
-    words = split.flatten().cast(pa.large_binary())
-    is_word = pc.binary_length(words).to_numpy() > 0
-    return words.filter(is_word), pc.list_parent_indices(split).to_numpy()[is_word]
+    spaced = np.insert(_FOLDED_BYTES[data], bounds, _SPACE)
+    in_word = spaced != _SPACE
+    follows_word = np.roll(in_word, 1)
+    word_ends = np.flatnonzero(follows_word & ~in_word)
+    sizes = np.diff(np.searchsorted(word_ends, bounds + np.arange(len(bounds)), "right"))
+
+    compact = spaced[in_word | follows_word]
+    ends = np.flatnonzero(compact == _SPACE)
+    lengths = np.diff(ends, prepend=-1) - 1
+    return ByteRanges(compact, ends - lengths, lengths), np.repeat(np.arange(len(texts)), sizes)
 
 
 @dataclass(frozen=True)

@@ -1,16 +1,16 @@
 """An open-addressed hash table in NumPy arrays, which takes a whole batch of n-grams at once."""
 
-import zlib
 from collections.abc import Callable
 
 import numpy as np
-import xxhash
+
+from forgone.llm.importance.ranges import ByteRanges
 
 _FREE = -1
 
 
 class NgramTable:
-    """The distinct values of ``ngrams``, an array of byte strings, each in a slot of its own.
+    """The distinct values of ``ngrams``, each in a slot of its own.
 
     ``slots`` has the slot of every occurrence. A slot holds its n-gram's ``bucket``, which is
     therefore computed once however often the n-gram occurs, and its ``count``. The table is at most
@@ -19,22 +19,21 @@ class NgramTable:
 
     def __init__(
         self,
-        ngrams: np.ndarray,
+        ngrams: ByteRanges,
         n_buckets: int,
-        key_of: Callable[[bytes], int] = xxhash.xxh64_intdigest,
+        key_of: Callable[[ByteRanges], np.ndarray] = ByteRanges.xxhash64,
     ):
         capacity = 1 << (2 * len(ngrams)).bit_length()
         self._keys = np.zeros(capacity, np.uint64)
         self._holders = np.full(capacity, _FREE, np.int32)
-        self.slots = self._intern(ngrams, np.fromiter(map(key_of, ngrams), np.uint64, len(ngrams)))
+        self.slots = self._intern(ngrams, key_of(ngrams))
         self.counts = np.bincount(self.slots, minlength=capacity)
 
         distinct = np.flatnonzero(self._holders[self.slots] == np.arange(len(ngrams)))
-        checksums = np.fromiter(map(zlib.crc32, ngrams[distinct]), np.uint32, len(distinct))
         self.buckets = np.zeros(capacity, np.int32)
-        self.buckets[self.slots[distinct]] = checksums % n_buckets
+        self.buckets[self.slots[distinct]] = ngrams[distinct].crc32() % n_buckets
 
-    def _intern(self, ngrams: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def _intern(self, ngrams: ByteRanges, keys: np.ndarray) -> np.ndarray:
         """Probe linearly, in rounds: all occurrences without a slot try their next one together.
 
         Of those that reach a free slot, one becomes its holder. An occurrence stays if it is the
@@ -52,7 +51,7 @@ class NgramTable:
             holders = self._holders[probes]
             stays = holders == seekers
             alike = np.flatnonzero(~stays & (self._keys[probes] == keys[seekers]))
-            stays[alike] = ngrams[seekers[alike]] == ngrams[holders[alike]]
+            stays[alike] = ngrams[seekers[alike]].equal(ngrams[holders[alike]])
             slots[seekers[stays]] = probes[stays]
             seekers, probes = seekers[~stays], (probes[~stays] + 1) & mask
         return slots

@@ -2,6 +2,7 @@
 
 import hashlib
 import math
+import random
 import re
 import zlib
 from collections import Counter
@@ -14,8 +15,10 @@ from hypothesis import strategies as st
 
 from forgone.llm import queries
 from forgone.llm.importance import ImportanceModel, draw_by_weight, resample
+from forgone.llm.importance.ranges import ByteRanges
 from forgone.llm.importance.table import NgramTable
 from forgone.llm.plain_sql import IMPORTANCE_DRAWS_SQL
+from forgone.llm.words import offsets_of
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_matches_sql,
@@ -56,11 +59,26 @@ def plain_draws(docs: dict[int, str | None], target: list[str | None]) -> list[t
     return [(n, len(own[n]), weights[n], scores[n], ranks.get(n)) for n in sorted(docs)]
 
 
-@pytest.mark.parametrize("key_of", [xxhash.xxh64_intdigest, len, lambda _: 2**64 - 1])
+def ranges_of(values: list[bytes]) -> ByteRanges:
+    lengths = np.array(list(map(len, values)), int)
+    return ByteRanges(np.frombuffer(b"".join(values), np.uint8), offsets_of(lengths)[:-1], lengths)
+
+
+def test_ranges_of_every_length_hash_and_compare_as_the_libraries_do():
+    values = [random.Random(n).randbytes(n % 70) for n in range(700)]
+    assert ranges_of(values).xxhash64().tolist() == list(map(xxhash.xxh64_intdigest, values))
+    assert ranges_of(values).crc32().tolist() == list(map(zlib.crc32, values))
+
+    pairs = [(bytes(n), (bytes(at) + b"x" + bytes(n))[:n]) for n in range(40) for at in range(40)]
+    both = ranges_of([value for pair in [*pairs, (b"a", b"ab")] for value in pair])
+    assert both[::2].equal(both[1::2]).tolist() == [*(a == b for a, b in pairs), False]
+
+
+@pytest.mark.parametrize("key_bits", [64, 2, 0])
 @settings(deadline=None)
 @given(st.lists(st.text("ab\x00", max_size=4).map(str.encode), max_size=80))
-def test_a_slot_is_shared_by_equal_bytes_only_even_if_keys_collide(key_of, ngrams):
-    table = NgramTable(np.array(ngrams, object), 97, key_of)
+def test_a_slot_is_shared_by_equal_bytes_only_even_if_keys_collide(key_bits, ngrams):
+    table = NgramTable(ranges_of(ngrams), 97, lambda own: ~(own.xxhash64() & 2**key_bits - 1))
     assert len(set(zip(ngrams, table.slots, strict=True))) == len(set(ngrams))
     assert table.counts[table.slots].tolist() == [ngrams.count(ngram) for ngram in ngrams]
     assert table.gather(np.arange(97)).tolist() == [zlib.crc32(ngram) % 97 for ngram in ngrams]
