@@ -20,22 +20,25 @@ def assemble_records(lines: DataFrame, file: Sequence[str], separator: str) -> D
     """Join ``lines`` into records: the ``file`` columns, ``record_no`` from 1 and ``record_text``.
 
     Each ``line`` comes without its line end, and has a place by ``chunk`` and ``line_no``. Empty
-    lines between records are skipped, and line breaks inside one become LF. A quote that is never
-    closed makes one record of the rest of its file; it ``is_unclosed`` and has just its first line.
+    lines between records are skipped, and line breaks inside one become LF. A record whose quote is
+    never closed ``is_unclosed``. It doesn't swallow the rest of its file: from there on, every line
+    is a record.
     """
     numbered = checkpoint(_number_within_chunks(lines, file, separator))
     starts = Lookup.measure(_chunk_starts(numbered, file))
-    placed = starts.attach(numbered, [*file, "chunk"], ["starts_inside", "n_before", "unclosed_no"])
-    placed = placed.selectExpr(
+    of_chunk = ["starts_inside", "n_before", "n_in_file", "unclosed_at"]
+    placed = starts.attach(numbered, [*file, "chunk"], of_chunk).selectExpr(
         "*",
-        f"{_begins_inside('starts_inside')} AS continues",
-        "n_before + IF(starts_inside, n_if_inside, n_if_outside) AS record_no",
-        "record_no <=> unclosed_no AS is_unclosed",
+        "IF(n_filled >= unclosed_at, n_filled - unclosed_at, NULL) AS past_unclosed",
+        f"past_unclosed IS NULL AND (opens OR {_begins_inside('starts_inside')}) AS is_part",
+        """nvl(n_in_file + past_unclosed, n_before + IF(starts_inside, n_if_inside, n_if_outside))
+            AS record_no""",
+        "past_unclosed <=> 0 AS is_unclosed",
     )
-    single_lines = placed.where("NOT continues AND NOT opens AND line <> ''")
+    single_lines = placed.where("NOT is_part AND line <> ''")
     in_order = "sort_array(collect_list(struct(chunk, line_no, line))).line"
     joined_lines = (
-        placed.where("IF(continues, NOT is_unclosed, opens)")
+        placed.where("is_part")
         .groupBy(*file, "record_no", "is_unclosed")
         .agg(F.expr(rf"array_join({in_order}, '\n') AS line"))
     )
@@ -60,28 +63,43 @@ def _number_within_chunks(lines: DataFrame, file: Sequence[str], separator: str)
     so_far = f"OVER ({in_chunk} ROWS UNBOUNDED PRECEDING)"
     return _with_earlier_steps(steps, in_chunk).selectExpr(
         "*",
+        f"count_if(line <> '') {so_far} AS n_filled",
         f"count_if(line <> '' AND NOT {_begins_inside('false')}) {so_far} AS n_if_outside",
         f"count_if(line <> '' AND NOT {_begins_inside('true')}) {so_far} AS n_if_inside",
     )
 
 
 def _chunk_starts(numbered: DataFrame, file: Sequence[str]) -> DataFrame:
+    """How each chunk begins, and after how many of the file's records.
+
+    If the file ends inside quotes, ``unclosed_at`` is where that record starts, counted in lines
+    that aren't empty from the start of the chunk.
+    """
     chunks = numbered.groupBy(*file, "chunk").agg(
         F.expr(f"max_by({_ends_inside('false')}, line_no) AS opens"),
         F.expr(f"max_by({_ends_inside('true')}, line_no) AS stays_open"),
-        F.expr("max(n_if_outside) AS n_if_outside"),
-        F.expr("max(n_if_inside) AS n_if_inside"),
+        *(F.max(count).alias(count) for count in ("n_filled", "n_if_outside", "n_if_inside")),
+        F.expr(f"max(IF({_begins_inside('false')}, NULL, n_filled)) AS last_if_outside"),
+        F.expr(f"max(IF({_begins_inside('true')}, NULL, n_filled)) AS last_if_inside"),
     )
     in_file = f"PARTITION BY {', '.join(file)} ORDER BY chunk"
+    earlier = f"OVER ({in_file} {_EARLIER_ROWS})"
     whole_file = f"OVER ({in_file} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    n_records = f"sum(IF({_begins_inside('false')}, n_if_inside, n_if_outside))"
-    is_left_open = f"last({_ends_inside('false')}) {whole_file}"
-    return _with_earlier_steps(chunks, in_file).selectExpr(
+    settled = _with_earlier_steps(chunks, in_file).selectExpr(
+        "*",
+        f"{_begins_inside('false')} AS starts_inside",
+        f"nvl(sum(n_filled) {earlier}, 0) AS filled_before",
+    )
+    n_records = "sum(IF(starts_inside, n_if_inside, n_if_outside))"
+    last_start = "max(filled_before + IF(starts_inside, last_if_inside, last_if_outside))"
+    return settled.selectExpr(
         *file,
         "chunk",
-        f"{_begins_inside('false')} AS starts_inside",
-        f"nvl({n_records} OVER ({in_file} {_EARLIER_ROWS}), 0) AS n_before",
-        f"IF({is_left_open}, {n_records} {whole_file}, NULL) AS unclosed_no",
+        "starts_inside",
+        f"nvl({n_records} {earlier}, 0) AS n_before",
+        f"{n_records} {whole_file} AS n_in_file",
+        f"""IF(last({_ends_inside('false')}) {whole_file},
+            {last_start} {whole_file} - filled_before, NULL) AS unclosed_at""",
     )
 
 

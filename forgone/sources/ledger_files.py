@@ -94,8 +94,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     file has no further rows. A record with the wrong number of fields ``is_malformed``, and
     only its ``record_text`` is filled.
 
-    A download above :data:`CHUNK_SETTING` is decoded in chunks by many tasks. There, a quote that
-    is never closed makes one malformed record of the rest of the file.
+    A download above :data:`CHUNK_SETTING` is decoded in chunks, by many tasks.
     """
     chunk_bytes = int(downloads.sparkSession.conf.get(CHUNK_SETTING, _DEFAULT_CHUNK_BYTES))
     is_large = F.length("file_bytes") > chunk_bytes
@@ -103,7 +102,7 @@ def parse_downloads(downloads: DataFrame) -> DataFrame:
     if downloads.where(is_large).count():
         records = records.unionByName(_records_of_large(downloads.where(is_large), chunk_bytes))
     widths = " ".join(f"WHEN '{name}' THEN {len(fields)}" for name, fields in LAYOUTS.items())
-    is_malformed = F.expr(f"is_unclosed OR size(fields) <> CASE layout {widths} END")
+    is_malformed = F.expr(f"size(fields) <> CASE layout {widths} END")
     return (
         records.withColumn("fields", csv_fields("record_text", ";"))
         .withColumn("is_malformed", is_malformed)
@@ -132,7 +131,7 @@ def _records_of_small(downloads: DataFrame) -> DataFrame:
         .selectExpr(*_FILE_COLUMNS, "layout", f"posexplode({kept}) AS (position, record_text)")
         # Compressed downloads make few, uneven input splits, so their records are dealt out anew.
         .repartition("download_id", F.expr(f"position DIV {_RECORDS_PER_BLOCK}"))
-        .selectExpr("* EXCEPT (position)", "position + 1L AS record_no", "false AS is_unclosed")
+        .selectExpr("* EXCEPT (position)", "position + 1L AS record_no")
     )
 
 
@@ -162,14 +161,13 @@ def _records_of_large(downloads: DataFrame, chunk_bytes: int) -> DataFrame:
                 AS (line_no, line)""",
         )
     )
-    records = assemble_records(lines, _FILE_COLUMNS, ";")
+    records = assemble_records(lines, _FILE_COLUMNS, ";").drop("is_unclosed")
     # A download of nothing but empty lines has no first record, and is reported all the same.
     firsts = records.where("record_no = 1").select("download_id", "record_text")
     headers = checkpoint(
         downloads.select(*_FILE_COLUMNS)
         .join(firsts, "download_id", "left")
-        .select("*", _layout_of("record_text"))
-        .selectExpr("*", "1L AS record_no", "false AS is_unclosed")
+        .select("*", _layout_of("record_text"), F.expr("1L AS record_no"))
     )
     accepted = headers.where(f"layout <> '{REJECTED}'")
     layouts = Lookup.measure(accepted.select("download_id", "layout"))

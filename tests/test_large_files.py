@@ -44,10 +44,12 @@ def test_any_lines_in_any_chunks_give_the_records_of_a_sequential_parser(spark,
         lines += [(file, chunks[n], n, line) for n, line in enumerate(own)]
         parser, first = csv.reader([*own, "end"], delimiter=";"), 0
         for number, _ in enumerate(filter(None, parser), 1):
-            record, is_unclosed = own[first : parser.line_num], parser.line_num > len(own)
-            if text := "\n".join(record).lstrip("\n"):
-                kept = text.split("\n")[0] if is_unclosed else text
-                expected.append((file, number, is_unclosed, kept))
+            record = own[first : parser.line_num]
+            if parser.line_num <= len(own):
+                expected.append((file, number, False, "\n".join(record).lstrip("\n")))
+            else:
+                rest = enumerate(filter(None, record))
+                expected += [(file, number + n, n == 0, line) for n, line in rest]
             first = parser.line_num
     table = frame(spark, "file INT, chunk INT, line_no INT, line STRING", lines)
     found = assemble_records(table, ["file"], ";")
@@ -62,6 +64,7 @@ def test_downloads_in_chunks_equal_whole_ones(spark, configure):
     contents = [
         minimal + b'2020;a 12" pipe\r\n\r\n' + minimal.rstrip(),
         b"\r\n" * 90 + all_quoted,
+        minimal + b';;;;;;;;"never closed\r\n' + b';;"";;;;;;\r\n\r\n' * 50,
         minimal.upper(),
         b"\r\n" * 200,
         b"",
@@ -82,14 +85,6 @@ def test_odd_downloads_in_chunks_match_their_statement(spark, odd_dir, configure
     assert_matches_sql(records, plain_sql.statement("scan_with_lineage"), odd_dir)
 
 
-def test_a_quote_that_is_never_closed_is_reported_without_gathering_the_rest(spark, configure):
-    content = csv_bytes(TOTALS_FIELDS, [{}]) + b';;;;;;;;"open\r\n' + b";;;;;;;;\r\n" * 50
-    configure({CHUNK_SETTING: 100})
-    parsed = parse_downloads(frame(spark, "ledger_files", [download(1, "a.csv", 1, content)]))
-    found = rows(parsed.where("record_no > 1"), "record_no", "is_malformed", "record_text")
-    assert found == [(2, False, ";" * 8), (3, True, ';;;;;;;;"open')]
-
-
 @pytest.mark.parametrize("line_end", ["\r\n", "\n"])
 def test_a_file_in_byte_ranges_is_read_by_many_tasks_with_the_same_rows(
     spark, tmp_path, configure, monkeypatch, line_end
