@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgone.functions.money import TOTAL, money_sum
-from forgone.operators import checks, explorer, facts, marts, staging
+from forgone.operators import checks, explorer, facts, marts
 from forgone.operators.labels import label_map
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
@@ -33,7 +33,7 @@ def file_names(*tables: DataFrame) -> DataFrame:
 def _write_staging(raw: Ledger, release: Release, layout: str) -> None:
     """Beside the records go the summaries that spare an update from reading them all."""
     stage, quarantine = f"stage_{layout}", f"quarantine_{layout}"
-    staged, rejected = staging.sort_out(raw.table(f"waiver_{layout}"), layout)
+    staged, rejected = raw.sort_out(layout)
     release.write_all({stage: staged, quarantine: rejected}, {stage: _BY_YEAR})
     subtotals, by = SUBTOTALS[layout]
     release.write_all(

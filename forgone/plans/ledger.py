@@ -75,6 +75,16 @@ class Ledger:
         ledger.files, ledger.sources = files, sources
         return ledger
 
+    def sort_out(self, layout: str) -> tuple[DataFrame, DataFrame]:
+        """The staged and the quarantined records of one ledger.
+
+        Records that were parsed from ``sources`` are checkpointed already, and aren't copied again.
+        """
+        raw = self.table(f"waiver_{layout}")
+        if self.sources is None:
+            return staging.sort_out(raw, layout)
+        return staging.STAGE[layout](raw), staging.quarantine(raw)
+
     def provide(self, **layers: DataFrame | Lookup) -> None:
         """Use layers that are computed already instead of deriving them."""
         for name, layer in layers.items():

@@ -115,6 +115,15 @@ class Release:
         """The bytes that a table's files take."""
         return sum(map(Folder(self.spark, self.root).size, self._folders(name)))
 
+    def paths(self) -> set[str]:
+        """The folders that hold the rows of all tables: one per partition, where there are any."""
+        return {
+            path
+            for name in self.tables
+            for part in self._folders(name)
+            for path in self._partitions(name, part, self.root).values() or [f"{self.root}/{part}"]
+        }
+
     def withdraw_where(self, name: str, condition: str) -> None:
         """From now on, treat the rows of a table that meet the SQL ``condition`` as deleted."""
         self.tables[name]["withdrawn_where"] = condition
@@ -283,13 +292,24 @@ class Store:
 
     def latest(self) -> Release:
         """The newest finished release, or an empty one."""
+        return next(self.releases(), Release(self.spark, self.root))
+
+    def releases(self) -> Iterator[Release]:
+        """The finished releases, newest first."""
         for version in map(_version, range(self._last_started(), 0, -1)):
             if self._folder.has(f"{version}/{_LISTING}"):
                 listing = json.loads(self._folder.read_text(f"{version}/{_LISTING}"))
                 if self.kind and listing["notes"].get("kind") != self.kind:
                     raise WrongStoreError(f"{self.root} holds something other than {self.kind}")
-                return Release(self.spark, self.root, version, **listing)
-        return Release(self.spark, self.root)
+                yield Release(self.spark, self.root, version, **listing)
+
+    def superseded_paths(self, keep: int = 1) -> list[str]:
+        """The table folders and partitions that none of the newest ``keep`` releases reads.
+
+        Removing them, once no reader has an older release open, is left to the store's owner.
+        """
+        paths = [release.paths() for release in self.releases()]
+        return sorted(set().union(*paths[keep:]).difference(*paths[:keep]))
 
     @contextmanager
     def publish(self, carry_over: bool = False) -> Iterator[Release]:

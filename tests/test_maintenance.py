@@ -146,6 +146,8 @@ def test_partitions_are_replaced_emptied_and_added_one_by_one(spark, tmp_path):
         second.replace_partitions("numbers", numbers(2).where("part <> 2"), {1, 2, 3})
     assert rows(store.latest().read("numbers").distinct()) == [(0, 1), (1, 2), (3, 2)]
     assert rows(first.read("numbers").distinct()) == [(0, 1), (1, 1), (2, 1)]
+    assert store.superseded_paths() == [f"{tmp_path}/v000001/numbers/part={n}" for n in (1, 2)]
+    assert store.superseded_paths(keep=2) == []
     with store.publish(carry_over=True) as third:
         third.replace_partitions("numbers", numbers(3).limit(0), range(4))
     assert store.latest().read("numbers").isEmpty()
