@@ -102,7 +102,7 @@ def _later_occurrences(spans: DataFrame) -> DataFrame:
     The ranges are distinct, so their number is bounded by the text however often its row repeats.
     """
     place = "struct(doc_id, version, start)"
-    shared = checkpoint(rows_sharing_a_key(spans, "digest", place))
+    shared = checkpoint(rows_sharing_a_key(spans, "digest", place, are_few=False))
     first = F.expr(f"min({place}) AS first")
     return (
         with_group_summary(shared, ["digest", "checksum"], [first], place)
