@@ -32,7 +32,7 @@ def test_every_odd_document_gets_one_complete_row(spark, odd_corpus, name):
 
 @pytest.fixture(scope="module")
 def long_corpus(tmp_path_factory):
-    """Texts of megabytes whose last words matter, among rows with repeated ids."""
+    """A text of megabytes that ends in a made-up address, among rows with repeated ids."""
     long_text = f"{prose('long', 350_000)}\n{prose(1, 60)} Write to someone@mail.example.com."
     texts = [(1, prose(1, 60)), (1, prose(1, 60)), (1, prose(2, 60)), (2, long_text)]
     return write_corpus(
@@ -55,7 +55,8 @@ def long_corpus(tmp_path_factory):
         ("mixing_rates", "sum(n_tokens) = 350063"),
         ("token_counts", "sum(n_tokens) > 350063 AND sum(n_bytes) > 2e6"),
         ("stored_token_ids", "sum(n_tokens) > 350063"),
-        ("importance_draws", "sum(n_features) = 3 * 350063 - 3"),
+        # Here the address counts as four words.
+        ("importance_draws", "sum(n_features) = 3 * 350066 - 3"),
     ],
 )
 def test_a_text_of_megabytes_is_read_to_its_end(spark, long_corpus, name, proof):
@@ -97,8 +98,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_dir, tmp_path):
     assert any("@" in row.text for row in distinct.values())
     assert all("@" not in row.text and row.n_chars == len(row.text) for row in redacted.values())
     assert mixed.items() < redacted.items()
-    total = sum(len(row.text.split()) for row in mixed.values())
-    english = sum(len(row.text.split()) for row in mixed.values() if row.lang == "en")
+    total = sum(piece.length for piece in sequences)
+    english = sum(piece.length for piece in sequences if mixed[piece.doc_id].lang == "en")
     assert english / total == pytest.approx(LANGUAGE_WEIGHTS["en"], abs=0.06)
     assert {row.doc_id for row in sequences} == set(mixed)
 
