@@ -1,26 +1,38 @@
 """Hand-kept side files, and inventories of input files."""
 
 import hashlib
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forgone.errors import DataCheckError, naming_unreadable_files
+from forgone.errors import DataCheckError, naming_unreadable_files, require_empty
 from forgone.functions.documents import strict_json
-from forgone.session import checkpoint_and_measure, run_together
+from forgone.session import checkpoint, run_together
+from forgone.sources.folder import Folder
 from forgone.sources.tables import SCHEMAS
 from forgone.sources.task_files import open_file, ship_package
 
-# The side inputs of a source folder: each one's file, and the columns that must have a value.
+
+class SideInput(NamedTuple):
+    """A side input's file, the columns that identify an entry, and the others that it must have."""
+
+    file: str
+    key: Sequence[str]
+    required: Sequence[str] = ()
+
+
 SIDE_INPUTS = {
-    "macro_series": ("macro_series.csv", "series_name, period_code"),
-    "mechanism_rules": ("mechanism_rules.csv", "*"),
-    "label_maps": ("label_maps.json", "*"),
-    "group_overrides": ("group_overrides.json", "activity"),
-    "year_coverage": ("year_coverage.json", "*"),
+    "macro_series": SideInput("macro_series.csv", ["series_name", "period_code"]),
+    "mechanism_rules": SideInput(
+        "mechanism_rules.csv", ["rule_no"], ["applies_to", "match_kind", "match_text", "mechanism"]
+    ),
+    "label_maps": SideInput("label_maps.json", ["map_name", "map_key"], ["map_value"]),
+    "group_overrides": SideInput("group_overrides.json", ["group_id"], ["activity"]),
+    "year_coverage": SideInput("year_coverage.json", ["tax_year"], ["first_month", "last_month"]),
 }
 # For those in JSON: what each key of the document maps to, and how that becomes the table.
 _JSON_SHAPES = {
@@ -48,12 +60,12 @@ def read_side_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The :data:`SIDE_INPUTS` as input tables. Each may be a file or a folder of such files.
 
     The JSON files are objects, keyed by map name, group id and year. Raises
-    :class:`DataCheckError`, naming the file, if one is missing or unreadable or lacks a required
-    value.
+    :class:`DataCheckError`, naming the file, if one is missing, empty or unreadable, lacks a
+    required value or has a key twice.
     """
 
     def read(name: str) -> DataFrame:
-        file, required = SIDE_INPUTS[name]
+        file, key, required = SIDE_INPUTS[name]
         path = f"{folder}/{file}"
         with naming_unreadable_files(path):
             if name in _JSON_SHAPES:
@@ -62,10 +74,13 @@ def read_side_inputs(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
                 table = entries.selectExpr(*columns)
             else:
                 table = read_typed_csv(spark, path, SCHEMAS[name])
-            gaps = (f"{c} IS NULL" for c in table.selectExpr(*required.split(", ")).columns)
-            table, n_gaps = checkpoint_and_measure(table, F.count_if(F.expr(" OR ".join(gaps))))
-        if n_gaps:
-            raise DataCheckError(f"{n_gaps} entries of {path} lack a required value")
+            table = checkpoint(table)
+        if not Folder(spark, folder).size(file):
+            raise DataCheckError(f"{path} is empty")
+        has_gap = " OR ".join(f"{column} IS NULL" for column in (*key, *required))
+        checked = table.groupBy(*key).agg(F.expr(f"count(*) > 1 OR any({has_gap}) AS is_faulty"))
+        faulty = checked.where("is_faulty").select(*key)
+        require_empty(faulty, f"{path} has entries that are repeated or lack a required value")
         return table
 
     tables = run_together(spark, *(partial(read, name) for name in SIDE_INPUTS))

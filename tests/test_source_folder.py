@@ -118,10 +118,12 @@ def test_side_inputs_keep_their_values(spark, tmp_path):
         (DETAIL, FILES[DETAIL] + b"2020;short\r\n"),
         ("mechanism_rules.csv", FILES["mechanism_rules.csv"] + b"three,benefit,prefix,a,b\n"),
         ("macro_series.csv", None),
+        ("macro_series.csv", FILES["macro_series.csv"] + b"\nprices,202101,300"),
+        ("group_overrides.json", b""),
         ("label_maps.json", b'{"prefix_activity": {"29": '),
         ("year_coverage.json", {"20x0": {"first_month": 1, "last_month": 6}}),
     ],
-    ids=["heading", "empty", "field_count", "number", "missing", "cut_off", "year"],
+    ids=["heading", "empty", "fields", "number", "missing", "repeat", "blank", "cut_off", "year"],
 )
 def test_a_faulty_file_is_named_and_nothing_is_written(spark, tmp_path, name, content):
     folder = source_folder(tmp_path / "in", {name: content})
