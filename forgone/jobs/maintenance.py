@@ -33,6 +33,12 @@ from forgone.sources.ledger_files import LAYOUTS
 from forgone.sources.side_files import SIDE_INPUTS
 from forgone.sources.store import Release, Store
 
+_MARTS_SHOWING = {
+    "macro_series": ("mart_year",),
+    "mechanism_rules": ("mart_item_year", "mart_mechanism_year", "mart_section_mechanism"),
+    "section_names": ("mart_section_year", "mart_section_mechanism", "mart_group_year"),
+}
+
 
 @dataclass(frozen=True)
 class Touched:
@@ -45,25 +51,26 @@ class Touched:
 def apply_updates(store: Store, raw: Ledger) -> Release:
     """Add the ledger files and merge the downloads of ``raw`` that the warehouse doesn't have.
 
-    If the rules or series of ``raw`` have changed, the marts of all years follow them. The release
-    notes which years of which tables were ``rewritten``. With nothing new, nothing is published.
+    If the rules or series of ``raw`` have changed, the marts that show them follow in all years.
+    The release notes which years of which tables were ``rewritten``. With nothing new, nothing is
+    published.
     """
     latest = store.latest()
     if CUBE not in latest:
         raise WrongStoreError(f"{store.root} lacks tables that updates need; build it again")
-    judged, rules, *arrivals = run_together(
+    judged, digests, *arrivals = run_together(
         raw.spark,
         partial(judge_new_downloads, latest, raw.table("ledger_files")),
-        partial(warehouse.rules_fingerprint, raw),
+        partial(warehouse.side_input_digests, raw),
         *(partial(_unloaded_records, latest, raw, layout) for layout in LAYOUTS),
     )
-    has_new_rules = rules != latest.notes["rules"]
-    if not (has_new_rules or any(arrivals)) and judged.isEmpty():
+    revised = {name for name, _ in digests.items() - latest.notes["side_inputs"].items()}
+    if not (revised or any(arrivals)) and judged.isEmpty():
         return latest
     downloaded = {f"restating_{name}": intake.restating_records(judged, name) for name in LAYOUTS}
     downloaded["quarantine_downloads"] = intake.rejections(judged)
     with store.publish(carry_over=True) as release:
-        release.notes.update(rules=rules, rewritten={})
+        release.notes.update(side_inputs=digests, rewritten={})
         release.discard("manifest", *SIDE_INPUTS)
         store_downloads(release, judged, downloaded)
         update = _Update(latest, release, raw)
@@ -73,9 +80,9 @@ def apply_updates(store: Store, raw: Ledger) -> Release:
             partial(update.restage, judged, "totals", arrived["totals"]),
             partial(update.restage, judged, "detail", arrived["detail"]),
         )
-        if has_new_rules:
+        if "macro_series" in revised:
             warehouse.write_macro_tables(raw, release)
-        update.propagate(totals, detail, has_new_rules)
+        update.propagate(totals, detail, revised)
     return release
 
 
@@ -116,10 +123,7 @@ class _Update:
         published, restating = f"published_{layout}", f"restating_{layout}"
         if published not in release:
             release.alias(published, stage)
-        concerned = [intake.restating_records(judged, layout)]
-        if restating in self.earlier:
-            superseding = Lookup.measure(judged.where("record_no = 1").select("file_name"))
-            concerned.append(only(self.earlier.read(restating), superseding))
+        concerned = [self._restated(judged, layout)]
         if arrivals:
             staged, rejected = arrivals
             concerned.append(staged)
@@ -135,14 +139,28 @@ class _Update:
             self.replace_years(subtotals, facts.subtotals(release.read(stage), by), years)
         return Touched(Lookup.measure(keys.select("entity_id").distinct()), years)
 
-    def propagate(self, totals: Touched, detail: Touched, has_new_rules: bool) -> None:
-        """Bring dimensions, facts and marts in line with the updated staging."""
-        spark, stored = self.raw.spark, self.layers()
+    def _restated(self, judged: DataFrame, layout: str) -> DataFrame:
+        """The records that came into force or went out of it.
+
+        A file that is fetched again unchanged, or that loses to a newer one, has none.
+        """
+        name, stated = f"restating_{layout}", intake.restating_records(judged, layout)
+        if name not in self.earlier:
+            return stated
+        names = Lookup.measure(judged.where("record_no = 1").select("file_name"))
+        contested = stated.unionByName(only(self.earlier.read(name), names))
+        keys = Lookup.measure(contested.select(intake.RESTATED_KEY).distinct())
+        versions = (only(release.read(name), keys) for release in (self.earlier, self.release))
+        return deltas.differing_rows(*map(intake.records_in_force, versions))
+
+    def propagate(self, totals: Touched, detail: Touched, revised: set[str]) -> None:
+        """Bring dimensions, facts and marts in line with staging and ``revised`` side inputs."""
+        spark = self.raw.spark
         changes, _, _ = run_together(
             spark,
             partial(self._update_entities, totals),
-            self._update_items,
-            lambda: self.release.write("dim_industry", stored.derive_industries()),
+            partial(self._update_items, "mechanism_rules" in revised or bool(detail.years)),
+            partial(self._update_industries, "section_names" in revised or bool(totals.years)),
         )
         groups = Lookup.measure(changes.select("group_id").distinct())
         moved = Lookup.measure(changes.where("moved").select("entity_key"))
@@ -154,21 +172,24 @@ class _Update:
             lambda: years_of(only(self.earlier.read("fact_entity_year"), moved)),
             lambda: years_of(only(self.earlier.read("fact_item_year"), moved)),
         )
-        all_years = years_of(union_all(map(self.release.read, ("industry_years", "item_years"))))
-        relabelled = all_years if has_new_rules else set()
-        entity_years, item_years = totals.years | relabelled, item_years | relabelled
         stale_years = {
-            "mart_year": entity_years,
-            "mart_section_year": entity_years | moved_years,
-            "mart_state_year": entity_years | moved_years,
+            "mart_year": totals.years,
+            "mart_section_year": totals.years | moved_years,
+            "mart_state_year": totals.years | moved_years,
+            "mart_group_year": totals.years | moved_years,
             "mart_item_year": item_years,
             "mart_mechanism_year": item_years,
             "mart_section_mechanism": item_years | moved_item_years,
             CUBE: item_years | moved_item_years,
         }
+        if revised:
+            subtotals = (self.release.read(name) for name, _ in SUBTOTALS.values())
+            all_years = years_of(union_all(subtotals))
+            for mart in (mart for name in revised for mart in _MARTS_SHOWING[name]):
+                stale_years[mart] = stale_years[mart] | all_years
         run_together(
             spark,
-            partial(self._update_group_years, groups, entity_years | moved_years),
+            partial(self._update_group_years, groups, stale_years.pop("mart_group_year")),
             *(partial(self._update_mart, *mart) for mart in stale_years.items()),
         )
 
@@ -183,7 +204,13 @@ class _Update:
             self.release.write("dim_entity", merged, self.release.layout("dim_entity"))
         return checkpoint(deltas.entity_changes(before, fresh))
 
-    def _update_items(self) -> None:
+    def _update_industries(self, is_stale: bool) -> None:
+        if is_stale:
+            self.release.write("dim_industry", self.layers().derive_industries())
+
+    def _update_items(self, is_stale: bool) -> None:
+        if not is_stale:
+            return
         items = dimensions.item_totals(self.release.read("item_years")).drop("n_rows")
         known = self.earlier.read("dim_item")
         free = deltas.first_free_key(known, "item_key")

@@ -50,12 +50,14 @@ def write_macro_tables(raw: Ledger, release: Release) -> None:
     release.write_all({f"macro_{name}": annual.where(f"series_name = '{name}'") for name in SERIES})
 
 
-def rules_fingerprint(raw: Ledger) -> str:
-    """A short text that changes with the side inputs that stored tables depend on."""
-    inputs = [*map(raw.table, ("mechanism_rules", "macro_series"))]
-    inputs.append(label_map(raw.label_maps, "section_name"))
-    hashes = union_all(rows.selectExpr("xxhash64(to_json(struct(*))) AS hash") for rows in inputs)
-    return hashes.selectExpr("string(nvl(sum(CAST(hash AS DECIMAL(28))), 0))").first()[0]
+def side_input_digests(raw: Ledger) -> dict[str, str]:
+    """For each side input that stored tables depend on, a text that changes with its content."""
+    inputs = {name: raw.table(name) for name in ("mechanism_rules", "macro_series")}
+    inputs["section_names"] = label_map(raw.label_maps, "section_name")
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28))"
+    hashes = union_all(rows.selectExpr(f"{row_hash} AS {name}") for name, rows in inputs.items())
+    sums = hashes.selectExpr(*(f"string(nvl(sum({name}), 0)) AS {name}" for name in inputs))
+    return sums.first().asDict()
 
 
 def _write_dimensions(stored: Warehouse, release: Release) -> None:
@@ -113,13 +115,13 @@ def write_warehouse(raw: Ledger, release: Release) -> None:
 
     A ledger that was read from files also gets a ``manifest``.
     """
-    rules, *_ = run_together(
+    digests, *_ = run_together(
         raw.spark,
-        partial(rules_fingerprint, raw),
+        partial(side_input_digests, raw),
         partial(write_macro_tables, raw, release),
         *(partial(_write_staging, raw, release, layout) for layout in LAYOUTS),
     )
-    release.notes.update(kind=KIND, rules=rules)
+    release.notes.update(kind=KIND, side_inputs=digests)
     for write_layer in (_write_dimensions, _write_facts, _write_marts):
         write_layer(Warehouse(release, raw.data_dir, raw.as_of), release)
     if raw.sources is not None:

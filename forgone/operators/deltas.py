@@ -31,6 +31,13 @@ def only(rows: DataFrame, keys: Lookup) -> DataFrame:
     return rows.join(keys.side, keys.rows.columns, "semi").select(rows.columns)
 
 
+def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows that one table has more often than the other."""
+    signed = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))
+    balances = signed.groupBy(before.columns).agg(F.sum("sign").alias("balance"))
+    return balances.where("balance <> 0").drop("balance")
+
+
 def replace_rows(table: DataFrame, keys: Lookup, fresh: DataFrame) -> DataFrame:
     """``table``, with the ``fresh`` rows in place of all that it has for ``keys``."""
     return table.join(keys.side, keys.rows.columns, "anti").unionByName(fresh).select(table.columns)

@@ -100,6 +100,12 @@ def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, request
         download(2, "d.csv", 1, csv_bytes(DETAIL_FIELDS, restated)),
     ) == dict.fromkeys(BY_YEAR, {2020})
 
+    fetched_again = download(8, "d.csv", 5, csv_bytes(DETAIL_FIELDS, restated))
+    outdated = download(9, "old.csv", None, csv_bytes(TOTALS_FIELDS, [own(A, 2020, 1)]))
+    add_file(data_dir, "macro_series", [("gdp", f"20180{quarter}", "1") for quarter in range(1, 5)])
+    assert update(fetched_again, outdated) == {}
+    assert list(store.latest().notes["rewritten"]) == ["mart_year"]
+
     # B moves, which takes its earlier year along, and D's old detail record gains a recipient.
     moving = [own(B, 2021, 7, state_code="S", industry_code="01000"), own(D, 2021, 2)]
     reach = {
