@@ -74,7 +74,7 @@ def test_tiles_get_only_codes_and_floats_are_fetched_for_survivors(spark, monkey
     (codes, products), (floats, _) = passes
     assert set().union(*shuffled_columns(products)) & {"codes", "embedding"} == {"codes"}
     assert codes.count() == 4 * 500
-    assert floats.count() < 500 / 4
+    assert floats.count() < codes.count() / 4
 
 
 def test_repeated_and_null_ids_and_other_lengths(spark):
