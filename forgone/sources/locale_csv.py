@@ -20,6 +20,7 @@ from forgone.sources.side_files import file_name_of
 SPLIT_SETTING = "spark.forgone.splitCsvAboveBytes"
 ENCODING = "ISO-8859-1"
 SEPARATOR = ";"
+CRLF = "\r\n"
 
 _DEFAULT_SPLIT_ABOVE = str(128 * 2**20)
 _FIELDS = {
@@ -47,7 +48,7 @@ def ledger_writer(raw: DataFrame, headings: Mapping[str, str], folder_by: str) -
     # The writer turns every LF into CRLF, so a CRLF would otherwise gain a second CR.
     values = raw.selectExpr(folder_by, *_with_plain_line_breaks(list(headings.values())))
     writer = values.toDF(folder_by, *headings).write.format("csv").partitionBy(folder_by)
-    return writer.options(**_FILES, lineSep="\r\n", emptyValue="")
+    return writer.options(**_FILES, lineSep=CRLF, emptyValue="")
 
 
 def write_yearly_files(raw: DataFrame, fields: Sequence[str], path: str) -> None:
@@ -63,30 +64,36 @@ def read_yearly_files(spark: SparkSession, path: str, fields: Sequence[str]) ->
     Empty fields are null, and CRLF inside a field becomes LF. Reading the table fails on a
     header other than ``fields`` and on a record with another number of fields.
     """
-    records = _read_small_files(spark, path, fields, fields, ["file_year"])
+    records = _read_small_files(spark, path, fields, fields, CRLF, ["file_year"])
     if large := _read_large_files(spark, path, fields, fields, ["file_year"]):
         records = records.unionByName(large.drop("record_no"))
     return records.selectExpr("nvl(file_year, '') AS file_year", *fields)
 
 
-def read_with_lineage(spark: SparkSession, path: Paths, headings: Mapping[str, str]) -> DataFrame:
+def read_with_lineage(
+    spark: SparkSession, path: Paths, headings: Mapping[str, str], line_end: str = CRLF
+) -> DataFrame:
     """Read the files that ``path`` matches in the shape of a raw ledger table.
 
     ``headings`` maps the files' own column headings, in their order, to ledger fields. Each
     record gets its ``file_name`` and a ``record_no`` that starts at 2 and counts records, not
     lines. Values and failures are as for :func:`read_yearly_files`.
     """
-    return read_numbered(spark, path, list(headings.values()), list(headings))
+    return read_numbered(spark, path, list(headings.values()), list(headings), line_end)
 
 
 def read_numbered(
-    spark: SparkSession, path: Paths, fields: Sequence[str], header: Sequence[str] | None = None
+    spark: SparkSession,
+    path: Paths,
+    fields: Sequence[str],
+    header: Sequence[str] | None = None,
+    line_end: str = CRLF,
 ) -> DataFrame:
     """:func:`read_with_lineage` by position. Without a ``header`` to compare, any is skipped.
 
     The files are read, and fail, right away.
     """
-    small = _read_small_files(spark, path, fields, header)
+    small = _read_small_files(spark, path, fields, header, line_end)
     small = checkpoint(small.withColumn("row_id", F.monotonically_increasing_id()))
     starts = Lookup.measure(small.groupBy("file_path").agg(F.expr("min(row_id) AS first_id")))
     records = starts.attach(small, ["file_path"], ["first_id"]).selectExpr(
@@ -111,12 +118,13 @@ def _read_small_files(
     path: Paths,
     fields: Sequence[str],
     header: Sequence[str] | None,
+    line_end: str,
     folder_columns: Sequence[str] = (),
 ) -> DataFrame:
     reader = spark.read.options(**_FILES, multiLine=True, enforceSchema=not header, mode="FAILFAST")
     return (
         reader.schema(_all_text([*(header or fields), *folder_columns]))
-        .csv(path, recursiveFileLookup=not folder_columns)
+        .csv(path, lineSep=line_end, recursiveFileLookup=not folder_columns)
         .where(f"NOT {_is_large(spark)}")
         .selectExpr("_metadata.file_path", "*")
         .toDF("file_path", *fields, *folder_columns)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from forgone.errors import DataCheckError, naming_unreadable_files
 from forgone.session import checkpoint, run_together
 from forgone.sources.ledger_files import LAYOUTS
-from forgone.sources.locale_csv import ENCODING, SEPARATOR, read_numbered
+from forgone.sources.locale_csv import CRLF, ENCODING, SEPARATOR, read_numbered
 from forgone.sources.side_files import file_manifest, file_name_of, list_files
 from forgone.sources.tables import DETAIL_FIELDS, TOTALS_FIELDS, empty_table
 
@@ -73,7 +73,8 @@ class PublisherFiles:
             readers = {kind: [partial(empty_table, spark, f"waiver_{kind}")] for kind in LAYOUTS}
             for (declared, header), alike in paths.items():
                 layout, fields = self._interpret(alike[0], declared, header)
-                readers[layout].append(partial(_read, spark, layout, fields, alike))
+                line_end = CRLF if header.endswith("\r") else "\n"
+                readers[layout].append(partial(_read, spark, alike, layout, fields, line_end))
                 is_alike = (F.col("declared") == declared) & (F.col("header") == header)
                 layout_of = F.when(is_alike, layout).otherwise(layout_of)
             tables = {
@@ -104,7 +105,7 @@ class PublisherFiles:
 
 
 def _inventory(spark: SparkSession, declared: str, glob: str) -> DataFrame:
-    header = rf"regexp_extract(decode(head, '{ENCODING}'), r'[^\r\n]+', 0) AS header"
+    header = rf"regexp_extract(decode(head, '{ENCODING}'), r'[^\r\n]+\r?', 0) AS header"
     described = file_manifest(spark, [glob]).selectExpr("* EXCEPT (head)", header)
     files = checkpoint(described.withColumn("declared", F.lit(declared)))
     listed = list_files(spark, [glob]).inputFiles()
@@ -121,6 +122,8 @@ def _as_glob(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _read(spark: SparkSession, layout: str, fields: Sequence[str], uris: list[str]) -> DataFrame:
-    records = read_numbered(spark, list(map(_as_glob, uris)), fields)
+def _read(
+    spark: SparkSession, uris: list[str], layout: str, fields: Sequence[str], line_end: str
+) -> DataFrame:
+    records = read_numbered(spark, list(map(_as_glob, uris)), fields, line_end=line_end)
     return records.select("file_name", "record_no", *LAYOUTS[layout])

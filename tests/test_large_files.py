@@ -94,7 +94,7 @@ def test_a_file_in_byte_ranges_is_read_by_many_tasks_with_the_same_rows(
     content = csv_bytes(list(headings), records, lineterminator=line_end)
     (tmp_path / "ação 1+1.csv").write_bytes(content)
     expected = [("ação 1+1.csv", n, *map(as_read, r.values())) for n, r in enumerate(records, 2)]
-    assert sorted(rows(read_with_lineage(spark, str(tmp_path), headings))) == expected
+    assert sorted(rows(read_with_lineage(spark, str(tmp_path), headings, line_end))) == expected
 
     n_tasks = []
 
@@ -104,7 +104,7 @@ def test_a_file_in_byte_ranges_is_read_by_many_tasks_with_the_same_rows(
 
     monkeypatch.setattr(locale_csv, "assemble_records", counting)
     configure(IN_BYTE_RANGES)
-    assert sorted(rows(read_with_lineage(spark, str(tmp_path), headings))) == expected
+    assert sorted(rows(read_with_lineage(spark, str(tmp_path), headings, line_end))) == expected
     assert n_tasks[0] > 10
 
 

@@ -135,7 +135,7 @@ def test_a_faulty_file_is_named_and_nothing_is_written(spark, tmp_path, name, co
 
 def test_the_command_line_takes_a_heading_map(spark, empty_dir, tmp_path):
     (tmp_path / "files").mkdir()
-    (tmp_path / "files" / "2020.csv").write_bytes(FILES[TOTALS])
+    (tmp_path / "files" / "2020.csv").write_bytes(FILES[TOTALS].replace(b"\r\n", b"\n"))
     places = ["--files-dir", str(tmp_path / "files"), "--out-dir", str(tmp_path / "out")]
     pairs = map("=".join, PUBLISHER_HEADINGS.items())
     cli.main(["build_warehouse", empty_dir, *places, "--headings", *pairs])
