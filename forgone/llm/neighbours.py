@@ -17,7 +17,7 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import top_rows_per_key
@@ -35,7 +35,6 @@ _LISTS = "query_id BIGINT, vec_ids ARRAY<BIGINT>, scores ARRAY<DOUBLE>"
 _MAX_CODE = 127
 _NUMBERS_AT_ONCE = 2**20
 _LISTS_PER_BATCH = 1024
-_LISTED_PER_NEIGHBOUR = 4
 _ROUNDING_SLACK = 1e-9
 # What a vector takes besides its codes, and what a query takes for each entry of its shortlist.
 _ROW_BYTES, _ENTRY_BYTES = 48, 16
@@ -48,7 +47,7 @@ def nearest_neighbours(
     queries: DataFrame,
     corpus: DataFrame,
     k: int = 20,
-    query_block_bytes: int = 16 * 2**20,
+    query_block_bytes: int = 64 * 2**20,
     corpus_block_bytes: int = 8 * 2**20,
 ) -> DataFrame:
     """The ``k`` rows of ``corpus`` with the largest inner product, for each of ``queries``.
@@ -59,13 +58,13 @@ def nearest_neighbours(
 
     Rows with a null id, or a vector that is null, empty, zero or has a null or non-finite
     component, take no part. Of the rows that share an id, the greatest vector does.
-    Blocks are sized by their bytes in 8-bit form, so longer vectors don't need larger tasks.
+    Blocks are sized by the bytes of their codes and shortlists, so longer vectors don't need larger
+    tasks.
     """
     ship_package(corpus.sparkSession)
-    queries, query_bytes = _measured(_usable(queries), _LISTED_PER_NEIGHBOUR * k * _ENTRY_BYTES)
-    # No bound separates equal vectors, but only k of them can win, besides the query's own row.
-    contenders = top_rows_per_key(_usable(corpus), ["embedding"], ["vec_id"], k + 1, "copy_no")
-    corpus, corpus_bytes = _measured(contenders.drop("copy_no"), _ROW_BYTES)
+    list_bytes = _ENTRY_BYTES * _n_listed(k, F.size("embedding"))
+    queries, query_bytes = _measured(_usable(queries), list_bytes)
+    corpus, corpus_bytes = _measured(_contenders(_usable(corpus), k), _ROW_BYTES)
     grid = TileGrid.of(
         corpus.sparkSession, query_bytes / query_block_bytes, corpus_bytes / corpus_block_bytes
     )
@@ -95,8 +94,24 @@ def _usable(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _measured(vectors: DataFrame, row_bytes: int) -> tuple[DataFrame, int]:
-    return checkpoint_and_measure(vectors, F.expr(f"nvl(sum(size(embedding) + {row_bytes}), 0)"))
+def _contenders(corpus: DataFrame, k: int) -> DataFrame:
+    """No bound separates equal vectors, but only ``k`` of them can win, besides the query's own.
+
+    They are told by a 128-bit hash, as sorting by the vectors themselves is very slow.
+    """
+    hashed = corpus.selectExpr("*", "xxhash64(embedding) AS low", "xxhash64(1, embedding) AS high")
+    first_copies = top_rows_per_key(hashed, ["low", "high"], ["vec_id"], k + 1, "copy_no")
+    return first_copies.select(corpus.columns)
+
+
+def _measured(vectors: DataFrame, row_bytes: Column | int) -> tuple[DataFrame, float]:
+    kept, n_bytes = checkpoint_and_measure(vectors, F.sum(F.size("embedding") + row_bytes))
+    return kept, n_bytes or 0
+
+
+def _n_listed(k: int, dimensions: Column | int) -> Column | float:
+    """The most entries of a shortlist. The bounds are looser for longer vectors."""
+    return 4 * k + dimensions / 2
 
 
 @dataclass(frozen=True)
@@ -172,7 +187,7 @@ def _shortlist(k: int, queries: pa.Table, corpus: pa.Table) -> Columns:
     best upper bound of the others; if that survives, the query is set against the whole block.
     """
     ids, quantised = corpus["vec_id"].to_numpy(), QuantisedVectors.from_rows(corpus)
-    n_listed, kth = _LISTED_PER_NEIGHBOUR * k, max(len(ids) - k, 0)
+    n_listed, kth = int(_n_listed(k, quantised.codes.shape[1])), max(len(ids) - k, 0)
     step = max(_NUMBERS_AT_ONCE // max(quantised.codes.shape), 1)
     found = {name: [] for name in ("lowers", "vec_ids", "uppers", "unlisted_upper")}
     for strip in (queries.slice(first, step) for first in range(0, len(queries), step)):

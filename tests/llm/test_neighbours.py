@@ -69,7 +69,7 @@ def test_tiles_get_only_codes_and_floats_are_fetched_for_survivors(spark, monkey
     monkeypatch.setattr(neighbours, "apply_in_tiles", recording)
     vectors = np.random.default_rng(3).normal(size=(500, 1024)).astype(np.float32)
     corpus = checkpoint(embeddings(spark, range(500), vectors))
-    found = nearest_neighbours(corpus.where("vec_id % 50 = 0"), corpus, 3, 4000, 100_000)
+    found = nearest_neighbours(corpus.where("vec_id % 50 = 0"), corpus, 3, 24_000, 100_000)
     assert sorted(rows(found)) == plain_neighbours(vectors, 50, 3)
     (codes, products), (floats, _) = passes
     assert set().union(*shuffled_columns(products)) & {"codes", "embedding"} == {"codes"}
