@@ -1,6 +1,6 @@
 """Carrying a change in a few recipients' records into tables that hold all recipients."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from forgone.distributed.lookup import Lookup
 from forgone.distributed.ranking import with_position
 from forgone.distributed.skew import growing
+from forgone.functions.money import money_sum
 from forgone.operators import marts
 from forgone.operators.dimensions import with_section
 from forgone.operators.shaping import union_all
 from forgone.session import checkpoint
+from forgone.sources.layouts import KeyRanges
 
 GROUP_YEAR = ["group_id", "tax_year"]
 
@@ -31,6 +33,41 @@ def only(rows: DataFrame, keys: Lookup) -> DataFrame:
     return rows.join(keys.side, keys.rows.columns, "semi").select(rows.columns)
 
 
+def seek(keys: Lookup, *tables: DataFrame) -> list[DataFrame]:
+    """:func:`only` for stored tables that are sorted by the one column of ``keys``.
+
+    The fewer the keys are, the more of the tables' pages stay unread.
+    """
+    is_near = KeyRanges.covering(keys.rows, *keys.rows.columns).condition()
+    return [only(table.where(is_near), keys) for table in tables]
+
+
+def digests(tables: Mapping[str, DataFrame]) -> dict[str, str]:
+    """For each table, a text that changes with its rows but not with their order."""
+    row_hash = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28))"
+    hashes = union_all(rows.selectExpr(f"{row_hash} AS {name}") for name, rows in tables.items())
+    sums = hashes.selectExpr(*(f"string(nvl(sum({name}), 0)) AS {name}" for name in tables))
+    return sums.first().asDict()
+
+
+def swap_contribution(sums: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """An aggregate, less what some whole groups contributed ``before``, plus what they do ``after``.
+
+    Its measures are ``amount`` and one exact count of groups or of establishments. Such a count
+    doesn't add up over years or labels, but it does over sets of groups that share none. A row goes
+    when nobody is left in it, and stays if its amounts merely cancel.
+    """
+    (count,) = {"n_groups", "n_entities"}.intersection(sums.columns)
+    withdrawn = before.withColumns({name: -F.col(name) for name in ("amount", count)})
+    return (
+        union_all([sums, withdrawn, after])
+        .groupBy(sums.drop("amount", count).columns)
+        .agg(money_sum().alias("amount"), F.sum(count).alias(count))
+        .where(F.col(count) != 0)
+        .select(sums.columns)
+    )
+
+
 def differing_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     """The distinct rows that one table has more often than the other."""
     signed = before.selectExpr("*", "-1 AS sign").unionByName(after.selectExpr("*", "1 AS sign"))

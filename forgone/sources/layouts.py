@@ -33,12 +33,14 @@ class Layout:
       join on it without a shuffle.
     - ``cluster_by``: columns that all rows are sorted by, across files. Files are skipped by the
       first, and the others spread a frequent value of it over several files.
+    - ``sort_by``: a key that each file is sorted by. That takes no shuffle, and pages are skipped.
     """
 
     partition_by: str | None = None
     bucket_by: str | None = None
     n_buckets: int = 0
     cluster_by: Sequence[str] = ()
+    sort_by: str | None = None
 
     def writer(self, df: DataFrame) -> DataFrameWriter:
         """A writer of ``df`` in this arrangement, to be passed to :meth:`save`."""
@@ -48,10 +50,19 @@ class Layout:
         elif self.cluster_by:
             ordered = df.repartitionByRange(*self.cluster_by).sortWithinPartitions(*self.cluster_by)
             writer = ordered.write.options(**_FINE_GRAINED)
+        elif self.sort_by:
+            ordered = df.sortWithinPartitions(*filter(None, (self.partition_by, self.sort_by)))
+            writer = ordered.write.options(**_FINE_GRAINED)
         else:
             writer = df.write
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
+    def survives_upserts_by(self, key: Sequence[str]) -> bool:
+        """Whether all versions of a row lie in one bucket or range. Without a key, rows are added."""
+        if self.bucket_by:
+            return self.bucket_by in key and not self.partition_by
+        return not (self.cluster_by and key) or self.cluster_by[0] in key
+
     def save(self, spark: SparkSession, writer: DataFrameWriter, path: str) -> None:
         """Write to a new ``path``."""
         if not self.bucket_by:
@@ -109,7 +120,7 @@ class KeyRanges:
     @classmethod
     def covering(cls, rows: DataFrame, column: str) -> Self:
         """The values that ``rows`` have or, beyond a bounded number, the range that they span."""
-        values = [value for (value,) in rows.select(column).take(_MAX_KEYS + 1)]
+        values = [value for (value,) in rows.select(column).dropna().take(_MAX_KEYS + 1)]
         if len(values) <= _MAX_KEYS:
             return cls.of_values(column, values)
         return cls(column, [tuple(rows.agg(F.min(column), F.max(column)).first())])

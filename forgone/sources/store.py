@@ -13,7 +13,7 @@ import re
 import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 from typing import Any
 
@@ -32,6 +32,8 @@ _log = logging.getLogger(__name__)
 MAX_CHANGE_SETS = 8
 """A table is compacted when it has gathered more appends or upserts than this."""
 
+Rebuild = Callable[[], DataFrame]
+
 _LISTING = "_release.json"
 _MICROSECONDS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -77,6 +79,11 @@ class Release:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    @property
+    def number(self) -> int:
+        """This release's place among those that were started in its store, from 1."""
+        return int(self.version[1:])
+
     def path(self, name: str) -> str:
         """A place inside this release for something that isn't a table, such as a model."""
         return f"{self.root}/{self.version}/{name}"
@@ -85,12 +92,24 @@ class Release:
         """A table's current rows, with the types it was written with."""
         if name not in self:
             raise LookupError(f"No table {name!r} has been published in {self.root}")
+        return self._current_rows(name)
+
+    def read_ranges(self, name: str, keys: KeyRanges) -> DataFrame:
+        """The rows of a clustered table that may lie in ``keys``. Other files aren't opened."""
+        if [keys.column] != list(self.layout(name).cluster_by[:1]):
+            raise ValueError(f"{name} isn't clustered by {keys.column}")
+        return self._current_rows(name, keys).where(keys.condition())
+
+    def _current_rows(self, name: str, near: KeyRanges | None = None) -> DataFrame:
         entry, folders = self.tables[name], self._folders(name)
-        if entry["key"] and len(folders) > 1:
-            base, changes = self._scan(name, folders[:1]), self._scan(name, folders[1:])
-            rows = self._changed_rows(name).unionByName(base.join(changes, entry["key"], "anti"))
+        if not entry["key"] or len(folders) == 1:
+            rows = self._scan(name, folders, near)
+        elif self.layout(name).bucket_by:
+            rows = self._newest_in_buckets(name)
         else:
-            rows = self._scan(name, folders)
+            base, changes = self._scan(name, folders[:1], near), self._scan(name, folders[1:], near)
+            unchanged = base.join(changes, entry["key"], "anti")
+            rows = self._changed_rows(name, near).unionByName(unchanged)
         if "withdrawn_where" in entry:
             rows = rows.where(f"NOT ({entry['withdrawn_where']})")
         if "withdrawn_unless_in" in entry:
@@ -98,15 +117,6 @@ class Release:
             rows = rows.join(self.read(table), column, "semi").select(rows.columns)
         return rows
 
-    def read_ranges(self, name: str, keys: KeyRanges) -> DataFrame:
-        """The rows of a clustered table that may lie in ``keys``. Other files aren't opened."""
-        entry = self.tables[name]
-        if [keys.column] != list(self.layout(name).cluster_by[:1]):
-            raise ValueError(f"{name} isn't clustered by {keys.column}")
-        paths = [f"{self.root}/{file}" for file, *span in entry["files"] if keys.overlap(*span)]
-        reader = self.spark.read.schema(StructType.fromJson(entry["schema"]))
-        return reader.parquet(*paths).where(keys.condition())
-
     def layout(self, name: str) -> Layout:
         """How a table's rows are arranged."""
         return Layout(**self.tables.get(name, {}).get("layout", {}))
@@ -176,35 +186,60 @@ class Release:
 
         run_together(self.spark, *(partial(write, name) for name in tables))
 
-    def append(self, name: str, df: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        self.upsert(name, df, key=())
+    def append(self, name: str, df: DataFrame, rebuild: Rebuild | None = None) -> None:
+        """Add rows to a table, creating it if need be.
+
+        When the table has to be rewritten whole anyway, ``rebuild`` may give it a leaner content.
+        """
+        self._require_layout_for(name, key=())
+        self._add_folder(name, df, self._folders(name))
+        self._compact(name, rebuild)
 
     def upsert(self, name: str, df: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by ``key``, writing only the changed rows."""
-        if self.layout(name).bucket_by or self.layout(name).cluster_by:
+        """Insert or replace rows by ``key``, writing only changed rows, in the table's layout."""
+        self._require_layout_for(name, key)
+        if self.layout(name).bucket_by:
+            self._upsert_in_buckets(name, df, list(key))
+        else:
+            self._add_folder(name, df, self._folders(name), key=key)
+            self._compact(name)
+
+    def _require_layout_for(self, name: str, key: Sequence[str]) -> None:
+        if not self.layout(name).survives_upserts_by(key):
             raise ValueError(f"Adding rows to {name} would break its sorted layout")
-        self._add_folder(name, df, self._folders(name), key=key)
-        self._compact(name)
 
-    def _compact(self, name: str) -> None:
+    def _upsert_in_buckets(self, name: str, df: DataFrame, key: list[str]) -> None:
+        """All changes stay in one set with the base's buckets, so that reading needs no shuffle.
+
+        Every upsert copies that set, so it goes into the base while it is still a small part of it.
+        """
+        (base, *changes), size = self._folders(name), Folder(self.spark, self.root).size
+        kept = [base]
+        if changes:
+            carried = self._scan(name, changes)
+            if sum(map(size, changes)) >= size(base) / MAX_CHANGE_SETS:
+                carried, kept = self.read(name), []
+            df = df.unionByName(carried.join(df, key, "anti"))
+        self._add_folder(name, df, kept, key=key)
+
+    def _compact(self, name: str, rebuild: Rebuild | None = None) -> None:
         (base, *changes), key = self._folders(name), self.tables[name]["key"]
         if len(changes) <= MAX_CHANGE_SETS:
             return
         # The base is rewritten only once the changes rival it, which bounds the extra work.
         size = Folder(self.spark, self.root).size
         if sum(map(size, changes)) >= size(base) / 2:
-            rows, earlier = self.read(name), []
+            rows, earlier = rebuild() if rebuild else self.read(name), []
         else:
             rows, earlier = self._changed_rows(name) if key else self._scan(name, changes), [base]
         self._add_folder(name, rows, earlier, key=key, suffix="-compacted")
 
-    def _changed_rows(self, name: str) -> DataFrame:
+    def _changed_rows(self, name: str, near: KeyRanges | None = None) -> DataFrame:
         """The newest row of each key that was upserted since the table's base was written."""
-        numbered = (
-            self._scan(name, [folder]).withColumn("_change_no", F.lit(number))
-            for number, folder in enumerate(self._folders(name)[1:])
-        )
+        sets = [self._scan(name, [folder], near) for folder in self._folders(name)[1:]]
+        if len(sets) == 1:
+            return sets[0]
+        numbered = (rows.withColumn("_change_no", F.lit(n)) for n, rows in enumerate(sets))
         changes, key = reduce(DataFrame.unionByName, numbered), self.tables[name]["key"]
         return first_per_key(changes, key, [F.desc("_change_no")]).drop("_change_no")
 
@@ -240,10 +275,11 @@ class Release:
             written = self.spark.read.schema(df.schema).parquet(target.location)
             span = F.min(layout.cluster_by[0]), F.max(layout.cluster_by[0])
             files = written.groupBy("_metadata.file_name").agg(*span).collect()
-            entry["files"] = sorted([f"{folder}/{file}", low, high] for file, low, high in files)
+            kept = [one for one in entry.get("files", []) if one[0].rpartition("/")[0] in earlier]
+            entry["files"] = kept + sorted([f"{folder}/{file}", *span] for file, *span in files)
         self.tables[name] = entry
 
-    def _scan(self, name: str, folders: Sequence[str]) -> DataFrame:
+    def _scan(self, name: str, folders: Sequence[str], near: KeyRanges | None = None) -> DataFrame:
         schema, form = StructType.fromJson(self.tables[name]["schema"]), _format_of(name)
 
         def load(folder: str) -> DataFrame:
@@ -252,8 +288,12 @@ class Release:
             partitions = list(self._partitions(name, folder, self.root).values())
             return reader.load(partitions, basePath=path) if partitions else reader.load(path)
 
-        if self.layout(name).bucket_by:
-            df = self._bucketed_table(name, schema)
+        if near:
+            files = (file for file, *span in self.tables[name]["files"] if near.overlap(*span))
+            paths = (f"{self.root}/{file}" for file in files if file.rpartition("/")[0] in folders)
+            df = self.spark.read.schema(schema).parquet(*paths)
+        elif self.layout(name).bucket_by:
+            df = self._bucketed_table(name, schema, folders)
         else:
             df = reduce(DataFrame.unionByName, map(load, folders))
         return df if df.columns == schema.names else df.selectExpr(*schema.names)
@@ -263,14 +303,29 @@ class Release:
         values = self.tables[name].get("partitions", {}).get(folder, [])
         return {n: f"{root}/{folder}/{self.layout(name).partition_by}={n}" for n in values}
 
-    def _bucketed_table(self, name: str, schema: StructType) -> DataFrame:
-        """Every state of the table has a name of its own in the catalog, so none can go stale."""
-        root, folders = Folder(self.spark, self.root).location, self._folders(name)
-        state = hashlib.sha256(f"{root} {self.tables[name]['id']}".encode()).hexdigest()
-        table = f"forgone_{name}_{state[:16]}"
+    def _bucketed_table(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
+        root = Folder(self.spark, self.root).location
+        paths = [f"{root}/{folder}" for folder in folders]
         partitions = dict(part for f in folders for part in self._partitions(name, f, root).items())
-        path = f"{root}/{folders[-1]}"
-        return self.layout(name).read_buckets(self.spark, table, schema, path, partitions)
+        table = self._catalog_name(name, paths)
+        return self.layout(name).read_buckets(self.spark, table, schema, paths[-1], partitions)
+
+    def _newest_in_buckets(self, name: str) -> DataFrame:
+        """A union would lose the buckets, so base and changes become partitions of one table."""
+        entry, root = self.tables[name], Folder(self.spark, self.root).location
+        paths = [f"{root}/{folder}" for folder in entry["folders"]]
+        schema = StructType.fromJson(entry["schema"]).add("change_no", "integer")
+        versions = replace(self.layout(name), partition_by="change_no").read_buckets(
+            self.spark, self._catalog_name(name, paths), schema, paths[-1], dict(enumerate(paths))
+        )
+        changes = self._scan(name, entry["folders"][1:])
+        is_replaced = [versions.change_no == 0, *(versions[k] == changes[k] for k in entry["key"])]
+        return versions.join(changes, is_replaced, "anti").drop("change_no")
+
+    def _catalog_name(self, name: str, paths: Sequence[str]) -> str:
+        """Every state of a table has a name of its own in the catalog, so none can go stale."""
+        state = hashlib.sha256(f"{self.tables[name]['id']} {paths}".encode()).hexdigest()
+        return f"forgone_{name}_{state[:16]}"
 
 
 class Store:
