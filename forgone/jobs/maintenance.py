@@ -6,12 +6,16 @@ them from layer to layer:
 | Layer | What is written again |
 |---|---|
 | Staging | The years of those records |
-| Dimensions | They are merged with the derived rows of those recipients; surrogate keys stay |
+| Dimensions | The rows of those recipients and of their groups; surrogate keys stay |
 | Facts | The same years, and those in which a recipient that came or went has detail records |
 | Marts and cube | The years of changed facts, and of recipients with a new section or state |
+| Search index | The entries of those groups, and postings for the ones with new texts |
+
+The additive marts aren't derived from whole years again. What the changed groups contributed is
+subtracted, and what they contribute now is added, which takes only those groups' facts.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,13 +25,15 @@ from pyspark.sql import functions as F
 from forgone.defaults import AS_OF_MONTH, LEDGER_YEARS
 from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
+from forgone.functions.codes import group_of
 from forgone.jobs import warehouse
 from forgone.jobs.downloads import judge_new_downloads, store_downloads
 from forgone.operators import cube, deltas, dimensions, facts, intake, staging
-from forgone.operators.deltas import in_years, only, replace_rows, years_of
+from forgone.operators.deltas import in_years, only, replace_rows, seek, years_of
 from forgone.operators.shaping import union_all
+from forgone.plans import dashboard
 from forgone.plans.ledger import Ledger
-from forgone.plans.warehouse import CUBE, KIND, SUBTOTALS, Warehouse
+from forgone.plans.warehouse import BASES, CUBE, DIRECTORY, KIND, SECTOR_RULES, SUBTOTALS, Warehouse
 from forgone.session import checkpoint, run_together
 from forgone.sources.ledger_files import LAYOUTS
 from forgone.sources.side_files import SIDE_INPUTS
@@ -38,6 +44,16 @@ _MARTS_SHOWING = {
     "mechanism_rules": ("mart_item_year", "mart_mechanism_year", "mart_section_mechanism"),
     "section_names": ("mart_section_year", "mart_section_mechanism", "mart_group_year"),
 }
+# The aggregates in which every figure is a sum over the company groups.
+_ADDITIVE = {
+    "mart_section_year",
+    "mart_state_year",
+    "mart_item_year",
+    "mart_mechanism_year",
+    "mart_section_mechanism",
+    CUBE,
+    BASES,
+}
 
 
 @dataclass(frozen=True)
@@ -48,20 +64,20 @@ class Touched:
     years: set[int]
 
 
-def apply_updates(store: Store, raw: Ledger) -> Release:
+def apply_updates(store: Store, raw: Ledger, with_index: bool = False) -> Release:
     """Add the ledger files and merge the downloads of ``raw`` that the warehouse doesn't have.
 
     If the rules or series of ``raw`` have changed, the marts that show them follow in all years.
     The release notes which years of which tables were ``rewritten``. With nothing new, nothing is
-    published.
+    published. A search index is kept current, and ``with_index`` adds one where there is none.
     """
     latest = store.latest()
-    if CUBE not in latest:
+    if BASES not in latest:
         raise WrongStoreError(f"{store.root} lacks tables that updates need; build it again")
     judged, digests, *arrivals = run_together(
         raw.spark,
         partial(judge_new_downloads, latest, raw.table("ledger_files")),
-        partial(warehouse.side_input_digests, raw),
+        partial(warehouse.side_input_digests, raw, with_index or DIRECTORY.name in latest),
         *(partial(_unloaded_records, latest, raw, layout) for layout in LAYOUTS),
     )
     revised = {name for name, _ in digests.items() - latest.notes["side_inputs"].items()}
@@ -103,7 +119,7 @@ class _Update:
 
     def layers(self, years: Collection[int] | None = None) -> Warehouse:
         """The warehouse as far as it has been updated."""
-        return Warehouse(self.release, self.raw.data_dir, self.raw.as_of, years)
+        return Warehouse.beside(self.raw, self.release, years)
 
     def replace_years(self, name: str, fresh: DataFrame, years: Collection[int]) -> None:
         """Put ``fresh`` in place of some years. A table without partitions is small, and copied."""
@@ -164,13 +180,13 @@ class _Update:
         )
         groups = Lookup.measure(changes.select("group_id").distinct())
         moved = Lookup.measure(changes.where("moved").select("entity_key"))
+        moved_facts = seek(moved, *map(self.earlier.read, ("fact_entity_year", "fact_item_year")))
         item_years, *_, moved_years, moved_item_years = run_together(
             spark,
             partial(self._update_item_fact, detail, changes),
             partial(self._update_entity_fact, totals),
             partial(self._update_groups, groups, totals),
-            lambda: years_of(only(self.earlier.read("fact_entity_year"), moved)),
-            lambda: years_of(only(self.earlier.read("fact_item_year"), moved)),
+            *(partial(years_of, fact) for fact in moved_facts),
         )
         stale_years = {
             "mart_year": totals.years,
@@ -181,27 +197,48 @@ class _Update:
             "mart_mechanism_year": item_years,
             "mart_section_mechanism": item_years | moved_item_years,
             CUBE: item_years | moved_item_years,
+            BASES: item_years,
         }
-        if revised:
+        of_either_ledger = totals.entities.rows.union(detail.entities.rows)
+        changed = Lookup.measure(of_either_ledger.select(group_of().alias("group_id")).distinct())
+        self._update_aggregates(changed, stale_years, revised)
+
+    def _update_aggregates(
+        self, groups: Lookup, stale_years: dict[str, set[int]], revised: set[str]
+    ) -> None:
+        """A mart that shows a ``revised`` side input changes for all groups and in all years."""
+        spark = self.raw.spark
+        relabelled = {mart for name in revised for mart in _MARTS_SHOWING.get(name, ())}
+        if relabelled:
             subtotals = (self.release.read(name) for name, _ in SUBTOTALS.values())
             all_years = years_of(union_all(subtotals))
-            for mart in (mart for name in revised for mart in _MARTS_SHOWING[name]):
-                stale_years[mart] = stale_years[mart] | all_years
+            stale_years |= {mart: stale_years[mart] | all_years for mart in relabelled}
+        states = Warehouse.beside(self.raw, self.earlier), self.layers()
+        before, after = run_together(spark, *(partial(one.of_groups, groups) for one in states))
+        by_delta = _ADDITIVE - relabelled if before and after else set()
+        group_years = stale_years.pop("mart_group_year")
         run_together(
             spark,
-            partial(self._update_group_years, groups, stale_years.pop("mart_group_year")),
-            *(partial(self._update_mart, *mart) for mart in stale_years.items()),
+            partial(self._update_group_years, after or self.layers(), groups, group_years),
+            partial(self._update_directory, after, groups, not revised.isdisjoint(SECTOR_RULES)),
+            *(
+                partial(self._update_mart, name, years, (before, after) if name in by_delta else ())
+                for name, years in stale_years.items()
+                if years
+            ),
         )
 
     def _update_entities(self, totals: Touched) -> DataFrame:
         """Returns what has happened to each of the touched recipients."""
-        known, records = self.earlier.read("dim_entity"), self.release.read("stage_totals")
-        entities = dimensions.list_entities(only(records, totals.entities))
-        before, free = only(known, totals.entities), deltas.first_free_key(known, "entity_key")
+        known = self.earlier.read("dim_entity")
+        before, records = seek(totals.entities, known, self.release.read("stage_totals"))
+        before, free = checkpoint(before), deltas.first_free_key(known, "entity_key")
+        entities = dimensions.list_entities(records)
         fresh = deltas.with_stable_keys(entities, before, ["entity_id"], "entity_key", free)
         if totals.years:
-            merged = replace_rows(known, totals.entities, fresh)
-            self.release.write("dim_entity", merged, self.release.layout("dim_entity"))
+            changes = fresh.join(before.select("entity_key"), "entity_key", "full")
+            self.release.upsert("dim_entity", changes, ["entity_key"])
+            self.release.withdraw_where("dim_entity", "entity_id IS NULL")
         return checkpoint(deltas.entity_changes(before, fresh))
 
     def _update_industries(self, is_stale: bool) -> None:
@@ -220,7 +257,7 @@ class _Update:
 
     def _update_groups(self, groups: Lookup, totals: Touched) -> None:
         if totals.years:
-            fresh = dimensions.list_groups(only(self.release.read("dim_entity"), groups))
+            fresh = dimensions.list_groups(*seek(groups, self.release.read("dim_entity")))
             changes = groups.rows.join(fresh, "group_id", "left")
             self.release.upsert("dim_group", changes, ["group_id"])
             self.release.withdraw_where("dim_group", "n_entities IS NULL")
@@ -250,13 +287,31 @@ class _Update:
         patched = replace_rows(self.earlier.read(name), Lookup.measure(keys), fresh)
         self.replace_years(name, patched, touched.years)
 
-    def _update_mart(self, name: str, years: set[int]) -> None:
-        if years:
-            self.replace_years(name, warehouse.derive_mart(self.layers(years), name), years)
+    def _update_mart(self, name: str, years: set[int], versions: Sequence[Warehouse]) -> None:
+        """Without the old and the new ``versions`` of the changed groups, all groups are read."""
+        if versions:
+            contributions = (warehouse.derive_mart(version, name) for version in versions)
+            fresh = deltas.swap_contribution(self.earlier.read(name), *contributions)
+        else:
+            fresh = warehouse.derive_mart(self.layers(None if name == BASES else years), name)
+        if name == BASES:
+            self.release.write(name, fresh)
+        else:
+            self.replace_years(name, fresh, years)
+
+    def _update_directory(self, changed: Warehouse | None, groups: Lookup, new_rules: bool) -> None:
+        """A group's entry depends on no other group, but new rules may concern any."""
+        if DIRECTORY.name not in self.release:
+            if new_rules:
+                DIRECTORY.write(self.release, self.layers().group_directory())
+        elif changed and not new_rules:
+            DIRECTORY.update(self.release, changed.group_directory(), groups)
+        else:
+            DIRECTORY.update(self.release, self.layers().group_directory())
 
-    def _update_group_years(self, groups: Lookup, years: set[int]) -> None:
+    def _update_group_years(self, stored: Warehouse, groups: Lookup, years: set[int]) -> None:
         if years:
-            name, stored = "mart_group_year", self.layers()
+            name = "mart_group_year"
             changes = deltas.group_year_changes(
                 self.earlier.read(name), stored.entity_years, groups, years, stored.label_maps
             )
@@ -304,3 +359,20 @@ def maintain_dashboard_cube(
     stored = Warehouse(apply_updates(store, raw.without_records()), data_dir, as_of)
     amounts = stored.money_by(*cube.FILTER_SOURCES.values())
     return cube.all_answers(amounts, stored.label_maps, stored.factors, stored.annual_series)
+
+
+def maintain_search_index(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    texts: Sequence[str] = dashboard.GROUP_SEARCHES,
+) -> DataFrame:
+    """Carry restatements and new sector rules into a warehouse's search index, and search it.
+
+    A group is then found by its restated name, sector and activity, and no longer by earlier ones.
+    An empty folder is first filled from the ledgers, and a warehouse without an index gets one.
+    """
+    raw, store = Ledger(spark, data_dir), Store(spark, out_dir, KIND)
+    warehouse.fill_if_empty(store, raw, with_index=True)
+    apply_updates(store, raw.without_records(), with_index=True)
+    return dashboard.search_groups(spark, data_dir, texts, store.root)

@@ -42,7 +42,7 @@ def serve_from_warehouse(
     by itself with the folder as its ``warehouse_dir``.
     """
     ledger, store = Ledger(spark, data_dir), Store(spark, out_dir, KIND)
-    fill_if_empty(store, ledger)
+    fill_if_empty(store, ledger, with_index=True)
     options = {recipients.concentration_bands: {"excluded": excluded}}
     requests = (
         partial(request, spark, data_dir, warehouse_dir=store.root, **options.get(request, {}))

@@ -8,12 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgone.functions.money import TOTAL, money_sum
-from forgone.operators import checks, explorer, facts, marts
+from forgone.operators import checks, deltas, explorer, facts, marts
 from forgone.operators.labels import label_map
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
 from forgone.plans.ledger import Ledger
-from forgone.plans.warehouse import CUBE, KIND, SUBTOTALS, TABLES, Warehouse
+from forgone.plans.warehouse import (
+    BASES,
+    CUBE,
+    DIRECTORY,
+    KIND,
+    SUBTOTALS,
+    TABLES,
+    Warehouse,
+    sector_rule_digests,
+)
 from forgone.session import run_together
 from forgone.sources.layouts import Layout
 from forgone.sources.ledger_files import LAYOUTS
@@ -21,6 +30,7 @@ from forgone.sources.publisher import PublisherFiles
 from forgone.sources.store import Release, Store
 
 _BY_YEAR = Layout(partition_by="tax_year")
+_BY_YEAR_AND_RECIPIENT = replace(_BY_YEAR, sort_by="entity_id")
 _STAGED_BYTES_PER_BUCKET = 64 * 2**20
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 2**15
 
@@ -34,7 +44,7 @@ def _write_staging(raw: Ledger, release: Release, layout: str) -> None:
     """Beside the records go the summaries that spare an update from reading them all."""
     stage, quarantine = f"stage_{layout}", f"quarantine_{layout}"
     staged, rejected = raw.sort_out(layout)
-    release.write_all({stage: staged, quarantine: rejected}, {stage: _BY_YEAR})
+    release.write_all({stage: staged, quarantine: rejected}, {stage: _BY_YEAR_AND_RECIPIENT})
     subtotals, by = SUBTOTALS[layout]
     release.write_all(
         {
@@ -50,14 +60,11 @@ def write_macro_tables(raw: Ledger, release: Release) -> None:
     release.write_all({f"macro_{name}": annual.where(f"series_name = '{name}'") for name in SERIES})
 
 
-def side_input_digests(raw: Ledger) -> dict[str, str]:
+def side_input_digests(raw: Ledger, with_index: bool) -> dict[str, str]:
     """For each side input that stored tables depend on, a text that changes with its content."""
     inputs = {name: raw.table(name) for name in ("mechanism_rules", "macro_series")}
     inputs["section_names"] = label_map(raw.label_maps, "section_name")
-    row_hash = "CAST(xxhash64(to_json(struct(*))) AS DECIMAL(28))"
-    hashes = union_all(rows.selectExpr(f"{row_hash} AS {name}") for name, rows in inputs.items())
-    sums = hashes.selectExpr(*(f"string(nvl(sum({name}), 0)) AS {name}" for name in inputs))
-    return sums.first().asDict()
+    return deltas.digests(inputs) | (sector_rule_digests(raw) if with_index else {})
 
 
 def _write_dimensions(stored: Warehouse, release: Release) -> None:
@@ -87,7 +94,7 @@ def _write_facts(stored: Warehouse, release: Release) -> None:
 
 
 def derive_mart(stored: Warehouse, name: str) -> DataFrame:
-    """A mart, or the cube, from the stored dimensions and facts."""
+    """A mart, the cube or the legal bases, from the stored dimensions and facts."""
     entity_years, label_maps, by = stored.entity_years, stored.label_maps, stored.item_amounts
     return {
         "mart_group_year": lambda: marts.mart_group_year(entity_years, label_maps),
@@ -99,40 +106,47 @@ def derive_mart(stored: Warehouse, name: str) -> DataFrame:
         "mart_section_mechanism": lambda: marts.mart_section_mechanism(
             by("mechanism", "section_code"), label_maps
         ),
-        CUBE: lambda: explorer.cube_cells(by(*explorer.CUBE_COLUMNS)),
+        CUBE: lambda: explorer.cube_cells(
+            by(*explorer.CUBE_COLUMNS), F.expr("count(*) AS n_entities")
+        ),
+        BASES: lambda: explorer.legal_basis_totals(by("legal_basis")).drop(
+            "first_year", "last_year"
+        ),
     }[name]()
 
 
 def _write_marts(stored: Warehouse, release: Release) -> None:
     stored.keep("items")
-    names = [*(name for name in reversed(TABLES) if name.startswith("mart_")), CUBE]
+    names = [*(name for name in reversed(TABLES) if name.startswith("mart_")), CUBE, BASES]
     tables = {name: partial(derive_mart, stored, name) for name in names}
     release.write_all(tables, {CUBE: _BY_YEAR})
 
 
-def write_warehouse(raw: Ledger, release: Release) -> None:
+def write_warehouse(raw: Ledger, release: Release, with_index: bool = False) -> None:
     """Write all tables, each layer from the stored one before it.
 
     A ledger that was read from files also gets a ``manifest``.
     """
     digests, *_ = run_together(
         raw.spark,
-        partial(side_input_digests, raw),
+        partial(side_input_digests, raw, with_index),
         partial(write_macro_tables, raw, release),
         *(partial(_write_staging, raw, release, layout) for layout in LAYOUTS),
     )
     release.notes.update(kind=KIND, side_inputs=digests)
     for write_layer in (_write_dimensions, _write_facts, _write_marts):
-        write_layer(Warehouse(release, raw.data_dir, raw.as_of), release)
+        write_layer(Warehouse.beside(raw, release), release)
+    if with_index:
+        DIRECTORY.write(release, Warehouse.beside(raw, release).group_directory())
     if raw.sources is not None:
         release.write("manifest", _manifest(raw.sources, release))
 
 
-def fill_if_empty(store: Store, raw: Ledger) -> None:
+def fill_if_empty(store: Store, raw: Ledger, with_index: bool = False) -> None:
     """Build a warehouse of ``raw``, unless the store has a finished release."""
     if not store.latest().version:
         with store.publish() as release:
-            write_warehouse(raw, release)
+            write_warehouse(raw, release, with_index)
 
 
 def _manifest(sources: DataFrame, release: Release) -> DataFrame:
@@ -176,17 +190,19 @@ def build_warehouse(
     out_dir: str | None = None,
     files_dir: str | None = None,
     headings: Mapping[str, str] | None = None,
+    with_index: bool = False,
 ) -> DataFrame:
     """Build and store the star schema from the raw ledgers, and open it to ``spark.sql``.
 
     With ``files_dir``, the ledgers are the CSV files in that folder, and the stored table
     ``manifest`` accounts for every file and record. If their columns aren't the ledger fields in
-    order, ``headings`` maps each heading to its field.
+    order, ``headings`` maps each heading to its field. ``with_index`` adds a search index of the
+    groups, which updates then keep current.
     """
     raw = Ledger(spark, data_dir)
     if files_dir:
         raw = raw.of_files(PublisherFiles(files_dir, headings))
     with Store(spark, out_dir).publish() as release:
-        write_warehouse(raw, release)
+        write_warehouse(raw, release, with_index)
     Warehouse(release, data_dir).register_views()
     return table_totals(release)

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from forgone.distributed.ranking import top_rows, top_rows_per_key, with_position
 from forgone.distributed.skew import growing
-from forgone.functions.codes import INVALID_GROUP, group_of, is_valid_id, valid_group_of
+from forgone.functions.codes import INVALID_GROUP, is_valid_id, valid_group_of
 from forgone.functions.money import money_sum, percent, ratio
 from forgone.functions.picks import of_largest
-from forgone.operators.dimensions import list_groups
 from forgone.operators.prices import deflate, in_priced_years, real_totals
 from forgone.session import checkpoint
 
@@ -78,16 +77,16 @@ def _of_groups(top: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(top.select("group_id")), "group_id", "semi")
 
 
-def top_groups_nominal(amounts: DataFrame, entities: DataFrame, count: int) -> DataFrame:
-    """The ``count`` groups that have most of ``amounts``, in nominal money."""
-    sums = amounts.groupBy(group_of().alias("group_id")).agg(money_sum().alias("amount"))
+def top_groups_nominal(amounts: DataFrame, groups: DataFrame, count: int) -> DataFrame:
+    """The ``count`` of ``groups`` that have most of ``amounts``, in nominal money."""
+    sums = amounts.groupBy("group_id").agg(money_sum().alias("amount"))
     top = checkpoint(
         top_rows(sums, [F.desc("amount"), "group_id"], count, "rank_no")
         .withColumn("total", sums.agg(money_sum()).scalar())
         .withColumn("share", ratio("amount", "total"))
     )
     return (
-        list_groups(_of_groups(top, entities))
+        _of_groups(top, groups)
         .join(F.broadcast(top), "group_id")
         .selectExpr("rank_no", "group_id", "group_name", "n_entities", "amount", "share")
     )

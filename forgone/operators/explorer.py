@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,9 @@ from forgone.operators.prices import real_totals, with_measures
 from forgone.operators.shaping import by_breakdown, side_by_side, union_all
 
 CUBE_COLUMNS = ("item_key", "section_code", "state_code")
+GROUP_SEARCH_FIELDS = ("group_id", "group_name", "sector", "activity")
+
+_YEAR_SPAN = ("min(tax_year) AS first_year", "max(tax_year) AS last_year")
 
 DICTIONARIES = {
     "place": ("state_code", "city"),
@@ -29,12 +32,12 @@ DICTIONARIES = {
 """Attributes that many recipients share, and that the export replaces by a key."""
 
 
-def cube_cells(item_amounts: DataFrame) -> DataFrame:
+def cube_cells(item_amounts: DataFrame, *aggregates: Column) -> DataFrame:
     """The exact sum per year, item, section and state. A missing state is ''."""
     return (
         item_amounts.fillna("", "state_code")
         .groupBy("tax_year", *CUBE_COLUMNS)
-        .agg(money_sum().alias("amount"))
+        .agg(money_sum().alias("amount"), *aggregates)
     )
 
 
@@ -117,6 +120,15 @@ class Slice:
         filters = {"section_code": self.sections, "kind_short": self.kinds}
         return {name for name, values in filters.items() if values}
 
+    def in_period(self) -> Column:
+        """The part of :meth:`condition` by which stored years can be skipped."""
+        tests = [F.lit(True)]
+        if self.first_year is not None:
+            tests.append(F.col("tax_year") >= self.first_year)
+        if self.last_year is not None:
+            tests.append(F.col("tax_year") <= self.last_year)
+        return reduce(and_, tests)
+
     def condition(self) -> Column:
         """Whether a row of item amounts belongs to the slice."""
         tests = [F.expr("true" if self.include_partial_years else "is_partial IS NOT TRUE")]
@@ -124,11 +136,7 @@ class Slice:
             tests.append(F.col("section_code").isin(*self.sections))
         if self.kinds:
             tests.append(F.col("kind_short").isin(*self.kinds))
-        if self.first_year is not None:
-            tests.append(F.col("tax_year") >= self.first_year)
-        if self.last_year is not None:
-            tests.append(F.col("tax_year") <= self.last_year)
-        return reduce(and_, tests)
+        return reduce(and_, tests, self.in_period())
 
 
 def slice_measures(
@@ -139,8 +147,10 @@ def slice_measures(
     Amounts that have a ``group_id`` also give the exact ``n_groups``.
     """
     names = F.array_compact(F.array(*(F.when(one.condition(), one.name) for one in slices)))
-    rows = item_amounts.join(F.broadcast(factors), "tax_year", "left").withColumn(
-        "slice_name", F.explode(names)
+    rows = (
+        item_amounts.where(reduce(or_, (one.in_period() for one in slices), F.lit(False)))
+        .join(F.broadcast(factors), "tax_year", "left")
+        .withColumn("slice_name", F.explode(names))
     )
     if "group_id" in rows.columns:
         sums = money_and_groups(rows, "slice_name", "tax_year")
@@ -177,12 +187,17 @@ def legal_basis_totals(item_amounts: DataFrame) -> DataFrame:
         .agg(
             money_sum().alias("amount"),
             F.expr("count(DISTINCT entity_id) AS n_entities"),
-            F.expr("min(tax_year) AS first_year"),
-            F.expr("max(tax_year) AS last_year"),
+            *map(F.expr, _YEAR_SPAN),
         )
     )
 
 
+def with_year_span(bases: DataFrame, yearly: DataFrame) -> DataFrame:
+    """Give legal bases the years of :func:`legal_basis_totals`, from any table by basis and year."""
+    spans = yearly.fillna(UNKNOWN, "legal_basis").groupBy("legal_basis")
+    return bases.join(spans.agg(*map(F.expr, _YEAR_SPAN)), "legal_basis")
+
+
 def group_detail(
     amounts: DataFrame, item_amounts: DataFrame, factors: DataFrame, group_ids: Sequence[str] = ()
 ) -> DataFrame:

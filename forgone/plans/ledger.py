@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
-from forgone.functions.codes import section_of, short_kind_of
+from forgone.functions.codes import group_of, section_of, short_kind_of
 from forgone.operators import dimensions, facts, intake, outliers, prices, sectors, staging
+from forgone.operators.explorer import GROUP_SEARCH_FIELDS, legal_basis_totals
 from forgone.session import checkpoint, run_together
 from forgone.sources.publisher import PublisherFiles
 from forgone.sources.tables import empty_table, read_table, table_path
@@ -173,6 +174,20 @@ class Ledger:
         """Just the id and name of :attr:`groups`."""
         return dimensions.name_groups(self.entities)
 
+    @cached_property
+    def group_money(self) -> DataFrame:
+        """Totals by ``group_id`` and year. The grain is left open, so callers aggregate."""
+        return self.totals.select(group_of().alias("group_id"), "tax_year", "amount")
+
+    def group_directory(self) -> DataFrame:
+        """Each group with its total and the texts that it can be searched by."""
+        self.keep_entities("legal_name", "industry_code", "total_amount")
+        return sectors.group_profiles(self.classes).select(*GROUP_SEARCH_FIELDS, "total_amount")
+
+    def groups_to_search(self, texts: Sequence[str]) -> DataFrame:
+        """Rows of :meth:`group_directory` that include all that contain one of ``texts``."""
+        return self.group_directory()
+
     @cached_property
     def industries(self) -> DataFrame:
         """One row per industry code."""
@@ -235,6 +250,11 @@ class Ledger:
         sums = facts.item_year_sums(self.detail, self.items)
         return sums.join(self.entities, "entity_id", "semi")
 
+    @cached_property
+    def legal_bases(self) -> DataFrame:
+        """What each legal basis granted over all years, and to how many establishments."""
+        return legal_basis_totals(self.item_amounts("legal_basis"))
+
     def item_amounts(self, *columns: str) -> DataFrame:
         """Detail money of known establishments by ``entity_id``, ``group_id`` and year.
 

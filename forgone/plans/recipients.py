@@ -20,8 +20,8 @@ def top_groups_nominal(
 ) -> DataFrame:
     """The largest company groups in nominal money, by default leaving out the partial year."""
     ledger = open_layers(spark, data_dir, warehouse_dir)
-    chosen = ledger.totals.where(f"tax_year BETWEEN {first_year:d} AND {last_year:d}")
-    return concentration.top_groups_nominal(chosen, ledger.entities, count)
+    chosen = ledger.group_money.where(f"tax_year BETWEEN {first_year:d} AND {last_year:d}")
+    return concentration.top_groups_nominal(chosen, ledger.groups, count)
 
 
 def group_real_totals(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:

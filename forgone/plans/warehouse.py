@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,12 +11,15 @@ from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
 from forgone.operators import facts
-from forgone.operators.deltas import in_years
+from forgone.operators.deltas import digests, in_years, seek
 from forgone.operators.dimensions import list_industries, list_items
+from forgone.operators.explorer import GROUP_SEARCH_FIELDS, with_year_span
 from forgone.operators.prices import SERIES
 from forgone.operators.shaping import union_all
 from forgone.operators.staging import ITEM_FIELDS
+from forgone.plans.indexed import IndexedTable
 from forgone.plans.ledger import Ledger
+from forgone.session import checkpoint, run_together
 from forgone.sources.layouts import KeyRanges
 from forgone.sources.side_files import SIDE_INPUTS
 from forgone.sources.store import Release, Store
@@ -44,7 +47,16 @@ TABLES = (
 )
 
 CUBE = "cube"
-"""Unrounded money by year, item, section and state."""
+"""Unrounded money and establishments by year, item, section and state."""
+
+BASES = "legal_bases"
+"""Money and establishments by legal basis, over all years."""
+
+DIRECTORY = IndexedTable("group_directory", "group_index", "group_id", GROUP_SEARCH_FIELDS)
+"""The groups with their search index. A warehouse has it only on request."""
+
+SECTOR_RULES = ("label_maps", "group_overrides")
+"""The side inputs that the directory depends on."""
 
 SUBTOTALS = {
     "totals": ("industry_years", ("industry_code", "industry_desc")),
@@ -63,6 +75,11 @@ _AGGREGATES = {
 }
 
 
+def sector_rule_digests(ledger: Ledger) -> dict[str, str]:
+    """For each of the :data:`SECTOR_RULES`, a text that changes with its content."""
+    return digests({name: ledger.table(name) for name in SECTOR_RULES})
+
+
 class _Stored:
     """A layer that is read on first use if ``table`` is stored, and otherwise derived.
 
@@ -109,6 +126,8 @@ class Warehouse(Ledger):
     )
     years = _Stored("mart_year")
     scored_group_years = _Stored("mart_group_year")
+    group_money = _Stored("mart_group_year")
+    legal_bases = _Stored(BASES, lambda w: with_year_span(w.read(BASES), w.read("mart_item_year")))
 
     def __init__(
         self,
@@ -127,6 +146,46 @@ class Warehouse(Ledger):
             if isinstance(layer, _Stored) and layer.table in self.release
         )
 
+    @classmethod
+    def beside(
+        cls, ledger: Ledger, release: Release, years: Collection[int] | None = None
+    ) -> "Warehouse":
+        """The layers of ``release``, with the side inputs of ``ledger``."""
+        warehouse = cls(release, ledger.data_dir, ledger.as_of, years)
+        warehouse._tables = ledger._tables | warehouse._tables
+        return warehouse
+
+    def of_groups(self, groups: Lookup) -> "Warehouse | None":
+        """A warehouse whose establishments and facts are only those of ``groups``, read once.
+
+        None if their members are too many to broadcast, since the buckets then serve better.
+        """
+        if not groups.is_small:
+            return None
+        members = Lookup.measure(*seek(groups, self.dim_entity))
+        if not members.is_small:
+            return None
+        keys = replace(members, rows=members.rows.select("entity_key"))
+        own = seek(keys, self.fact_entity_year, self.fact_item_year)
+        by_year, by_item = run_together(self.spark, *(partial(checkpoint, fact) for fact in own))
+        narrowed = Warehouse.beside(self, self.release)
+        narrowed.provide(
+            dim_entity=members.side,
+            entities=members.rows.drop("entity_key"),
+            fact_entity_year=by_year,
+            fact_item_year=by_item,
+            items=self.items,
+        )
+        return narrowed
+
+    def groups_to_search(self, texts: Sequence[str]) -> DataFrame:
+        """As for a :class:`Ledger`, but through the index unless newer sector rules outdate it."""
+        if DIRECTORY.name in self.release:
+            indexed_under = self.release.notes["side_inputs"]
+            if sector_rule_digests(self).items() <= indexed_under.items():
+                return DIRECTORY.candidates(self.release, texts)
+        return self.group_directory()
+
     def read(self, name: str) -> DataFrame:
         """A stored table."""
         table = self.release.read(name)

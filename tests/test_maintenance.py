@@ -8,10 +8,11 @@ import re
 from pyspark.sql import functions as F
 
 from forgone import plain_sql
-from forgone.jobs.maintenance import apply_updates, maintain_dashboard_cube
+from forgone.jobs.maintenance import apply_updates, maintain_dashboard_cube, maintain_search_index
 from forgone.jobs.warehouse import fill_if_empty
+from forgone.plans.dashboard import search_groups
 from forgone.plans.ledger import Ledger
-from forgone.plans.warehouse import CUBE, KIND, TABLES
+from forgone.plans.warehouse import BASES, CUBE, DIRECTORY, KIND, TABLES
 from forgone.sources.layouts import Layout
 from forgone.sources.store import Store
 from forgone.sources.tables import DETAIL_FIELDS, TOTALS_FIELDS
@@ -37,14 +38,22 @@ NATURAL_KEYS = {
     "entity_key": ("dim_entity", "entity_id"),
     "item_key": ("dim_item", "[waiver_kind, benefit, tax, legal_basis]"),
 }
-EXACT_CELLS = """SELECT tax_year, item_key, section_code, state_code, amount
-    FROM ({}) WHERE grain = 'cube'"""
+FURTHER_TABLES = {
+    CUBE: f"""SELECT tax_year, item_key, section_code, coalesce(state_code, '') AS state_code,
+        sum(amount) AS amount, count(DISTINCT entity_key) AS n_entities
+        FROM ({plain_sql.statement("item_year_view")}) GROUP BY ALL""",
+    BASES: f"""SELECT legal_basis, amount, n_entities
+        FROM ({plain_sql.statement("search_legal_bases")}) WHERE search_text = ''
+    """,
+    DIRECTORY.name: f"""SELECT group_id, group_name, sector, activity, total_amount
+        FROM ({plain_sql.statement("group_sector_profile")})""",
+}
 
 
 def assert_equals_a_clean_build(release, data_dir):
     """Every table has the rows that SQL gives for the restated ledgers, whatever its keys are."""
     statements = {n: plain_sql.statement(n) for n in TABLES if not n.startswith("macro_")}
-    statements[CUBE] = EXACT_CELLS.format(plain_sql.statement("rounded_cells"))
+    statements |= {name: sql for name, sql in FURTHER_TABLES.items() if name in release}
     with connect(data_dir) as database:
         for layout in ("totals", "detail"):
             database.sql(plain_sql.statement(f"restated_{layout}")).create(layout)
@@ -85,7 +94,7 @@ def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, request
         tmp_path / "in", waiver_totals=ledger(*known), waiver_detail=ledger(*known, own(D, 2018, 4))
     )
     store = Store(spark, tmp_path / "the out", KIND)
-    fill_if_empty(store, Ledger(spark, data_dir))
+    fill_if_empty(store, Ledger(spark, data_dir), with_index=True)
 
     def update(*downloads):
         add_file(data_dir, "ledger_files", downloads)
@@ -141,6 +150,24 @@ def test_odd_downloads_in_two_batches_and_new_rules_end_in_a_clean_build(spark,
     assert scanned(answers).keys() - side_tables == {CUBE, "dim_item"}
 
 
+def test_an_index_is_added_passed_over_while_outdated_and_brought_up_to_date(spark, tmp_path):
+    totals = ledger(record(A, 2020, 1, legal_name="Kite Works"), record(B, 2020, 2))
+    data_dir = write_tables(tmp_path / "in", waiver_totals=totals)
+    store = Store(spark, tmp_path / "out", KIND)
+    fill_if_empty(store, Ledger(spark, data_dir))
+    built = store.latest().paths()
+
+    def outcome(hits):
+        return [group for (group,) in rows(hits, "group_id")], DIRECTORY.name in scanned(hits)
+
+    assert outcome(maintain_search_index(spark, data_dir, store.root, ["kite"])) == ([A[:8]], True)
+    add_file(data_dir, "group_overrides", [{"group_id": B[:8], "activity": "Kites"}])
+    both = [A[:8], B[:8]]
+    assert outcome(search_groups(spark, data_dir, ["kite"], store.root)) == (both, False)
+    assert outcome(maintain_search_index(spark, data_dir, store.root, ["kite"])) == (both, True)
+    assert built <= store.latest().paths()
+
+
 def test_partitions_are_replaced_emptied_and_added_one_by_one(spark, tmp_path):
     def numbers(version):
         return spark.range(8).selectExpr("int(id % 4) AS part", f"{version} AS version")

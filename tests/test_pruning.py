@@ -4,16 +4,18 @@ All recipients and figures are made up for the tests.
 """
 
 import random
+from functools import partial
 
 import pytest
 
 from forgone import plain_sql
+from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
 from forgone.jobs.dossiers import Dossiers, publish_company_dossiers
 from forgone.jobs.warehouse import build_warehouse
 from forgone.operators import explorer, search_index
-from forgone.plans import anomalies, dashboard, real_terms
-from forgone.plans.warehouse import CUBE, open_layers
+from forgone.plans import anomalies, dashboard, real_terms, recipients, warehouse
+from forgone.plans.warehouse import CUBE, DIRECTORY, open_layers
 from forgone.sources import layouts
 from forgone.sources.layouts import KeyRanges, Layout
 from forgone.sources.store import Release, Store
@@ -59,12 +61,12 @@ def built(spark, data_dir, job=build_warehouse) -> str:
 
 @pytest.fixture(scope="module")
 def wide_warehouse(spark, wide_dir):
-    return built(spark, wide_dir)
+    return built(spark, wide_dir, partial(build_warehouse, with_index=True))
 
 
 @pytest.fixture(scope="module")
 def odd_warehouse(spark, odd_dir):
-    return built(spark, odd_dir)
+    return built(spark, odd_dir, partial(build_warehouse, with_index=True))
 
 
 @pytest.fixture(scope="module")
@@ -130,6 +132,9 @@ def test_money_comes_from_the_smallest_table_that_can_split_it(
         (dashboard.slice_money, False),
         (real_terms.theme_breakdown, False),
         (anomalies.flag_outliers, False),
+        (recipients.top_groups_nominal, False),
+        (dashboard.search_groups, False),
+        (dashboard.search_legal_bases, False),
         (dashboard.slice_measure, True),
     ],
 )
@@ -141,6 +146,32 @@ def test_only_counts_of_groups_go_back_to_the_facts(
     assert_matches_sql(answer, plain_sql.statement(request_.__name__), odd_dir)
 
 
+def test_counts_of_groups_read_only_the_years_of_their_slices(spark, wide_dir, wide_warehouse):
+    slices = [explorer.Slice("late", first_year=2021), explorer.Slice("early", last_year=2019)]
+    answer = dashboard.slice_measure(spark, wide_dir, slices, warehouse_dir=wide_warehouse)
+    n_facts = Store(spark, wide_warehouse).latest().read("fact_item_year").count()
+    assert scanned(answer)["fact_item_year"]["rows"] == n_facts / 2
+    assert rows(answer, "slice_name", "tax_year", "n_groups") == [("late", 2021, N_GROUPS)]
+
+
+def test_a_warehouse_search_reads_few_groups(spark, wide_dir, wide_warehouse):
+    texts = ["FIRMA Nº 1ABC"]
+    hits = dashboard.search_groups(spark, wide_dir, texts, wide_warehouse)
+    assert 0 < scanned(hits)[DIRECTORY.name]["rows"] < 0.05 * N_GROUPS
+    assert rows(hits) == rows(dashboard.search_groups(spark, wide_dir, texts))
+
+
+def test_what_one_group_adds_to_the_marts_is_found_from_few_facts(
+    spark, wide_dir, wide_warehouse, monkeypatch
+):
+    monkeypatch.setattr(warehouse, "checkpoint", lambda df: df)
+    stored = open_layers(spark, wide_dir, wide_warehouse)
+    own = stored.of_groups(Lookup.measure(frame(spark, "group_id STRING", [(CHOSEN,)])))
+    amounts = own.item_amounts("mechanism")
+    assert scanned(amounts)["fact_item_year"]["rows"] < 0.04 * stored.fact_item_year.count()
+    assert rows(amounts) == rows(stored.item_amounts("mechanism").where(f"group_id = '{CHOSEN}'"))
+
+
 def test_any_one_combination_of_filters_can_be_asked_alone(spark, odd_dir, odd_warehouse):
     answers = sorted(stated_rows(odd_dir, "cube_answers"), key=repr)
     stateless = next(row for row in answers if row[:3] == ("all", None, ""))

@@ -42,15 +42,15 @@ def test_updates_end_in_the_tables_of_a_clean_build(spark, tmp_path):
 
     new_year = ledger(record(B, 2024, 3), record(B, 2024, "unreadable"))
     correction = download(3, "t.csv", 2, csv_bytes(TOTALS_FIELDS, [restated]))
-    before, write = store.latest().version, Release.write
+    before, upsert = store.latest().version, Release.upsert
 
-    def write_and_stop(release, name, *arguments):
-        write(release, name, *arguments)
+    def upsert_and_stop(release, name, *arguments, **options):
+        upsert(release, name, *arguments, **options)
         if name == "dim_entity":
             raise InterruptedError
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Release, "write", write_and_stop)
+        patch.setattr(Release, "upsert", upsert_and_stop)
         update("stopped", waiver_totals=new_year, ledger_files=[correction])
     assert store.latest().version == before
 
