@@ -1,6 +1,11 @@
-"""A dossier for every company group, stored so that one can be found and opened by itself."""
+"""A dossier for every company group, stored so that one can be found and opened by itself.
+
+Apart from its rank, a dossier depends on no other group's records. So an update derives only the
+dossiers that a restatement concerns, and does so from the store and the new downloads alone.
+"""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,23 +13,32 @@ from pyspark.sql import functions as F
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
-from forgone.operators import dossiers, explorer, search_index, sectors
-from forgone.plans.dashboard import GROUP_SEARCH_FIELDS, GROUP_SEARCHES
+from forgone.jobs.downloads import judge_new_downloads, store_downloads
+from forgone.operators import deltas, dossiers, explorer, intake, sectors
+from forgone.operators.explorer import GROUP_SEARCH_FIELDS
+from forgone.operators.shaping import union_all
+from forgone.plans.clustered import replace_rows_of, rows_of
+from forgone.plans.dashboard import GROUP_SEARCHES
+from forgone.plans.indexed import IndexedTable
 from forgone.plans.ledger import Ledger
+from forgone.plans.warehouse import sector_rule_digests
 from forgone.session import checkpoint, run_together
 from forgone.sources.layouts import KeyRanges, Layout
 from forgone.sources.store import Release, Store
 
 KIND = "company dossiers"
 
-# The parts of a dossier, each with the order of its rows within a group.
+# The parts of a dossier, each with the columns that order and identify its rows within a group.
 PARTS = {
     "profile": (),
     "facets": ("facet", "facet_value"),
     "years": ("tax_year",),
-    "records": ("tax_year", "ledger", "file_name", "record_no"),
+    "records": ("tax_year", "ledger", "file_name", "record_no", "entity_id"),
 }
-_INDEX = "search_index"
+_PROFILES = IndexedTable("profile", "search_index", "group_id", GROUP_SEARCH_FIELDS)
+# What updates need besides: the records as first published, those among them whose recipient was
+# unknown then, and the records of the current downloads.
+_PUBLISHED, _STRAYS, _RESTATING = "first_published", "strays", "restating"
 
 
 class Dossiers:
@@ -46,47 +60,111 @@ class Dossiers:
         Case and accents are ignored. Only the posting lists of the texts' n-grams are read, and
         then the profiles that they leave. An empty text matches every group, and so reads them all.
         """
-        if all(map(search_index.grams_of, texts)):
-            found = Lookup.measure(search_index.candidates(self.postings(texts), texts, "group_id"))
-            nearby = self.release.read_ranges("profile", KeyRanges.covering(found.rows, "group_id"))
-            profiles = nearby.join(found.side, "group_id", "semi")
-        else:
-            profiles = self.release.read("profile")
+        profiles = _PROFILES.candidates(self.release, texts)
         described = profiles.select(*GROUP_SEARCH_FIELDS, "total_amount")
         return explorer.search(described, texts, GROUP_SEARCH_FIELDS)
 
     def postings(self, texts: Sequence[str]) -> DataFrame:
         """The part of the index that a search for ``texts`` reads."""
-        grams = (gram for text in texts for gram in search_index.grams_of(text))
-        return self.release.read_ranges(_INDEX, KeyRanges.of_values("gram", grams))
+        return _PROFILES.postings(self.release, texts)
+
+
+def _side_input_digests(ledger: Ledger) -> dict[str, str]:
+    """Factors are digested by their sources, since their last bits may vary from run to run."""
+    prices = {name: ledger.table(name) for name in ("macro_series", "year_coverage")}
+    return sector_rule_digests(ledger) | deltas.digests(prices) | {"as_of": ledger.as_of}
+
+
+def _figures(records: DataFrame, profiles: DataFrame, factors: DataFrame) -> dict[str, DataFrame]:
+    totals, detail = (dossiers.of_ledger(records, layout) for layout in ("totals", "detail"))
+    return {
+        "facets": explorer.group_detail(totals, detail, factors),
+        "years": dossiers.yearly_evidence(records, profiles, factors),
+    }
 
 
 def write_dossiers(ledger: Ledger, release: Release) -> None:
     """Write all parts, clustered by group, and the index of the profiles."""
-
-    def write(part: str, rows: DataFrame) -> None:
-        # Sorting samples its input first, which would otherwise be computed twice.
-        release.write(part, checkpoint(rows), Layout(cluster_by=("group_id", *PARTS[part])))
+    layouts = {part: Layout(cluster_by=("group_id", *order)) for part, order in PARTS.items()}
 
     def write_profiles() -> None:
-        write("profile", sectors.rank_profiles(sectors.group_profiles(ledger.classes)))
-        profiles = release.read("profile")
-        postings = search_index.posting_lists(profiles, "group_id", GROUP_SEARCH_FIELDS)
-        release.write(_INDEX, postings, Layout(cluster_by=("gram", "block")))
+        _PROFILES.write(release, sectors.rank_profiles(sectors.group_profiles(ledger.classes)))
 
     def write_records() -> None:
-        raw = ledger.table("waiver_totals"), ledger.table("waiver_detail")
-        write("records", dossiers.member_records(*raw, ledger.entities))
+        found = dossiers.audited_records(*map(ledger.table, ("waiver_totals", "waiver_detail")))
+        marked = checkpoint(dossiers.with_membership(found, ledger.entities))
+        tests = {"records": "is_member", _STRAYS: "NOT is_member"}
+        tables = {name: marked.where(test).drop("is_member") for name, test in tests.items()}
+        release.write_all(tables, dict.fromkeys(tables, layouts["records"]))
 
     ledger.keep("entities", "factors")
-    run_together(ledger.spark, write_profiles, write_records)
-    records, profiles, factors = release.read("records"), release.read("profile"), ledger.factors
-    totals, detail = (records.where(F.col("ledger") == name) for name in ("totals", "detail"))
-    run_together(
+    release.notes["side_inputs"], _, _ = run_together(
+        ledger.spark, partial(_side_input_digests, ledger), write_profiles, write_records
+    )
+    figures = _figures(release.read("records"), release.read("profile"), ledger.factors)
+    # Sorting samples its input first, which would otherwise be computed twice.
+    release.write_all({part: partial(checkpoint, rows) for part, rows in figures.items()}, layouts)
+
+
+def restate_dossiers(store: Store, ledger: Ledger) -> Release:
+    """Merge the downloads of ``ledger`` that the stored dossiers don't have.
+
+    New sector rules or prices concern all dossiers. With nothing new, nothing is published.
+    """
+    latest = store.latest()
+    if _STRAYS not in latest:
+        raise WrongStoreError(f"{store.root} lacks tables that updates need; publish it again")
+    judged, digests = run_together(
         ledger.spark,
-        lambda: write("facets", explorer.group_detail(totals, detail, factors)),
-        lambda: write("years", dossiers.yearly_evidence(records, profiles, factors)),
+        partial(judge_new_downloads, latest, ledger.table("ledger_files")),
+        partial(_side_input_digests, ledger),
     )
+    concerns_all = digests != latest.notes["side_inputs"]
+    if not concerns_all and judged.isEmpty():
+        return latest
+    stated = checkpoint(dossiers.audited_restatements(judged))
+    downloaded = {_RESTATING: stated, "quarantine_downloads": intake.rejections(judged)}
+    groups = None if concerns_all else _restated_groups(latest, judged, stated)
+    with store.publish(carry_over=True) as release:
+        release.notes["side_inputs"] = digests
+        if _PUBLISHED not in release:
+            release.alias(_PUBLISHED, "records")
+        store_downloads(release, judged, downloaded)
+        _derive_again(ledger, release, groups)
+    return release
+
+
+def _restated_groups(earlier: Release, judged: DataFrame, stated: DataFrame) -> Lookup:
+    """The groups in the new downloads, and in the versions that those replace."""
+    if _RESTATING in earlier:
+        names = Lookup.measure(judged.where("record_no = 1").select("file_name"))
+        stated = stated.unionByName(deltas.only(earlier.read(_RESTATING), names))
+    return Lookup.measure(stated.select("group_id").distinct())
+
+
+def _derive_again(ledger: Ledger, release: Release, groups: Lookup | None) -> None:
+    """Bring the dossiers of ``groups``, or of all, in line with the stored records."""
+    published = union_all(rows_of(release, name, groups) for name in (_PUBLISHED, _STRAYS))
+    restating = release.read(_RESTATING)
+    if groups:
+        restating = deltas.only(restating, groups)
+    in_force = checkpoint(dossiers.restated_records(published, restating))
+    own = ledger.without_records()
+    own.provide(totals=dossiers.of_ledger(in_force, "totals"))
+    own.keep("entities", "factors")
+    records = dossiers.with_membership(in_force, own.entities).where("is_member").drop("is_member")
+    profiles = checkpoint(sectors.group_profiles(own.classes))
+
+    def rank_among_all() -> None:
+        stored = release.read("profile").drop("rank_no")
+        merged = deltas.replace_rows(stored, groups, profiles) if groups else profiles
+        _PROFILES.update(release, sectors.rank_profiles(merged))
+
+    def replace(part: str, rows: DataFrame) -> None:
+        replace_rows_of(release, part, groups, rows, ["group_id", *PARTS[part]])
+
+    parts = {"records": records, **_figures(records, profiles, own.factors)}
+    run_together(ledger.spark, rank_among_all, *(partial(replace, *one) for one in parts.items()))
 
 
 def publish_company_dossiers(
@@ -109,6 +187,21 @@ def _published(spark: SparkSession, data_dir: str, out_dir: str | None) -> Dossi
     return Dossiers(spark, store.root)
 
 
+def update_dossiers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF_MONTH
+) -> DataFrame:
+    """Carry restatements, sector rules and prices into stored dossiers; return the yearly figures.
+
+    Afterwards the dossiers and their index answer as a fresh publication of the restated ledgers
+    would, however the updates were split or repeated. An empty folder is first filled from the
+    ledgers.
+    """
+    store = Store(spark, out_dir, KIND)
+    if not store.latest().version:
+        publish_company_dossiers(spark, data_dir, store.root, as_of)
+    return restate_dossiers(store, Ledger(spark, data_dir, as_of)).read("years")
+
+
 def dossier_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, group_ids: Sequence[str] = ()
 ) -> DataFrame:

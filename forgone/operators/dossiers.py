@@ -7,8 +7,9 @@ from forgone.distributed.lookup import Lookup
 from forgone.distributed.skew import growing
 from forgone.functions.codes import group_of
 from forgone.functions.money import TOTAL
-from forgone.operators import audits, staging
+from forgone.operators import audits, intake, staging
 from forgone.operators.shaping import union_all
+from forgone.sources.ledger_files import LAYOUTS, VERSION_COLUMNS, data_records
 
 RECORD_FINDINGS = ("negative", "sentinel", "no_code")
 """The audit findings that a staged record can have, besides being ``repeated``."""
@@ -16,24 +17,38 @@ RECORD_FINDINGS = ("negative", "sentinel", "no_code")
 _PLACE = ["file_name", "record_no"]
 
 
-def member_records(raw_totals: DataFrame, raw_detail: DataFrame, entities: DataFrame) -> DataFrame:
-    """The staged records that belong to ``entities``, by ``group_id`` and ``ledger``.
+def audited_records(raw_totals: DataFrame, raw_detail: DataFrame) -> DataFrame:
+    """The staged records of both ledgers, by ``group_id`` and ``ledger``.
 
     ``findings`` lists what the audit says of each, joined by ``|``. A repeated detail record also
     names the place of its first occurrence.
     """
+    return _with_findings(raw_totals, raw_detail, audits.duplicate_rows(raw_detail))
 
+
+def audited_restatements(judged: DataFrame) -> DataFrame:
+    """:func:`audited_records` of judged downloads, each with the version of its download.
+
+    Just one file is in force for a recipient's year, so a record can repeat only one of its own.
+    """
+    totals, detail = (data_records(judged).where(f"layout = '{n}'") for n in ("totals", "detail"))
+    in_file = F.expr("concat(fingerprint, binary(file_name))")
+    repeats = audits.duplicate_rows(audits.fingerprinted(detail).withColumn("fingerprint", in_file))
+    return _with_findings(totals, detail, repeats, *VERSION_COLUMNS)
+
+
+def _with_findings(
+    raw_totals: DataFrame, raw_detail: DataFrame, repeats: DataFrame, *keep: str
+) -> DataFrame:
     def staged(raw: DataFrame, layout: str) -> DataFrame:
         found = (F.when(F.expr(audits.FINDINGS[name]), name) for name in RECORD_FINDINGS)
         marked = audits.with_value(raw).withColumn("findings", F.concat_ws("|", *found))
-        return staging.STAGE[layout](marked, "findings").withColumn("ledger", F.lit(layout))
+        return staging.STAGE[layout](marked, "findings", *keep).withColumn("ledger", F.lit(layout))
 
-    members = Lookup.measure(entities.select("entity_id"))
-    repeats = audits.duplicate_rows(raw_detail)
     firsts = Lookup.measure(repeats.select(*_PLACE, "first_file_name", "first_record_no"))
     findings = "concat_ws('|', nvl2(first_record_no, 'repeated', NULL), nullif(findings, ''))"
     detail = (
-        members.attach(staged(raw_detail, "detail"), ["entity_id"], [], "file_name, record_no")
+        staged(raw_detail, "detail")
         .join(firsts.side, _PLACE, "left")
         .withColumn("findings", F.expr(findings))
     )
@@ -42,6 +57,26 @@ def member_records(raw_totals: DataFrame, raw_detail: DataFrame, entities: DataF
     return records.select(*leading, *(name for name in records.columns if name not in leading))
 
 
+def of_ledger(records: DataFrame, layout: str) -> DataFrame:
+    """The :func:`audited_records` of one ledger."""
+    return records.where(F.col("ledger") == layout)
+
+
+def restated_records(published: DataFrame, restating: DataFrame) -> DataFrame:
+    """The records in force. A restatement of one ledger leaves the other as it is."""
+    return union_all(
+        intake.restated_ledger(of_ledger(published, layout), of_ledger(restating, layout))
+        for layout in LAYOUTS
+    )
+
+
+def with_membership(records: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add whether a record's recipient ``is_member`` of its group, by being among ``entities``."""
+    members = Lookup.measure(entities.selectExpr("entity_id", "true AS is_member"))
+    marked = members.attach(records, ["entity_id"], ["is_member"], "file_name, record_no", "left")
+    return marked.fillna(False, "is_member")
+
+
 def yearly_evidence(records: DataFrame, profiles: DataFrame, factors: DataFrame) -> DataFrame:
     """Per group and year, what each ledger states, in which files, and whether it needs a caveat.
 
