@@ -263,29 +263,30 @@ class _Update:
             self.release.withdraw_where("dim_group", "n_entities IS NULL")
 
     def _update_entity_fact(self, totals: Touched) -> None:
-        stored = self.layers(totals.years)
-        sums = facts.entity_year_sums(only(stored.totals, totals.entities))
-        fresh = facts.fact_entity_year(sums, stored.dim_entity)
-        self._patch_fact("fact_entity_year", totals, fresh)
+        if totals.years:
+            stored = self.layers(totals.years)
+            records, entities = seek(totals.entities, stored.totals, stored.dim_entity)
+            fresh = facts.fact_entity_year(facts.entity_year_sums(records), entities)
+            self._patch_fact("fact_entity_year", totals, fresh)
 
     def _update_item_fact(self, detail: Touched, changes: DataFrame) -> set[int]:
         """Detail records count only while the totals ledger knows their recipient."""
         came_or_went = Lookup.measure(changes.where("came_or_went").select("entity_id"))
         if not came_or_went.rows.isEmpty():
-            their_years = years_of(only(self.release.read("stage_detail"), came_or_went))
+            their_years = years_of(*seek(came_or_went, self.release.read("stage_detail")))
             entities = Lookup.measure(detail.entities.rows.union(came_or_went.rows).distinct())
             detail = Touched(entities, detail.years | their_years)
         if detail.years:
             stored = self.layers(detail.years)
-            records = only(stored.detail, detail.entities)
-            fresh = facts.fact_item_year(records, stored.items, stored.dim_entity)
+            records, entities = seek(detail.entities, stored.detail, stored.dim_entity)
+            fresh = facts.fact_item_year(records, stored.items, entities)
             self._patch_fact("fact_item_year", detail, fresh)
         return detail.years
 
     def _patch_fact(self, name: str, touched: Touched, fresh: DataFrame) -> None:
-        keys = only(self.earlier.read("dim_entity"), touched.entities).select("entity_key")
-        patched = replace_rows(self.earlier.read(name), Lookup.measure(keys), fresh)
-        self.replace_years(name, patched, touched.years)
+        (known,) = seek(touched.entities, self.earlier.read("dim_entity"))
+        keys = Lookup.measure(known.select("entity_key"))
+        self.replace_years(name, replace_rows(self.earlier.read(name), keys, fresh), touched.years)
 
     def _update_mart(self, name: str, years: set[int], versions: Sequence[Warehouse]) -> None:
         """Without the old and the new ``versions`` of the changed groups, all groups are read."""

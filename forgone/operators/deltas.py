@@ -51,7 +51,7 @@ def digests(tables: Mapping[str, DataFrame]) -> dict[str, str]:
 
 
 def swap_contribution(sums: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """An aggregate, less what some whole groups contributed ``before``, plus what they do ``after``.
+    """An aggregate, less what some whole groups added to it ``before``, plus their ``after``.
 
     Its measures are ``amount`` and one exact count of groups or of establishments. Such a count
     doesn't add up over years or labels, but it does over sets of groups that share none. A row goes

@@ -193,7 +193,7 @@ def legal_basis_totals(item_amounts: DataFrame) -> DataFrame:
 
 
 def with_year_span(bases: DataFrame, yearly: DataFrame) -> DataFrame:
-    """Give legal bases the years of :func:`legal_basis_totals`, from any table by basis and year."""
+    """Give legal bases their first and last year, from any table by basis and year."""
     spans = yearly.fillna(UNKNOWN, "legal_basis").groupBy("legal_basis")
     return bases.join(spans.agg(*map(F.expr, _YEAR_SPAN)), "legal_basis")
 

@@ -28,7 +28,7 @@ def replace_rows_of(
 ) -> DataFrame:
     """Put ``fresh`` in place of the :func:`rows_of` ``owners``, writing only rows that differ.
 
-    Rows are compared one by one, by a unique ``key`` without nulls, so an owner may have any number.
+    Rows are compared one by one, by a unique ``key`` without nulls, so an owner may have many.
     A row with nothing but its key counts as deleted. Returns the key of each changed row, with
     what it ``was`` and is ``now``; either is null if there was or is no such row.
     """

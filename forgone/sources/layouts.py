@@ -58,7 +58,7 @@ class Layout:
         return writer.partitionBy(self.partition_by) if self.partition_by else writer
 
     def survives_upserts_by(self, key: Sequence[str]) -> bool:
-        """Whether all versions of a row lie in one bucket or range. Without a key, rows are added."""
+        """Whether all versions of a row would lie in one bucket or range. No key means appends."""
         if self.bucket_by:
             return self.bucket_by in key and not self.partition_by
         return not (self.cluster_by and key) or self.cluster_by[0] in key

@@ -1,4 +1,4 @@
-"""Bucketed, clustered and indexed tables keep their rows right and their layout useful as they change.
+"""Bucketed, clustered and indexed tables keep the right rows and their layout as they change.
 
 All names are made up for the tests.
 """
@@ -61,9 +61,9 @@ def test_a_key_that_would_part_the_versions_of_a_row_is_refused(spark, layout, k
 
 
 def test_ranges_of_a_clustered_table_show_its_changes_and_skip_other_files(spark, like_a_cluster):
-    store = Store(spark)
+    store, table = Store(spark), spark.range(900).selectExpr("id", "0 AS n")
     with store.publish() as release:
-        release.write("table", spark.range(900).selectExpr("id", "0 AS n"), Layout(cluster_by=["id"]))
+        release.write("table", table, Layout(cluster_by=["id"]))
     for changes in ([(5, 1), (6, 1)], [(5, 2), (7, None)], [(800, 3)]):
         with store.publish(carry_over=True) as release:
             release.upsert("table", frame(spark, "id BIGINT, n INT", changes), ["id"])
