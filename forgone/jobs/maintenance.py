@@ -179,30 +179,34 @@ class _Update:
             partial(self._update_industries, "section_names" in revised or bool(totals.years)),
         )
         groups = Lookup.measure(changes.select("group_id").distinct())
-        moved = Lookup.measure(changes.where("moved").select("entity_key"))
-        moved_facts = seek(moved, *map(self.earlier.read, ("fact_entity_year", "fact_item_year")))
-        item_years, *_, moved_years, moved_item_years = run_together(
+        item_years, _, _, (by_section, items_by_section), (by_state, items_by_state) = run_together(
             spark,
             partial(self._update_item_fact, detail, changes),
             partial(self._update_entity_fact, totals),
             partial(self._update_groups, groups, totals),
-            *(partial(years_of, fact) for fact in moved_facts),
+            partial(self._years_with_facts, changes.where("changed_section")),
+            partial(self._years_with_facts, changes.where("changed_state")),
         )
         stale_years = {
             "mart_year": totals.years,
-            "mart_section_year": totals.years | moved_years,
-            "mart_state_year": totals.years | moved_years,
-            "mart_group_year": totals.years | moved_years,
+            "mart_section_year": totals.years | by_section,
+            "mart_state_year": totals.years | by_state,
+            "mart_group_year": totals.years | by_section,
             "mart_item_year": item_years,
             "mart_mechanism_year": item_years,
-            "mart_section_mechanism": item_years | moved_item_years,
-            CUBE: item_years | moved_item_years,
+            "mart_section_mechanism": item_years | items_by_section,
+            CUBE: item_years | items_by_section | items_by_state,
             BASES: item_years,
         }
         of_either_ledger = totals.entities.rows.union(detail.entities.rows)
         changed = Lookup.measure(of_either_ledger.select(group_of().alias("group_id")).distinct())
         self._update_aggregates(changed, stale_years, revised)
 
+    def _years_with_facts(self, entities: DataFrame) -> list[set[int]]:
+        """The years in which ``entities`` had totals, and those in which they had detail."""
+        stored = map(self.earlier.read, ("fact_entity_year", "fact_item_year"))
+        return list(map(years_of, seek(Lookup.measure(entities.select("entity_key")), *stored)))
+
     def _update_aggregates(
         self, groups: Lookup, stale_years: dict[str, set[int]], revised: set[str]
     ) -> None:

@@ -107,7 +107,7 @@ def with_stable_keys(
 def entity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """What happened to each establishment between two versions of its dimension row.
 
-    It ``came_or_went``, or it has ``moved`` to another section or state, or neither.
+    It ``came_or_went``, or it stayed and may have ``changed_section`` and ``changed_state``.
     """
     sides = (
         with_section(rows).selectExpr(
@@ -121,7 +121,8 @@ def entity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (was, now)",
             "was IS NULL OR now IS NULL AS came_or_went",
-            "nvl(was <> now, false) AS moved",
+            "NOT (came_or_went OR was.section_code <=> now.section_code) AS changed_section",
+            "NOT (came_or_went OR was.state_code <=> now.state_code) AS changed_state",
         )
     )
 
@@ -137,7 +138,7 @@ def group_year_changes(
 
     Ranks, shares and peer scores are found again for all groups, but only in those years. Changes
     and history scores are found again for all years, but only of those groups. A group-year that is
-    gone has a null amount.
+    gone has a null amount, and one that comes out as it was is left out.
     """
     histories = checkpoint(marts.group_histories(only(entity_years, groups)))
     contest = replace_rows(mart.select(histories.columns), groups, histories).where(in_years(years))
@@ -145,7 +146,7 @@ def group_year_changes(
     standings = earlier.drop(*(name for name in histories.columns if name not in GROUP_YEAR))
     return union_all(
         [
-            marts.with_standing(contest, label_maps),
+            marts.with_standing(contest, label_maps).subtract(mart.where(in_years(years))),
             histories.where(~in_years(years)).join(growing(standings), GROUP_YEAR),
             earlier.select(GROUP_YEAR).join(growing(histories), GROUP_YEAR, "anti"),
         ]

@@ -5,6 +5,7 @@ All recipients and figures are made up for the tests.
 
 import re
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from forgone import plain_sql
@@ -32,7 +33,7 @@ from tests.support import (
     write_tables,
 )
 
-A, B, C, D = entity(5), entity(6), entity(5, 2), entity(1)
+A, B, C, D, BYSTANDER = entity(5), entity(6), entity(5, 2), entity(1), entity(9)
 BY_YEAR = ("stage_totals", "stage_detail", "fact_entity_year", "fact_item_year", CUBE)
 NATURAL_KEYS = {
     "entity_key": ("dim_entity", "entity_id"),
@@ -90,6 +91,7 @@ def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, request
 
     known = [own(A, year, year - 2000) for year in range(2018, 2023)]
     known += [own(B, year, 7, state_code="N") for year in (2019, 2021)]
+    known += [own(BYSTANDER, 2019, 3, industry_code="41000")]
     data_dir = write_tables(
         tmp_path / "in", waiver_totals=ledger(*known), waiver_detail=ledger(*known, own(D, 2018, 4))
     )
@@ -124,12 +126,15 @@ def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, request
         CUBE: {2018, 2019, 2021},
     }
     assert update(download(3, "m.csv", 1, csv_bytes(TOTALS_FIELDS, moving))) == reach
+    upserted = pq.read_table(store.latest().path("mart_group_year")).to_pylist()
+    assert {row["group_id"] for row in upserted if row["tax_year"] == 2019} == {A[:8], B[:8]}
 
     request.getfixturevalue("like_a_cluster")
     add_file(data_dir, "label_maps", [("industry_catalog", "10000", "Used by no stored table")])
     assert update(download(4, "m.csv", 2, b"<html>Withdrawn</html>")) == reach
     latest = store.latest()
-    assert rows(latest.read("dim_entity"), "entity_key", "entity_id") == [(0, A), (1, B), (2, C)]
+    keys = rows(latest.read("dim_entity"), "entity_key", "entity_id")
+    assert keys == [(0, A), (1, B), (2, BYSTANDER), (3, C)]
     assert rows(latest.read("quarantine_downloads"), "reason") == [("wrong_header",)]
     star = latest.read("fact_item_year").join(latest.read("dim_entity"), "entity_key")
     assert "Exchange" not in physical_plan(star)
