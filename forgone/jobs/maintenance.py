@@ -5,12 +5,15 @@ them from layer to layer:
 
 | Layer | What is written again |
 |---|---|
-| Staging | The years of those records |
+| Staging | The records of those recipients in those years |
 | Dimensions | The rows of those recipients and of their groups; surrogate keys stay |
-| Facts | The same years, and those in which a recipient that came or went has detail records |
+| Facts | Their rows of the same years, and all item facts of a recipient that came or went |
 | Marts and cube | The years of changed facts, and of recipients with a new section or state |
 | Search index | The entries of those groups, and postings for the ones with new texts |
 
+Staging and facts take these rows as patches, and a year is written whole only once many of its
+recipients have changed. :func:`compact_warehouse` merges all patches at a time of your choice.
+
 The additive marts aren't derived from whole years again. What the changed groups contributed is
 subtracted, and what they contribute now is added, which takes only those groups' facts.
 """
@@ -18,12 +21,14 @@ subtracted, and what they contribute now is added, which takes only those groups
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH, LEDGER_YEARS
 from forgone.distributed.lookup import Lookup
+from forgone.distributed.skew import growing
 from forgone.errors import WrongStoreError
 from forgone.functions.codes import group_of
 from forgone.jobs import warehouse
@@ -35,6 +40,7 @@ from forgone.plans import dashboard
 from forgone.plans.ledger import Ledger
 from forgone.plans.warehouse import BASES, CUBE, DIRECTORY, KIND, SECTOR_RULES, SUBTOTALS, Warehouse
 from forgone.session import checkpoint, run_together
+from forgone.sources import patches
 from forgone.sources.ledger_files import LAYOUTS
 from forgone.sources.side_files import SIDE_INPUTS
 from forgone.sources.store import Release, Store
@@ -58,18 +64,25 @@ _ADDITIVE = {
 
 @dataclass(frozen=True)
 class Touched:
-    """The recipients (``entity_id``) and the years in which one ledger may have changed."""
+    """Where one ledger may have changed: pairs of ``entity_id`` and year, and each by itself."""
 
+    keys: DataFrame
     entities: Lookup
     years: set[int]
 
+    @classmethod
+    def by(cls, *records: DataFrame) -> Self:
+        """The recipients and years of ``records``."""
+        keys = checkpoint(union_all(records).select(intake.RESTATED_KEY).distinct())
+        return cls(keys, Lookup.measure(keys.select("entity_id").distinct()), years_of(keys))
+
 
 def apply_updates(store: Store, raw: Ledger, with_index: bool = False) -> Release:
     """Add the ledger files and merge the downloads of ``raw`` that the warehouse doesn't have.
 
     If the rules or series of ``raw`` have changed, the marts that show them follow in all years.
-    The release notes which years of which tables were ``rewritten``. With nothing new, nothing is
-    published. A search index is kept current, and ``with_index`` adds one where there is none.
+    The release notes which years of which tables were ``rewritten`` or ``patched``. With nothing
+    new, nothing is published. A search index is kept current, and ``with_index`` adds one.
     """
     latest = store.latest()
     if BASES not in latest:
@@ -86,7 +99,7 @@ def apply_updates(store: Store, raw: Ledger, with_index: bool = False) -> Releas
     downloaded = {f"restating_{name}": intake.restating_records(judged, name) for name in LAYOUTS}
     downloaded["quarantine_downloads"] = intake.rejections(judged)
     with store.publish(carry_over=True) as release:
-        release.notes.update(side_inputs=digests, rewritten={})
+        release.notes.update(side_inputs=digests, rewritten={}, patched={})
         release.discard("manifest", *SIDE_INPUTS)
         store_downloads(release, judged, downloaded)
         update = _Update(latest, release, raw)
@@ -131,6 +144,12 @@ class _Update:
         else:
             self.release.write(name, deltas.replace_years(self.earlier.read(name), years, fresh))
 
+    def refresh(self, name: str, content: DataFrame, keys: DataFrame) -> None:
+        """Store what ``content`` has for the recipients and years of ``keys``, and note how."""
+        for how, years in patches.refresh(self.release, name, content, keys)._asdict().items():
+            if years:
+                self.release.notes[how][name] = sorted(years)
+
     def restage(
         self, judged: DataFrame, layout: str, arrivals: tuple[DataFrame, DataFrame] | None
     ) -> Touched:
@@ -147,13 +166,23 @@ class _Update:
             release.append(f"quarantine_{layout}", rejected)
             release.append(f"loaded_{layout}", warehouse.file_names(staged, rejected))
 
-        keys = checkpoint(union_all(concerned).select(intake.RESTATED_KEY).distinct())
-        if years := years_of(keys):
+        touched = Touched.by(*concerned)
+        if years := touched.years:
             sources = (release.read(name).where(in_years(years)) for name in (published, restating))
-            self.replace_years(stage, intake.restated_ledger(*sources), years)
-            subtotals, by = SUBTOTALS[layout]
-            self.replace_years(subtotals, facts.subtotals(release.read(stage), by), years)
-        return Touched(Lookup.measure(keys.select("entity_id").distinct()), years)
+            self.refresh(stage, intake.restated_ledger(*sources), touched.keys)
+            self._update_subtotals(layout, touched)
+        return touched
+
+    def _update_subtotals(self, layout: str, touched: Touched) -> None:
+        """Few recipients' old sums are swapped for their new ones; for many, the years are read."""
+        (name, by), stage = SUBTOTALS[layout], f"stage_{layout}"
+        if touched.entities.is_small:
+            versions = seek(touched.entities, self.earlier.read(stage), self.release.read(stage))
+            contributions = (facts.subtotals(records, by) for records in versions)
+            fresh = deltas.swap_contribution(self.earlier.read(name), *contributions)
+        else:
+            fresh = facts.subtotals(self.release.read(stage), by)
+        self.replace_years(name, fresh, touched.years)
 
     def _restated(self, judged: DataFrame, layout: str) -> DataFrame:
         """The records that came into force or went out of it.
@@ -277,9 +306,7 @@ class _Update:
         """Detail records count only while the totals ledger knows their recipient."""
         came_or_went = Lookup.measure(changes.where("came_or_went").select("entity_id"))
         if not came_or_went.rows.isEmpty():
-            their_years = years_of(*seek(came_or_went, self.release.read("stage_detail")))
-            entities = Lookup.measure(detail.entities.rows.union(came_or_went.rows).distinct())
-            detail = Touched(entities, detail.years | their_years)
+            detail = Touched.by(detail.keys, *seek(came_or_went, self.release.read("stage_detail")))
         if detail.years:
             stored = self.layers(detail.years)
             records, entities = seek(detail.entities, stored.detail, stored.dim_entity)
@@ -288,9 +315,13 @@ class _Update:
         return detail.years
 
     def _patch_fact(self, name: str, touched: Touched, fresh: DataFrame) -> None:
-        (known,) = seek(touched.entities, self.earlier.read("dim_entity"))
-        keys = Lookup.measure(known.select("entity_key"))
-        self.replace_years(name, replace_rows(self.earlier.read(name), keys, fresh), touched.years)
+        """A recipient that went has a key only in the old dimension, and a new one in the new."""
+        versions = (release.read("dim_entity") for release in (self.earlier, self.release))
+        known, current = seek(touched.entities, *versions)
+        replaced = Lookup.measure(known.select("entity_key"))
+        keyed = touched.keys.join(growing(known.unionByName(current)), "entity_id")
+        content = replace_rows(self.earlier.read(name), replaced, fresh)
+        self.refresh(name, content, keyed.select("entity_key", "tax_year"))
 
     def _update_mart(self, name: str, years: set[int], versions: Sequence[Warehouse]) -> None:
         """Without the old and the new ``versions`` of the changed groups, all groups are read."""
@@ -350,6 +381,31 @@ def update_warehouse(
     ).select("mart", "label", "tax_year", "amount", "n_groups", "rank_year")
 
 
+def merge_changes(store: Store) -> Release:
+    """Publish the same rows without patches and change sets; if there are none, publish nothing."""
+    latest = store.latest()
+    changed = sorted(filter(latest.has_changes, latest.tables))
+    if not changed:
+        return latest
+    with store.publish(carry_over=True) as release:
+        release.notes.update(side_inputs=latest.notes["side_inputs"], merged=changed)
+        run_together(store.spark, *(partial(release.merge_changes, name) for name in changed))
+    return release
+
+
+def compact_warehouse(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring a warehouse up to date with all restatements, and merge the changes into its files.
+
+    Requests then read plain files again, as after a build. Only the years that have patches and
+    the tables that have upserts are written. Returns each table's row count and money. An empty
+    folder is first filled from the ledgers.
+    """
+    raw, store = Ledger(spark, data_dir), Store(spark, out_dir, KIND)
+    warehouse.fill_if_empty(store, raw)
+    apply_updates(store, raw.without_records())
+    return warehouse.table_totals(merge_changes(store))
+
+
 def maintain_dashboard_cube(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: str = AS_OF_MONTH
 ) -> DataFrame:

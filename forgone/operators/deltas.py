@@ -53,11 +53,11 @@ def digests(tables: Mapping[str, DataFrame]) -> dict[str, str]:
 def swap_contribution(sums: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
     """An aggregate, less what some whole groups added to it ``before``, plus their ``after``.
 
-    Its measures are ``amount`` and one exact count of groups or of establishments. Such a count
-    doesn't add up over years or labels, but it does over sets of groups that share none. A row goes
-    when nobody is left in it, and stays if its amounts merely cancel.
+    Its measures are ``amount`` and one exact count of groups, establishments or records. Such a
+    count needn't add up over years or labels, but it does over sets of groups that share none. A
+    row goes when nobody is left in it, and stays if its amounts merely cancel.
     """
-    (count,) = {"n_groups", "n_entities"}.intersection(sums.columns)
+    (count,) = {"n_groups", "n_entities", "n_records"}.intersection(sums.columns)
     withdrawn = before.withColumns({name: -F.col(name) for name in ("amount", count)})
     return (
         union_all([sums, withdrawn, after])

@@ -79,14 +79,16 @@ class Layout:
         name: str,
         schema: StructType,
         path: str,
-        partitions: Mapping[int, str],
+        partition_by: Sequence[str],
+        partitions: Mapping[tuple[int, ...], str],
     ) -> DataFrame:
         """Stored files as the external table ``name``: Spark knows buckets only by its catalog."""
         columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-        partitioning = f"PARTITIONED BY ({self.partition_by})" if self.partition_by else ""
+        partitioning = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        template = ", ".join(f"{column} = {{}}" for column in partition_by)
         places = " ".join(
-            f"PARTITION ({self.partition_by} = {value}) LOCATION {_quoted(folder)}"
-            for value, folder in partitions.items()
+            f"PARTITION ({template.format(*values)}) LOCATION {_quoted(folder)}"
+            for values, folder in partitions.items()
         )
         with _catalog_lock:
             if name not in _declared_tables or not spark.catalog.tableExists(name):

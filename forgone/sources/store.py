@@ -11,9 +11,10 @@ import json
 import logging
 import re
 import uuid
+from collections import Counter
 from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial, reduce
 from typing import Any
 
@@ -63,6 +64,20 @@ def _format_of(name: str) -> str:
     return name.rpartition(".")[2] if name.endswith((".csv", ".json")) else "parquet"
 
 
+def mask_of(name: str) -> str:
+    """The table of the keys whose rows in the files of ``name`` no longer count."""
+    return f"{name}_mask"
+
+
+def patch_of(name: str) -> str:
+    """The table of the rows that take the place of the masked ones."""
+    return f"{name}_patch"
+
+
+def _with_companions(name: str) -> tuple[str, str, str]:
+    return name, mask_of(name), patch_of(name)
+
+
 @dataclass
 class Release:
     """A set of tables that belong together, and the job's notes on them.
@@ -102,7 +117,9 @@ class Release:
 
     def _current_rows(self, name: str, near: KeyRanges | None = None) -> DataFrame:
         entry, folders = self.tables[name], self._folders(name)
-        if not entry["key"] or len(folders) == 1:
+        if mask_of(name) in self:
+            rows = self._patched_rows(name)
+        elif not entry["key"] or len(folders) == 1:
             rows = self._scan(name, folders, near)
         elif self.layout(name).bucket_by:
             rows = self._newest_in_buckets(name)
@@ -125,6 +142,15 @@ class Release:
         """The bytes that a table's files take."""
         return sum(map(Folder(self.spark, self.root).size, self._folders(name)))
 
+    def partition_sizes(self, name: str, values: Collection[int]) -> Counter[int]:
+        """The bytes that some partitions of a table take; 0 for one that doesn't exist."""
+        root, sizes = Folder(self.spark, self.root), Counter()
+        for folder in self._folders(name):
+            for value, path in self._partitions(name, folder, root.location).items():
+                if value in values:
+                    sizes[value] += root.size(path)
+        return sizes
+
     def paths(self) -> set[str]:
         """The folders that hold the rows of all tables: one per partition, where there are any."""
         return {
@@ -147,30 +173,77 @@ class Release:
 
     def alias(self, name: str, table: str) -> None:
         """Start a new table with the present rows of ``table``, without copying them."""
-        self.tables[name] = dict(self.tables[table])
+        self.discard(name)
+        for new, old in zip(_with_companions(name), _with_companions(table), strict=True):
+            if old == table or old in self:
+                self.tables[new] = dict(self.tables[old])
 
     def discard(self, *names: str) -> None:
         """Leave tables out of this release. Earlier releases keep them."""
         for name in names:
-            self.tables.pop(name, None)
+            for table in _with_companions(name):
+                self.tables.pop(table, None)
 
     def write(self, name: str, df: DataFrame, layout: Layout = Layout()) -> None:
         """Store ``df`` as the whole content of a table."""
         self._add_folder(name, df, earlier=[], layout=layout)
+        self.discard(mask_of(name), patch_of(name))
 
     def replace_partitions(self, name: str, df: DataFrame, values: Collection[int]) -> None:
         """Store ``df`` in place of some partitions of a table. The others keep their files."""
         if not values:
             return
-        entry = self.tables[name]
-        kept = {
-            folder: others
-            for folder, own in entry["partitions"].items()
-            if (others := [value for value in own if value not in values])
-        }
-        self.tables[name] = {**entry, "partitions": kept}
-        rows = df.where(F.col(self.layout(name).partition_by).isin(sorted(values)))
-        self._add_folder(name, rows, [folder for folder in entry["folders"] if folder in kept])
+        self._write_partitions(name, df, values, self.layout(name))
+        for table in (mask_of(name), patch_of(name)):
+            self._drop_partitions(table, values)
+            if not self._folders(table):
+                self.discard(table)
+
+    def patch_partitions(
+        self, name: str, df: DataFrame, keys: DataFrame, values: Collection[int]
+    ) -> None:
+        """In some partitions, show ``df`` in place of the rows that their files have for ``keys``.
+
+        This replaces their earlier patches. The keys of all partitions together must be few enough
+        to broadcast, which ``patches.refresh`` sees to.
+        """
+        layout = self.layout(name)
+        rows = df.select(self._schema(name).names)
+        by_partition = keys.repartition(layout.partition_by), values, Layout(layout.partition_by)
+        run_together(
+            self.spark,
+            partial(self._write_partitions, patch_of(name), rows, values, layout),
+            partial(self._write_partitions, mask_of(name), *by_partition),
+        )
+
+    def _write_partitions(
+        self, name: str, df: DataFrame, values: Collection[int], layout: Layout
+    ) -> None:
+        self._drop_partitions(name, values)
+        rows = df.where(F.col(layout.partition_by).isin(sorted(values)))
+        self._add_folder(name, rows, self._folders(name), layout=layout)
+
+    def _drop_partitions(self, name: str, values: Collection[int]) -> None:
+        if entry := self.tables.get(name):
+            kept = {
+                folder: others
+                for folder in entry["folders"]
+                if (others := [one for one in entry["partitions"][folder] if one not in values])
+            }
+            self.tables[name] = {**entry, "folders": list(kept), "partitions": kept}
+
+    def has_changes(self, name: str) -> bool:
+        """Whether reading a table means applying patches or upserts to its files."""
+        is_upserted = self.tables[name]["key"] and len(self._folders(name)) > 1
+        return bool(is_upserted) or mask_of(name) in self
+
+    def merge_changes(self, name: str) -> None:
+        """Write a table's patches or upserts into its files. Partitions without any stay."""
+        if mask_of(name) in self:
+            patched = set().union(*self.tables[mask_of(name)]["partitions"].values())
+            self.replace_partitions(name, self.read(name), patched)
+        elif self.has_changes(name):
+            self._add_folder(name, self.read(name), [], key=self.tables[name]["key"])
 
     def write_all(
         self,
@@ -207,6 +280,8 @@ class Release:
     def _require_layout_for(self, name: str, key: Sequence[str]) -> None:
         if not self.layout(name).survives_upserts_by(key):
             raise ValueError(f"Adding rows to {name} would break its sorted layout")
+        if mask_of(name) in self:
+            raise ValueError(f"The mask of {name} could hide added rows; merge its changes first")
 
     def _upsert_in_buckets(self, name: str, df: DataFrame, key: list[str]) -> None:
         """All changes stay in one set with the base's buckets, so that reading needs no shuffle.
@@ -243,6 +318,9 @@ class Release:
         changes, key = reduce(DataFrame.unionByName, numbered), self.tables[name]["key"]
         return first_per_key(changes, key, [F.desc("_change_no")]).drop("_change_no")
 
+    def _schema(self, name: str) -> StructType:
+        return StructType.fromJson(self.tables[name]["schema"])
+
     def _folders(self, name: str) -> list[str]:
         return self.tables[name]["folders"] if name in self else []
 
@@ -280,7 +358,7 @@ class Release:
         self.tables[name] = entry
 
     def _scan(self, name: str, folders: Sequence[str], near: KeyRanges | None = None) -> DataFrame:
-        schema, form = StructType.fromJson(self.tables[name]["schema"]), _format_of(name)
+        schema, form = self._schema(name), _format_of(name)
 
         def load(folder: str) -> DataFrame:
             path = f"{self.root}/{folder}"
@@ -306,17 +384,43 @@ class Release:
     def _bucketed_table(self, name: str, schema: StructType, folders: Sequence[str]) -> DataFrame:
         root = Folder(self.spark, self.root).location
         paths = [f"{root}/{folder}" for folder in folders]
-        partitions = dict(part for f in folders for part in self._partitions(name, f, root).items())
-        table = self._catalog_name(name, paths)
-        return self.layout(name).read_buckets(self.spark, table, schema, paths[-1], partitions)
+        places = {(n,): at for f in folders for n, at in self._partitions(name, f, root).items()}
+        layout, table = self.layout(name), self._catalog_name(name, [*paths, *places.values()])
+        by = [layout.partition_by] if layout.partition_by else []
+        return layout.read_buckets(self.spark, table, schema, paths[-1], by, places)
+
+    def _patched_rows(self, name: str) -> DataFrame:
+        versions = self._versions([table for table in (name, patch_of(name)) if table in self])
+        mask = F.broadcast(self.read(mask_of(name)))
+        is_masked = [versions.change_no == 0, *(versions[k] == mask[k] for k in mask.columns)]
+        return versions.join(mask, is_masked, "anti").select(self._schema(name).names)
+
+    def _versions(self, names: Sequence[str]) -> DataFrame:
+        """The files of partitioned tables of one layout, told apart by ``change_no``."""
+        layout, root = self.layout(names[0]), Folder(self.spark, self.root).location
+        if not layout.bucket_by:
+            sets = (self._scan(name, self._folders(name)) for name in names)
+            numbered = (rows.withColumn("change_no", F.lit(n)) for n, rows in enumerate(sets))
+            return reduce(DataFrame.unionByName, numbered)
+        places = {
+            (value, change_no): path
+            for change_no, name in enumerate(names)
+            for folder in self._folders(name)
+            for value, path in self._partitions(name, folder, root).items()
+        }
+        table = self._catalog_name(names[0], list(places.values()))
+        schema = self._schema(names[0]).add("change_no", "integer")
+        path, by = f"{root}/{self._folders(names[0])[-1]}", [layout.partition_by, "change_no"]
+        return layout.read_buckets(self.spark, table, schema, path, by, places)
 
     def _newest_in_buckets(self, name: str) -> DataFrame:
         """A union would lose the buckets, so base and changes become partitions of one table."""
         entry, root = self.tables[name], Folder(self.spark, self.root).location
         paths = [f"{root}/{folder}" for folder in entry["folders"]]
         schema = StructType.fromJson(entry["schema"]).add("change_no", "integer")
-        versions = replace(self.layout(name), partition_by="change_no").read_buckets(
-            self.spark, self._catalog_name(name, paths), schema, paths[-1], dict(enumerate(paths))
+        places = {(change_no,): path for change_no, path in enumerate(paths)}
+        versions = self.layout(name).read_buckets(
+            self.spark, self._catalog_name(name, paths), schema, paths[-1], ["change_no"], places
         )
         changes = self._scan(name, entry["folders"][1:])
         is_replaced = [versions.change_no == 0, *(versions[k] == changes[k] for k in entry["key"])]
