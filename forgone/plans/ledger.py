@@ -274,6 +274,14 @@ class Ledger:
         """:meth:`item_amounts` for callers that needn't tell recipients apart."""
         return self.item_amounts(*columns).select("tax_year", *columns, "amount")
 
+    def totals_by(self, *columns: str) -> DataFrame:
+        """The totals ledger's money by year and the establishments' latest ``columns``.
+
+        The grain is left open, so callers aggregate.
+        """
+        amounts = self.entity_years if columns else self.totals
+        return amounts.select("tax_year", *columns, "amount")
+
     def group_amounts(self, group_ids: Sequence[str], *columns: str) -> tuple[DataFrame, DataFrame]:
         """Totals and :meth:`item_amounts` that include those of ``group_ids``, or of all groups."""
         return self.totals, self.item_amounts(*columns)

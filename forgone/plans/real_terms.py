@@ -1,4 +1,7 @@
-"""The waivers at today's prices: the factors, the yearly series and what it consists of."""
+"""The waivers at today's prices: the factors, the yearly series and what it consists of.
+
+Given a ``warehouse_dir``, a query is answered from the smallest sums stored there that suffice.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,12 @@ def coverage_factors(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONT
     return Ledger(spark, data_dir, as_of).factors
 
 
-def annual_real_series(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
+def annual_real_series(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH, warehouse_dir: str | None = None
+) -> DataFrame:
     """The yearly total in nominal money and at today's prices, with partial years marked."""
-    ledger = Ledger(spark, data_dir, as_of)
-    series = prices.annual_real_series(ledger.totals, ledger.factors)
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
+    series = prices.annual_real_series(ledger.totals_by(), ledger.factors)
     return series.drop("base_period", "base_index")
 
 
@@ -33,30 +38,33 @@ def revision_diff(
     data_dir: str,
     as_of: str = AS_OF_MONTH,
     earlier_as_of: str = EARLIER_AS_OF_MONTH,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """How each year's real total moved when the coverage rule, then the price base, was revised."""
-    ledger = Ledger(spark, data_dir, as_of)
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
     macro, coverage = ledger.table("macro_series"), ledger.table("year_coverage")
     return prices.revision_diff(
-        ledger.totals,
+        ledger.totals_by(),
         before=prices.coverage_factors(macro, prices.as_full_years(coverage), earlier_as_of),
         revised=prices.coverage_factors(macro, coverage, earlier_as_of),
         after=ledger.factors,
     )
 
 
-def real_composition(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
+def real_composition(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH, warehouse_dir: str | None = None
+) -> DataFrame:
     """Real totals, shares and ranks by waiver kind and by tax."""
-    ledger = Ledger(spark, data_dir, as_of)
-    return composition.real_composition(ledger.item_amounts("kind_short", "tax"), ledger.factors)
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
+    return composition.real_composition(ledger.money_by("kind_short", "tax"), ledger.factors)
 
 
 def composition_hierarchy(
-    spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Real totals from waiver kind down to benefit and tax, with every subtotal."""
-    ledger = Ledger(spark, data_dir, as_of)
-    amounts = ledger.item_amounts(*composition.KIND_LEVELS)
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
+    amounts = ledger.money_by(*composition.KIND_LEVELS)
     return composition.composition_hierarchy(amounts, ledger.factors)
 
 
@@ -85,7 +93,10 @@ def sector_year_matrix(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MO
     return composition.sector_year_matrix(ledger.entity_year_sums, ledger.classes, ledger.factors)
 
 
-def section_year_matrix(spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH) -> DataFrame:
+def section_year_matrix(
+    spark: SparkSession, data_dir: str, as_of: str = AS_OF_MONTH, warehouse_dir: str | None = None
+) -> DataFrame:
     """Real money of every official section, with one column per year."""
-    ledger = Ledger(spark, data_dir, as_of)
-    return composition.section_year_matrix(ledger.entity_years, ledger.label_maps, ledger.factors)
+    ledger = open_layers(spark, data_dir, warehouse_dir, as_of)
+    amounts = ledger.totals_by("section_code")
+    return composition.section_year_matrix(amounts, ledger.label_maps, ledger.factors)

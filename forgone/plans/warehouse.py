@@ -73,6 +73,12 @@ _AGGREGATES = {
     "mart_item_year": _ITEM_LABELS,
     CUBE: {*_ITEM_LABELS, "waiver_kind", "section_code", "state_code"},
 }
+# The stored sums of the recipient-by-year fact, by the columns that they are split by.
+_SUMS_OF_TOTALS = {
+    (): "mart_year",
+    ("section_code",): "mart_section_year",
+    ("state_code",): "mart_state_year",
+}
 
 
 def sector_rule_digests(ledger: Ledger) -> dict[str, str]:
@@ -234,6 +240,12 @@ class Warehouse(Ledger):
             sums = self._labelled(sums.replace("", None, "state_code"), columns)
         return sums.select("tax_year", *columns, "amount")
 
+    def totals_by(self, *columns: str) -> DataFrame:
+        """As for a :class:`Ledger`, but from the mart of those columns, if there is one."""
+        if _SUMS_OF_TOTALS.get(columns) not in self.release:
+            return super().totals_by(*columns)
+        return self.read(_SUMS_OF_TOTALS[columns]).select("tax_year", *columns, "amount")
+
     def group_amounts(self, group_ids: Sequence[str], *columns: str) -> tuple[DataFrame, DataFrame]:
         """As for a :class:`Ledger`, but from just the buckets and pages that hold the members.
 

@@ -126,11 +126,36 @@ def test_money_comes_from_the_smallest_table_that_can_split_it(
     assert rows(routed) == rows(from_facts)
 
 
+@pytest.mark.parametrize(
+    ("columns", "sources"),
+    [
+        ((), {"mart_year"}),
+        (("section_code",), {"mart_section_year"}),
+        (("state_code",), {"mart_state_year"}),
+        (("section_code", "state_code"), {"fact_entity_year", "dim_entity"}),
+    ],
+)
+def test_totals_come_from_the_mart_of_their_columns(
+    spark, odd_dir, odd_warehouse, columns, sources
+):
+    routed, raw = (
+        open_layers(spark, odd_dir, folder).totals_by(*columns).groupBy("tax_year", *columns)
+        for folder in (odd_warehouse, None)
+    )
+    assert scanned(routed.sum("amount")).keys() == sources
+    assert rows(routed.sum("amount")) == rows(raw.sum("amount"))
+
+
 @pytest.mark.parametrize(
     ("request_", "needs_recipients"),
     [
         (dashboard.slice_money, False),
         (real_terms.theme_breakdown, False),
+        (real_terms.annual_real_series, False),
+        (real_terms.revision_diff, False),
+        (real_terms.real_composition, False),
+        (real_terms.composition_hierarchy, False),
+        (real_terms.section_year_matrix, False),
         (anomalies.flag_outliers, False),
         (recipients.top_groups_nominal, False),
         (dashboard.search_groups, False),
