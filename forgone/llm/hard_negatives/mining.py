@@ -19,6 +19,7 @@ from forgone.session import checkpoint, checkpoint_and_measure
 _POSITIVES = ("anchor_id", "positive_id", "positive_score")
 _NEGATIVES = (*_POSITIVES, "negative_id", "negative_score")
 _ANY_SCORE = np.array([[np.iinfo(np.int64).min, np.iinfo(np.int64).max]])
+_NO_SCORE = np.array([[1, 0]])
 _INTEGER_BITS = {"TINYINT": 7, "SMALLINT": 15, "INT": 31, "BIGINT": 63}
 # What a row costs in a task besides its components, counted as so many more of them.
 _OVERHEAD = 16
@@ -129,28 +130,27 @@ def _positives_in_tile(rule: MiningRule, anchors: pa.Table, candidates: pa.Table
     """Each label has sorted lists of its own, so an anchor meets only rows that it may choose."""
     anchor_ids, anchor_labels, anchor_codes = _unpack(anchors)
     ids, labels, codes = _unpack(candidates)
-    found = []
+    found = [np.zeros((len(_POSITIVES), 0), np.int64)]
     for label in np.intersect1d(anchor_labels, labels):
-        lists = SortedLists(ids[labels == label], codes[labels == label])
-        for row in np.flatnonzero(anchor_labels == label):
-            is_other = lists.ids != anchor_ids[row]
-            best = lists.top_in_windows(anchor_codes[row], is_other, _ANY_SCORE, rule.n_positives)
-            found += [(anchor_ids[row], *hit) for hit in zip(*best.ids, *best.scores, strict=True)]
-    return _columns(_POSITIVES, found)
+        alike, asking = labels == label, np.flatnonzero(anchor_labels == label)
+        lists = SortedLists(ids[alike], codes[alike], tags=ids[alike])
+        own_ids, windows = anchor_ids[asking], np.tile(_ANY_SCORE, (len(asking), 1, 1))
+        best = lists.top_in_windows(anchor_codes[asking], own_ids, windows, rule.n_positives)
+        found.append(np.stack([own_ids[best.anchors], best.ids, best.scores]))
+    return dict(zip(_POSITIVES, np.hstack(found), strict=True))
 
 
 def _negatives_in_tile(rule: MiningRule, anchors: pa.Table, candidates: pa.Table) -> Columns:
+    """An anchor with fewer positives than others gets empty windows for the rest."""
+    anchor_ids, anchor_labels, anchor_codes = _unpack(anchors)
     ids, labels, codes = _unpack(candidates)
-    lists = SortedLists(ids, codes)
-    found = []
-    asking = zip(*_unpack(anchors), anchors["positives"].to_pylist(), strict=True)
-    for anchor_id, label, anchor, positives in asking:
-        windows = np.array([rule.window(score) for _, score in positives])
-        best = lists.top_in_windows(anchor, labels != label, windows, rule.n_negatives)
-        for positive, *hits in zip(positives, best.ids, best.scores, strict=True):
-            found += [(anchor_id, *positive, *hit) for hit in zip(*hits, strict=True)]
-    return _columns(_NEGATIVES, found)
-
-
-def _columns(names: tuple[str, ...], rows: list[tuple]) -> Columns:
-    return dict(zip(names, np.array(rows, np.int64).reshape(-1, len(names)).T, strict=True))
+    listed = anchors["positives"].to_pylist()
+    windows = np.tile(_NO_SCORE, (len(listed), max(map(len, listed)), 1))
+    positives = np.zeros_like(windows)
+    for row, own in enumerate(listed):
+        positives[row, : len(own)] = own
+        windows[row, : len(own)] = [rule.window(score) for _, score in own]
+    lists = SortedLists(ids, codes, tags=labels)
+    best = lists.top_in_windows(anchor_codes, anchor_labels, windows, rule.n_negatives)
+    asked = anchor_ids[best.anchors], *positives[best.anchors, best.windows].T
+    return dict(zip(_NEGATIVES, (*asked, best.ids, best.scores), strict=True))

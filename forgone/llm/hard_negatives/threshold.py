@@ -4,80 +4,144 @@ Every dimension has a list of the candidates, sorted by that component. An ancho
 lists of its positive components and up those of its negative ones, and scores each candidate that
 it meets by looking up the whole vector. The components at the depth reached give the *threshold*,
 which no candidate that hasn't been met can exceed.
+
+The anchors of a block walk in step and share what they meet, so that a vector is looked up once
+for all of them. Each keeps its own threshold, and leaves the walk as soon as that allows.
 """
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 
 _FIRST_DEPTH = 4
+_FIRST_LOOKUPS = 16
+_SCORES_AT_ONCE = 2**19
+_EXACT_IN_DOUBLES = 2**53
 
 
 class Ranking(NamedTuple):
-    """For each window, its best ``ids`` and their ``scores``; and how many candidates were met."""
+    """The hits, by anchor and window and then best first; and how many candidates each anchor met.
+
+    ``anchors`` and ``windows`` are positions in the arguments of the search.
+    """
 
-    ids: list[np.ndarray]
-    scores: list[np.ndarray]
-    n_met: int
+    anchors: np.ndarray
+    windows: np.ndarray
+    ids: np.ndarray
+    scores: np.ndarray
+    n_met: np.ndarray
 
 
 class SortedLists:
-    """A block of candidates, indexed for sorted and for random access."""
+    """A block of candidates, indexed for sorted and for random access.
+
+    An anchor may refuse the candidates that have one of their ``tags``, such as its own label.
+    """
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self._vectors = ids, vectors
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, tags: np.ndarray):
+        self._ids, self._vectors, self._tags = ids, vectors, tags
         self._ascending = np.argsort(vectors.T, axis=1).astype(np.int32)
+        self._descending = self._ascending[:, ::-1]
 
     def top_in_windows(
-        self, anchor: np.ndarray, is_allowed: np.ndarray, windows: np.ndarray, k: int
+        self, anchors: np.ndarray, refused: np.ndarray, windows: np.ndarray, k: int
     ) -> Ranking:
-        """The ``k`` best allowed candidates in each of ``windows``, given as rows of (low, high).
+        """The ``k`` best candidates in each window of each anchor, but for its ``refused`` tag.
 
-        Higher scores come first, and ties go to the lower id. A window is settled when the
-        threshold falls strictly below its k-th score, or below its low end while it has fewer. At
-        equality an unmet candidate could still win by its id. All windows share one walk.
+        ``windows`` has equally many pairs of (low, high) for every anchor. Higher scores come
+        first, and ties go to the lower id. A window is settled when the threshold falls strictly
+        below its k-th score, or below its low end while it has fewer. At equality an unmet
+        candidate could still win by its id.
         """
-        nothing = np.zeros(0, np.int64)
-        ids, scores = [nothing] * len(windows), [nothing] * len(windows)
-        bars, ceilings = windows[:, 0].copy(), windows[:, 1]
-        unsettled, n_met = np.flatnonzero(bars <= ceilings), 0
-        walk = self._sorted_access(anchor)
-        while len(unsettled) and n_met < len(self.ids):
-            met, threshold = next(walk)
-            n_met += len(met)
-            met = met[is_allowed[met]]
-            met_scores = self._vectors[met] @ anchor
-            for window in unsettled.tolist():
-                enters = (met_scores >= bars[window]) & (met_scores <= ceilings[window])
-                if enters.any():
-                    all_ids = np.concatenate([ids[window], self.ids[met[enters]]])
-                    all_scores = np.concatenate([scores[window], met_scores[enters]])
-                    best = np.lexsort((all_ids, -all_scores))[:k]
-                    ids[window], scores[window] = all_ids[best], all_scores[best]
-                    if len(best) == k:
-                        bars[window] = scores[window][-1]
-            unsettled = unsettled[threshold >= bars[unsettled]]
-        return Ranking(ids, scores, n_met)
-
-    def _sorted_access(self, anchor: np.ndarray) -> Iterator[tuple[np.ndarray, int]]:
-        """The candidates that each step meets for the first time, and the threshold after it.
-
-        The depth doubles with each step, which at most doubles the depth that is needed.
-        """
-        size = len(self.ids)
-        dimensions = np.flatnonzero(anchor)
-        if not len(dimensions):
-            yield np.arange(size), 0
-            return
-        from_top, from_bottom = np.flatnonzero(anchor > 0), np.flatnonzero(anchor < 0)
-        descending = self._ascending[:, ::-1]
-        was_met, depth = np.zeros(size, bool), 0
-        while depth < size:
+        size, leaders = len(self._ids), _Leaders(windows, k)
+        n_met, was_met = np.zeros(len(anchors), np.int64), np.zeros(size, bool)
+        walking, depth = np.flatnonzero(leaders.is_possible.any(axis=1)), 0
+        while len(walking) and not was_met.all():
             step = slice(depth, depth := min(max(2 * depth, _FIRST_DEPTH), size))
-            is_met = was_met.copy()
-            is_met[descending[from_top, step]] = is_met[self._ascending[from_bottom, step]] = True
-            places = np.where(anchor[dimensions] > 0, size - depth, depth - 1)
-            frontier = self._vectors[self._ascending[dimensions, places], dimensions]
-            yield np.flatnonzero(is_met & ~was_met), frontier @ anchor[dimensions]
-            was_met = is_met
+            own = anchors[walking]
+            met = np.flatnonzero(self._sorted_access(own, step) & ~was_met)
+            while len(met):
+                # Scoring no more than have been scored lets only about k pass each window's bar.
+                n_scored = max(n_met[walking[0]], _FIRST_LOOKUPS)
+                part, met = np.split(met, [min(n_scored, _SCORES_AT_ONCE // len(own) + 1)])
+                scores = _inner_products(own, self._vectors[part])
+                is_allowed = refused[walking, None] != self._tags[part]
+                leaders.offer(walking, self._ids[part], scores, is_allowed)
+                was_met[part] = True
+                n_met[walking] += len(part)
+            walking = walking[leaders.could_take(walking, self._thresholds(own, depth))]
+        return Ranking(*leaders.hits(), n_met)
+
+    def _sorted_access(self, anchors: np.ndarray, step: slice) -> np.ndarray:
+        """Which candidates stand at the depths ``step``, from the ends that the signs ask for.
+
+        Anchors without any list to walk score all candidates alike, and so have to meet them all.
+        """
+        is_met = np.full(len(self._ids), not anchors.any())
+        is_met[self._descending[(anchors > 0).any(axis=0), step]] = True
+        is_met[self._ascending[(anchors < 0).any(axis=0), step]] = True
+        return is_met
+
+    def _thresholds(self, anchors: np.ndarray, depth: int) -> np.ndarray:
+        dimensions = np.arange(anchors.shape[1])
+        from_top = self._vectors[self._descending[:, depth - 1], dimensions]
+        from_bottom = self._vectors[self._ascending[:, depth - 1], dimensions]
+        return (anchors * np.where(anchors > 0, from_top, from_bottom)).sum(axis=1)
+
+
+def _inner_products(anchors: np.ndarray, candidates: np.ndarray) -> np.ndarray:
+    """Exact integers. Doubles multiply much faster, and hold them unless a sum could be rounded."""
+    largest = (int(np.abs(side).max(initial=0)) for side in (anchors, candidates))
+    fits = next(largest) * next(largest) * anchors.shape[1] <= _EXACT_IN_DOUBLES
+    kind = np.float64 if fits else np.int64
+    return (anchors.astype(kind) @ candidates.astype(kind).T).astype(np.int64)
+
+
+class _Leaders:
+    """The best ``k`` so far in each window, and the *bar* that another score has to reach."""
+
+    def __init__(self, windows: np.ndarray, k: int):
+        self._bars, self._ceilings = windows[..., 0].copy(), windows[..., 1]
+        self.is_possible = self._bars <= self._ceilings
+        self._ids, self._scores = np.zeros((2, *self._bars.shape, k), np.int64)
+        self._is_taken = np.zeros(self._ids.shape, bool)
+
+    def could_take(self, anchors: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
+        """Whether a score of up to its threshold might enter any window of each anchor."""
+        reaches = thresholds[:, None] >= self._bars[anchors]
+        return (reaches & self.is_possible[anchors]).any(axis=1)
+
+    def offer(
+        self, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray, is_allowed: np.ndarray
+    ) -> None:
+        """Take in a matrix of ``scores``, with a row per anchor and a column per id."""
+        for window in range(self._bars.shape[1]):
+            enters = is_allowed & (scores >= self._bars[anchors, window, None])
+            enters &= scores <= self._ceilings[anchors, window, None]
+            rows, columns = np.divmod(np.flatnonzero(enters), len(ids))
+            self._merge(window, anchors[rows], ids[columns], scores[rows, columns])
+
+    def _merge(self, window: int, anchors: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        best_ids, best_scores = self._ids[:, window], self._scores[:, window]
+        is_taken, bars = self._is_taken[:, window], self._bars[:, window]
+        # Copies of a vector all tie with the last place, and mostly lose without being sorted.
+        loses = is_taken[anchors, -1] & (scores == bars[anchors]) & (ids > best_ids[anchors, -1])
+        changed = np.unique(anchors[~loses])
+        rows, places = np.nonzero(is_taken[changed])
+        holders = changed[rows]
+        anchors = np.concatenate([holders, anchors[~loses]])
+        ids = np.concatenate([best_ids[holders, places], ids[~loses]])
+        scores = np.concatenate([best_scores[holders, places], scores[~loses]])
+
+        order = np.lexsort((ids, -scores, anchors))
+        places = np.arange(len(order)) - np.searchsorted(anchors[order], anchors[order])
+        stays = places < is_taken.shape[1]
+        kept, at = order[stays], (anchors[order[stays]], places[stays])
+        best_ids[at], best_scores[at], is_taken[at] = ids[kept], scores[kept], True
+        full = changed[is_taken[changed, -1]]
+        bars[full] = best_scores[full, -1]
+
+    def hits(self) -> tuple[np.ndarray, ...]:
+        """The anchor, window, id and score of every place that is taken."""
+        anchors, windows, _ = np.nonzero(self._is_taken)
+        return anchors, windows, self._ids[self._is_taken], self._scores[self._is_taken]

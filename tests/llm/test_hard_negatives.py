@@ -41,27 +41,43 @@ def plain_triples(records: list[tuple], anchor_every: int) -> list[tuple]:
 def test_every_window_gets_its_best_rows_despite_many_ties(seed, size, n_dimensions, k):
     chance = np.random.default_rng(seed)
     ids, vectors = chance.permutation(size), chance.integers(-3, 4, (size, n_dimensions))
-    anchor, is_allowed = chance.integers(-2, 3, n_dimensions), chance.random(size) < 0.8
-    windows = chance.integers(-12, 13, (4, 2))
-    found = SortedLists(ids, vectors).top_in_windows(anchor, is_allowed, windows, k)
-    ranked = sorted(zip(-(vectors @ anchor)[is_allowed], ids[is_allowed], strict=True))
-    for (low, high), best_ids, scores in zip(windows, found.ids, found.scores, strict=True):
-        expected = [(n, -negated) for negated, n in ranked if low <= -negated <= high]
-        assert list(zip(best_ids, scores, strict=True)) == expected[:k]
+    anchors = chance.integers(-2, 3, (chance.integers(1, 6), n_dimensions))
+    tags, refused = chance.integers(0, 5, size), chance.integers(0, 5, len(anchors))
+    windows = chance.integers(-12, 13, (len(anchors), 4, 2))
+    *hits, _ = SortedLists(ids, vectors, tags).top_in_windows(anchors, refused, windows, k)
+    expected = []
+    for row, anchor in enumerate(anchors):
+        is_allowed = tags != refused[row]
+        ranked = sorted(zip(-(vectors @ anchor)[is_allowed], ids[is_allowed], strict=True))
+        for window, (low, high) in enumerate(windows[row]):
+            inside = [(n, -negated) for negated, n in ranked if low <= -negated <= high]
+            expected += [(row, window, *hit) for hit in inside[:k]]
+    assert list(zip(*hits, strict=True)) == expected
+
+
+def best_three(ids, vectors, *anchors):
+    windows = np.tile([-(2**62), 2**62], (len(anchors), 1, 1))
+    lists = SortedLists(ids, vectors, np.zeros(len(ids)))
+    return lists.top_in_windows(np.array(anchors), np.ones(len(anchors)), windows, 3)
 
 
 def test_the_walk_stops_early_but_not_while_the_threshold_equals_the_last_score():
-    size, everything = 20_000, np.array([[-(10**9), 10**9]])
-    ids, is_allowed = np.arange(size), np.ones(size, bool)
-    spread = np.random.default_rng(0).normal(0, 1000, (size, 3)).astype(int)
-    found = SortedLists(ids, spread).top_in_windows(np.array([5, -2, 0]), is_allowed, everything, 3)
-    assert found.n_met < size / 20
+    ids = np.arange(20_000)
+    spread = np.random.default_rng(0).normal(0, 1000, (len(ids), 3)).astype(int)
+    narrow, wide, zero = best_three(ids, spread, [0, 0, 1], [5, -2, 0], [0, 0, 0]).n_met
+    assert narrow < wide < len(ids) / 20 and zero == len(ids)
 
     plateau = (ids % 100 == 0).astype(int)[:, None]
     for order in (ids, ids[::-1]):
-        found = SortedLists(order, plateau).top_in_windows(np.array([1]), is_allowed, everything, 3)
-        assert found.ids[0].tolist() == sorted(order[::100])[:3]
-        assert 200 < found.n_met <= 400
+        found = best_three(order, plateau, [1])
+        assert found.ids.tolist() == sorted(order[::100])[:3]
+        assert 200 < found.n_met[0] <= 400
+
+
+def test_scores_that_doubles_would_round_alike_are_told_apart():
+    vectors = np.array([[2**30, n] for n in range(5)])
+    found = best_three(np.arange(5), vectors, [2**30, 1])
+    assert found.scores.tolist() == [2**60 + n for n in (4, 3, 2)]
 
 
 def test_many_small_tiles_lose_no_triple_among_copies_and_a_hot_label(spark, like_a_cluster):
