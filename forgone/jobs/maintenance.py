@@ -11,11 +11,12 @@ them from layer to layer:
 | Marts and cube | The years of changed facts, and of recipients with a new section or state |
 | Search index | The entries of those groups, and postings for the ones with new texts |
 
-Staging and facts take these rows as patches, and a year is written whole only once many of its
-recipients have changed. :func:`compact_warehouse` merges all patches at a time of your choice.
+Staging, facts and the group mart take their rows as patches, and a year is written whole only once
+many of its rows have changed. :func:`compact_warehouse` merges the patches when it suits you.
 
 The additive marts aren't derived from whole years again. What the changed groups contributed is
-subtracted, and what they contribute now is added, which takes only those groups' facts.
+subtracted, and what they contribute now is added, which takes only those groups' facts. Ranks and
+concentration take the other groups' sums from the group mart.
 """
 
 from collections.abc import Collection, Sequence
@@ -50,16 +51,6 @@ _MARTS_SHOWING = {
     "mechanism_rules": ("mart_item_year", "mart_mechanism_year", "mart_section_mechanism"),
     "section_names": ("mart_section_year", "mart_section_mechanism", "mart_group_year"),
 }
-# The aggregates in which every figure is a sum over the company groups.
-_ADDITIVE = {
-    "mart_section_year",
-    "mart_state_year",
-    "mart_item_year",
-    "mart_mechanism_year",
-    "mart_section_mechanism",
-    CUBE,
-    BASES,
-}
 
 
 @dataclass(frozen=True)
@@ -85,7 +76,7 @@ def apply_updates(store: Store, raw: Ledger, with_index: bool = False) -> Releas
     new, nothing is published. A search index is kept current, and ``with_index`` adds one.
     """
     latest = store.latest()
-    if BASES not in latest:
+    if BASES not in latest or not latest.layout("mart_group_year").partition_by:
         raise WrongStoreError(f"{store.root} lacks tables that updates need; build it again")
     judged, digests, *arrivals = run_together(
         raw.spark,
@@ -248,14 +239,15 @@ class _Update:
             stale_years |= {mart: stale_years[mart] | all_years for mart in relabelled}
         states = Warehouse.beside(self.raw, self.earlier), self.layers()
         before, after = run_together(spark, *(partial(one.of_groups, groups) for one in states))
-        by_delta = _ADDITIVE - relabelled if before and after else set()
-        group_years = stale_years.pop("mart_group_year")
+        versions = (before, after) if before and after else ()
+        group_years, total_years = map(stale_years.pop, ("mart_group_year", "mart_year"))
         run_together(
             spark,
+            partial(self._update_years, groups, total_years, versions),
             partial(self._update_group_years, after or self.layers(), groups, group_years),
             partial(self._update_directory, after, groups, not revised.isdisjoint(SECTOR_RULES)),
             *(
-                partial(self._update_mart, name, years, (before, after) if name in by_delta else ())
+                partial(self._update_mart, name, years, () if name in relabelled else versions)
                 for name, years in stale_years.items()
                 if years
             ),
@@ -324,7 +316,10 @@ class _Update:
         self.refresh(name, content, keyed.select("entity_key", "tax_year"))
 
     def _update_mart(self, name: str, years: set[int], versions: Sequence[Warehouse]) -> None:
-        """Without the old and the new ``versions`` of the changed groups, all groups are read."""
+        """Update an aggregate in which every figure is a sum over the company groups.
+
+        Without the old and the new ``versions`` of the changed groups, all groups are read.
+        """
         if versions:
             contributions = (warehouse.derive_mart(version, name) for version in versions)
             fresh = deltas.swap_contribution(self.earlier.read(name), *contributions)
@@ -335,6 +330,18 @@ class _Update:
         else:
             self.replace_years(name, fresh, years)
 
+    def _update_years(self, groups: Lookup, years: set[int], versions: Sequence[Warehouse]) -> None:
+        if not years:
+            return
+        name, stored = "mart_year", self.layers(years)
+        if versions:
+            others = self.earlier.read("mart_group_year").join(groups.side, "group_id", "anti")
+            mart, sums = self.earlier.read(name), (one.entity_year_sums for one in versions)
+            fresh = deltas.updated_years(mart, others, *sums, stored.annual_series)
+        else:
+            fresh = warehouse.derive_mart(stored, name)
+        self.replace_years(name, fresh, years)
+
     def _update_directory(self, changed: Warehouse | None, groups: Lookup, new_rules: bool) -> None:
         """A group's entry depends on no other group, but new rules may concern any."""
         if DIRECTORY.name not in self.release:
@@ -347,12 +354,13 @@ class _Update:
 
     def _update_group_years(self, stored: Warehouse, groups: Lookup, years: set[int]) -> None:
         if years:
-            name = "mart_group_year"
-            changes = deltas.group_year_changes(
-                self.earlier.read(name), stored.entity_years, groups, years, stored.label_maps
+            mart, label_maps = self.earlier.read("mart_group_year"), stored.label_maps
+            changes = checkpoint(
+                deltas.group_year_changes(mart, stored.entity_years, groups, years, label_maps)
             )
-            self.release.upsert(name, changes, deltas.GROUP_YEAR)
-            self.release.withdraw_where(name, "amount IS NULL")
+            keys = Lookup.measure(changes.select(deltas.GROUP_YEAR))
+            content = replace_rows(mart, keys, changes.where("amount IS NOT NULL"))
+            self.refresh("mart_group_year", content, keys.rows)
 
 
 def update_warehouse(

@@ -31,6 +31,7 @@ from forgone.sources.store import Release, Store
 
 _BY_YEAR = Layout(partition_by="tax_year")
 _BY_YEAR_AND_RECIPIENT = replace(_BY_YEAR, sort_by="entity_id")
+_BY_YEAR_AND_GROUP = replace(_BY_YEAR, sort_by="group_id")
 _STAGED_BYTES_PER_BUCKET = 64 * 2**20
 _MIN_BUCKETS, _MAX_BUCKETS = 4, 2**15
 
@@ -119,7 +120,7 @@ def _write_marts(stored: Warehouse, release: Release) -> None:
     stored.keep("items")
     names = [*(name for name in reversed(TABLES) if name.startswith("mart_")), CUBE, BASES]
     tables = {name: partial(derive_mart, stored, name) for name in names}
-    release.write_all(tables, {CUBE: _BY_YEAR})
+    release.write_all(tables, {CUBE: _BY_YEAR, "mart_group_year": _BY_YEAR_AND_GROUP})
 
 
 def write_warehouse(raw: Ledger, release: Release, with_index: bool = False) -> None:

@@ -127,6 +127,27 @@ def entity_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def updated_years(
+    mart: DataFrame, others: DataFrame, before: DataFrame, after: DataFrame, annual: DataFrame
+) -> DataFrame:
+    """The stored year ``mart``, once some groups' sums per establishment and year are ``after``.
+
+    ``before`` is what those sums were, and ``others`` the group mart's rows of all other groups.
+    These don't say how many establishments they stand for, so the stored counts are carried on.
+    """
+    leaving = before.selectExpr("tax_year", "-1L AS n_entities")
+    n_others = (
+        union_all([mart, leaving]).groupBy("tax_year").agg(F.sum("n_entities").alias("n_others"))
+    )
+    uncounted = others.selectExpr(*GROUP_YEAR, "amount", "0L AS n_entities")
+    return (
+        marts.describe_years(uncounted.unionByName(marts.yearly_group_sums(after)), annual)
+        .join(F.broadcast(n_others), "tax_year", "left")
+        .withColumn("n_entities", F.expr("n_entities + nvl(n_others, 0)"))
+        .drop("n_others")
+    )
+
+
 def group_year_changes(
     mart: DataFrame,
     entity_years: DataFrame,
@@ -134,7 +155,7 @@ def group_year_changes(
     years: Collection[int],
     label_maps: DataFrame,
 ) -> DataFrame:
-    """The rows to upsert into a stored group mart after ``groups`` changed in ``years``.
+    """The rows that differ from a stored group mart after ``groups`` changed in ``years``.
 
     Ranks, shares and peer scores are found again for all groups, but only in those years. Changes
     and history scores are found again for all years, but only of those groups. A group-year that is

@@ -29,9 +29,18 @@ def money_and_groups(rows: DataFrame, *by: str) -> DataFrame:
 
 def mart_year(entity_year_sums: DataFrame, annual: DataFrame) -> DataFrame:
     """Each year's total, its share of GDP and its concentration among company groups."""
-    group_sums = entity_year_sums.groupBy("tax_year", group_of().alias("group_id")).agg(
+    return describe_years(yearly_group_sums(entity_year_sums), annual)
+
+
+def yearly_group_sums(entity_year_sums: DataFrame) -> DataFrame:
+    """The ``amount`` and the ``n_entities`` of each company group in each year."""
+    return entity_year_sums.groupBy("tax_year", group_of().alias("group_id")).agg(
         money_sum().alias("amount"), F.expr("count(*) AS n_entities")
     )
+
+
+def describe_years(group_sums: DataFrame, annual: DataFrame) -> DataFrame:
+    """:func:`mart_year`, from :func:`yearly_group_sums`."""
     years = concentration(
         group_sums,
         ["tax_year"],

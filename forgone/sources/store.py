@@ -209,11 +209,11 @@ class Release:
         """
         layout = self.layout(name)
         rows = df.select(self._schema(name).names)
-        by_partition = keys.repartition(layout.partition_by), values, Layout(layout.partition_by)
+        mask = keys.repartition(layout.partition_by)
         run_together(
             self.spark,
             partial(self._write_partitions, patch_of(name), rows, values, layout),
-            partial(self._write_partitions, mask_of(name), *by_partition),
+            partial(self._write_partitions, mask_of(name), mask, values, layout),
         )
 
     def _write_partitions(
@@ -391,9 +391,16 @@ class Release:
 
     def _patched_rows(self, name: str) -> DataFrame:
         versions = self._versions([table for table in (name, patch_of(name)) if table in self])
-        mask = F.broadcast(self.read(mask_of(name)))
-        is_masked = [versions.change_no == 0, *(versions[k] == mask[k] for k in mask.columns)]
-        return versions.join(mask, is_masked, "anti").select(self._schema(name).names)
+        mask, layout = self.read(mask_of(name)), self.layout(name)
+        if key := layout.bucket_by:
+            # A second equality would have Spark shuffle both sides by both columns.
+            part = layout.partition_by
+            same = [versions[key] == mask[key], versions[part].between(mask[part], mask[part])]
+            side = mask.hint("shuffle_hash")
+        else:
+            same, side = [versions[k] == mask[k] for k in mask.columns], F.broadcast(mask)
+        kept = versions.join(side, [versions.change_no == 0, *same], "anti")
+        return kept.select(self._schema(name).names)
 
     def _versions(self, names: Sequence[str]) -> DataFrame:
         """The files of partitioned tables of one layout, told apart by ``change_no``."""

@@ -4,8 +4,8 @@ All recipients and figures are made up for the tests.
 """
 
 import re
+from unittest import mock
 
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from forgone import plain_sql
@@ -14,6 +14,7 @@ from forgone.jobs.warehouse import fill_if_empty
 from forgone.plans.dashboard import search_groups
 from forgone.plans.ledger import Ledger
 from forgone.plans.warehouse import BASES, CUBE, DIRECTORY, KIND, TABLES
+from forgone.sources import patches
 from forgone.sources.layouts import Layout
 from forgone.sources.store import Store
 from forgone.sources.tables import DETAIL_FIELDS, TOTALS_FIELDS
@@ -125,9 +126,11 @@ def test_each_update_rewrites_only_the_years_it_affects(spark, tmp_path, request
         "fact_item_year": {2018},
         CUBE: {2018, 2019, 2021},
     }
-    assert update(download(3, "m.csv", 1, csv_bytes(TOTALS_FIELDS, moving))) == reach
-    upserted = pq.read_table(store.latest().path("mart_group_year")).to_pylist()
-    assert {row["group_id"] for row in upserted if row["tax_year"] == 2019} == {A[:8], B[:8]}
+    with mock.patch.object(patches, "refresh", wraps=patches.refresh) as refresh:
+        assert update(download(3, "m.csv", 1, csv_bytes(TOTALS_FIELDS, moving))) == reach
+    changed = {name: keys for (_, name, _, keys), _ in refresh.call_args_list}
+    group_years = changed["mart_group_year"].collect()
+    assert {row["group_id"] for row in group_years if row["tax_year"] == 2019} == {A[:8], B[:8]}
 
     request.getfixturevalue("like_a_cluster")
     add_file(data_dir, "label_maps", [("industry_catalog", "10000", "Used by no stored table")])
