@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from forgone.llm import tables
 from forgone.llm.chunks import tokenizer_file
-from forgone.llm.mixing import draw_copies, in_words, mix_to_targets
+from forgone.llm.mixing import draw_copies, mix_to_targets
 from forgone.llm.near_duplicates import drop_near_duplicates
 from forgone.llm.packing import pack_sequences
 from forgone.llm.pii import PiiDetector, planted_examples
@@ -55,8 +55,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     text all count, and stay or go together. Without labelled examples, every row stays.
     """
     examples = tables.language_examples(spark, docs, sf_dir)
-    weights = in_words(tables.LANGUAGE_WEIGHTS, examples, tokenizer_file(tables.PACKING_TOKENIZER))
-    mixed = mix_to_targets(docs, examples, weights, max_rate=1.0)
+    weights, tokenizer = tables.LANGUAGE_WEIGHTS, tokenizer_file(tables.PACKING_TOKENIZER)
+    mixed = mix_to_targets(docs, examples, weights, max_rate=1.0, tokenizer_path=tokenizer)
     return draw_copies(mixed).select(*tables.DOCUMENT_COLUMNS)
 
 

@@ -8,19 +8,16 @@ Spark SQL; the driver sees one number per domain and step.
 
 import logging
 import math
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from forgone.distributed.skew import growing
-from forgone.llm.chunks import read_tokenizer
-from forgone.llm.execution import unused_name
-from forgone.llm.learning import bounded_sample
+from forgone.llm.execution import releasing_shuffles, unused_name
+from forgone.llm.word_tokens import sum_word_tokens
 from forgone.session import checkpoint, checkpoint_and_measure
 
 _log = logging.getLogger(__name__)
@@ -123,11 +120,13 @@ def mix_to_targets(
     max_steps: int = 1000,
     seed: int = 0,
     tokens: str | None = None,
+    tokenizer_path: str | None = None,
 ) -> DataFrame:
     """Give each row of ``docs`` the rate at which to sample it for a mix with ``targets`` weights.
 
     ``labelled`` has examples of the domains, as ``text`` and ``domain``. The weights are shares of
-    the counts in the column ``tokens``, where null is 0, or without one, of the words. Adds that
+    the tokens that the word-level tokenizer at ``tokenizer_path`` makes of the texts, or of the
+    counts in the column ``tokens``, where null is 0, or without either, of the words. Adds that
     count as ``n_tokens``, ``posteriors`` by domain, ``rate`` between 0 and ``max_rate``, and
     ``n_copies``: the rate, rounded up or down by a hash of the document and ``seed`` so that it is
     right on average.
@@ -145,11 +144,15 @@ def mix_to_targets(
     """
     if not targets or min(targets.values()) < 0 or max_rate <= 0:
         raise ValueError("There must be targets, none of them negative, and a positive max_rate")
-    classifier = DomainClassifier.fit(labelled, list(targets))
+    if tokens and tokenizer_path:
+        raise ValueError("Give a column of token counts or a tokenizer, not both")
     leading = "IF(n_tokens > 0, array_position(posteriors, array_max(posteriors)) - 1, NULL)"
-    members, present = checkpoint_and_measure(
-        classifier.memberships(docs, tokens), F.expr(f"collect_set({leading})")
-    )
+    with releasing_shuffles(docs.sparkSession):
+        classifier = DomainClassifier.fit(labelled, list(targets))
+        members = classifier.memberships(docs, tokens)
+        if tokenizer_path:
+            members = _in_tokens(members, docs, tokenizer_path)
+        members, present = checkpoint_and_measure(members, F.expr(f"collect_set({leading})"))
     weights = [targets[domain] * (n in present) for n, domain in enumerate(classifier.domains)]
     rated = _fit_rates(members, weights, total_tokens, max_rate, tolerance, max_steps)
 
@@ -175,30 +178,16 @@ def mix_to_targets(
     )
 
 
-def in_words(
-    targets: Mapping[str, float], labelled: DataFrame, tokenizer_path: str, max_words: int = 100_000
-) -> dict[str, float]:
-    """Weights in words that give the domains their ``targets`` in a tokenizer's tokens.
-
-    Use it where counting the tokens of the whole corpus is too costly. Each domain's tokens per
-    word are fitted on at most ``max_words`` words from anywhere in the ``labelled`` examples. Only
-    those words meet the tokenizer, on the driver. A domain without any takes the overall rate.
-    """
-    words = labelled.select(
-        "domain", F.xxhash64("text").alias("version"), F.col("text").cast("string")
-    ).select("domain", "version", F.posexplode(_words()).alias("position", "word"))
-    places = words.selectExpr("domain", "word", "xxhash64(version, position) AS place")
-    counts = bounded_sample(places, "place", max_words).groupBy("domain", "word").count().collect()
-    tokenizer = Tokenizer.from_str(read_tokenizer(tokenizer_path))
-    n_words, n_tokens = Counter(), Counter()
-    for domain, word, count in counts:
-        n_words[domain] += count
-        n_tokens[domain] += count * len(tokenizer.encode(word, add_special_tokens=False))
-    overall = n_words.total() / n_tokens.total() if n_tokens.total() else 1.0
-    return {
-        domain: weight * (n_words[domain] / n_tokens[domain] if n_tokens[domain] else overall)
-        for domain, weight in targets.items()
-    }
+def _in_tokens(members: DataFrame, docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``members`` with the tokenizer's own count as their ``n_tokens``."""
+    texts = docs.selectExpr("doc_id AS own_id", "xxhash64(text) AS own_version", "text")
+    sums = sum_word_tokens(texts, ["own_id", "own_version"], tokenizer_path)
+    return (
+        members.drop("n_tokens")
+        .join(growing(sums), F.expr("doc_id <=> own_id AND version = own_version"))
+        .withColumn("n_tokens", F.expr("n_tokens DIV n_rows"))
+        .select(members.columns)
+    )
 
 
 def draw_copies(mixed: DataFrame) -> DataFrame:

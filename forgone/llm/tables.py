@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forgone.llm.learning import labelled_sample
+from forgone.distributed.skew import growing
 from forgone.sources.folder import Folder
 from forgone.sources.tables import table_path
 
@@ -35,9 +35,7 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs
 
 
-def language_examples(
-    spark: SparkSession, docs: DataFrame, data_dir: str, max_rows: int = 20_000
-) -> DataFrame:
-    """``text`` and language (``domain``) of at most ``max_rows`` documents labelled as good."""
+def language_examples(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``text`` and language (``domain``) of all documents that are labelled as good."""
     good = read_corpus_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
-    return labelled_sample(docs.selectExpr("doc_id", "text", "lang AS domain"), good, max_rows)
+    return docs.selectExpr("doc_id", "text", "lang AS domain").join(growing(good), "doc_id", "semi")
