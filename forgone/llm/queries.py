@@ -17,7 +17,7 @@ from forgone.llm.packing import pack_sequences
 from forgone.llm.pii import PiiDetector, planted_examples
 from forgone.llm.pii.candidates import CERTAIN_KINDS
 from forgone.llm.quality import FAULTS, apply_quality_rules
-from forgone.llm.repeated_spans import remove_repeated_spans
+from forgone.llm.repeated_spans import SpanRule, remove_repeated_spans
 from forgone.llm.tables import read_corpus_table, read_documents
 from forgone.llm.token_counts import count_tokens
 from forgone.llm.token_files import read_token_files, write_token_files
@@ -57,8 +57,12 @@ def packed_sequences(
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages that occurred earlier, and how much it lost."""
-    return remove_repeated_spans(read_documents(spark, data_dir)).selectExpr(
+    """Each document without the passages that occurred earlier, and how much it lost.
+
+    Every run of three sentences is found, and every passage of over 50 words from another document.
+    """
+    rule = SpanRule(passage_words=51)
+    return remove_repeated_spans(read_documents(spark, data_dir), rule).selectExpr(
         "doc_id",
         "clean_text AS text",
         "bigint(size(removed)) AS n_removed_passages",

@@ -6,10 +6,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forgone.distributed.skew import growing, rows_sharing_a_key, with_group_summary
+from forgone.distributed.lookup import Lookup
+from forgone.distributed.skew import growing, with_group_summary
 from forgone.llm.execution import (
     Columns,
     flat_map_texts,
@@ -20,7 +22,11 @@ from forgone.llm.execution import (
 from forgone.llm.words import Words, hash_ranges, hash_strings
 from forgone.session import checkpoint
 
-_SPANS = "digest BIGINT, checksum INT, doc_id BIGINT, version INT, start INT, length INT"
+_SPANS = (
+    "digest BIGINT, checksum INT, doc_id BIGINT, version INT, start INT, length INT,"
+    " is_excerpt BOOLEAN"
+)
+_MAX_UNSALTED = 1024
 _CUT = "clean_text STRING, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _SENTENCE_END = "[.!?…؟।。！？][\"'”’»)\\]]*$"
 
@@ -31,14 +37,21 @@ class SpanRule:
 
     A sentence ends at its punctuation or with its line. Where runs of short sentences repeat by
     chance, as in dialogue, ``min_words`` makes a span take further sentences until it is that long.
+
+    A long passage may hold no such span, because its sentences are long or it starts inside one.
+    With ``passage_words``, each stretch of that many words without a span is represented by an
+    excerpt of half its length: the one with the lowest hash, which every copy of it chooses too.
     """
 
     n_sentences: int = 3
     min_words: int = 1
+    passage_words: int | None = None
 
     def __post_init__(self) -> None:
         if min(self.n_sentences, self.min_words) < 1:
             raise ValueError("A span needs a sentence, and a sentence needs a word")
+        if self.passage_words is not None and self.passage_words < 1:
+            raise ValueError("A passage needs a word")
 
     def spans(self, texts: pa.Array, doc_ids: pa.Array, versions: pa.Array) -> Columns:
         """Every span of ``texts``, with a 96-bit hash of its words, whatever space parts them."""
@@ -52,6 +65,8 @@ class SpanRule:
         )
         fits = last < np.searchsorted(stops, words.offsets[1:], "right")[words.owners[starts]]
         starts, stops = starts[fits], stops[last[fits]]
+        n_spans, excerpts = len(starts), self._excerpts(words, hashes, starts, stops)
+        starts, stops = np.hstack([(starts, stops), excerpts])
         char_starts, char_ends = words.char_ranges(starts, stops)
         return {
             "digest": hash_ranges(hashes, starts, stops).view(np.int64),
@@ -60,8 +75,32 @@ class SpanRule:
             "version": versions.take(words.owners[starts]),
             "start": char_starts,
             "length": char_ends - char_starts,
+            "is_excerpt": np.arange(len(starts)) >= n_spans,
         }
 
+    def _excerpts(
+        self, words: Words, hashes: np.ndarray, starts: np.ndarray, stops: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The word ranges that represent the passages without any of the spans ``starts:stops``."""
+        size, n_words = self.passage_words, len(hashes)
+        if size is None or n_words < size:
+            return starts[:0], stops[:0]
+        next_stop = np.full(n_words + 1, n_words)
+        next_stop[starts] = stops
+        next_stop = np.minimum.accumulate(next_stop[::-1])[::-1]
+        # A span at a passage's edge doesn't count: in a copy, its sentence may go on beyond it.
+        firsts = np.arange(n_words - size + 1)
+        is_bare = next_stop[firsts + 1] >= firsts + size
+        is_bare &= words.owners[firsts] == words.owners[size - 1 :]
+
+        length = (size + 1) // 2
+        places = np.arange(n_words - length + 1)
+        digests = hash_ranges(hashes, places, places + length)
+        ranked = (digests >> 32 << 32) | places.view(np.uint64)
+        lowest = sliding_window_view(ranked, size - length + 1).min(axis=1)
+        chosen = np.unique(lowest[is_bare] & 0xFFFFFFFF).view(np.int64)
+        return chosen, chosen + length
+
 
 def _ends_sentence(words: Words) -> np.ndarray:
     is_final = pc.match_substring_regex(words.vocabulary, _SENTENCE_END)
@@ -80,6 +119,9 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
     ``text`` that went, in code points, end exclusive. Only whole sentences go, so a passage that is
     pasted into the middle of a sentence leaves its first and last words behind.
 
+    If the rule has ``passage_words``, the excerpts that an earlier document has go as well, word
+    for word. No passage of that length that was copied from another document then stays whole.
+
     A null or empty text, or one shorter than a span, loses nothing; null comes back as empty.
     A null ``doc_id`` sorts first. Rows with the same id and text count as one document and get
     the same result; those that share only the id are ordered by a hash of their text.
@@ -98,15 +140,20 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Per document, the sorted ranges of the spans that have an earlier occurrence.
 
-    Both joins are salted, so a passage that most documents share is spread over many tasks.
+    The few occurrences of most spans meet in one shuffle. Frequent spans take a salted join, so a
+    passage that most documents share is spread over many tasks.
     The ranges are distinct, so their number is bounded by the text however often its row repeats.
     """
     place = "struct(doc_id, version, start)"
-    shared = checkpoint(rows_sharing_a_key(spans, "digest", place, are_few=False))
-    first = F.expr(f"min({place}) AS first")
+    counts = spans.groupBy("digest").count()
+    frequent = Lookup.measure(counts.where(F.col("count") > _MAX_UNSALTED).select("digest")).side
+    few, many = (spans.join(frequent, "digest", how) for how in ("anti", "semi"))
+    few = few.withColumn("first", F.expr(f"min({place}) OVER (PARTITION BY digest, checksum)"))
+    many = with_group_summary(many, ["digest", "checksum"], [F.expr(f"min({place}) first")], place)
+    is_in_first = "doc_id <=> first.doc_id AND version = first.version"
     return (
-        with_group_summary(shared, ["digest", "checksum"], [first], place)
-        .where(f"{place} <> first")
+        few.unionByName(many)
+        .where(f"{place} <> first AND NOT (is_excerpt AND {is_in_first})")
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_set(array(start, start + length))) AS ranges"))
     )

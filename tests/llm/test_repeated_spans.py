@@ -1,15 +1,17 @@
 """Span removal against a sequential version, and on planted passages."""
 
+import functools
 import random
 import re
 
 import pytest
+import xxhash
 
 from forgone.llm import queries, repeated_spans
 from forgone.llm.execution import releasing_shuffles
 from forgone.llm.repeated_spans import SpanRule, remove_repeated_spans
 from forgone.llm.tables import read_documents
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, prose, stored, words_of, write_corpus
 from tests.support import rows
 
 
@@ -43,6 +45,37 @@ def plain_removals(texts: list[str], rule: SpanRule) -> list[list[tuple[int, int
     return results
 
 
+def plain_excerpts(text: str) -> list[tuple[int, int]]:
+    """The 26 words with the lowest hash, of every 51 that enclose no three sentences."""
+    words, sentences = list(re.finditer(r"[^\x20\x09-\x0d]+", text)), sentences_of(text)
+    hashes = [xxhash.xxh3_64_intdigest(word[0].encode()) for word in words]
+    powers = [pow(0x9E3779B97F4A7C15, n, 2**64) for n in range(26)]
+    ends = {end for _, end in sentences}
+    is_end = [word.end() in ends for word in words]
+
+    @functools.cache
+    def digest(first: int) -> int:
+        return sum(hashes[first + n] * power for n, power in enumerate(powers)) % 2**64 >> 32
+
+    bare = (n for n in range(len(words) - 50) if sum(is_end[n : n + 50]) < 4)
+    chosen = {min(range(n, n + 26), key=digest) for n in bare}
+    return [(words[n].start(), words[n + 25].end()) for n in chosen]
+
+
+def with_excerpts(texts: list[str], removals: list[list]) -> list[list[tuple[int, int]]]:
+    """``removals``, merged with the excerpts that an earlier text has."""
+    seen, results = set(), []
+    for text, ranges in zip(texts, removals, strict=True):
+        own = {(a, b): tuple(words_of(text[a:b])) for a, b in plain_excerpts(text)}
+        merged = []
+        for start, end in sorted([*ranges, *(place for place in own if own[place] in seen)]):
+            earlier = merged.pop() if merged and start <= merged[-1][1] else (start, end)
+            merged.append((earlier[0], max(earlier[1], end)))
+        seen.update(own.values())
+        results.append(merged)
+    return results
+
+
 def words_outside(text: str, ranges: list[tuple[int, int]]) -> list[str]:
     for start, end in reversed(ranges):
         text = f"{text[:start]} {text[end:]}"
@@ -66,6 +99,7 @@ def test_a_whole_corpus_equals_a_sequential_pass(spark, sample_dir):
     expected = plain_removals(texts, SpanRule())
     assert by_id(remove_repeated_spans(read_documents(spark, sample_dir)), "removed") == expected
     cleaned = by_id(queries.repeated_passages(spark, sample_dir), "text")
+    expected = with_excerpts(texts, expected)
     assert list(map(words_of, cleaned)) == list(map(words_outside, texts, expected))
 
 
@@ -116,3 +150,26 @@ def test_odd_rows(spark):
     expected = [(None, passage)] * 2 + [(1, "")] + [(n, t or "") for n, t in enumerate(short, 10)]
     assert sorted(rows(cleaned, "doc_id", "clean_text"), key=repr) == sorted(expected, key=repr)
     assert set(cleaned.columns) == {"doc_id", "text", "_ranges", "removed", "clean_text"}
+
+
+def test_no_copied_passage_of_over_fifty_words_stays_whole(spark, tmp_path):
+    chance, passages = random.Random(0), []
+    for n in range(300):
+        stops = chance.choices(["", "."], [50, n % 8], k=51)
+        passages.append(" ".join(f"w{n}x{place}{stop}" for place, stop in enumerate(stops)))
+    texts = [f"Before{n} {passage} after{n}" for n, passage in enumerate(passages * 2)]
+    texts.append("la " * 300)
+    table = [(n, text, "en", "web", len(text)) for n, text in enumerate(texts)]
+    data_dir = write_corpus(tmp_path, documents=table)
+    *cleaned, monotonous = by_id(queries.repeated_passages(spark, data_dir), "text")
+    assert cleaned[:300] == texts[:300] and monotonous == texts[-1]
+    for n, passage in enumerate(passages, 300):
+        assert passage not in cleaned[n]
+        assert cleaned[n].startswith(f"Before{n} ") and cleaned[n].endswith(f" after{n}")
+
+
+def test_frequent_and_rare_spans_go_alike(spark, like_a_cluster, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_UNSALTED", 3)
+    texts = [f"{prose(n % 6, 30)} {prose(n + 10, 10)} {prose(9, 30)}" for n in range(12)]
+    removed = by_id(remove_repeated_spans(documents(spark, texts)), "removed")
+    assert removed == plain_removals(texts, SpanRule())
