@@ -4,25 +4,27 @@ Apart from its rank, a dossier depends on no other group's records. So an update
 dossiers that a restatement concerns, and does so from the store and the new downloads alone.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forgone.defaults import AS_OF_MONTH
+from forgone.distributed.codebook import Codebook
 from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
 from forgone.jobs.downloads import judge_new_downloads, store_downloads
-from forgone.operators import deltas, dossiers, explorer, intake, sectors
+from forgone.operators import deltas, dossiers, explorer, facts, intake, sectors
 from forgone.operators.explorer import GROUP_SEARCH_FIELDS
 from forgone.operators.shaping import union_all
+from forgone.operators.staging import ITEM_FIELDS
 from forgone.plans.clustered import replace_rows_of, rows_of
 from forgone.plans.dashboard import GROUP_SEARCHES
 from forgone.plans.indexed import IndexedTable
 from forgone.plans.ledger import Ledger
 from forgone.plans.warehouse import sector_rule_digests
-from forgone.session import checkpoint, run_together
+from forgone.session import checkpoint, checkpoint_and_measure, run_together
 from forgone.sources.layouts import KeyRanges, Layout
 from forgone.sources.store import Release, Store
 
@@ -35,6 +37,10 @@ PARTS = {
     "years": ("tax_year",),
     "records": ("tax_year", "ledger", "file_name", "record_no", "entity_id"),
 }
+_LAYOUTS = {part: Layout(cluster_by=("group_id", *order)) for part, order in PARTS.items()}
+_SHARED_TEXTS = ("ledger", "industry_desc", *ITEM_FIELDS)
+# A group with more records than this in a year has them summed before they meet in one task.
+_MANY_RECORDS = 2**13
 _PROFILES = IndexedTable("profile", "search_index", "group_id", GROUP_SEARCH_FIELDS)
 # What updates need besides: the records as first published, those among them whose recipient was
 # unknown then, and the records of the current downloads.
@@ -75,35 +81,67 @@ def _side_input_digests(ledger: Ledger) -> dict[str, str]:
     return sector_rule_digests(ledger) | deltas.digests(prices) | {"as_of": ledger.as_of}
 
 
-def _figures(records: DataFrame, profiles: DataFrame, factors: DataFrame) -> dict[str, DataFrame]:
+def _facets(
+    records: DataFrame, factors: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None
+) -> DataFrame:
     totals, detail = (dossiers.of_ledger(records, layout) for layout in ("totals", "detail"))
-    return {
-        "facets": explorer.group_detail(totals, detail, factors),
-        "years": dossiers.yearly_evidence(records, profiles, factors),
-    }
+    return explorer.group_detail(totals, detail, factors, deal=deal)
+
+
+def _write_records(ledger: Ledger, release: Release) -> None:
+    """The texts that many records share pass through the shuffle and the sort as codes."""
+    found = dossiers.audited_records(*map(ledger.table, ("waiver_totals", "waiver_detail")))
+    marked, (n_members, n_strays) = checkpoint_and_measure(
+        dossiers.with_membership(found, ledger.entities),
+        F.expr("array(count_if(is_member), count_if(NOT is_member))"),
+    )
+    codes, layout = Codebook.of(marked, _SHARED_TEXTS), _LAYOUTS["records"]
+
+    def write(name: str, test: str, n_rows: int) -> None:
+        short = codes.shorten(marked.where(test).drop("is_member"))
+        ordered = layout.in_ranges(short, n_rows).sortWithinPartitions(*layout.cluster_by)
+        release.write(name, codes.restore(ordered), layout, True)
+
+    run_together(
+        ledger.spark,
+        partial(write, "records", "is_member", n_members),
+        partial(write, _STRAYS, "NOT is_member", n_strays),
+    )
+
+
+def _write_figures(release: Release, factors: DataFrame) -> None:
+    """The facets are dealt into the ranges of their files first, which is their only shuffle."""
+    records, layout = release.read("records"), _LAYOUTS["facets"]
+    # Sorting samples its input first, which would otherwise be computed twice.
+    years = checkpoint(dossiers.yearly_evidence(records, release.read("profile"), factors))
+
+    def deal(amounts: DataFrame) -> DataFrame:
+        large = Lookup.measure(years.where(F.col("n_records") > _MANY_RECORDS).select("group_id"))
+        if not large.rows.isEmpty():
+            sums = facts.yearly_sums(deltas.only(amounts, large), *layout.cluster_by)
+            amounts = deltas.replace_rows(amounts, large, sums)
+        return layout.in_ranges(amounts, records.count())
+
+    def write_facets() -> None:
+        facets = _facets(records, factors, deal).sortWithinPartitions(*layout.cluster_by)
+        release.write("facets", facets, layout, True)
+
+    write_years = partial(release.write, "years", years, _LAYOUTS["years"])
+    run_together(release.spark, write_facets, write_years)
 
 
 def write_dossiers(ledger: Ledger, release: Release) -> None:
     """Write all parts, clustered by group, and the index of the profiles."""
-    layouts = {part: Layout(cluster_by=("group_id", *order)) for part, order in PARTS.items()}
 
     def write_profiles() -> None:
         _PROFILES.write(release, sectors.rank_profiles(sectors.group_profiles(ledger.classes)))
 
-    def write_records() -> None:
-        found = dossiers.audited_records(*map(ledger.table, ("waiver_totals", "waiver_detail")))
-        marked = checkpoint(dossiers.with_membership(found, ledger.entities))
-        tests = {"records": "is_member", _STRAYS: "NOT is_member"}
-        tables = {name: marked.where(test).drop("is_member") for name, test in tests.items()}
-        release.write_all(tables, dict.fromkeys(tables, layouts["records"]))
-
     ledger.keep("entities", "factors")
+    write_records = partial(_write_records, ledger, release)
     release.notes["side_inputs"], _, _ = run_together(
         ledger.spark, partial(_side_input_digests, ledger), write_profiles, write_records
     )
-    figures = _figures(release.read("records"), release.read("profile"), ledger.factors)
-    # Sorting samples its input first, which would otherwise be computed twice.
-    release.write_all({part: partial(checkpoint, rows) for part, rows in figures.items()}, layouts)
+    _write_figures(release, ledger.factors)
 
 
 def restate_dossiers(store: Store, ledger: Ledger) -> Release:
@@ -163,7 +201,11 @@ def _derive_again(ledger: Ledger, release: Release, groups: Lookup | None) -> No
     def replace(part: str, rows: DataFrame) -> None:
         replace_rows_of(release, part, groups, rows, ["group_id", *PARTS[part]])
 
-    parts = {"records": records, **_figures(records, profiles, own.factors)}
+    parts = {
+        "records": records,
+        "facets": _facets(records, own.factors),
+        "years": dossiers.yearly_evidence(records, profiles, own.factors),
+    }
     run_together(ledger.spark, rank_among_all, *(partial(replace, *one) for one in parts.items()))
 
 
