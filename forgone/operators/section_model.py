@@ -8,10 +8,11 @@ from forgone.functions.codes import NO_SECTION
 from forgone.functions.money import stable_sum
 from forgone.functions.text import fold
 from forgone.operators.dimensions import with_section
-from forgone.operators.shaping import share_of
+from forgone.operators.shaping import share_of, union_all
 from forgone.session import checkpoint
 
 _EVERYONE = "*"
+_EXAMPLES_PER_TASK = 2**15
 _RESULT_COLUMNS = ("entity_id", "known_section", "split")
 
 
@@ -71,12 +72,32 @@ def fit_section_model(examples: DataFrame, prior_weight: float = 20.0) -> DataFr
     )
 
 
-def suggest_sections(examples: DataFrame, model: DataFrame) -> DataFrame:
-    """The most probable section of every example and its probability; nulls for an empty model."""
+def _token_weights(examples: DataFrame, model: DataFrame, n_common: int) -> DataFrame:
+    """The ``weights`` of all tokens of each example, partitioned by ``entity_id``."""
     tokens = examples.selectExpr("entity_id", "explode(tokens) AS token")
+    by_use = tokens.groupBy("token").count().orderBy(F.desc("count"), "token")
+    common = F.broadcast(checkpoint(by_use.limit(n_common).select("token")))
+    shared = model.join(common, "token", "semi").withColumnRenamed("weights", "shared")
+    rare = fan_out(model, tokens.join(common, "token", "anti"), "token", "entity_id")
+    n_cores = examples.sparkSession.sparkContext.defaultParallelism
+    return (
+        union_all([rare, tokens.join(common, "token", "semi")])
+        # Spark would size the tasks by the shuffle, which lacks most of the weights.
+        .repartition(max(examples.count() // _EXAMPLES_PER_TASK, n_cores), "entity_id")
+        .join(F.broadcast(shared), "token", "left")
+        .selectExpr("entity_id", "nvl(weights, shared) AS weights")
+    )
+
+
+def suggest_sections(examples: DataFrame, model: DataFrame, n_common: int = 2**15) -> DataFrame:
+    """The most probable section of every example and its probability; nulls for an empty model.
+
+    The ``n_common`` commonest tokens have a weight for nearly every section. Those are broadcast,
+    so that only the few weights of the other tokens are shuffled.
+    """
     odds = "aggregate(ranked, 0D, (total, other) -> total + exp(ranked[0].cost - other.cost))"
     suggestions = (
-        fan_out(model, tokens, "token", "entity_id")
+        _token_weights(examples, model, n_common)
         .selectExpr("entity_id", "inline(weights)")
         .groupBy("entity_id", "section")
         .agg((-stable_sum("weight")).alias("cost"))

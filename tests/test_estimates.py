@@ -12,7 +12,16 @@ from forgone.operators.section_model import fit_section_model, suggest_sections
 from forgone.operators.sketches import PERCENTILES, group_sketches, peer_quantiles, roll_up_sketches
 from forgone.plans.anomalies import approx_peer_quantiles
 from forgone.sources.store import Store
-from tests.support import entity, frame, ledger, record, rows, stated_rows, write_tables
+from tests.support import (
+    entity,
+    frame,
+    ledger,
+    record,
+    rows,
+    shuffled_columns,
+    stated_rows,
+    write_tables,
+)
 
 
 @pytest.fixture(params=["odd_dir", "sample_dir", "empty_dir"])
@@ -161,3 +170,17 @@ def test_a_small_section_keeps_its_word_among_any_number_of_others(spark, n_othe
     )
     suggested = suggest_sections(examples.where("split = 'test'"), fit_section_model(examples))
     assert rows(suggested, "predicted_section") == [("B",)]
+
+
+def test_scores_per_section_are_never_shuffled_and_rare_tokens_count_alike(spark, like_a_cluster):
+    examples = spark.range(60).selectExpr(
+        "id AS entity_id",
+        "id AS group_id",
+        "char(65 + id % 3) AS known_section",
+        "'train' AS split",
+        "array('*', 'trade' || id % 6, 'name' || id) AS tokens",
+    )
+    model = fit_section_model(examples).checkpoint()
+    suggested = suggest_sections(examples, model)
+    assert not any({"entity_id", "section"} <= moved for moved in shuffled_columns(suggested))
+    assert rows(suggested) == rows(suggest_sections(examples, model, n_common=3))
