@@ -13,12 +13,13 @@ import pytest
 
 from forgone import plain_sql
 from forgone.plans.documents import scan_with_lineage
-from forgone.sources import locale_csv, side_files
+from forgone.session import checkpoint
+from forgone.sources import csv_splits, locale_csv, side_files
 from forgone.sources.csv_splits import assemble_records
 from forgone.sources.ledger_files import CHUNK_SETTING, parse_downloads
 from forgone.sources.locale_csv import SPLIT_SETTING, read_with_lineage, read_yearly_files
 from forgone.sources.tables import TOTALS_FIELDS
-from tests.support import assert_matches_sql, csv_bytes, download, frame, rows
+from tests.support import assert_matches_sql, csv_bytes, download, frame, rows, shuffled_columns
 
 PIECES = ["0", "é", "\xff", "\x85", " ", ";", '"', '""', "\\", "\n", "\n\n", "\r\n", "#", "x" * 150]
 IN_BYTE_RANGES = {SPLIT_SETTING: 0, "spark.sql.files.maxPartitionBytes": 2000}
@@ -56,6 +57,24 @@ def test_any_lines_in_any_chunks_give_the_records_of_a_sequential_parser(spark,
     assert sorted(rows(found, "file", "record_no", "is_unclosed", "record_text")) == expected
 
 
+@pytest.mark.parametrize("step", [1, -1])
+def test_lines_are_numbered_without_a_shuffle_in_any_order(spark, configure, monkeypatch, step):
+    shuffles = []
+
+    def noting(df):
+        shuffles.append(shuffled_columns(df))
+        return checkpoint(df)
+
+    monkeypatch.setattr(csv_splits, "checkpoint", noting)
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 3})
+    records = ["a;b", '"c\n\nd";"e\nf"', '"g";h'] * 9
+    lines = [(0, n // 20, n, line) for n, line in enumerate("\n\n".join(records).split("\n"))]
+    table = frame(spark, "file INT, chunk INT, line_no INT, line STRING", lines[::step])
+    found = rows(assemble_records(table, ["file"], ";"), "record_no", "record_text")
+    assert sorted(found) == list(enumerate(records, 1))
+    assert shuffles == [[]]
+
+
 def test_downloads_in_chunks_equal_whole_ones(spark, configure):
     records = awkward_records(1, 60, TOTALS_FIELDS)
     records[7]["city"] = "a long line " * 1000
