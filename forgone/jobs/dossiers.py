@@ -168,7 +168,7 @@ def restate_dossiers(store: Store, ledger: Ledger) -> Release:
         if _PUBLISHED not in release:
             release.alias(_PUBLISHED, "records")
         store_downloads(release, judged, downloaded)
-        _derive_again(ledger, release, groups)
+        _derive_again(ledger, release, groups, _unsettled_records(latest, release, groups))
     return release
 
 
@@ -180,7 +180,21 @@ def _restated_groups(earlier: Release, judged: DataFrame, stated: DataFrame) ->
     return Lookup.measure(stated.select("group_id").distinct())
 
 
-def _derive_again(ledger: Ledger, release: Release, groups: Lookup | None) -> None:
+def _unsettled_records(earlier: Release, release: Release, groups: Lookup | None) -> Lookup:
+    """The ledgers, recipients and years in which the records of ``groups`` may have changed.
+
+    The others were published for a member, who stays one, and neither release restates them.
+    """
+    restating = union_all(one.read(_RESTATING) for one in (earlier, release) if _RESTATING in one)
+    if groups:
+        restating = deltas.only(restating, groups)
+    records = union_all([restating, rows_of(release, _STRAYS, groups)])
+    return Lookup.measure(records.select("ledger", *intake.RESTATED_KEY).distinct())
+
+
+def _derive_again(
+    ledger: Ledger, release: Release, groups: Lookup | None, unsettled: Lookup
+) -> None:
     """Bring the dossiers of ``groups``, or of all, in line with the stored records."""
     published = union_all(rows_of(release, name, groups) for name in (_PUBLISHED, _STRAYS))
     restating = release.read(_RESTATING)
@@ -199,7 +213,8 @@ def _derive_again(ledger: Ledger, release: Release, groups: Lookup | None) -> No
         _PROFILES.update(release, sectors.rank_profiles(merged))
 
     def replace(part: str, rows: DataFrame) -> None:
-        replace_rows_of(release, part, groups, rows, ["group_id", *PARTS[part]])
+        suspects = unsettled if part == "records" else None
+        replace_rows_of(release, part, groups, rows, ["group_id", *PARTS[part]], suspects)
 
     parts = {
         "records": records,

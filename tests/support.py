@@ -149,6 +149,46 @@ def scanned(df: DataFrame) -> dict[str, Counter]:
     return dict(tables)
 
 
+def shuffles_run(df: DataFrame) -> list[tuple[set[str], int]]:
+    """For each shuffle that computing ``df`` took, its columns and its number of rows."""
+    shuffles, nodes = [], [df._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        kind = node.getClass().getSimpleName()
+        if kind == "ShuffleExchangeExec":
+            n_rows = node.metrics().apply("shuffleRecordsWritten").value()
+            shuffles.append((set(node.schema().fieldNames()), n_rows))
+        if kind == "AdaptiveSparkPlanExec":
+            nodes.append(node.executedPlan())
+        elif kind.endswith("QueryStageExec"):
+            nodes.append(node.plan())
+        else:
+            nodes += (node.children().apply(n) for n in range(node.children().size()))
+    return shuffles
+
+
+@contextmanager
+def counting_shuffles(spark: SparkSession) -> Iterator[Counter]:
+    """Count, per column, the rows that are shuffled on the way to a checkpoint or a collect."""
+    moved, computed = Counter(), []
+
+    def noted(action: Callable) -> Callable:
+        def run(df: DataFrame) -> object:
+            computed.append(df)
+            return action(df)
+
+        return run
+
+    frame_class = type(spark.range(0))
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "collect"):
+            patch.setattr(frame_class, name, noted(getattr(frame_class, name)))
+        yield moved
+    for df in computed:
+        for columns, n_rows in shuffles_run(df):
+            moved.update(dict.fromkeys(columns, n_rows))
+
+
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that rounding in doubles can't reorder the rows."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
