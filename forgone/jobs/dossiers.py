@@ -90,23 +90,24 @@ def _facets(
 
 def _write_records(ledger: Ledger, release: Release) -> None:
     """The texts that many records share pass through the shuffle and the sort as codes."""
-    found = dossiers.audited_records(*map(ledger.table, ("waiver_totals", "waiver_detail")))
-    marked, (n_members, n_strays) = checkpoint_and_measure(
-        dossiers.with_membership(found, ledger.entities),
-        F.expr("array(count_if(is_member), count_if(NOT is_member))"),
+    raw, layout = map(ledger.table, ("waiver_totals", "waiver_detail")), _LAYOUTS["records"]
+    found, n_found = checkpoint_and_measure(dossiers.audited_records(*raw), F.expr("count(*)"))
+    marked, codes = run_together(
+        ledger.spark,
+        partial(dossiers.with_membership, found),
+        partial(Codebook.of, found, _SHARED_TEXTS),
     )
-    codes, layout = Codebook.of(marked, _SHARED_TEXTS), _LAYOUTS["records"]
 
-    def write(name: str, test: str, n_rows: int) -> None:
-        short = codes.shorten(marked.where(test).drop("is_member"))
+    def write(name: str, records: DataFrame, n_rows: int) -> None:
+        short = codes.shorten(records.drop("is_member"))
         ordered = layout.in_ranges(short, n_rows).sortWithinPartitions(*layout.cluster_by)
         release.write(name, codes.restore(ordered), layout, True)
 
-    run_together(
-        ledger.spark,
-        partial(write, "records", "is_member", n_members),
-        partial(write, _STRAYS, "NOT is_member", n_strays),
-    )
+    def write_strays() -> None:
+        write(_STRAYS, *checkpoint_and_measure(marked.where("NOT is_member"), F.expr("count(*)")))
+
+    write_members = partial(write, "records", marked.where("is_member"), n_found)
+    run_together(ledger.spark, write_members, write_strays)
 
 
 def _write_figures(release: Release, factors: DataFrame) -> None:
@@ -204,7 +205,7 @@ def _derive_again(
     own = ledger.without_records()
     own.provide(totals=dossiers.of_ledger(in_force, "totals"))
     own.keep("entities", "factors")
-    records = dossiers.with_membership(in_force, own.entities).where("is_member").drop("is_member")
+    records = dossiers.with_membership(in_force).where("is_member").drop("is_member")
     profiles = checkpoint(sectors.group_profiles(own.classes))
 
     def rank_among_all() -> None:

@@ -45,13 +45,11 @@ def _with_findings(
         marked = audits.with_value(raw).withColumn("findings", F.concat_ws("|", *found))
         return staging.STAGE[layout](marked, "findings", *keep).withColumn("ledger", F.lit(layout))
 
-    firsts = Lookup.measure(repeats.select(*_PLACE, "first_file_name", "first_record_no"))
+    of_first = ["first_file_name", "first_record_no"]
+    firsts = Lookup.measure(repeats.dropna(subset=_PLACE).select(*_PLACE, *of_first))
     findings = "concat_ws('|', nvl2(first_record_no, 'repeated', NULL), nullif(findings, ''))"
-    detail = (
-        staged(raw_detail, "detail")
-        .join(firsts.side, _PLACE, "left")
-        .withColumn("findings", F.expr(findings))
-    )
+    detail = firsts.annotate(staged(raw_detail, "detail"), _PLACE, of_first)
+    detail = detail.withColumn("findings", F.expr(findings))
     records = union_all([staged(raw_totals, "totals"), detail]).withColumn("group_id", group_of())
     leading = ["group_id", "tax_year", "ledger", *_PLACE, "entity_id", "amount", "findings"]
     return records.select(*leading, *(name for name in records.columns if name not in leading))
@@ -70,11 +68,15 @@ def restated_records(published: DataFrame, restating: DataFrame) -> DataFrame:
     )
 
 
-def with_membership(records: DataFrame, entities: DataFrame) -> DataFrame:
-    """Add whether a record's recipient ``is_member`` of its group, by being among ``entities``."""
-    members = Lookup.measure(entities.selectExpr("entity_id", "true AS is_member"))
-    marked = members.attach(records, ["entity_id"], ["is_member"], "file_name, record_no", "left")
-    return marked.fillna(False, "is_member")
+def with_membership(records: DataFrame) -> DataFrame:
+    """Add whether a record's recipient ``is_member`` of its group, by having a totals record.
+
+    Nearly all are, so it is the others that are looked up. ``records`` is read more than once.
+    """
+    recipients = records.groupBy("entity_id").agg(F.expr("bool_or(ledger = 'totals') AS is_member"))
+    strays = Lookup.measure(recipients.where("NOT is_member"))
+    marked = strays.annotate(records, ["entity_id"], ["is_member"], "file_name, record_no")
+    return marked.fillna(True, "is_member")
 
 
 def yearly_evidence(records: DataFrame, profiles: DataFrame, factors: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import pytest
 
+from forgone import plain_sql
 from forgone.distributed import sieve
 from forgone.distributed.lookup import Lookup
-from forgone.jobs.dossiers import publish_company_dossiers, update_dossiers
+from forgone.jobs.dossiers import dossier_records, publish_company_dossiers, update_dossiers
 from forgone.operators import deltas
 from forgone.plans.clustered import rows_of
 from forgone.sources import store as store_module
@@ -13,6 +14,7 @@ from forgone.sources.store import Store
 from forgone.sources.tables import TOTALS_FIELDS
 from tests.support import (
     add_file,
+    assert_matches_sql,
     counting_shuffles,
     csv_bytes,
     download,
@@ -74,3 +76,13 @@ def test_a_dossier_update_compares_only_restated_records(spark, tmp_path):
         years = update_dossiers(spark, data_dir, store.root)
     assert rows(years, "n_records") == [(491,)] and store.latest().read("records").count() == 491
     assert 0 < moved["was"] < 100
+
+
+def test_only_repeats_and_strays_are_shuffled_to_be_marked(spark, like_a_cluster, tmp_path):
+    known = [record(entity(n % 40), 2020, n, tax="T") for n in range(600)]
+    detail = ledger(*known, *known[:5], *(record(entity(99), 2020, n) for n in range(5)))
+    data_dir = write_tables(tmp_path, waiver_totals=ledger(*known[:40]), waiver_detail=detail)
+    with counting_shuffles(spark) as moved:
+        records = dossier_records(spark, data_dir)
+    assert_matches_sql(records, plain_sql.statement("dossier_records"), data_dir)
+    assert 0 < moved["findings"] < 60 and moved["fingerprint"] < 120
