@@ -4,7 +4,7 @@ Apart from its rank, a dossier depends on no other group's records. So an update
 dossiers that a restatement concerns, and does so from the store and the new downloads alone.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from forgone.defaults import AS_OF_MONTH
 from forgone.distributed.codebook import Codebook
 from forgone.distributed.lookup import Lookup
+from forgone.distributed.skew import Crowds
 from forgone.errors import WrongStoreError
 from forgone.jobs.downloads import judge_new_downloads, store_downloads
-from forgone.operators import deltas, dossiers, explorer, facts, intake, sectors
+from forgone.operators import deltas, dossiers, explorer, intake, sectors
 from forgone.operators.explorer import GROUP_SEARCH_FIELDS
 from forgone.operators.shaping import union_all
 from forgone.operators.staging import ITEM_FIELDS
@@ -39,8 +40,9 @@ PARTS = {
 }
 _LAYOUTS = {part: Layout(cluster_by=("group_id", *order)) for part, order in PARTS.items()}
 _SHARED_TEXTS = ("ledger", "industry_desc", *ITEM_FIELDS)
-# A group with more records than this in a year has them summed before they meet in one task.
-_MANY_RECORDS = 2**13
+_WHOLE_GROUPS = Layout(cluster_by=("group_id",))
+# A group with many more records than this has them summed before they meet in one task.
+_MANY_RECORDS = 2**16
 _PROFILES = IndexedTable("profile", "search_index", "group_id", GROUP_SEARCH_FIELDS)
 # What updates need besides: the records as first published, those among them whose recipient was
 # unknown then, and the records of the current downloads.
@@ -81,11 +83,28 @@ def _side_input_digests(ledger: Ledger) -> dict[str, str]:
     return sector_rule_digests(ledger) | deltas.digests(prices) | {"as_of": ledger.as_of}
 
 
-def _facets(
-    records: DataFrame, factors: DataFrame, deal: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def _profiles(ledger: Ledger, records: DataFrame) -> DataFrame:
+    """A recipient's ``records`` lie together, so few rows leave the tasks that read them."""
+    own = ledger.without_records()
+    own.provide(totals=dossiers.of_ledger(records, "totals"))
+    own.keep_entities("legal_name", "industry_code", "total_amount")
+    return sectors.group_profiles(own.classes)
+
+
+def _figures(records: DataFrame, profiles: DataFrame, factors: DataFrame) -> dict[str, DataFrame]:
+    """The facets and years. Each is dealt into the ranges of its files first, and summed there."""
+    crowds = Crowds.of(records, "group_id", _MANY_RECORDS)
+
+    def deal(layout: Layout, measures: Sequence[str], rows: DataFrame) -> DataFrame:
+        return layout.in_ranges(crowds.thin(rows, *measures), crowds.n_rows)
+
     totals, detail = (dossiers.of_ledger(records, layout) for layout in ("totals", "detail"))
-    return explorer.group_detail(totals, detail, factors, deal=deal)
+    by_facet = partial(deal, _LAYOUTS["facets"], ["amount"])
+    by_group = partial(deal, _WHOLE_GROUPS, ["amount", "count"])
+    return {
+        "facets": explorer.group_detail(totals, detail, factors, deal=by_facet, bases=detail),
+        "years": dossiers.yearly_evidence(records, profiles, factors, by_group),
+    }
 
 
 def _write_records(ledger: Ledger, release: Release) -> None:
@@ -110,39 +129,23 @@ def _write_records(ledger: Ledger, release: Release) -> None:
     run_together(ledger.spark, write_members, write_strays)
 
 
-def _write_figures(release: Release, factors: DataFrame) -> None:
-    """The facets are dealt into the ranges of their files first, which is their only shuffle."""
-    records, layout = release.read("records"), _LAYOUTS["facets"]
-    # Sorting samples its input first, which would otherwise be computed twice.
-    years = checkpoint(dossiers.yearly_evidence(records, release.read("profile"), factors))
-
-    def deal(amounts: DataFrame) -> DataFrame:
-        large = Lookup.measure(years.where(F.col("n_records") > _MANY_RECORDS).select("group_id"))
-        if not large.rows.isEmpty():
-            sums = facts.yearly_sums(deltas.only(amounts, large), *layout.cluster_by)
-            amounts = deltas.replace_rows(amounts, large, sums)
-        return layout.in_ranges(amounts, records.count())
-
-    def write_facets() -> None:
-        facets = _facets(records, factors, deal).sortWithinPartitions(*layout.cluster_by)
-        release.write("facets", facets, layout, True)
-
-    write_years = partial(release.write, "years", years, _LAYOUTS["years"])
-    run_together(release.spark, write_facets, write_years)
-
-
 def write_dossiers(ledger: Ledger, release: Release) -> None:
     """Write all parts, clustered by group, and the index of the profiles."""
-
-    def write_profiles() -> None:
-        _PROFILES.write(release, sectors.rank_profiles(sectors.group_profiles(ledger.classes)))
-
-    ledger.keep("entities", "factors")
-    write_records = partial(_write_records, ledger, release)
     release.notes["side_inputs"], _, _ = run_together(
-        ledger.spark, partial(_side_input_digests, ledger), write_profiles, write_records
+        ledger.spark,
+        partial(_side_input_digests, ledger),
+        partial(ledger.keep, "factors"),
+        partial(_write_records, ledger, release),
     )
-    _write_figures(release, ledger.factors)
+    records = release.read("records")
+    profiles = sectors.rank_profiles(_profiles(ledger, records))
+
+    def write(part: str, rows: DataFrame) -> None:
+        layout = _LAYOUTS[part]
+        release.write(part, rows.sortWithinPartitions(*layout.cluster_by), layout, True)
+
+    figures = (partial(write, *one) for one in _figures(records, profiles, ledger.factors).items())
+    run_together(ledger.spark, partial(_PROFILES.write, release, profiles), *figures)
 
 
 def restate_dossiers(store: Store, ledger: Ledger) -> Release:
@@ -202,11 +205,9 @@ def _derive_again(
     if groups:
         restating = deltas.only(restating, groups)
     in_force = checkpoint(dossiers.restated_records(published, restating))
-    own = ledger.without_records()
-    own.provide(totals=dossiers.of_ledger(in_force, "totals"))
-    own.keep("entities", "factors")
+    ledger.keep("factors")
     records = dossiers.with_membership(in_force).where("is_member").drop("is_member")
-    profiles = checkpoint(sectors.group_profiles(own.classes))
+    profiles = checkpoint(_profiles(ledger, in_force))
 
     def rank_among_all() -> None:
         stored = release.read("profile").drop("rank_no")
@@ -217,11 +218,7 @@ def _derive_again(
         suspects = unsettled if part == "records" else None
         replace_rows_of(release, part, groups, rows, ["group_id", *PARTS[part]], suspects)
 
-    parts = {
-        "records": records,
-        "facets": _facets(records, own.factors),
-        "years": dossiers.yearly_evidence(records, profiles, own.factors),
-    }
+    parts = {"records": records, **_figures(records, profiles, ledger.factors)}
     run_together(ledger.spark, rank_among_all, *(partial(replace, *one) for one in parts.items()))
 
 

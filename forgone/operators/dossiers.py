@@ -1,10 +1,11 @@
 """What a group's dossier holds: its source records, and the yearly figures they add up to."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
-from forgone.distributed.skew import growing
 from forgone.functions.codes import group_of
 from forgone.functions.money import TOTAL
 from forgone.operators import audits, intake, staging
@@ -79,31 +80,50 @@ def with_membership(records: DataFrame) -> DataFrame:
     return marked.fillna(True, "is_member")
 
 
-def yearly_evidence(records: DataFrame, profiles: DataFrame, factors: DataFrame) -> DataFrame:
+def yearly_evidence(
+    records: DataFrame,
+    profiles: DataFrame,
+    factors: DataFrame,
+    deal: Callable[[DataFrame], DataFrame] | None = None,
+) -> DataFrame:
     """Per group and year, what each ledger states, in which files, and whether it needs a caveat.
 
     It does if the ledgers disagree, a detail record is repeated or negative, or the year is
-    partial.
+    partial. ``deal`` may partition the rows by group, having summed any ``amount`` and ``count``.
+    The profiles travel with them, so that is then the only shuffle.
     """
-    is_detail = "ledger = 'detail'"
+    counted = records.selectExpr(
+        "group_id",
+        "tax_year",
+        "file_name",
+        "ledger = 'detail' AS is_detail",
+        "first_record_no IS NOT NULL AS is_repeat",
+        "amount < 0 AS is_negative",
+        "1L AS count",
+        "amount",
+    )
+    labels = profiles.selectExpr("group_id", "struct(group_name, sector) AS profile")
+    rows = union_all([counted, labels])
     return (
-        records.groupBy("group_id", "tax_year")
+        (deal(rows) if deal else rows)
+        .groupBy("group_id", "tax_year")
         .agg(
-            F.expr(f"CAST(sum(IF({is_detail}, NULL, amount)) AS {TOTAL}) AS totals_amount"),
-            F.expr(f"CAST(sum(IF({is_detail}, amount, NULL)) AS {TOTAL}) AS detail_amount"),
-            F.expr("count(*) AS n_records"),
+            F.expr(f"CAST(sum(amount) FILTER (WHERE NOT is_detail) AS {TOTAL}) AS totals_amount"),
+            F.expr(f"CAST(sum(amount) FILTER (WHERE is_detail) AS {TOTAL}) AS detail_amount"),
+            F.expr("sum(count) AS n_records"),
             # The set grows with the number of files, not with that of records.
             F.expr("array_join(sort_array(collect_set(file_name)), '|') AS source_files"),
-            F.expr("count(first_record_no) AS n_repeats"),
-            F.expr(f"count_if({is_detail} AND amount < 0) AS n_negative"),
+            F.expr("sum(IF(is_repeat, count, 0)) AS n_repeats"),
+            F.expr("sum(IF(is_detail AND is_negative, count, 0)) AS n_negative"),
+            F.expr("max(profile) AS profile"),
         )
-        .join(growing(profiles), "group_id")
+        .withColumn("profile", F.expr("max(profile) OVER (PARTITION BY group_id)"))
+        .where("n_records > 0 AND profile IS NOT NULL")
         .join(F.broadcast(factors), "tax_year", "left")
         .selectExpr(
             "group_id",
             "tax_year",
-            "group_name",
-            "sector",
+            "profile.*",
             "totals_amount",
             "detail_amount",
             "totals_amount * factor AS real_amount",

@@ -1,12 +1,15 @@
 """Dossiers are written with few and narrow shuffles. All records are made up."""
 
+from forgone import plain_sql
 from forgone.distributed.codebook import Codebook
+from forgone.distributed.skew import Crowds
 from forgone.jobs import dossiers
 from forgone.plans.dashboard import group_detail
 from forgone.sources import layouts
 from forgone.sources.layouts import Layout
 from forgone.sources.store import Store
 from tests.support import (
+    assert_matches_sql,
     assert_same_rows,
     entity,
     frame,
@@ -50,3 +53,32 @@ def test_records_travel_as_codes_and_large_groups_as_sums(spark, tmp_path, monke
     dossiers.publish_company_dossiers(spark, data_dir, store.root)
     assert any({"_code", "record_no"} <= moved for moved in shuffles[dossiers.PARTS["records"]])
     assert_same_rows(rows(store.latest().read("facets")), rows(group_detail(spark, data_dir)))
+
+
+def test_only_crowded_keys_are_summed_before_they_meet(spark):
+    table = spark.range(300).selectExpr("IF(id < 200, NULL, id DIV 2) AS key", "id AS amount")
+    crowds = Crowds.of(table, "key", many=50)
+    expected = [(None, sum(range(200))), *((n // 2, n) for n in range(200, 300))]
+    assert_same_rows(rows(crowds.gather(table, ["key"], "amount")), expected)
+
+
+def test_facets_and_years_take_one_narrow_shuffle_each(spark, odd_dir, monkeypatch):
+    writer, written = Layout.writer, {}
+
+    def noting(layout, df, *rest):
+        written[layout.cluster_by[1:]] = df
+        return writer(layout, df, *rest)
+
+    monkeypatch.setattr(Layout, "writer", noting)
+    dossiers.publish_company_dossiers(spark, odd_dir)
+    (of_facets,), (of_years,) = (
+        [moved for moved in shuffled_columns(written[dossiers.PARTS[part]]) if "group_id" in moved]
+        for part in ("facets", "years")
+    )
+    assert "_code" in of_facets and "profile" in of_years
+
+
+def test_the_years_of_large_groups_count_every_record(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(dossiers, "_MANY_RECORDS", 3)
+    years = dossiers.publish_company_dossiers(spark, odd_dir)
+    assert_matches_sql(years, plain_sql.statement("publish_company_dossiers"), odd_dir)
