@@ -12,16 +12,17 @@ from forgone import plain_sql
 from forgone.distributed.lookup import Lookup
 from forgone.errors import WrongStoreError
 from forgone.jobs.dossiers import Dossiers, publish_company_dossiers
-from forgone.jobs.warehouse import build_warehouse
+from forgone.jobs.warehouse import build_warehouse, derive_mart
 from forgone.operators import explorer, search_index
 from forgone.plans import anomalies, dashboard, real_terms, recipients, warehouse
-from forgone.plans.warehouse import CUBE, DIRECTORY, open_layers
+from forgone.plans.warehouse import BASES, CUBE, DIRECTORY, open_layers
 from forgone.sources import layouts
 from forgone.sources.layouts import KeyRanges, Layout
 from forgone.sources.store import Release, Store
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
+    counting_shuffles,
     entity,
     frame,
     ledger,
@@ -287,3 +288,22 @@ def test_a_stopped_run_leaves_the_earlier_dossiers(spark, empty_dir, dossiers, m
     assert Dossiers(spark, before.root).release.tables == before.tables
     with pytest.raises(WrongStoreError):
         Dossiers(spark, empty_dir)
+
+
+def test_distinct_counts_shuffle_no_row_per_fact(spark, wide_dir, wide_warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    stored = open_layers(spark, wide_dir, wide_warehouse)
+    with counting_shuffles(spark) as moved:
+        by_state = rows(derive_mart(stored, "mart_state_year"), "tax_year", "n_groups")
+        by_basis = rows(derive_mart(stored, BASES), "n_entities")
+    assert by_state == [(2020, N_GROUPS), (2021, N_GROUPS)]
+    assert sum(count for (count,) in by_basis) == stored.dim_entity.count()
+    assert moved["group_id"] < 1.1 * N_GROUPS and moved["legal_basis"] < 100
+
+
+def test_the_drill_down_of_all_groups_shuffles_each_amount_once(spark, wide_dir, wide_warehouse):
+    with counting_shuffles(spark) as moved:
+        facets = rows(dashboard.group_detail(spark, wide_dir, warehouse_dir=wide_warehouse))
+    assert_same_rows(facets, stated_rows(wide_dir, "group_detail"))
+    n_facts = Store(spark, wide_warehouse).latest().read("fact_item_year").count()
+    assert moved["facet"] == 3 * n_facts <= moved["_code"]
