@@ -1,16 +1,18 @@
 """Steps shuffle only the rows they concern, even if nothing is broadcast. Records are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from forgone import plain_sql
 from forgone.distributed import sieve
 from forgone.distributed.lookup import Lookup
 from forgone.jobs.dossiers import dossier_records, publish_company_dossiers, update_dossiers
+from forgone.jobs.warehouse import build_warehouse
 from forgone.operators import deltas
 from forgone.plans.clustered import rows_of
 from forgone.sources import store as store_module
 from forgone.sources.layouts import Layout
-from forgone.sources.store import Store
+from forgone.sources.store import Release, Store
 from forgone.sources.tables import TOTALS_FIELDS
 from tests.support import (
     add_file,
@@ -21,8 +23,10 @@ from tests.support import (
     entity,
     frame,
     ledger,
+    physical_plan,
     record,
     rows,
+    shuffled_columns,
     write_tables,
 )
 
@@ -86,3 +90,24 @@ def test_only_repeats_and_strays_are_shuffled_to_be_marked(spark, like_a_cluster
         records = dossier_records(spark, data_dir)
     assert_matches_sql(records, plain_sql.statement("dossier_records"), data_dir)
     assert 0 < moved["findings"] < 60 and moved["fingerprint"] < 120
+
+
+def test_a_build_sorts_codes_and_keys_its_facts_in_one_shuffle(
+    spark, odd_dir, configure, tmp_path, monkeypatch
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    write, written = Release.write, {}
+
+    def noting(release, name, df, *rest):
+        written[name] = df
+        write(release, name, df, *rest)
+
+    monkeypatch.setattr(Release, "write", noting)
+    totals = build_warehouse(spark, odd_dir, str(tmp_path))
+    assert_matches_sql(totals, plain_sql.statement("build_warehouse"), odd_dir)
+    for fact in ("fact_entity_year", "fact_item_year"):
+        assert sum("tax_year" in moved for moved in shuffled_columns(written[fact])) == 1
+    assert "_code#" in physical_plan(written["stage_detail"])
+    files = list(tmp_path.glob("*/stage_*/*/*.parquet"))
+    ids = [pq.read_table(file, partitioning=None)["entity_id"].to_pylist() for file in files]
+    assert ids and ids == list(map(sorted, ids))
