@@ -8,8 +8,9 @@ from forgone.distributed import sieve
 from forgone.distributed.lookup import Lookup
 from forgone.jobs.dossiers import dossier_records, publish_company_dossiers, update_dossiers
 from forgone.jobs.warehouse import build_warehouse
-from forgone.operators import deltas
+from forgone.operators import deltas, marts
 from forgone.plans.clustered import rows_of
+from forgone.session import checkpoint
 from forgone.sources import store as store_module
 from forgone.sources.layouts import Layout
 from forgone.sources.store import Release, Store
@@ -17,6 +18,7 @@ from forgone.sources.tables import TOTALS_FIELDS
 from tests.support import (
     add_file,
     assert_matches_sql,
+    assert_same_rows,
     counting_shuffles,
     csv_bytes,
     download,
@@ -111,3 +113,25 @@ def test_a_build_sorts_codes_and_keys_its_facts_in_one_shuffle(
     files = list(tmp_path.glob("*/stage_*/*/*.parquet"))
     ids = [pq.read_table(file, partitioning=None)["entity_id"].to_pylist() for file in files]
     assert ids and ids == list(map(sorted, ids))
+
+
+def test_changed_standings_are_found_without_shuffling_the_mart_again(spark):
+    def entity_years(amount):
+        return spark.range(120).selectExpr(
+            "string(id DIV 3) AS group_id",
+            "group_id AS entity_id",
+            "'C' AS section_code",
+            "int(2020 + id % 3) AS tax_year",
+            f"CAST({amount} AS DECIMAL(30,2)) AS amount",
+        )
+
+    labels = frame(spark, "label_maps", [])
+    mart = checkpoint(marts.mart_group_year(entity_years("id + 1"), labels))
+    restated = entity_years("CASE id WHEN 0 THEN 4 WHEN 3 THEN 1 ELSE id + 1 END")
+    restated = restated.where("NOT (group_id = '0' AND tax_year = 2022)")
+    groups = Lookup.measure(frame(spark, "group_id STRING", [("0",), ("1",), ("2",)]))
+    with counting_shuffles(spark) as moved:
+        changes = rows(deltas.group_year_changes(mart, restated, groups, range(2020, 2023), labels))
+    differing = rows(marts.mart_group_year(restated, labels).subtract(mart))
+    assert_same_rows(changes, [*differing, ("0", 2022, *[None] * 13)])
+    assert len(changes) < 50 and not moved["rank_year"]
