@@ -8,7 +8,7 @@ from forgone.distributed import sieve
 from forgone.distributed.lookup import Lookup
 from forgone.jobs.dossiers import dossier_records, publish_company_dossiers, update_dossiers
 from forgone.jobs.warehouse import build_warehouse
-from forgone.operators import deltas, marts
+from forgone.operators import audits, deltas, marts
 from forgone.plans.clustered import rows_of
 from forgone.session import checkpoint
 from forgone.sources import store as store_module
@@ -135,3 +135,14 @@ def test_changed_standings_are_found_without_shuffling_the_mart_again(spark):
     differing = rows(marts.mart_group_year(restated, labels).subtract(mart))
     assert_same_rows(changes, [*differing, ("0", 2022, *[None] * 13)])
     assert len(changes) < 50 and not moved["rank_year"]
+
+
+def test_only_evidence_is_shuffled_with_its_raw_fields(spark, like_a_cluster):
+    plain = [record(entity(n), 2020, n) for n in range(500)]
+    odd = [record(entity(1), 2020, -5), record(audits.SENTINEL_ID, 2020, 5), *plain[:3]]
+    detail = frame(spark, "waiver_detail", ledger(*plain, *odd))
+    with counting_shuffles(spark) as moved:
+        evidence = audits.evidence_records(detail, audits.duplicate_rows(detail))
+    counts = {name: records.count() for name, records in evidence.items()}
+    assert counts == {"repeated": 3, "negative": 1, "sentinel": 1}
+    assert 5 <= moved["legal_name"] < 25
