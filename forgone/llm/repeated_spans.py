@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forgone.distributed.lookup import Lookup
-from forgone.distributed.skew import growing, with_group_summary
+from forgone.distributed.skew import growing
 from forgone.llm.execution import (
     Columns,
     flat_map_texts,
@@ -27,6 +27,7 @@ _SPANS = (
     " is_excerpt BOOLEAN"
 )
 _MAX_UNSALTED = 1024
+_FIRST = ("first_id", "first_version", "first_start")
 _CUT = "clean_text STRING, removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>"
 _SENTENCE_END = "[.!?…؟।。！？][\"'”’»)\\]]*$"
 
@@ -140,25 +141,39 @@ def remove_repeated_spans(docs: DataFrame, rule: SpanRule = SpanRule()) -> DataF
 def _later_occurrences(spans: DataFrame) -> DataFrame:
     """Per document, the sorted ranges of the spans that have an earlier occurrence.
 
-    The few occurrences of most spans meet in one shuffle. Frequent spans take a salted join, so a
-    passage that most documents share is spread over many tasks.
+    The few occurrences of most spans meet in one shuffle. A frequent span looks its first
+    occurrence up instead, so a passage that most documents share is spread over many tasks.
     The ranges are distinct, so their number is bounded by the text however often its row repeats.
     """
     place = "struct(doc_id, version, start)"
-    counts = spans.groupBy("digest").count()
-    frequent = Lookup.measure(counts.where(F.col("count") > _MAX_UNSALTED).select("digest")).side
-    few, many = (spans.join(frequent, "digest", how) for how in ("anti", "semi"))
-    few = few.withColumn("first", F.expr(f"min({place}) OVER (PARTITION BY digest, checksum)"))
-    many = with_group_summary(many, ["digest", "checksum"], [F.expr(f"min({place}) first")], place)
+    firsts = _frequent_firsts(spans, place)
+    marked = firsts.attach(spans, ["digest", "checksum"], _FIRST, place, "left")
+    is_rare = "first_start IS NULL"
+    piece = f"if({is_rare}, 0, hash({place}))"
+    nearby = f"min({place}) OVER (PARTITION BY digest, checksum, {piece})"
+    looked_up = "struct(first_id AS doc_id, first_version AS version, first_start AS start)"
     is_in_first = "doc_id <=> first.doc_id AND version = first.version"
     return (
-        few.unionByName(many)
+        marked.withColumn("first", F.expr(f"if({is_rare}, {nearby}, {looked_up})"))
         .where(f"{place} <> first AND NOT (is_excerpt AND {is_in_first})")
         .groupBy("doc_id", "version")
         .agg(F.expr("sort_array(collect_set(array(start, start + length))) AS ranges"))
     )
 
 
+def _frequent_firsts(spans: DataFrame, place: str) -> Lookup:
+    """One row for each frequent span, with the ``place`` where it first occurs."""
+    counts = spans.groupBy("digest").count()
+    frequent = Lookup.measure(counts.where(F.col("count") > _MAX_UNSALTED).select("digest"))
+    firsts = (
+        spans.join(frequent.side, "digest", "semi")
+        .groupBy("digest", "checksum")
+        .agg(F.expr(f"min({place}) AS first"))
+        .select("digest", "checksum", "first.*")
+    )
+    return Lookup.measure(firsts.toDF("digest", "checksum", *_FIRST))
+
+
 def _cut_texts(texts: pa.Array, ranges: pa.Array) -> Columns:
     results = list(map(_cut, texts.to_pylist(), ranges.to_pylist()))
     return {"clean_text": [text for text, _ in results], "removed": [gone for _, gone in results]}

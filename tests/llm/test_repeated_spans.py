@@ -173,3 +173,14 @@ def test_frequent_and_rare_spans_go_alike(spark, like_a_cluster, monkeypatch):
     texts = [f"{prose(n % 6, 30)} {prose(n + 10, 10)} {prose(9, 30)}" for n in range(12)]
     removed = by_id(remove_repeated_spans(documents(spark, texts)), "removed")
     assert removed == plain_removals(texts, SpanRule())
+
+
+def test_a_frequent_span_is_looked_up_from_a_single_row(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "_MAX_UNSALTED", 3)
+    places = [(n or None, 0, start, 5) for n in range(40) for start in (0, 10)]
+    table = [(7, 1, *place, True) for place in places] + [(7, 2, 1, 0, 20, 5, False)]
+    spans = spark.createDataFrame(table, repeated_spans._SPANS)
+    later = repeated_spans._later_occurrences(spans)
+    assert dict(rows(later, "doc_id", "ranges")) == {n: [[0, 5], [10, 15]] for n in range(1, 40)}
+    plan = later._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Generate" not in plan
