@@ -16,7 +16,8 @@ many of its rows have changed. :func:`compact_warehouse` merges the patches when
 
 The additive marts aren't derived from whole years again. What the changed groups contributed is
 subtracted, and what they contribute now is added, which takes only those groups' facts. Ranks and
-concentration take the other groups' sums from the group mart.
+concentration take the other groups' sums from the group mart. That reads the changed groups twice,
+so once a change is widespread, as a new year is, the marts of its years are derived anew instead.
 """
 
 from collections.abc import Collection, Sequence
@@ -42,6 +43,7 @@ from forgone.plans.ledger import Ledger
 from forgone.plans.warehouse import BASES, CUBE, DIRECTORY, KIND, SECTOR_RULES, SUBTOTALS, Warehouse
 from forgone.session import checkpoint, run_together
 from forgone.sources import patches
+from forgone.sources.layouts import KeyRanges
 from forgone.sources.ledger_files import LAYOUTS
 from forgone.sources.side_files import SIDE_INPUTS
 from forgone.sources.store import Release, Store
@@ -51,21 +53,30 @@ _MARTS_SHOWING = {
     "mechanism_rules": ("mart_item_year", "mart_mechanism_year", "mart_section_mechanism"),
     "section_names": ("mart_section_year", "mart_section_mechanism", "mart_group_year"),
 }
+# Looking for more recipients or groups than this skips no pages of a stored table.
+_FEW_KEYS = 10_000
+_WIDESPREAD_SHARE = 1 / 8
 
 
 @dataclass(frozen=True)
 class Touched:
     """Where one ledger may have changed: pairs of ``entity_id`` and year, and each by itself."""
 
-    keys: DataFrame
+    keys: Lookup
     entities: Lookup
     years: set[int]
 
     @classmethod
     def by(cls, *records: DataFrame) -> Self:
         """The recipients and years of ``records``."""
-        keys = checkpoint(union_all(records).select(intake.RESTATED_KEY).distinct())
-        return cls(keys, Lookup.measure(keys.select("entity_id").distinct()), years_of(keys))
+        keys = Lookup.measure(union_all(records).select(intake.RESTATED_KEY).distinct())
+        entities = Lookup.measure(keys.rows.select("entity_id").distinct())
+        return cls(keys, entities, years_of(keys.rows))
+
+    def records_in(self, *tables: DataFrame) -> list[DataFrame]:
+        """The staged records of just these pairs, without the recipients' other years."""
+        is_near = KeyRanges.covering(self.entities.rows, "entity_id").condition()
+        return [only(table.where(is_near & in_years(self.years)), self.keys) for table in tables]
 
 
 def apply_updates(store: Store, raw: Ledger, with_index: bool = False) -> Release:
@@ -160,15 +171,15 @@ class _Update:
         touched = Touched.by(*concerned)
         if years := touched.years:
             sources = (release.read(name).where(in_years(years)) for name in (published, restating))
-            self.refresh(stage, intake.restated_ledger(*sources), touched.keys)
+            self.refresh(stage, intake.restated_ledger(*sources), touched.keys.rows)
             self._update_subtotals(layout, touched)
         return touched
 
     def _update_subtotals(self, layout: str, touched: Touched) -> None:
         """Few recipients' old sums are swapped for their new ones; for many, the years are read."""
         (name, by), stage = SUBTOTALS[layout], f"stage_{layout}"
-        if touched.entities.is_small:
-            versions = seek(touched.entities, self.earlier.read(stage), self.release.read(stage))
+        if touched.keys.is_small and touched.entities.rows.count() <= _FEW_KEYS:
+            versions = touched.records_in(self.earlier.read(stage), self.release.read(stage))
             contributions = (facts.subtotals(records, by) for records in versions)
             fresh = deltas.swap_contribution(self.earlier.read(name), *contributions)
         else:
@@ -199,13 +210,14 @@ class _Update:
             partial(self._update_industries, "section_names" in revised or bool(totals.years)),
         )
         groups = Lookup.measure(changes.select("group_id").distinct())
+        years_with_facts = partial(self._years_with_facts, totals.years, detail.years)
         item_years, _, _, (by_section, items_by_section), (by_state, items_by_state) = run_together(
             spark,
             partial(self._update_item_fact, detail, changes),
             partial(self._update_entity_fact, totals),
             partial(self._update_groups, groups, totals),
-            partial(self._years_with_facts, changes.where("changed_section")),
-            partial(self._years_with_facts, changes.where("changed_state")),
+            partial(years_with_facts, changes.where("changed_section")),
+            partial(years_with_facts, changes.where("changed_state")),
         )
         stale_years = {
             "mart_year": totals.years,
@@ -222,11 +234,24 @@ class _Update:
         changed = Lookup.measure(of_either_ledger.select(group_of().alias("group_id")).distinct())
         self._update_aggregates(changed, stale_years, revised)
 
-    def _years_with_facts(self, entities: DataFrame) -> list[set[int]]:
-        """The years in which ``entities`` had totals, and those in which they had detail."""
-        stored = map(self.earlier.read, ("fact_entity_year", "fact_item_year"))
+    def _years_with_facts(
+        self, total_years: set[int], detail_years: set[int], entities: DataFrame
+    ) -> list[set[int]]:
+        """The further years in which ``entities`` had totals, and in which they had detail."""
+        stale = {"fact_entity_year": total_years, "fact_item_year": detail_years}
+        others = {name: self.earlier.partition_values(name) - stale[name] for name in stale}
+        if not any(others.values()):
+            return list(others.values())
+        stored = (self.earlier.read(name).where(in_years(years)) for name, years in others.items())
         return list(map(years_of, seek(Lookup.measure(entities.select("entity_key")), *stored)))
 
+    def _are_widespread(self, groups: Lookup) -> bool:
+        """Whether reading ``groups`` in two versions would cost more than reading all in one."""
+        n_groups = groups.rows.count()
+        if n_groups <= _FEW_KEYS:
+            return False
+        return n_groups > _WIDESPREAD_SHARE * self.release.read("dim_group").count()
+
     def _update_aggregates(
         self, groups: Lookup, stale_years: dict[str, set[int]], revised: set[str]
     ) -> None:
@@ -237,10 +262,15 @@ class _Update:
             subtotals = (self.release.read(name) for name, _ in SUBTOTALS.values())
             all_years = years_of(union_all(subtotals))
             stale_years |= {mart: stale_years[mart] | all_years for mart in relabelled}
-        states = Warehouse.beside(self.raw, self.earlier), self.layers()
-        before, after = run_together(spark, *(partial(one.of_groups, groups) for one in states))
+        before = after = None
+        if not (are_widespread := self._are_widespread(groups)):
+            states = Warehouse.beside(self.raw, self.earlier), self.layers()
+            before, after = run_together(spark, *(partial(one.of_groups, groups) for one in states))
         versions = (before, after) if before and after else ()
         group_years, total_years = map(stale_years.pop, ("mart_group_year", "mart_year"))
+        # Where no year keeps its ranks, finding the rows that differ costs more than it saves.
+        if are_widespread and group_years >= self.earlier.partition_values("mart_group_year"):
+            stale_years, group_years = {"mart_group_year": group_years, **stale_years}, set()
         run_together(
             spark,
             partial(self._update_years, groups, total_years, versions),
@@ -290,18 +320,20 @@ class _Update:
     def _update_entity_fact(self, totals: Touched) -> None:
         if totals.years:
             stored = self.layers(totals.years)
-            records, entities = seek(totals.entities, stored.totals, stored.dim_entity)
-            fresh = facts.fact_entity_year(facts.entity_year_sums(records), entities)
+            sums = facts.entity_year_sums(*totals.records_in(stored.totals))
+            fresh = facts.fact_entity_year(sums, *seek(totals.entities, stored.dim_entity))
             self._patch_fact("fact_entity_year", totals, fresh)
 
     def _update_item_fact(self, detail: Touched, changes: DataFrame) -> set[int]:
         """Detail records count only while the totals ledger knows their recipient."""
         came_or_went = Lookup.measure(changes.where("came_or_went").select("entity_id"))
         if not came_or_went.rows.isEmpty():
-            detail = Touched.by(detail.keys, *seek(came_or_went, self.release.read("stage_detail")))
+            (records,) = seek(came_or_went, self.release.read("stage_detail"))
+            detail = Touched.by(detail.keys.rows, records)
         if detail.years:
             stored = self.layers(detail.years)
-            records, entities = seek(detail.entities, stored.detail, stored.dim_entity)
+            (records,) = detail.records_in(stored.detail)
+            (entities,) = seek(detail.entities, stored.dim_entity)
             fresh = facts.fact_item_year(records, stored.items, entities)
             self._patch_fact("fact_item_year", detail, fresh)
         return detail.years
@@ -310,10 +342,9 @@ class _Update:
         """A recipient that went has a key only in the old dimension, and a new one in the new."""
         versions = (release.read("dim_entity") for release in (self.earlier, self.release))
         known, current = seek(touched.entities, *versions)
-        replaced = Lookup.measure(known.select("entity_key"))
-        keyed = touched.keys.join(growing(known.unionByName(current)), "entity_id")
-        content = replace_rows(self.earlier.read(name), replaced, fresh)
-        self.refresh(name, content, keyed.select("entity_key", "tax_year"))
+        keyed = touched.keys.rows.join(growing(known.unionByName(current)), "entity_id")
+        keys = Lookup.measure(keyed.select("entity_key", "tax_year").distinct())
+        self.refresh(name, replace_rows(self.earlier.read(name), keys, fresh), keys.rows)
 
     def _update_mart(self, name: str, years: set[int], versions: Sequence[Warehouse]) -> None:
         """Update an aggregate in which every figure is a sum over the company groups.
